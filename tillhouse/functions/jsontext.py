@@ -6,7 +6,7 @@ An absent value is SQL null.
 
 Spark's variant type does not fit these documents: it rejects repeated keys, sorts the others
 and rewrites `6.0` as `6`. `from_json` with string fields keeps all that, but cannot tell `"0"`
-from `0`. So the kinds come from a second, much shorter copy of the text with its strings emptied.
+from `0`. So the kinds come from an *outline*, a short copy of the text with its strings emptied.
 """
 
 from collections.abc import Mapping
@@ -14,43 +14,49 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OUTLINE = r"""regexp_replace(json, r'"(?:[^"\\]++|\\.)*+"', '""')"""
 
+_KIND_OF_SHAPE = """
+    CASE WHEN shape IS NULL THEN 'null'
+         WHEN shape = '' THEN 'string'
+         WHEN startswith(shape, '{') THEN 'object'
+         WHEN startswith(shape, '[') THEN 'array'
+         WHEN shape IN ('true', 'false') THEN 'boolean'
+         ELSE 'number' END"""
 
-def _contents_and_outline(text: Column, container: str) -> tuple[Column, Column]:
-    """Parse the text as it is, and again with every string emptied.
+_LAST_OF_EACH_KEY = """pairs -> map_from_entries(
+    CASE WHEN size(array_distinct(pairs.key)) = size(pairs) THEN pairs
+         ELSE transform(array_distinct(pairs.key),
+                        wanted -> element_at(filter(pairs, pair -> pair.key = wanted), -1)) END)"""
 
-    `from_json` ignores whatever follows the first value. One copy is therefore wrapped in an
-    array and the other in an object: no trailing text is valid inside both.
-    """
-    emptied = F.regexp_replace(text, _STRING_LITERAL, '""')
-    in_array = F.concat(F.lit("["), text, F.lit("]"))
-    in_object = F.concat(F.lit('{"outline":'), emptied, F.lit("}"))
-    return (
-        F.get(F.from_json(in_array, f"array<{container}>", _STRICT), 0),
-        F.from_json(in_object, f"map<string,{container}>", _STRICT)["outline"],
-    )
-
-
-def _value(text: Column, outline: Column) -> Column:
-    kind = (
-        F.when(F.isnull(outline), "null")
-        .when(outline == "", "string")
-        .when(outline.startswith("{"), "object")
-        .when(outline.startswith("["), "array")
-        .when(outline.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-    return F.struct(kind.alias("kind"), text.alias("text"))
-
-
-def _last_of_each_key(entries: Column) -> Column:
-    keys = F.array_distinct(entries["key"])
-    last_entries = F.transform(
-        keys, lambda key: F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1)
-    )
-    return F.when(F.size(keys) == F.size(entries), entries).otherwise(last_entries)
+_NONEMPTY_TEXT = """item ->
+    CASE WHEN item.kind = 'string' THEN if(item.text = '', NULL, item.text)
+         WHEN item.text NOT IN ('false', '0', '0.0', '-0.0', '[]', '{}') THEN item.text END"""
+
+
+def _apply(function: str, argument: Column) -> Column:
+    """Call a SQL lambda, which computes its argument once however often it uses it."""
+    return F.get(F.call_function("transform", F.array(argument), F.expr(function)), 0)
+
+
+# `from_json` ignores whatever follows the first value. The text is therefore parsed inside an
+# array and its outline inside an object: no trailing text is valid in both.
+def _contents(container: str) -> str:
+    return f"get(from_json('[' || json || ']', 'array<{container}>', {_STRICT}), 0)"
+
+
+def _shapes(container: str) -> str:
+    wrapped = f"""'{{"outline":' || {_OUTLINE} || '}}'"""
+    return f"from_json({wrapped}, 'map<string,{container}>', {_STRICT})['outline']"
+
+
+def _quoted(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+def _written(value: str) -> str:
+    return f"if({value}.kind IN ('string', 'null'), {_quoted(f'{value}.text')}, {value}.text)"
 
 
 def members(text: Column) -> Column:
@@ -58,33 +64,31 @@ def members(text: Column) -> Column:
 
     Of a repeated key the last value counts.
     """
-    contents, outline = _contents_and_outline(text, "map<string,string>")
-    entries = F.zip_with(
-        F.map_entries(contents),
-        F.map_values(outline),
-        lambda entry, shape: F.struct(entry["key"].alias("key"), _value(entry["value"], shape)),
-    )
-    # Passing the entries through a one-element array parses them once, however often they are used.
-    return F.map_from_entries(F.get(F.transform(F.array(entries), _last_of_each_key), 0))
+    pairs = f"""json -> zip_with(
+        map_entries({_contents("map<string,string>")}),
+        map_values({_shapes("map<string,string>")}),
+        (pair, shape) -> named_struct(
+            'key', pair.key, 'value', named_struct('kind', {_KIND_OF_SHAPE}, 'text', pair.value)))"""
+    return _apply(_LAST_OF_EACH_KEY, _apply(pairs, text))
 
 
 def elements(text: Column) -> Column:
     """The values of a JSON array; null if the text is no valid array."""
-    return F.zip_with(*_contents_and_outline(text, "array<string>"), _value)
+    values = f"""json -> zip_with(
+        {_contents("array<string>")},
+        {_shapes("array<string>")},
+        (content, shape) -> named_struct('kind', {_KIND_OF_SHAPE}, 'text', content))"""
+    return _apply(values, text)
 
 
 def text_if(value: Column, kind: str) -> Column:
     """The value's text if it is of the given kind, else null."""
-    return F.when(value["kind"] == kind, value["text"])
+    return _apply(f"item -> if(item.kind = '{kind}', item.text, NULL)", value)
 
 
 def nonempty_text(value: Column) -> Column:
     """The value's text, or null if it is absent, null, false, 0, "", [] or {}."""
-    text = value["text"]
-    is_empty = F.when(value["kind"] == "string", text == "").otherwise(
-        text.isin("false", "0", "0.0", "-0.0", "[]", "{}")
-    )
-    return F.when(~is_empty, text)
+    return _apply(_NONEMPTY_TEXT, value)
 
 
 def first_nonempty(*values: Column) -> Column:
@@ -94,8 +98,8 @@ def first_nonempty(*values: Column) -> Column:
 
 def string_value(text: Column) -> Column:
     """Text as a JSON string value, or as JSON null if it is null."""
-    kind = F.when(F.isnull(text), "null").otherwise("string")
-    return F.struct(kind.alias("kind"), text.alias("text"))
+    kind = "if(content IS NULL, 'null', 'string')"
+    return _apply(f"content -> named_struct('kind', {kind}, 'text', content)", text)
 
 
 def with_tags(document: Column, tags: Mapping[str, Column]) -> Column:
@@ -105,20 +109,13 @@ def with_tags(document: Column, tags: Mapping[str, Column]) -> Column:
     return F.map_concat(others, *added)
 
 
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
 def value_json(value: Column) -> Column:
     """A value written as JSON text."""
-    text = value["text"]
-    return F.when(value["kind"].isin("string", "null"), _quoted(text)).otherwise(text)
+    return _apply(f"item -> {_written('item')}", value)
 
 
 def object_json(document: Column) -> Column:
     """A `members` map written as JSON text on one line."""
-    pairs = F.transform(
-        F.map_entries(document),
-        lambda entry: F.concat_ws(":", _quoted(entry["key"]), value_json(entry["value"])),
-    )
-    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    pair = f"pair -> {_quoted('pair.key')} || ':' || {_written('pair.value')}"
+    body = f"array_join(transform(map_entries(object), {pair}), ',')"
+    return _apply(f"object -> '{{' || {body} || '}}'", document)

@@ -35,10 +35,21 @@ def random_forest(label: str, min_leaf_share: float = MIN_LEAF_SHARE) -> RandomF
         maxDepth=30,
         featureSubsetStrategy="sqrt",
         minWeightFractionPerNode=min_leaf_share,
+        cacheNodeIds=True,
         seed=SEED,
     )
 
 
+def in_training_order(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal rows out to at most `tasks` partitions by their values, and sort each partition.
+
+    MLlib draws its random numbers by partition and position. With both fixed, a fit can be
+    repeated, and a partition that is lost halfway gets the same draws again.
+    """
+    partitions = max(min(tasks, rows.sparkSession.sparkContext.defaultParallelism), 1)
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def with_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the `probability` of label 1, and a `prediction` of 1 where it is above one half."""
     probability = F.col("probability")

@@ -17,6 +17,8 @@ _POSITION_BITS = 33
 
 
 def _total_of_earlier_slices(stored: DataFrame, slice_no: Column, slice_total: Column) -> Column:
+    if len(stored.inputFiles()) <= 1:
+        return F.lit(0)
     totals = dict(stored.groupBy(slice_no).agg(slice_total).collect())
     in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
     # One constant that the optimizer folds into an array, not one literal per slice.

@@ -158,13 +158,15 @@ class _BatchTable:
 class AppendTable(_BatchTable):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows, matching columns by name. A `batch` number that is stored already is skipped.
+    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Add rows, matching columns by name; return False if `batch` was stored already.
 
         A column that the rows lack is null in them; one that the table lacks is refused.
         """
-        if batch not in self._batches.finished():
+        is_new = batch not in self._batches.finished()
+        if is_new:
             self._write(rows, "rows", batch)
+        return is_new
 
     def read(self, batches: range | None = None) -> DataFrame:
         """All rows, or those of a range of batch numbers."""

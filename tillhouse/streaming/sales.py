@@ -88,9 +88,14 @@ def start_sales_dedupe(sales: DataFrame, root: Location, interval: str | None =
         .where(F.col("first_seen") == F.col("last_seen"))
         .select(*values)
     )
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(deliveries.append)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if not deliveries.append(batch, number):
+            # The state is saved only as the batch is computed, so a repeat must be computed too.
+            batch.write.format("noop").mode("append").save()
+
     with on_disk_state(root.spark):
-        return start(writer, root, interval)
+        return start(first_sightings.writeStream.outputMode("update").foreachBatch(apply), root, interval)
 
 
 def stream_sales_dedupe(
