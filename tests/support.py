@@ -83,9 +83,3 @@ def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
     return got == wanted
-
-
-def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the plan that adaptive execution ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -9,13 +9,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, tuples
+from tests.support import assert_same_rows, tuples
 from tillhouse.operators.columns import map_columns
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import left_pair_join, lookup_join
 from tillhouse.operators.ranking import number_rows, with_total_before
 from tillhouse.operators.sampling import exact_sample
 from tillhouse.operators.similarity import best_matches
-from tillhouse.operators.skew import left_join_many, repeat_rows, splittable
+from tillhouse.operators.skew import repeat_rows
 from tillhouse.operators.versions import as_of_join
 from tillhouse.session import small_table
 
@@ -92,16 +93,21 @@ def test_a_row_with_many_copies_is_expanded_by_several_tasks(table):
     assert largest_task(repeated) < 700
 
 
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(skewed):
-    per_key = skewed.groupBy("key").count()
-    assert "skew=true" in final_plan(skewed.join(splittable(per_key), "key", "left"))
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_deals_out_a_large_group_of_copies(skewed, table, how):
+    rows = skewed.select("key").union(table([(None,)] * 500, "key bigint"))
+    lookup = skewed.where("key % 3 = 1" if how == "anti" else "key % 3 = 0").groupBy("key").count()
+    joined = lookup_join(rows, lookup, "key", how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert largest_task(joined) < 10_000
 
 
-def test_a_hot_key_is_split_on_the_right_of_a_left_join(skewed, table):
-    left = table([(0,), (1,), (2,), (None,)], "key bigint")
-    joined = left_join_many(left, skewed, "key")
-    assert "skew=true" in final_plan(joined)
+def test_a_key_may_be_hot_on_either_side_of_a_pair_join(skewed):
+    shifted = skewed.select((F.col("key") + 1).alias("key"), F.col("id").alias("other_id"))
+    left = shifted.union(skewed.where("id = 0"))
+    joined = left_pair_join(left, skewed, "key")
     assert_same_rows(joined, left.join(skewed, "key", "left"))
+    assert largest_task(joined) < 12_000
 
 
 def test_as_of_join_takes_the_latest_row_up_to_the_end_of_the_day(table):

@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.text import or_unknown
 from tillhouse.ml.warranty_table import INPUTS, training_cells
 from tillhouse.operators.columns import with_computed_once
-from tillhouse.operators.skew import splittable
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.versions import latest_row
 from tillhouse.plans.pricing import accepted_sales, on_known_days
 from tillhouse.sources.feeds import SourceTables
@@ -16,9 +16,10 @@ from tillhouse.sources.files import materialize
 
 
 def _claimed_sales(tables: SourceTables) -> DataFrame:
-    """The sales that any claim names. Few are, so later joins and parsing have little to do."""
-    claimed = splittable(tables["feed_warranty"].select("sale_id").distinct())
-    return tables["feed_sales"].join(claimed, "sale_id")
+    """The distinct accepted sales that any claim names. Few are, so later steps have little to do."""
+    sales = tables["feed_sales"].select("sale_id", "sale_date", "store_id", "product_id", "quantity")
+    claimed = lookup_join(sales, tables["feed_warranty"].select("sale_id").distinct(), "sale_id", "semi")
+    return accepted_sales(materialize(claimed.distinct()), tables)
 
 
 def claim_rate_by_spec(spark: SparkSession, source: str) -> DataFrame:
@@ -42,7 +43,7 @@ def days_to_claim(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = SourceTables(spark, source)
     sold = (
-        accepted_sales(on_known_days(_claimed_sales(tables)), tables)
+        on_known_days(_claimed_sales(tables))
         .groupBy("sale_id", "category_id", "sale_day")
         .agg(F.count_distinct("product_id").alias("products"))
     )
@@ -74,16 +75,16 @@ def repair_status_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Count claims by their latest repair status and each country in which their sale was made."""
     tables = SourceTables(spark, source)
     current = latest_row(tables["feed_warranty"], ["claim_id"], ["landed_at", "repair_status", "sale_id"])
-    countries = accepted_sales(_claimed_sales(tables), tables).select("sale_id", "country").distinct()
+    countries = _claimed_sales(tables).select("sale_id", "country").distinct()
     counts = materialize(
-        current.join(countries, "sale_id")
+        lookup_join(current, countries, "sale_id", origin=tables["feed_warranty"])
         .groupBy("country", or_unknown("repair_status").alias("repair_status"))
         .agg(F.count("*").alias("claims"))
     )
     # Statuses are free text, so a country may have too many of them for a window.
     country_totals = counts.groupBy("country").agg(F.sum("claims").alias("all_claims"))
     return (
-        counts.join(splittable(country_totals), "country")
+        lookup_join(counts, country_totals, "country")
         .withColumn("share", ratio(F.col("claims"), F.col("all_claims")))
         .drop("all_claims")
     )

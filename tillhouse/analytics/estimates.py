@@ -24,10 +24,10 @@ def approx_distinct_buyers(spark: SparkSession, source: str) -> DataFrame:
     One HyperLogLog sketch is built per country and month; the wider grains are unions of those.
     """
     tables = SourceTables(spark, source)
-    purchases = on_known_days(tables["feed_sales"].where(F.isnotnull("customer_id")))
+    purchases = tables["feed_sales"].where(F.isnotnull("customer_id"))
     grain = F.when(F.grouping("country") == 1, "all").when(F.grouping("sale_month") == 1, "country")
     return (
-        in_known_stores(purchases, tables["feed_stores"])
+        on_known_days(in_known_stores(purchases, tables["feed_stores"]))
         .groupBy("country", F.trunc("sale_day", "month").alias("sale_month"))
         .agg(
             F.count("*").alias("sale_rows"),

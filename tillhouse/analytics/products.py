@@ -7,8 +7,8 @@ from tillhouse.functions.numbers import parse_number
 from tillhouse.functions.text import has_content
 from tillhouse.operators.columns import decimals_as_doubles
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
-from tillhouse.operators.skew import splittable
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Store
@@ -27,7 +27,7 @@ def _in_sequence(snapshots: DataFrame) -> DataFrame:
     following = times.select(
         (F.col("snapshot_no") - 1).alias("snapshot_no"), F.col("snapshot_ts").alias("next_ts")
     )
-    return snapshots.join(times.join(following, "snapshot_no", "left"), "snapshot_ts")
+    return lookup_join(snapshots, times.join(following, "snapshot_no", "left"), "snapshot_ts")
 
 
 def product_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
@@ -96,14 +96,14 @@ def product_families(spark: SparkSession, source: str) -> DataFrame:
             .where("members > 1")
             .drop("members")
         )
-        anchored = anchored.join(splittable(firsts), column, "left")
+        anchored = lookup_join(anchored, firsts, column, "left", origin=products)
     anchored = materialize(anchored.select("product_id", "name_anchor", "key_anchor"))
     # Only a product that shares both its name and its key can join two groups.
     roots = connected_components(anchored.select("name_anchor", "key_anchor").dropna())
-    members = (
+    members = materialize(
         anchored.withColumn("node", F.coalesce("name_anchor", "key_anchor", "product_id"))
-        .join(roots, "node", "left")
+        .transform(lookup_join, roots, "node", "left")
         .select("product_id", F.coalesce("root", "node").alias("family_id"))
     )
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return members.join(splittable(sizes), "family_id").select(*members.columns, "family_size")
+    return lookup_join(members, sizes, "family_id").select(*members.columns, "family_size")

@@ -7,7 +7,9 @@ from tillhouse.functions.dates import is_weekend
 from tillhouse.functions.numbers import number_or_zero, ratio
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.columns import decimals_as_doubles
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group, with_total_before
+from tillhouse.operators.skew import across_cores
 from tillhouse.operators.versions import as_of_join
 from tillhouse.plans.pricing import (
     accepted_sales,
@@ -23,7 +25,7 @@ from tillhouse.sources.files import materialize
 def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Total sales by year, quarter, category and country; `depth` says how many of them are set."""
     tables = SourceTables(spark, source)
-    sales = in_known_stores(on_known_days(tables["feed_sales"]), tables["feed_stores"])
+    sales = on_known_days(in_known_stores(tables["feed_sales"], tables["feed_stores"]))
     period = F.year("sale_day").alias("year"), F.quarter("sale_day").alias("quarter")
     levels = ("year", "quarter", "category_name", "country")
     measures = ("sale_rows", "units", "revenue")
@@ -31,10 +33,10 @@ def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     # The rollup copies its input once per depth, so it gets the finest totals, not the sales.
     finest = (
         product_totals(sales, tables["feed_products"], *period, "country")
+        .groupBy("year", "quarter", "category_id", "country")
+        .agg(*sums)
         .join(tables["feed_category"], "category_id", "left")
         .withColumn("category_name", or_unknown("category_name"))
-        .groupBy(*levels)
-        .agg(*sums)
     )
     depth = len(levels) - F.bit_count(F.grouping_id())
     rolled_up = finest.rollup(*levels).agg(depth.alias("depth"), *sums)
@@ -77,7 +79,7 @@ def store_rolling_revenue(spark: SparkSession, source: str) -> DataFrame:
 def top_products_by_country(spark: SparkSession, source: str, places: int = 5) -> DataFrame:
     """The products with the highest revenue in each country and year; ties go to the smaller id."""
     tables = SourceTables(spark, source)
-    sales = in_known_stores(on_known_days(tables["feed_sales"]), tables["feed_stores"])
+    sales = on_known_days(in_known_stores(tables["feed_sales"], tables["feed_stores"]))
     totals = product_totals(sales, tables["feed_products"], "country", F.year("sale_day").alias("year"))
     best = top_per_group(totals, ["country", "year"], [F.desc("revenue"), "product_id"], places)
     return decimals_as_doubles(
@@ -105,7 +107,7 @@ def salesperson_ranking(spark: SparkSession, source: str) -> DataFrame:
     )
     levels = employees.groupBy("revenue").count()
     places = with_total_before(levels, "ahead", "count", order_by=[F.desc("revenue")])
-    ranked = employees.join(places, "revenue")
+    ranked = lookup_join(employees, places, "revenue")
     return decimals_as_doubles(ranked.select(*employees.columns, (F.col("ahead") + 1).alias("place")))
 
 
@@ -120,7 +122,9 @@ def sales_at_historic_price(spark: SparkSession, source: str) -> DataFrame:
         F.col("snapshot_ts").alias("priced_at"),
         number_or_zero(F.col("price")).alias("listed_price"),
     )
-    priced = as_of_join(dated_sales(tables), listed, "product_id", "sale_day", "priced_at")
+    sales = tables["feed_sales"]
+    with_history = as_of_join(on_known_days(across_cores(sales)), listed, "product_id", "sale_day", "priced_at")
+    priced = accepted_sales(with_history, tables, origin=sales)
     current, historic = F.col("unit_price"), F.coalesce("listed_price", "unit_price")
     return decimals_as_doubles(
         priced.select(

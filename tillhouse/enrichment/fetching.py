@@ -15,7 +15,8 @@ from tillhouse.enrichment import providers
 from tillhouse.enrichment.documents import NAME_KEYS
 from tillhouse.enrichment.service import Service, stored_service
 from tillhouse.functions.jsontext import members, with_tags
-from tillhouse.operators.skew import across_cores, splittable
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.skew import across_cores
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.lake import Lake, snapshot_stamp
 from tillhouse.sources.tables import Store
@@ -131,7 +132,7 @@ def resolve_by_any(products: DataFrame, catalogue: DataFrame, service: Service)
     )
     best = F.coalesce("by_key", "by_name")
     offer_count = F.isnotnull("by_key").cast("int") + F.zeroifnull("name_offers")
-    chosen = keyed.join(splittable(best_by_name), "product_name", "left").select(
+    chosen = lookup_join(keyed, best_by_name, "product_name", "left", origin=products).select(
         "product_id",
         "product_name",
         F.coalesce(best["provider"], F.lit("fallback")).alias("provider"),

@@ -11,16 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.enrichment.service import Service
-from tillhouse.functions.jsontext import (
-    elements,
-    first_nonempty,
-    members,
-    object_json,
-    text_if,
-    with_tags,
-)
+from tillhouse.functions.jsontext import elements, first_nonempty, members, object_json, text_if, with_tags
 from tillhouse.functions.text import has_content, search_term
 from tillhouse.operators.columns import require_columns, with_computed_once
+from tillhouse.operators.joins import lookup_join
+from tillhouse.sources.files import materialize
 
 BRAND = "Kelvora"
 NO_KEY = "no spec key"
@@ -71,7 +66,7 @@ def resolve_by_key(products: DataFrame, service: Service) -> DataFrame:
     problem = F.when(F.isnull("request_key"), NO_KEY).when(
         F.isnull("found"), F.coalesce("problem", F.lit("no reply"))
     )
-    outcomes = requests.join(judged, "request_key", "left").withColumn("problem", problem)
+    outcomes = lookup_join(requests, judged, "request_key", "left").withColumn("problem", problem)
     tags = {"csv_product_name": F.col("product_name"), "source": F.lit("by_key")}
     return tag_documents(outcomes, with_tags(members(F.col("found")), tags))
 
@@ -156,9 +151,9 @@ def _answered(service: Service, route: str, requests: DataFrame, key: str) -> Da
 
 def _with_details(terms: DataFrame, hits: DataFrame, service: Service, route: str) -> DataFrame:
     """Add the `detail_key` of each term's hit, and the detail reply's members as `found`."""
-    searched = terms.join(hits.select("search_term", "detail_key"), "search_term", "left")
+    searched = materialize(terms.join(hits.select("search_term", "detail_key"), "search_term", "left"))
     details = _answered(service, route, searched, "detail_key")
-    joined = searched.join(details, "detail_key", "left")
+    joined = lookup_join(searched, details, "detail_key", "left")
     return with_computed_once(joined, "found", members(F.col("response_body"))).drop("response_body")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio
 from tillhouse.ml.labels import log_label_counts
 from tillhouse.operators.columns import decimals_as_doubles
+from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.dimensions import with_document_count
 from tillhouse.plans.pricing import dated_sales
 from tillhouse.plans.staging import STAGED_FEEDS, staged_specs
@@ -80,8 +81,7 @@ def run_churn_features(
     """Build the churn table from a stored warehouse; store it and export it as CSV."""
     stored = Store.at(spark, warehouse).read
     purchases = (
-        stored("fact_sales")
-        .join(stored("dim_date"), "date_key")
+        lookup_join(stored("fact_sales"), stored("dim_date"), "date_key")
         .withColumnsRenamed({"full_date": "sale_day", "total_amount": "amount"})
         .withColumn("copies", F.lit(1))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TrainingDataError
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
 
 # A model carries its indicator names, so a column with a level per row must not reach it.
@@ -41,11 +42,12 @@ def indicator_names(stored: DataFrame, columns: Sequence[str]) -> list[str]:
     return names
 
 
-def with_slots(rows: DataFrame, indicators: DataFrame, slots: dict[str, str]) -> DataFrame:
+def with_slots(stored: DataFrame, indicators: DataFrame, slots: dict[str, str]) -> DataFrame:
     """Add, under the name `slots` gives each column, the slot of its level; null if it has none."""
+    rows = stored
     for column, slot in slots.items():
         own = indicators.where(F.col("column_name") == column).select("level", "slot")
-        rows = rows.join(own.toDF(column, slot), column, "left")
+        rows = lookup_join(rows, own.toDF(column, slot), column, "left", origin=stored)
     return rows
 
 

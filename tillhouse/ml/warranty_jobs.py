@@ -28,7 +28,8 @@ from tillhouse.ml.warranty_table import (
     product_profiles,
     training_cells,
 )
-from tillhouse.operators.skew import repeat_rows, splittable
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.skew import repeat_rows
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
@@ -44,12 +45,9 @@ def one_hot_drop_first(spark: SparkSession, source: str, output: str | None = No
     combinations = materialize(rows.select(*INPUTS).distinct())
     store = Store.at(spark, output)
     indicators = store.replace("warranty_indicators", indicator_table(combinations, INPUTS))
-    encoded = with_slots(combinations, indicators, dict(zip(INPUTS, _SLOTS)))
-    return (
-        repeat_rows(rows, "copies")
-        .join(encoded, list(INPUTS))
-        .select("sale_id", LABEL, F.lit(indicators.count()).alias("width"), *_SLOTS)
-    )
+    slots = materialize(with_slots(combinations, indicators, dict(zip(INPUTS, _SLOTS))))
+    encoded = lookup_join(repeat_rows(rows, "copies"), slots, INPUTS)
+    return encoded.select("sale_id", LABEL, F.lit(indicators.count()).alias("width"), *_SLOTS)
 
 
 def train_test_split(
@@ -78,7 +76,7 @@ def chipset_baseline_report(spark: SparkSession, source: str) -> DataFrame:
     # Cross-multiplied, so that rounding cannot lift a rate that equals the average above it.
     is_risky = claims * F.lit(all_rows) > F.lit(all_claims) * rows
     rule = cells.groupBy("spec_chipset").agg(is_risky.cast("int").alias("prediction"))
-    predicted = cells.join(splittable(rule), "spec_chipset")
+    predicted = lookup_join(cells, rule, "spec_chipset")
     return classification_scores(predicted, LABEL, copies=F.col("copies"))
 
 
@@ -146,15 +144,10 @@ def score_products(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     return score_rows(model, profiles, profiles)
 
 
-def stored_profiles(tables: SourceTables) -> DataFrame:
-    """The ids and model inputs of the `product_profiles`, computed once."""
-    return materialize(product_profiles(tables).select("product_id", "doc_id", *INPUTS))
-
-
 def run_product_scoring(spark: SparkSession, source: str, models: str) -> DataFrame:
     """Score every product with the forest saved in `models`; no training data is needed."""
     model = Store.at(spark, models).load_model(FOREST)
-    return score_products(model, stored_profiles(SourceTables(spark, source)))
+    return score_products(model, product_profiles(SourceTables(spark, source)))
 
 
 def product_risk_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -164,7 +157,7 @@ def product_risk_scoring(spark: SparkSession, source: str, output: str | None =
     the training table lacks; the model treats that like the column's first level.
     """
     tables, store = SourceTables(spark, source), Store.at(spark, output)
-    profiles = stored_profiles(tables)
+    profiles = product_profiles(tables)
     data = TrainingSet.of(counted_training_rows(tables, profiles))
     fitted = fit_forest(data)
     publish_model(fitted, data, store, FOREST)
@@ -172,13 +165,13 @@ def product_risk_scoring(spark: SparkSession, source: str, output: str | None =
     combinations = profiles.select(*INPUTS).distinct()
     for column in INPUTS:
         seen = data.cells.select(column, F.lit(True).alias(f"seen_{column}")).distinct()
-        combinations = combinations.join(splittable(seen), column, "left")
+        combinations = lookup_join(combinations, seen, column, "left", origin=profiles)
     is_novel = F.greatest(*(F.isnull(f"seen_{column}") for column in INPUTS))
     before = with_scores(fitted, combinations).select(
         *INPUTS, is_novel.alias("is_novel"), F.col("probability").alias("probability_before")
     )
     return (
         score_products(store.load_model(FOREST), profiles)
-        .join(before, list(INPUTS))
+        .transform(lookup_join, before, INPUTS, origin=profiles)
         .select(*profiles.columns, "is_novel", "probability", "probability_before", "prediction")
     )

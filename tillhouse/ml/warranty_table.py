@@ -11,10 +11,11 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import UNKNOWN
 from tillhouse.ml.labels import label_balance, log_label_counts
 from tillhouse.operators.columns import decimals_as_doubles
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
-from tillhouse.operators.skew import across_cores, repeat_rows, splittable
+from tillhouse.operators.skew import across_cores, repeat_rows
 from tillhouse.plans.dimensions import products_with_specs
-from tillhouse.plans.pricing import in_known_stores, with_numeric_quantity
+from tillhouse.plans.pricing import with_numeric_quantity
 from tillhouse.plans.staging import staged_specs
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
@@ -31,7 +32,7 @@ _COLUMNS = ("sale_id", "quantity", "unit_price", "product_name", *INPUTS, LABEL)
 
 def with_category(products: DataFrame, categories: DataFrame, on: str) -> DataFrame:
     """The product rows of known categories, with 'Unknown' for a missing name or input."""
-    return products.join(categories, on).fillna(UNKNOWN, ["product_name", *INPUTS])
+    return materialize(lookup_join(products, categories, on).fillna(UNKNOWN, ["product_name", *INPUTS]))
 
 
 def product_profiles(tables: SourceTables) -> DataFrame:
@@ -42,21 +43,22 @@ def product_profiles(tables: SourceTables) -> DataFrame:
 
 def with_claim_label(sales: DataFrame, claims: DataFrame, on: str) -> DataFrame:
     """Add `is_claim`, and `copies`: the sale's number of claim rows, or 1 if it has none."""
-    counts = splittable(claims.groupBy(on).agg(F.count("*").alias("copies")))
+    counts = claims.groupBy(on).agg(F.count("*").alias("copies"))
     labelled = {LABEL: F.isnotnull("copies").cast("int"), "copies": F.coalesce("copies", F.lit(1))}
-    return sales.join(counts, on, "left").withColumns(labelled)
+    return lookup_join(sales, counts, on, "left").withColumns(labelled)
 
 
 def labelled_sales(tables: SourceTables) -> DataFrame:
     """The sales of known stores `with_claim_label`; a join to `product_profiles` completes them."""
-    sales = in_known_stores(across_cores(tables["feed_sales"]), tables["feed_stores"])
+    sales = lookup_join(across_cores(tables["feed_sales"]), tables["feed_stores"], "store_id", "semi")
     return with_claim_label(sales, tables["feed_warranty"], "sale_id")
 
 
 def counted_training_rows(tables: SourceTables, profiles: DataFrame | None = None) -> DataFrame:
     """The training table's sale ids, inputs and labels, with `copies` in place of repeated rows."""
     profiles = product_profiles(tables) if profiles is None else profiles
-    return labelled_sales(tables).join(profiles, "product_id").select("sale_id", *INPUTS, LABEL, "copies")
+    rows = lookup_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
+    return rows.select("sale_id", *INPUTS, LABEL, "copies")
 
 
 def training_cells(tables: SourceTables) -> DataFrame:
@@ -80,17 +82,18 @@ def run_warranty_features(spark: SparkSession, warehouse: str, output: str | Non
     """Build the training table from a stored warehouse; store it and export it as CSV."""
     stored = Store.at(spark, warehouse).read
     profiles = with_category(stored("dim_product"), stored("dim_category"), "category_key")
-    sales = with_claim_label(stored("fact_sales"), stored("fact_warranty"), "sales_key")
-    counted = sales.join(profiles, "product_key").select("sales_key", *_COLUMNS, "copies")
-    return _publish(materialize(counted), Store.at(spark, output))
+    sales = stored("fact_sales")
+    labelled = with_claim_label(sales, stored("fact_warranty"), "sales_key")
+    rows = lookup_join(labelled, profiles, "product_key", origin=sales)
+    return _publish(materialize(rows.select("sales_key", *_COLUMNS, "copies")), Store.at(spark, output))
 
 
 def warranty_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the training table straight from the source tables; store it and export it as CSV."""
     tables = SourceTables(spark, source)
     profiles = product_profiles(tables).withColumn("unit_price", or_zero("price"))
-    sales = with_numeric_quantity(labelled_sales(tables)).join(profiles, "product_id")
-    counted = number_rows(sales.select(*_COLUMNS, "copies"), "sales_key")
+    rows = lookup_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
+    counted = number_rows(with_numeric_quantity(rows).select(*_COLUMNS, "copies"), "sales_key")
     return _publish(counted, Store.at(spark, output))
 
 

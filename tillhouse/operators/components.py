@@ -8,7 +8,7 @@ per node and a join, so no task ever holds the neighbours of a hub.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import splittable
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.files import materialize
 
 
@@ -21,26 +21,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), origin=edges))
     return edges
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours over to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").select(
+    return lookup_join(edges, lowest, "root", "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, origin: DataFrame) -> DataFrame:
     """Tie every node, and its smaller neighbours, to the lowest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "node")
+        lookup_join(edges, _lowest_neighbours(edges), "node", origin=origin)
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("lowest").alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import splittable
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.files import materialize
 
 # Sizes within this factor share a band, so a long name has a few bands of partners, not hundreds.
@@ -59,15 +59,8 @@ def best_matches(
     best = similar.groupBy("size", "shared").agg(
         F.min(order).alias("best"), F.sum("target.names").alias("candidates")
     )
-    return (
-        names.where("is_query")
-        .join(splittable(best), ["size", "shared"])
-        .select(
-            "name",
-            F.col("best.name").alias("match"),
-            (-F.col("best.distance")).alias("similarity"),
-            "candidates",
-        )
+    return lookup_join(names.where("is_query"), best, ["size", "shared"]).select(
+        "name", F.col("best.name").alias("match"), (-F.col("best.distance")).alias("similarity"), "candidates"
     )
 
 
@@ -86,7 +79,7 @@ def _with_shared_words(queries: DataFrame, targets: DataFrame) -> DataFrame:
     vocabulary = uses.groupBy("word").agg(meetings.alias("meetings")).where("meetings > 0")
     rarest_first = F.sort_array(F.collect_list(F.struct("meetings", "word")))["word"]
     return (
-        uses.join(splittable(vocabulary), "word")
+        lookup_join(uses, vocabulary, "word")
         .groupBy("is_query", "name", "size")
         .agg(rarest_first.alias("shared"))
     )
@@ -117,13 +110,11 @@ def _block_keys(groups: DataFrame, least: Fraction, own_band: str, partner_band:
 
 def _join_blocks(query_keys: DataFrame, target_keys: DataFrame, block_side: int) -> DataFrame:
     """Join on the block keys, salting each block's queries into parts of about `block_side`."""
-    parts = splittable(
-        query_keys.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / block_side).alias("parts"))
-    )
-    salted = query_keys.join(parts, list(_BLOCK)).withColumn(
+    parts = query_keys.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / block_side).alias("parts"))
+    salted = lookup_join(query_keys, parts, _BLOCK).withColumn(
         "part", F.pmod(F.xxhash64("size", "shared"), F.col("parts")) + 1
     )
-    copied = target_keys.join(parts, list(_BLOCK)).withColumn(
+    copied = lookup_join(target_keys, parts, _BLOCK).withColumn(
         "part", F.explode(F.sequence(F.lit(1), "parts"))
     )
     return salted.drop("parts").join(copied.drop("parts"), [*_BLOCK, "part"])

@@ -1,19 +1,9 @@
-"""Keeping tasks even when one key, or one file, holds much of a table."""
+"""Keeping tasks even when one file, or one row, stands for much of a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def splittable(aggregated: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join on that key with rows in which the key may be hot.
-
-    Adaptive execution splits a hot partition only if both sides come straight from the join's own
-    shuffles. An aggregate is already partitioned by its key and would skip its shuffle, so this
-    drops that partitioning. It costs a shuffle of the small side, never of the large one.
-    """
-    return aggregated.hint("rebalance")
-
-
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if it has too few splits to occupy half of them.
 
@@ -47,13 +37,3 @@ def repeat_rows(stored: DataFrame, copies: str, chunk_size: int = 4096) -> DataF
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
         .drop(copies, "_copy")
     )
-
-
-def left_join_many(left: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """A left join in which the key may be hot on either side.
-
-    Adaptive execution cannot split the right side of an outer join, so the matches come from an
-    inner join and the rest from an anti join. Both inputs are scanned twice.
-    """
-    unmatched = left.join(splittable(stored.select(key).distinct()), key, "anti")
-    return left.join(stored, key).unionByName(unmatched, allowMissingColumns=True)

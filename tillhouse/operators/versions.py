@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import splittable
+from tillhouse.operators.joins import lookup_join
 
 
 def latest_row(
@@ -23,7 +23,7 @@ def latest_row(
 def latest_group(rows: DataFrame, group: str, version: str) -> DataFrame:
     """All rows that carry the greatest `version` of their group."""
     newest = rows.groupBy(group).agg(F.max(version).alias(version))
-    return rows.join(splittable(newest), [group, version], "semi").select(*rows.columns)
+    return lookup_join(rows, newest, [group, version], "semi").select(*rows.columns)
 
 
 def as_of_join(
@@ -33,7 +33,7 @@ def as_of_join(
 
     Events without such a row stay, with nulls. History is cut into validity spans, and each span
     is listed under the periods it touches. The join is then on key and period, so an event is
-    compared with a few spans however long the history, and a hot key is spread over its periods.
+    compared with a few spans however long the history is.
     """
     values = [name for name in history.columns if name not in (key, stamp)]
     dated = history.withColumn("_from", F.unix_date(F.to_date(stamp)))
@@ -48,12 +48,9 @@ def as_of_join(
         latest_row(dated, [key, "_from"], [stamp, *values])
         .withColumn("_to", F.lead("_from").over(Window.partitionBy(key).orderBy("_from")) - 1)
         .withColumn("_period", F.explode(F.sequence(period(F.col("_from")), period(F.col("_to")))))
-        .withColumnRenamed(key, "_key")
     )
     event_day = F.unix_date(day)
-    is_valid = (
-        (F.col(key) == F.col("_key"))
-        & (period(event_day) == F.col("_period"))
-        & event_day.between(F.col("_from"), F.coalesce("_to", event_day))
-    )
-    return events.join(spans, is_valid, "left").select(*events.columns, stamp, *values)
+    is_valid = event_day.between(F.col("_from"), F.coalesce("_to", event_day))
+    placed = events.withColumn("_period", period(event_day))
+    joined = lookup_join(placed, spans, [key, "_period"], "left", condition=is_valid)
+    return joined.select(*events.columns, stamp, *values)

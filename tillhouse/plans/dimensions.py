@@ -10,8 +10,8 @@ from tillhouse.enrichment.documents import SPEC_COLUMNS, with_specs
 from tillhouse.functions.dates import calendar_attributes, date_key, parse_date
 from tillhouse.functions.numbers import parse_number
 from tillhouse.operators.columns import with_computed_once
+from tillhouse.operators.joins import left_pair_join, lookup_join
 from tillhouse.operators.ranking import number_rows
-from tillhouse.operators.skew import left_join_many, splittable
 from tillhouse.sources.files import materialize
 
 
@@ -20,15 +20,17 @@ def keyed(rows: DataFrame, key: str) -> DataFrame:
     return number_rows(rows, key, order_by=rows.columns)
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, by: str, wanted: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, dimension: DataFrame, by: str, wanted: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Swap a business id for its surrogate key, or the reverse. Null and unknown values give null."""
-    joined = rows.join(dimension.select(by, wanted), by, "left")
+    joined = lookup_join(rows, dimension.select(by, wanted), by, "left", origin)
     return joined.select(*(wanted if name == by else name for name in rows.columns))
 
 
 def employee_dimension(employees: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Employees with a key into the stores, which is null if their store is unknown."""
-    return keyed(look_up(employees, dim_store, "store_id", "store_key"), "employee_key")
+    return look_up(keyed(employees, "employee_key"), dim_store, "store_id", "store_key")
 
 
 def date_texts(sales: DataFrame, claims: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def products_with_specs(products: DataFrame, staged_specs: DataFrame) -> DataFra
     becomes a number, or null.
     """
     specs = with_specs(staged_specs).withColumnRenamed("csv_product_name", "product_name")
-    return left_join_many(products, materialize(specs), "product_name").select(
+    return left_pair_join(products, specs, "product_name").select(
         "product_id",
         "doc_id",
         "product_name",
@@ -68,8 +70,8 @@ def with_document_count(products: DataFrame, staged_specs: DataFrame) -> DataFra
     Multiplying by `dimension_rows` gives the warehouse's totals without building its rows.
     """
     per_name = staged_specs.groupBy(F.col("csv_product_name").alias("product_name")).count()
-    return (
-        products.join(splittable(per_name), "product_name", "left")
+    return materialize(
+        lookup_join(products, per_name, "product_name", "left")
         .withColumns(
             {"documents": F.zeroifnull("count"), "dimension_rows": F.coalesce("count", F.lit(1))}
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, parse_date
 from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.joins import lookup_join, pair_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.sampling import draw_position
 from tillhouse.plans.dimensions import keyed, look_up
@@ -49,12 +50,12 @@ def sales_fact(
     accepted = (
         with_numeric_quantity(sales)
         .withColumn("date_key", date_key(parse_date(F.col("sale_date"), strict_dates)))
-        .join(dim_store.select("store_id", "store_key"), "store_id")
-        .join(prices, "product_id")
+        .transform(lookup_join, dim_store.select("store_id", "store_key"), "store_id", origin=sales)
+        .transform(lookup_join, prices, "product_id", origin=sales)
     )
     if party_seed is None:
-        with_customer = look_up(accepted, dim_customer, "customer_id", "customer_key")
-        resolved = look_up(with_customer, dim_employee, "salesperson_id", "employee_key")
+        with_customer = look_up(accepted, dim_customer, "customer_id", "customer_key", origin=sales)
+        resolved = look_up(with_customer, dim_employee, "salesperson_id", "employee_key", origin=sales)
     else:
         resolved = with_drawn_parties(accepted, dim_customer, dim_employee, party_seed)
     rows = resolved.select(
@@ -78,7 +79,7 @@ def warranty_fact(claims: DataFrame, fact_sales: DataFrame, strict_dates: bool =
     """
     sold = fact_sales.select("sale_id", "sales_key", F.col("date_key").alias("sale_date_key"))
     claimed_on = date_key(parse_date(F.col("claim_date"), strict_dates))
-    rows = claims.withColumn("date_key", claimed_on).join(sold, "sale_id")
+    rows = pair_join(claims.withColumn("date_key", claimed_on), sold, "sale_id")
     columns = ("claim_id", "date_key", "sales_key", "sale_id", "sale_date_key", "repair_status")
     return number_rows(rows.select(*columns), "warranty_key")
 
@@ -98,6 +99,7 @@ def assign_dimension_keys(spark: SparkSession, source: str, seed: int = 42) -> D
     sales = tables["feed_sales"].select("sale_id").distinct()
     return (
         with_drawn_parties(sales, customers, employees, seed)
-        .transform(look_up, customers, "customer_key", "customer_id")
-        .transform(look_up, employees, "employee_key", "salesperson_id")
+        .join(customers, "customer_key", "left")
+        .join(employees, "employee_key", "left")
+        .select("sale_id", "customer_id", "salesperson_id")
     )

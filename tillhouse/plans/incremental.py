@@ -96,9 +96,9 @@ def apply_landed_sales(totals: MergedTable, tables: SourceTables, until: datetim
     """
     previous = totals.last_batch()
     since = None if previous is None else datetime.min + previous * _TICK
-    landed = on_known_days(landed_between(tables["feed_sales"], since, until))
+    landed = landed_between(tables["feed_sales"], since, until)
     added = materialize(
-        accepted_sales(landed, tables)
+        on_known_days(accepted_sales(landed, tables))
         .groupBy("sale_day", "store_id")
         .agg(F.count("*").alias("sale_rows"), F.sum("amount").alias("revenue"))
     )

@@ -11,6 +11,7 @@ from tillhouse.functions.dates import parse_date
 from tillhouse.functions.numbers import number_or_zero
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.columns import with_computed_once
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.feeds import SourceTables
 
 
@@ -35,28 +36,30 @@ def on_known_days(sales: DataFrame) -> DataFrame:
     return dated.where(F.isnotnull("sale_day"))
 
 
-def in_known_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def in_known_stores(sales: DataFrame, stores: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """The sales of known stores, with the store's `country` or 'Unknown'."""
-    return sales.join(stores.select("store_id", or_unknown("country").alias("country")), "store_id")
+    countries = stores.select("store_id", or_unknown("country").alias("country"))
+    return lookup_join(sales, countries, "store_id", origin=origin)
 
 
 def accepted_sales(
-    sales: DataFrame, tables: SourceTables, products: DataFrame | None = None
+    sales: DataFrame, tables: SourceTables, products: DataFrame | None = None, origin: DataFrame | None = None
 ) -> DataFrame:
     """The accepted sales with their `country`, their product's columns and their `amount`.
 
-    Pass `products` to have columns that were added to the product feed carried along.
+    Pass `products` to have columns that were added to the product feed carried along, and the
+    `origin` of sales that are costly to compute.
     """
-    return (
-        in_known_stores(with_numeric_quantity(sales), tables["feed_stores"])
-        .join(price_list(tables["feed_products"] if products is None else products), "product_id")
-        .withColumn("amount", line_amount())
-    )
+    prices = price_list(tables["feed_products"] if products is None else products)
+    origin = sales if origin is None else origin
+    located = in_known_stores(sales, tables["feed_stores"], origin)
+    priced = lookup_join(located, prices, "product_id", origin=origin)
+    return with_numeric_quantity(priced).withColumn("amount", line_amount())
 
 
 def dated_sales(tables: SourceTables, products: DataFrame | None = None) -> DataFrame:
     """The `accepted_sales` of the whole feed that have a `sale_day`."""
-    return accepted_sales(on_known_days(tables["feed_sales"]), tables, products)
+    return on_known_days(accepted_sales(tables["feed_sales"], tables, products))
 
 
 def product_totals(sales: DataFrame, products: DataFrame, *grain: str | Column) -> DataFrame:
@@ -82,7 +85,7 @@ def with_rejection_reason(sales: DataFrame, products: DataFrame, stores: DataFra
         F.isnull("_known_store"), "unknown_store"
     )
     return (
-        sales.join(known_stores, "store_id", "left")
-        .join(prices, "product_id", "left")
+        lookup_join(sales, known_stores, "store_id", "left")
+        .transform(lookup_join, prices, "product_id", "left", origin=sales)
         .select(*sales.columns, "unit_price", reason.alias("reason"))
     )

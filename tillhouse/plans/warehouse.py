@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import NO_DATE_KEY
 from tillhouse.functions.numbers import total
 from tillhouse.operators.columns import decimals_as_doubles
-from tillhouse.operators.skew import across_cores, splittable
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.skew import across_cores
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.dimensions import look_up
 from tillhouse.plans.staging import (
@@ -120,7 +121,7 @@ def _count_orphans(table: str, staged: Staging, loaded: Mapping[str, DataFrame])
     """The staged rows that gave no row of a fact, counted from per-id totals."""
     if table == "fact_sales":
         rows, key, known = staged("stg_sales"), "product_id", loaded["dim_product"]
-        candidates = rows.join(loaded["dim_store"], "store_id", "semi")
+        candidates = lookup_join(rows, loaded["dim_store"], "store_id", "semi")
     elif table == "fact_warranty":
         rows, key, known = staged("stg_warranty"), "sale_id", loaded["fact_warranty"]
         candidates = rows
@@ -130,19 +131,36 @@ def _count_orphans(table: str, staged: Staging, loaded: Mapping[str, DataFrame])
     return rows.count() - accepted.agg(total("count")).first()[0]
 
 
+def _broken_links(stored: Mapping[str, DataFrame], table: str) -> dict[str, DataFrame]:
+    """For each foreign key of a table, the distinct values that its target lacks."""
+    broken = {}
+    for target, foreign_key in KEYS.items():
+        if target != table and foreign_key in stored[table].columns:
+            values = stored[table].select(foreign_key).dropna().distinct()
+            if target == "dim_date":
+                values = values.where(F.col(foreign_key) != NO_DATE_KEY)
+            known = stored[target].select(foreign_key, F.lit(True).alias("is_known"))
+            broken[foreign_key] = values.join(known, foreign_key, "left").where(F.isnull("is_known"))
+    return broken
+
+
 def warehouse_summary(store: Store) -> DataFrame:
-    """Check the stored warehouse: each table's size, key range, broken links and total amount."""
-    stored = dict(zip(KEYS, run_together(store.root.spark, store.read, KEYS)))
+    """Check the stored warehouse: each table's size, key range, broken links and total amount.
+
+    Links are checked on distinct key values. A fact is joined only to those that prove broken.
+    """
+    spark = store.root.spark
+    stored = dict(zip(KEYS, run_together(spark, store.read, KEYS)))
 
     def summarise(table: str) -> DataFrame:
         rows, key, dangling = stored[table], KEYS[table], F.lit(False)
-        for target, foreign_key in KEYS.items():
-            if target != table and foreign_key in stored[table].columns:
-                targets = stored[target].select(foreign_key, F.lit(True).alias(target)).distinct()
-                rows = rows.join(splittable(targets), foreign_key, "left")
-                no_link = NO_DATE_KEY if target == "dim_date" else None
-                is_link = F.isnotnull(foreign_key) & ~F.col(foreign_key).eqNullSafe(no_link)
-                dangling |= is_link & F.isnull(target)
+        links = _broken_links(stored, table)
+        intact = run_together(spark, DataFrame.isEmpty, links.values())
+        for (foreign_key, values), is_intact in zip(links.items(), intact):
+            if not is_intact:
+                flagged = values.select(foreign_key, F.lit(True).alias(f"broken_{foreign_key}"))
+                rows = lookup_join(rows, flagged, foreign_key, "left", origin=stored[table])
+                dangling |= F.isnotnull(f"broken_{foreign_key}")
         amount = total("total_amount") if table == "fact_sales" else F.lit(None)
         return rows.agg(
             F.lit(table).alias("table_name"),
@@ -154,7 +172,7 @@ def warehouse_summary(store: Store) -> DataFrame:
             amount.cast("double").alias("total_amount"),
         )
 
-    return reduce(DataFrame.unionByName, map(summarise, KEYS))
+    return reduce(DataFrame.unionByName, run_together(spark, summarise, KEYS))
 
 
 def run_warehouse(
@@ -232,12 +250,13 @@ def dim_product(spark: SparkSession, source: str, output: str | None = None) ->
 def fact_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Reload the sales fact and show it with the ids of the dimension rows it points to."""
     store = _reload(spark, source, output, "fact_sales")
+    fact = store.read("fact_sales")
     return (
-        decimals_as_doubles(store.read("fact_sales"))
-        .transform(look_up, store.read("dim_product"), "product_key", "product_id")
-        .transform(look_up, store.read("dim_store"), "store_key", "store_id")
-        .transform(look_up, store.read("dim_customer"), "customer_key", "customer_id")
-        .transform(look_up, store.read("dim_employee"), "employee_key", "salesperson_id")
+        decimals_as_doubles(fact)
+        .transform(look_up, store.read("dim_product"), "product_key", "product_id", origin=fact)
+        .transform(look_up, store.read("dim_store"), "store_key", "store_id", origin=fact)
+        .transform(look_up, store.read("dim_customer"), "customer_key", "customer_id", origin=fact)
+        .transform(look_up, store.read("dim_employee"), "employee_key", "salesperson_id", origin=fact)
     )
 
 

@@ -7,12 +7,11 @@ from tillhouse.enrichment.documents import with_specs
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.text import has_content
-from tillhouse.operators.skew import splittable
+from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.dimensions import with_document_count
 from tillhouse.plans.pricing import in_known_stores, product_totals, with_rejection_reason
 from tillhouse.plans.staging import staged_specs
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Store
 
 
@@ -33,14 +32,14 @@ def load_audit(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceTables(spark, source)
     products = with_document_count(tables["feed_products"], staged_specs(tables))
     known_stores = tables["feed_stores"].select("store_id", F.lit(True).alias("known_store"))
+    feed = tables["feed_sales"]
     sales = (
-        tables["feed_sales"]
-        .join(known_stores, "store_id", "left")
-        .join(materialize(products.select("product_id", "dimension_rows")), "product_id", "left")
+        lookup_join(feed, known_stores, "store_id", "left")
+        .transform(lookup_join, products.select("product_id", "dimension_rows"), "product_id", "left", feed)
         .withColumn("fact_rows", F.when(F.col("known_store"), F.col("dimension_rows")))
     )
     per_sale = sales.groupBy("sale_id").agg(F.sum("fact_rows").alias("fact_rows"))
-    claims = tables["feed_warranty"].join(splittable(per_sale), "sale_id", "left")
+    claims = lookup_join(tables["feed_warranty"], per_sale, "sale_id", "left")
     return _reconcile("fact_sales", sales, F.col("fact_rows"), "sale_date").unionByName(
         _reconcile("fact_warranty", claims, F.col("fact_rows"), "claim_date")
     )
@@ -55,9 +54,8 @@ def orphan_quarantine(spark: SparkSession, source: str, output: str | None = Non
     claims = tables["feed_warranty"]
     sales = with_rejection_reason(tables["feed_sales"], tables["feed_products"], tables["feed_stores"])
     sale_ids = sales.groupBy("sale_id").agg(F.bool_or(F.isnull("reason")).alias("is_loaded"))
-    claimed = claims.select("sale_id").distinct().join(sale_ids, "sale_id")
     claim_reason = F.when(F.isnull("is_loaded"), "unknown_sale").when(~F.col("is_loaded"), "sale_dropped")
-    judged_claims = claims.join(splittable(claimed), "sale_id", "left").select(
+    judged_claims = lookup_join(claims, sale_ids, "sale_id", "left").select(
         *claims.columns, claim_reason.alias("reason")
     )
     is_orphan = F.isnotnull("reason")
@@ -87,7 +85,7 @@ def repeated_ids(feed: DataFrame, id_column: str) -> DataFrame:
         .otherwise("copy")
     )
     return (
-        feed.join(splittable(repeated), id_column, "semi")
+        lookup_join(feed, repeated, id_column, "semi")
         .groupBy(F.col(id_column).alias("record_id"), version.alias("version"), "landed_at")
         .count()
         .groupBy("record_id")
@@ -143,8 +141,7 @@ def spec_coverage(spark: SparkSession, source: str) -> DataFrame:
         "with_chipset": F.count_if("has_chipset"),
     }
     per_category = (
-        tables["feed_products"]
-        .join(splittable(documented), "product_name", "left")
+        lookup_join(tables["feed_products"], documented, "product_name", "left")
         .groupBy("category_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

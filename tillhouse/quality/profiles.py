@@ -10,6 +10,7 @@ from tillhouse.functions.jsontext import members, text_if
 from tillhouse.functions.numbers import or_zero, parse_number, ratio, total
 from tillhouse.functions.text import has_content, is_marker
 from tillhouse.operators.columns import with_computed_once
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import across_cores
 from tillhouse.plans.dimensions import date_texts
 from tillhouse.session import small_table
@@ -114,8 +115,7 @@ def spec_field_drift(spark: SparkSession, source: str) -> DataFrame:
     )
     objects = census.where(F.isnull("place")).select("file_name", F.col("documents").alias("objects"))
     return (
-        census.where(F.isnotnull("place"))
-        .join(objects, "file_name")
+        lookup_join(census.where(F.isnotnull("place")), objects, "file_name")
         .withColumn("share", ratio(F.col("documents"), F.col("objects")))
         .drop("objects")
     )

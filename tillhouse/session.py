@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No job forces a broadcast. Adaptive execution broadcasts a side only after measuring it, and
-# otherwise splits the shuffle partitions that a hot key has made too large.
+# The joins salt their hottest keys themselves; adaptive execution evens out the rest.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

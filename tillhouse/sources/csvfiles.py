@@ -39,15 +39,17 @@ def read_csv(source: Location) -> DataFrame:
     if not header:
         return source.spark.range(0).select()
     kept = [name for name in dict.fromkeys(header) if name]
-    slots = [f"_c{position}" for position in range(len(header))]
+    # Spark needs names that differ in more than case, so any other header is read by position.
+    is_plain = len({name.lower() for name in kept}) == len(header)
+    slots = header if is_plain else [f"_c{position}" for position in range(len(header))]
     schema = StructType([StructField(name, StringType()) for name in (*slots, _RAGGED)])
     too_long = F.size(raw_cells(F.col(_RAGGED))) > len(header)
-    complaint = F.concat_ws(" ", F.lit(f"{source.name}: too many cells in record"), slots[0])
+    complaint = F.concat_ws(" ", F.lit(f"{source.name}: too many cells in record"), named(slots[0]))
     return (
         source.spark.read.options(multiLine=True, columnNameOfCorruptRecord=_RAGGED, **_DIALECT)
         .csv(source.path, schema)
         .where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
-        .select(*(F.col(slots[header.index(name)]).alias(name) for name in kept))
+        .select(*(named(slots[header.index(name)]).alias(name) for name in kept))
     )
 
 

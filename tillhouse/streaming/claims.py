@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.skew import splittable
+from tillhouse.operators.joins import lookup_join, pair_join
 from tillhouse.operators.versions import latest_row
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, output_folder
@@ -75,8 +75,8 @@ class ClaimMatcher:
 
     def waiting(self) -> DataFrame:
         """The claims whose sale has not arrived."""
-        matched = splittable(self.matches.read().select("sale_id").distinct())
-        return self._claims.read().join(matched, "sale_id", "anti").select(*_CLAIM_COLUMNS)
+        matched = self.matches.read().select("sale_id").distinct()
+        return lookup_join(self._claims.read(), matched, "sale_id", "anti").select(*_CLAIM_COLUMNS)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         is_claim = F.isnotnull("claim_id")
@@ -84,8 +84,8 @@ class ClaimMatcher:
         self._sales.append(batch.where(~is_claim).select("sale_id", "product_id", "sold_at"), number)
         # Each pair is found exactly once: in the batch that brings the later of its two rows.
         earlier, this, so_far = range(number), range(number, number + 1), range(number + 1)
-        of_new_claims = self._claims.read(this).join(self._sales.read(so_far), "sale_id")
-        of_new_sales = self._claims.read(earlier).join(self._sales.read(this), "sale_id")
+        of_new_claims = pair_join(self._claims.read(this), self._sales.read(so_far), "sale_id")
+        of_new_sales = pair_join(self._claims.read(earlier), self._sales.read(this), "sale_id")
         claim_first = (F.col("claimed_at") < F.col("sold_at")).alias("claim_first")
         pairs = of_new_claims.unionByName(of_new_sales)
         self.matches.append(pairs.select(*_CLAIM_COLUMNS, "product_id", claim_first), number)

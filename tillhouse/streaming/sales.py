@@ -124,7 +124,7 @@ def start_daily_revenue(
     totals = daily_revenue(root)
 
     def apply(batch: DataFrame, number: int) -> None:
-        additions = accepted_sales(on_known_days(batch), tables).select(
+        additions = on_known_days(accepted_sales(batch, tables)).select(
             "sale_day",
             "country",
             F.lit(1).alias("sale_rows"),
@@ -146,16 +146,20 @@ def stream_daily_revenue(
     return decimals_as_doubles(daily_revenue(root).read())
 
 
+def _per_customer(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("customer_id").agg(
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"),
+    )
+
+
 def customer_totals(root: Location) -> MergedTable:
     """Each customer's last purchase, frequency and spend, as `start_customer_totals` keeps them."""
     return MergedTable(
         root / "customer_totals",
         "customer_id bigint, last_purchase_date date, frequency bigint, monetary decimal(38,4)",
-        lambda rows: rows.groupBy("customer_id").agg(
-            F.max("last_purchase_date").alias("last_purchase_date"),
-            F.sum("frequency").alias("frequency"),
-            F.sum("monetary").alias("monetary"),
-        ),
+        _per_customer,
     )
 
 
@@ -166,13 +170,14 @@ def start_customer_totals(
     totals = customer_totals(root)
 
     def apply(batch: DataFrame, number: int) -> None:
-        purchases = accepted_sales(on_known_days(batch), tables).select(
+        purchases = on_known_days(accepted_sales(batch, tables)).select(
             "customer_id",
             F.col("sale_day").alias("last_purchase_date"),
             F.lit(1).alias("frequency"),
             F.col("amount").alias("monetary"),
         )
-        totals.upsert(purchases.join(tables["feed_customers"], "customer_id", "semi"), number)
+        known = tables["feed_customers"].select("customer_id")
+        totals.upsert(_per_customer(purchases).join(known, "customer_id"), number)
 
     return start_batches(sales, apply, root, interval)
 

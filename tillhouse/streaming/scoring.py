@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ml.warranty_jobs import score_products, stored_profiles
+from tillhouse.ml.warranty_jobs import score_products
 from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_forest, publish_model
-from tillhouse.ml.warranty_table import INPUTS, counted_training_rows
+from tillhouse.ml.warranty_table import INPUTS, counted_training_rows, product_profiles
+from tillhouse.operators.joins import lookup_join
+from tillhouse.plans.pricing import in_known_stores
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, output_folder
 from tillhouse.sources.tables import AppendTable, Store
@@ -28,11 +30,11 @@ def start_risk_scoring(
     The model's inputs all belong to the product, so the products are scored once when the stream
     starts and a sale only looks its score up.
     """
-    risks = score_products(models.load_model(FOREST), stored_profiles(tables))
+    risks = score_products(models.load_model(FOREST), product_profiles(tables))
     table = scored_sales(root)
 
     def apply(batch: DataFrame, number: int) -> None:
-        scored = batch.join(tables["feed_stores"], "store_id", "semi").join(risks, "product_id")
+        scored = lookup_join(in_known_stores(batch, tables["feed_stores"]), risks, "product_id", origin=batch)
         table.append(scored.select(*_DESCRIBED, "probability", "prediction"), number)
 
     return start_batches(sales, apply, root, interval)
