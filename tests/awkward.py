@@ -39,8 +39,8 @@ PRODUCTS = [
     ("P-8", "NA", "CAT-1", None, "N/A", "null"),
     ("P-9", "arc-1", "CAT-1", None, "1e10", "text-status"),
     ("P-11", "Fir", "CAT-2", None, "3", "no-data"),
-    ("P-12", " ", "CAT-2", None, "4", "cut-off"),
-    ("P-13", " ", "CAT-2", None, "5", "timeout"),
+    ("P-12", "\u00a0", "CAT-2", None, "4", "cut-off"),
+    ("P-13", "\u00a0", "CAT-2", None, "5", "timeout"),
 ]
 
 DATES = [
@@ -135,7 +135,7 @@ def _reply(route: str, key: str, body, status: int = 200) -> tuple:
 RESPONSES = [
     _reply("by_key", "arc-1", {"status": 200, "data": {"model": "Arc", "source": 1, "chipset": "Zed 2"}}),
     _reply("by_key", "arc-27", {"status": 200, "data": {"model": 27, "specs": {"chipset": "NA"}, "x": None}}),
-    _reply("by_key", "nameless", {"status": 200, "data": {"chipset": "Zed 1", "note": "two\nlines  "}}),
+    _reply("by_key", "nameless", {"status": 200, "data": {"chipset": "Zed 1", "note": "two\nlines \u2028"}}),
     _reply("by_key", "null", {"status": 200, "data": {"chipset": "Zed 3"}}),
     _reply("by_key", " \t", {"status": 200, "data": {"model": "blank key"}}),
     _reply("by_key", " dune ", {"status": 200, "data": {"model": "Dune"}}, status=203),
@@ -168,7 +168,7 @@ RESPONSES = [
 def _lake_files() -> list[tuple]:
     files = {
         ("r1", "products_20240101_000000.csv"): (
-            '﻿"Price", spec_key ,Product_ID,Price,Note\r\n007,k,P-1,9,x\r\n\r\n"NA","", P-2 \r\n'
+            '\ufeff"Price", spec_key ,Product_ID,Price,Note\r\n007,k,P-1,9,x\r\n\r\n"NA","", P-2 \r\n'
             '1,2,3,4,5,6\r\n"a ""b"",\r\nc",",",P-3,,\r\n \r\n""\r\n'
         ),
         ("r1", "products_20240102_000000.csv"): "Product_ID,SPEC_KEY\nP-1,k\n",

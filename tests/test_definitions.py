@@ -15,11 +15,15 @@ OPEN_COLUMNS = {"document", "sales_key", "warranty_key", "split", "probability",
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sources):
-    """Start all selected cases, a few at a time: on small input a job mostly waits for planning."""
+def results(request, spark, shuffling_spark, sources):
+    """Start all selected cases, a few at a time: on small input a job mostly waits for planning.
+
+    The awkward source has hot keys and runs without broadcasts, so that it takes the salted joins.
+    """
 
     def run(job, source):
-        return JOBS[job](spark, sources[source]).toArrow()
+        session = shuffling_spark if source == "awkward" else spark
+        return JOBS[job](session, sources[source]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

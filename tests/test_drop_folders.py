@@ -31,7 +31,7 @@ def newest_per_folder(files, *order):
 
 
 def header_and_records(file):
-    text = io.StringIO(file["file_text"].removeprefix("﻿"), newline="")
+    text = io.StringIO(file["file_text"].removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(text) if record] or [[]]
     return [name.strip() for name in header], records
 

@@ -58,7 +58,8 @@ def test_a_product_list_without_spec_keys_is_refused(spark, sources):
 
 def test_catalogue_documents_keep_their_values(fetch):
     documents = fetch(fetching.fetch_specs_by_name, "internal_specs")
-    assert documents["Fir"] == {"model": None, "tags": ["a", {"b": None}], "csv_reference": "Fir", "source": "catalogue"}
+    tags = {"csv_reference": "Fir", "source": "catalogue"}
+    assert documents["Fir"] == {"model": None, "tags": ["a", {"b": None}], **tags}
 
 
 def test_hit_list_search_falls_back_to_the_callers_document(fetch):

@@ -69,7 +69,7 @@ def test_strict_dates_fail_on_junk_but_not_on_null(evaluate):
 
 
 def test_white_space_is_unicode_white_space(evaluate):
-    stripped = {" \t a  b \n": "a  b", "\x85": "", "​": "​", None: None}
+    stripped = {" \t a  b \n": "a  b", "\x85": "", "\u200b": "\u200b", None: None}
     assert evaluate(text.strip, stripped) == stripped
     assert evaluate(text.has_content, stripped) == {raw: bool(rest) for raw, rest in stripped.items()}
 
@@ -132,7 +132,7 @@ def test_csv_text_is_split_as_the_standard_library_writes_it(evaluate, line_end)
         ]
         written = io.StringIO()
         csv.writer(written, lineterminator=line_end).writerows(rows)
-        expected["﻿" + written.getvalue() + line_end] = rows
+        expected["\ufeff" + written.getvalue() + line_end] = rows
     expected['"' + 'x""\n' * 50_000 + '"'] = [['x"\n' * 50_000]]
 
     def cells(value):

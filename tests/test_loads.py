@@ -24,6 +24,7 @@ from tests.support import (
 from tillhouse.errors import ColumnMismatchError, MissingInputError
 from tillhouse.functions.text import MISSING_MARKERS
 from tillhouse.ml.churn_table import run_churn_features
+from tillhouse.operators.skew import repeat_rows
 from tillhouse.plans import incremental, warehouse
 from tillhouse.plans.facts import assign_dimension_keys
 from tillhouse.plans.full_refresh import run_full_refresh, trial_full_refresh
@@ -79,7 +80,7 @@ def test_a_restarted_full_refresh_goes_on_from_what_it_stored(spark, sources, as
     assert [status for _, status in resumed.collect()] == ["finished earlier"] * 2 + ["ran"] * 2
 
     training, expected = Store(folder / "training"), defined_rows(as_staged, "warranty_features")
-    assert_same_rows(training.read("warranty_training").drop("sales_key"), expected)
+    assert_same_rows(repeat_rows(training.read("warranty_training"), "copies").drop("sales_key"), expected)
     assert read_csv(training.locate("warranty_training.csv")).count() == expected.num_rows
     summary = warehouse.warehouse_summary(Store(folder / "warehouse"))
     assert_same_rows(summary, defined_rows(as_staged, "warehouse_refresh"))

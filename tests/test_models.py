@@ -84,13 +84,15 @@ def test_scores_cover_any_classes_and_a_class_never_predicted(spark):
 
 def test_auc_counts_ties_half_and_needs_both_classes(shuffling_spark):
     chance = random.Random(9)
-    draws = [(chance.choice("ab"), chance.randrange(30) / 30, chance.randrange(2), chance.randint(1, 3)) for _ in range(200)]
-    rows = small_table(shuffling_spark, [*draws, ("c", 0.9, 1, 1)], "model string, probability double, label int, n int")
+    draws = [(model, chance.randrange(30) / 30, chance.randrange(2), chance.randint(1, 3)) for model in "ab" * 100]
+    schema = "model string, probability double, label int, n int"
+    rows = small_table(shuffling_spark, [*draws, ("c", 0.9, 1, 1)], schema)
     scored = rows.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     compared = {row.model: row for row in compare_models(scored, "label", F.col("n")).collect()}
     assert compared["c"].auc is None
     for model in "ab":
-        written_out = pd.DataFrame([(p, y) for name, p, y, n in draws if name == model for _ in range(n)], columns=["p", "y"])
+        repeated = [(p, y) for name, p, y, n in draws if name == model for _ in range(n)]
+        written_out = pd.DataFrame(repeated, columns=["p", "y"])
         assert compared[model].auc == pytest.approx(auc(written_out.p, written_out.y))
         assert compared[model].false_pos == len(written_out.query("p > 0.5 and y == 0"))
         assert compared[model].accuracy == pytest.approx(((written_out.p > 0.5) == written_out.y).mean())
@@ -153,8 +155,10 @@ def test_a_saved_forest_scores_products_and_streams_as_it_did_before_saving(spar
 
 def test_a_stored_training_table_is_exported_and_can_be_trained_on(spark, planted, folder):
     table = warranty_features(spark, planted, folder.path)
-    assert table.select("sales_key", "sale_id").distinct().count() == table.select("sales_key").distinct().count() == 300
+    assert table.select("sales_key", "sale_id").distinct().count() == 300
+    assert table.select("sales_key").distinct().count() == 300
     assert read_csv(Store(folder).locate("warranty_training.csv")).columns == table.columns
+    Store(folder).replace("warranty_training", table)
     scores = warranty_jobs.run_warranty_training(spark, folder.path, folder.path)
     assert tuples(scores.select("accuracy").distinct()) == [(1.0,)]
     assert warranty_jobs.run_product_scoring(spark, planted, folder.path).count() == 7

@@ -47,7 +47,7 @@ def test_a_transform_sees_source_names_and_absent_columns_are_ignored(table):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ordered_numbers_follow_code_points_however_the_input_is_stored(table, partitions):
-    ids = [f"SL-{number % 150}" for number in range(400)] + ["😀", "￿", "", "sl-1"]
+    ids = [f"SL-{number % 150}" for number in range(400)] + ["😀", "\uffff", "", "sl-1"]
     rows = table([(value,) for value in [*ids, None]], "id string").repartition(partitions)
     assert_same_rows(number_rows(rows, "key", ["id"], start=5), enumerate([None, *sorted(ids)], start=5))
 

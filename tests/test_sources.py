@@ -46,7 +46,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_csv_keeps_every_character(spark, folder):
-    chance, alphabet = random.Random(8), 'a ,"\r\n\\é\t#\'﻿😀'
+    chance, alphabet = random.Random(8), 'a ,"\r\n\\é\t#\'\ufeff😀'
     rows = [
         tuple("".join(chance.choices(alphabet, k=chance.randrange(5))) or None for _ in range(3))
         for _ in range(3_000)
@@ -56,7 +56,7 @@ def test_csv_keeps_every_character(spark, folder):
 
 
 def test_a_foreign_csv_file_is_read_by_its_stripped_header(put):
-    rows = read_csv(put("x.csv", '﻿ name ,code,name,"a.b"\r\n"x, y",007,dropped, z\r\n\r\nshort\r\n'))
+    rows = read_csv(put("x.csv", '\ufeff name ,code,name,"a.b"\r\n"x, y",007,dropped, z\r\n\r\nshort\r\n'))
     assert rows.columns == ["name", "code", "a.b"]
     assert_same_rows(rows, [("x, y", "007", " z"), ("short", None, None)])
 

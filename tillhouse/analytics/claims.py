@@ -1,16 +1,16 @@
 """Warranty reports: what is claimed, how soon after the sale, and how the repairs stand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import parse_date
+from tillhouse.functions.dates import month_number, parse_date
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.text import or_unknown
 from tillhouse.ml.warranty_table import INPUTS, training_cells
 from tillhouse.operators.columns import with_computed_once
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.versions import latest_row
-from tillhouse.plans.pricing import accepted_sales, on_known_days
+from tillhouse.plans.pricing import accepted_sales, dated_sales, on_known_days
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
 
@@ -71,6 +71,32 @@ def days_to_claim(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def claim_vintages(spark: SparkSession, source: str) -> DataFrame:
+    """For each quarter's sales, the share that has been claimed by each month after the sale.
+
+    Recent sales have had less time to fail, so only equal ages compare fairly. A sale id counts
+    once, from its earliest date to its earliest claim; a claim dated before the sale is in month 0.
+    """
+    tables = SourceTables(spark, source)
+    sold = dated_sales(tables).groupBy("sale_id").agg(F.min("sale_day").alias("sale_day"))
+    first_claim = F.min(parse_date(F.col("claim_date"))).alias("claim_day")
+    claimed = tables["feed_warranty"].groupBy("sale_id").agg(first_claim)
+    age = month_number(F.col("claim_day")) - month_number(F.col("sale_day"))
+    vintage = Window.partitionBy("sale_quarter")
+    claimed_so_far = F.sum("first_claims").over(vintage.orderBy("months_since"))
+    return (
+        sold.join(claimed, "sale_id", "left")
+        .groupBy(
+            F.trunc("sale_day", "quarter").alias("sale_quarter"),
+            F.when(age < 0, 0).otherwise(age).alias("months_since"),
+        )
+        .agg(F.count("*").alias("first_claims"))
+        .withColumn("sales", F.sum("first_claims").over(vintage))
+        .where(F.isnotnull("months_since"))
+        .withColumn("claimed_share", ratio(claimed_so_far, F.col("sales")))
+    )
+
+
 def repair_status_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Count claims by their latest repair status and each country in which their sale was made."""
     tables = SourceTables(spark, source)

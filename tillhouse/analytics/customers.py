@@ -38,6 +38,15 @@ def recency_summary(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def churn_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many customers would be labelled as lost, for each threshold at which that changes."""
+    customers = churn_table(SourceTables(spark, source))
+    histogram = customers.groupBy(F.col("recency_days").alias("threshold_days")).count()
+    swept = with_total_before(histogram, "churned", "count", order_by=[F.desc("threshold_days")])
+    rate = ratio(F.col("churned"), F.lit(customers.count()))
+    return swept.select("threshold_days", "churned", rate.alias("churn_rate"))
+
+
 def rfm_segments(spark: SparkSession, source: str) -> DataFrame:
     """Score customers from 1 to 5 on recency, frequency and spend, by the share that does worse.
 

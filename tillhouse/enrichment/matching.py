@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.enrichment.providers import BRAND, product_names
 from tillhouse.functions.text import distinct_words
+from tillhouse.operators.joins import without_partner
 from tillhouse.operators.similarity import best_matches
 from tillhouse.sources.feeds import SourceTables
 
@@ -19,7 +20,7 @@ def match_unlinked_products(
     """
     tables = SourceTables(spark, source)
     catalogue = tables["spec_catalogue"].select("product_name")
-    unlinked = product_names(tables["feed_products"]).join(catalogue, "product_name", "anti")
+    unlinked = without_partner(product_names(tables["feed_products"]), catalogue, "product_name")
     name = F.col("product_name")
     described = name.alias("name"), F.array_remove(distinct_words(name), brand.lower()).alias("words")
     matches = best_matches(unlinked.select(*described), catalogue.select(*described), threshold)

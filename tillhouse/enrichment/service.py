@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import has_content
+from tillhouse.operators.joins import without_partner
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.skew import across_cores
 from tillhouse.sources.files import Location
@@ -75,7 +76,7 @@ def fetch_replies(
     """
     replies = AppendTable(location, REPLY_SCHEMA)
     keys = requests.select("request_key").where(has_content(F.col("request_key"))).distinct()
-    pending = number_rows(keys.join(replies.read(), "request_key", "anti"), "call_no", start=0)
+    pending = number_rows(without_partner(keys, replies.read(), "request_key"), "call_no", start=0)
     count = pending.count()
     ask = _asking(lookup, pacing)
     for first in range(0, count, pacing.keys_per_save):

@@ -83,9 +83,11 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         profiles.feed_profile,
         profiles.parse_mixed_dates,
         profiles.coerce_numeric,
+        profiles.landing_delay_profile,
         profiles.spec_field_drift,
         audits.load_audit,
         audits.orphan_quarantine,
+        audits.orphan_id_suggestions,
         audits.repeated_id_audit,
         audits.spec_fanout_audit,
         audits.spec_coverage,
@@ -105,8 +107,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         products.product_families,
         claims.claim_rate_by_spec,
         claims.days_to_claim,
+        claims.claim_vintages,
         claims.repair_status_by_country,
         customers.recency_summary,
+        customers.churn_threshold_sweep,
         customers.rfm_segments,
         customers.customer_cohort_retention,
         customers.churn_rate_by_month,

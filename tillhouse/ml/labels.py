@@ -59,8 +59,8 @@ def require_both_classes(present: Container[int], label: str) -> None:
             raise TrainingDataError(f"No training row has {label} = {value}; both classes are needed")
 
 
-def log_label_counts(name: str, rows: DataFrame, label: str) -> dict[int, int]:
+def log_label_counts(name: str, rows: DataFrame, label: str, copies: Column | None = None) -> dict[int, int]:
     """Log and return the number of rows per label."""
-    counts = dict(sorted(rows.groupBy(label).count().collect()))
+    counts = dict(sorted(rows.groupBy(label).agg(F.sum(F.lit(1) if copies is None else copies)).collect()))
     log.info("%s: %d rows; by %s: %s", name, sum(counts.values()), label, counts)
     return counts

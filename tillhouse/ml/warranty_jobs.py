@@ -1,7 +1,7 @@
 """The warranty-risk jobs: encoding, splitting, training, comparing and scoring."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,8 @@ from tillhouse.ml.warranty_models import (
     fit_boosted,
     fit_forest,
     publish_model,
-    score_rows,
+    score_inputs,
+    with_input_scores,
 )
 from tillhouse.ml.warranty_table import (
     INPUTS,
@@ -30,7 +31,7 @@ from tillhouse.ml.warranty_table import (
 )
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import repeat_rows
-from tillhouse.session import run_together
+from tillhouse.session import run_all
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Store
@@ -83,9 +84,8 @@ def chipset_baseline_report(spark: SparkSession, source: str) -> DataFrame:
 def train_and_score(table: DataFrame, name: str, store: Store) -> DataFrame:
     """Fit, evaluate and save the model `name`; return the table with its split and scores."""
     data = TrainingSet.of(table)
-    model = _FITS[name](data)
-    publish_model(model, data, store, name)
-    return score_rows(model, repeat_rows(data.rows, "copies"), data.cells)
+    scores = publish_model(_FITS[name](data), data, store, name)
+    return with_input_scores(repeat_rows(data.rows, "copies"), scores)
 
 
 def run_warranty_training(
@@ -119,7 +119,7 @@ def warranty_top_factors(spark: SparkSession, source: str) -> DataFrame:
 def warranty_model_comparison(spark: SparkSession, source: str) -> DataFrame:
     """Score the forest, the boosted trees and 'never a claim' on the same held-out sales."""
     data = TrainingSet.of(counted_training_rows(SourceTables(spark, source)))
-    forest, boosted = run_together(spark, lambda fit: fit(data), (fit_forest, fit_boosted))
+    forest, boosted = run_all(spark, partial(fit_forest, data), partial(fit_boosted, data))
     test = data.side("test")
     scored = {
         "forest": with_scores(forest, test),
@@ -141,7 +141,7 @@ def warranty_model_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def score_products(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     """Add the claim `probability` and `prediction` to stored `product_profiles`."""
-    return score_rows(model, profiles, profiles)
+    return with_input_scores(profiles.select("product_id", "doc_id", *INPUTS), score_inputs(model, profiles))
 
 
 def run_product_scoring(spark: SparkSession, source: str, models: str) -> DataFrame:
@@ -173,5 +173,5 @@ def product_risk_scoring(spark: SparkSession, source: str, output: str | None =
     return (
         score_products(store.load_model(FOREST), profiles)
         .transform(lookup_join, before, INPUTS, origin=profiles)
-        .select(*profiles.columns, "is_novel", "probability", "probability_before", "prediction")
+        .select("product_id", "doc_id", *INPUTS, "is_novel", "probability", "probability_before", "prediction")
     )

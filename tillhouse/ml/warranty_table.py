@@ -19,7 +19,7 @@ from tillhouse.plans.pricing import with_numeric_quantity
 from tillhouse.plans.staging import staged_specs
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
-from tillhouse.sources.tables import Store
+from tillhouse.sources.tables import Release, Store
 
 TRAINING_TABLE = "warranty_training"
 LABEL = "is_claim"
@@ -69,32 +69,33 @@ def training_cells(tables: SourceTables) -> DataFrame:
     return materialize(profiled.groupBy(*INPUTS, LABEL).agg(copies))
 
 
-def _publish(counted: DataFrame, store: Store) -> DataFrame:
-    """Replace the stored training table and its CSV export by the stored, `counted` rows."""
-    with store.release() as release:
-        table = release.write(TRAINING_TABLE, repeat_rows(counted, "copies"))
-        release.export_csv(TRAINING_TABLE, table)
-    log_label_counts(TRAINING_TABLE, table, LABEL)
+def _export(counted: DataFrame, release: Release) -> DataFrame:
+    """Write the stored, `counted` rows out in full as CSV, and return them so."""
+    table = repeat_rows(counted, "copies")
+    release.export_csv(TRAINING_TABLE, table)
+    log_label_counts(TRAINING_TABLE, counted, LABEL, F.col("copies"))
     return decimals_as_doubles(table)
 
 
 def run_warranty_features(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Build the training table from a stored warehouse; store it and export it as CSV."""
+    """Build the training table from a stored warehouse; store it counted and export it in full as CSV."""
     stored = Store.at(spark, warehouse).read
     profiles = with_category(stored("dim_product"), stored("dim_category"), "category_key")
     sales = stored("fact_sales")
     labelled = with_claim_label(sales, stored("fact_warranty"), "sales_key")
     rows = lookup_join(labelled, profiles, "product_key", origin=sales)
-    return _publish(materialize(rows.select("sales_key", *_COLUMNS, "copies")), Store.at(spark, output))
+    with Store.at(spark, output).release() as release:
+        return _export(release.write(TRAINING_TABLE, rows.select("sales_key", *_COLUMNS, "copies")), release)
 
 
 def warranty_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the training table straight from the source tables; store it and export it as CSV."""
+    """Build the training table straight from the source tables and export it as CSV."""
     tables = SourceTables(spark, source)
     profiles = product_profiles(tables).withColumn("unit_price", or_zero("price"))
     rows = lookup_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
     counted = number_rows(with_numeric_quantity(rows).select(*_COLUMNS, "copies"), "sales_key")
-    return _publish(counted, Store.at(spark, output))
+    with Store.at(spark, output).release() as release:
+        return _export(counted, release)
 
 
 def claim_label_balance(spark: SparkSession, source: str) -> DataFrame:

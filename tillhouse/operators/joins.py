@@ -67,6 +67,16 @@ def left_pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return pair_join(left, stored, key).unionByName(unmatched, allowMissingColumns=True)
 
 
+def without_partner(aggregated: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows of a per-key aggregate whose key `other` lacks.
+
+    This is a left join and a filter, because the optimizer may move an anti join below the
+    aggregate, where it would meet every row of a hot key.
+    """
+    partners = other.select(key, F.lit(True).alias("_has_partner"))
+    return aggregated.join(partners, key, "left").where(F.isnull("_has_partner")).drop("_has_partner")
+
+
 def is_small(rows: DataFrame) -> bool:
     """True if Spark's estimate of the table's size is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.ml.warranty_table import TRAINING_TABLE, run_warranty_features
 from tillhouse.plans.ingestion import TRIAL_RUN_TIME, ingest
 from tillhouse.plans.landing import refuse_failed
@@ -75,8 +76,8 @@ def trial_full_refresh(spark: SparkSession, source: str) -> DataFrame:
         .read(TRAINING_TABLE)
         .groupBy("category_name", "spec_chipset")
         .agg(
-            F.count("*").alias("row_count"),
-            F.sum("is_claim").alias("claim_rows"),
-            F.sum("quantity").cast("double").alias("units"),
+            total("copies").alias("row_count"),
+            total("copies", where=F.col("is_claim") == 1).alias("claim_rows"),
+            total(F.col("quantity") * F.col("copies")).cast("double").alias("units"),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import MissingInputError
 from tillhouse.operators.skew import across_cores
-from tillhouse.session import run_together, small_table
+from tillhouse.session import run_each, small_table
 from tillhouse.sources.csvfiles import read_csv
 from tillhouse.sources.feeds import FEED_NAMES, SourceTables
 from tillhouse.sources.files import Location
@@ -46,7 +46,7 @@ def land_feeds(read_feed: Callable[[str], DataFrame | None], lake: Lake, stamp:
             log.exception("Feed %s could not be landed", feed)
             return Landing(feed, stamp, "failed")
 
-    return run_together(lake.root.spark, land, FEED_NAMES)
+    return run_each(lake.root.spark, land, FEED_NAMES)
 
 
 def refuse_failed(landings: Iterable[Landing]) -> None:
@@ -66,7 +66,7 @@ def landing_report(spark: SparkSession, landings: Iterable[Landing]) -> DataFram
         read = read_documents if snapshot.name.endswith(".json") else read_csv
         return feed, stamp, status, read(snapshot).count()
 
-    rows = run_together(spark, describe, landings)
+    rows = run_each(spark, describe, landings)
     return small_table(spark, rows, "feed string, stamp string, status string, row_count bigint")
 
 

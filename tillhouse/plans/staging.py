@@ -15,9 +15,9 @@ from tillhouse.functions.text import full_name
 from tillhouse.operators.columns import Transform, conform, map_columns, named, require_columns
 from tillhouse.operators.skew import across_cores
 from tillhouse.plans.landing import land_feeds, refuse_failed
-from tillhouse.session import run_together, small_table
+from tillhouse.session import run_each, small_table
 from tillhouse.sources.csvfiles import missing_as_null, read_csv
-from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.feeds import SCHEMAS, SourceTables
 from tillhouse.sources.files import output_folder
 from tillhouse.sources.lake import SPEC_FEEDS, Lake, read_documents, snapshot_stamp
 from tillhouse.sources.tables import Store
@@ -31,6 +31,9 @@ DEFAULT_STORE_ID = "1001"
 SPECS_TABLE = "stg_specs_raw"
 SPECS_SCHEMA = "doc_id bigint, csv_product_name string, raw_content string"
 
+# A warehouse load loses no sale without these; it only leaves the keys into them null.
+_OPTIONAL_FEEDS = ("category", "customers", "employees")
+
 # Reads a staging table by name.
 Staging = Callable[[str], DataFrame]
 
@@ -157,7 +160,10 @@ def source_as_staging(
         if table == SPECS_TABLE:
             return staged_specs(tables)
         feed = table.removeprefix("stg_")
-        return feeds[feed].rename(tables[f"feed_{feed}"])
+        name = f"feed_{feed}"
+        is_absent = feed in _OPTIONAL_FEEDS and not tables.location(name).exists()
+        rows = _or_empty(None if is_absent else tables[name], tables.spark, table, SCHEMAS[name])
+        return feeds[feed].rename(rows)
 
     return read
 
@@ -196,14 +202,14 @@ def refresh_staging(
         return table, "skipped" if found is None else "loaded", count
 
     with store.release() as release:
-        loads = run_together(spark, load, schemas)
+        loads = run_each(spark, load, schemas)
     return small_table(spark, loads, "table_name string, status string, row_count bigint")
 
 
 def _or_empty(rows: DataFrame | None, spark: SparkSession, table: str, schema: str) -> DataFrame:
     if rows is not None:
         return rows
-    log.warning("%s: skipped, as there is no snapshot to load", table)
+    log.warning("%s: skipped, as there is nothing to load", table)
     return small_table(spark, [], schema)
 
 
@@ -225,7 +231,7 @@ def staging_summary(store: Store) -> DataFrame:
         return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
     tables = [*(f"stg_{feed}" for feed in STAGED_FEEDS), SPECS_TABLE]
-    return reduce(DataFrame.unionByName, run_together(store.root.spark, summarise, tables))
+    return reduce(DataFrame.unionByName, run_each(store.root.spark, summarise, tables))
 
 
 def run_staging(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import NO_DATE_KEY
 from tillhouse.functions.numbers import total
 from tillhouse.operators.columns import decimals_as_doubles
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, without_partner
 from tillhouse.operators.skew import across_cores
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.dimensions import look_up
@@ -29,7 +29,7 @@ from tillhouse.plans.staging import (
     source_as_staging,
     staged_feeds,
 )
-from tillhouse.session import run_together, small_table
+from tillhouse.session import run_each, small_table
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.tables import Store
 
@@ -112,8 +112,8 @@ def load_warehouse(
 
     with store.release() as release:
         for step in _LOAD_ORDER:
-            run_together(spark, load, [table for table in step if table in wanted])
-    report = run_together(spark, describe, [table for table in KEYS if table in wanted])
+            run_each(spark, load, [table for table in step if table in wanted])
+    report = run_each(spark, describe, [table for table in KEYS if table in wanted])
     return small_table(spark, report, "table_name string, rows_loaded bigint, rows_dropped bigint")
 
 
@@ -139,8 +139,7 @@ def _broken_links(stored: Mapping[str, DataFrame], table: str) -> dict[str, Data
             values = stored[table].select(foreign_key).dropna().distinct()
             if target == "dim_date":
                 values = values.where(F.col(foreign_key) != NO_DATE_KEY)
-            known = stored[target].select(foreign_key, F.lit(True).alias("is_known"))
-            broken[foreign_key] = values.join(known, foreign_key, "left").where(F.isnull("is_known"))
+            broken[foreign_key] = without_partner(values, stored[target], foreign_key)
     return broken
 
 
@@ -150,12 +149,12 @@ def warehouse_summary(store: Store) -> DataFrame:
     Links are checked on distinct key values. A fact is joined only to those that prove broken.
     """
     spark = store.root.spark
-    stored = dict(zip(KEYS, run_together(spark, store.read, KEYS)))
+    stored = dict(zip(KEYS, run_each(spark, store.read, KEYS)))
 
     def summarise(table: str) -> DataFrame:
         rows, key, dangling = stored[table], KEYS[table], F.lit(False)
         links = _broken_links(stored, table)
-        intact = run_together(spark, DataFrame.isEmpty, links.values())
+        intact = run_each(spark, DataFrame.isEmpty, links.values())
         for (foreign_key, values), is_intact in zip(links.items(), intact):
             if not is_intact:
                 flagged = values.select(foreign_key, F.lit(True).alias(f"broken_{foreign_key}"))
@@ -172,7 +171,7 @@ def warehouse_summary(store: Store) -> DataFrame:
             amount.cast("double").alias("total_amount"),
         )
 
-    return reduce(DataFrame.unionByName, run_together(spark, summarise, KEYS))
+    return reduce(DataFrame.unionByName, run_each(spark, summarise, KEYS))
 
 
 def run_warehouse(

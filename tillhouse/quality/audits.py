@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.enrichment.documents import with_specs
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.numbers import ratio, total
-from tillhouse.functions.text import has_content
-from tillhouse.operators.joins import lookup_join
+from tillhouse.functions.text import has_content, strip
+from tillhouse.operators.joins import lookup_join, without_partner
 from tillhouse.plans.dimensions import with_document_count
 from tillhouse.plans.pricing import in_known_stores, product_totals, with_rejection_reason
 from tillhouse.plans.staging import staged_specs
@@ -70,6 +70,27 @@ def orphan_quarantine(spark: SparkSession, source: str, output: str | None = Non
     )
 
 
+def orphan_id_suggestions(spark: SparkSession, source: str) -> DataFrame:
+    """List the unknown product and store ids that cost sales, and the known id each was meant to be.
+
+    An id gets a suggestion only if exactly one known id equals it apart from case and padding.
+    """
+    tables = SourceTables(spark, source)
+
+    def suggestions(column: str, master: str) -> DataFrame:
+        known, plain = tables[master].select(column), F.upper(strip(F.col(column))).alias("plain_id")
+        unique = known.groupBy(plain).agg(F.when(F.count("*") == 1, F.min(column)).alias("suggested_id"))
+        used = tables["feed_sales"].dropna(subset=column).groupBy(column).agg(F.count("*").alias("sale_rows"))
+        return (
+            without_partner(used, known, column)
+            .select(F.col(column).alias("bad_id"), "sale_rows", plain)
+            .join(unique, "plain_id", "left")
+            .select(F.lit(column).alias("column_name"), "bad_id", "sale_rows", "suggested_id")
+        )
+
+    return suggestions("product_id", "feed_products").unionByName(suggestions("store_id", "feed_stores"))
+
+
 def repeated_ids(feed: DataFrame, id_column: str) -> DataFrame:
     """Describe each id that is on several rows by its versions, its landings and their `kind`.
 

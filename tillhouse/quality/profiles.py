@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, is_ambiguous_date, parse_date
@@ -85,6 +85,29 @@ def coerce_numeric(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def landing_delay_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Count dated sales and claims by the days they took to land, to see when a day's totals settle.
+
+    `landed_share` is the share of the feed that had landed by then. A negative delay marks a row
+    dated after its own arrival, which is often a swapped day and month.
+    """
+    tables = SourceTables(spark, source)
+    sales, claims = (
+        tables[f"feed_{feed}"].select(F.lit(feed).alias("feed"), F.col(date).alias("raw_date"), "landed_at")
+        for feed, date in (("sales", "sale_date"), ("warranty", "claim_date"))
+    )
+    delay = F.datediff("landed_at", parse_date(F.col("raw_date")))
+    by_feed = Window.partitionBy("feed")
+    so_far = F.sum("row_count").over(by_feed.orderBy("delay_days"))
+    return (
+        with_computed_once(sales.unionByName(claims), "delay_days", delay)
+        .where(F.isnotnull("delay_days"))
+        .groupBy("feed", "delay_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("landed_share", ratio(so_far, F.sum("row_count").over(by_feed)))
+    )
+
+
 def spec_field_drift(spark: SparkSession, source: str) -> DataFrame:
     """Count the fields and their JSON types in each spec file, at the root and under `specs`.
 

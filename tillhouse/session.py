@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,15 +39,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def run_together(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_all(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark work at once, so that small tables do not queue behind large ones.
 
-    Returns the results in the order of `items`. If any call fails, the others finish first and
-    then the first error is raised.
+    Returns the results in order. If a call fails, the others finish before its error is raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
     return [future.result() for future in started]
+
+
+def run_each(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """`run_all` for one piece of work per item."""
+    return run_all(spark, *(partial(work, item) for item in items))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -9,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_shared_folder = threading.Lock()
@@ -98,17 +101,20 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     with _choosing_shared_folder:
         path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not path:
-            if not is_single_process(spark):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-            path = context.getCheckpointDir()
-    return Location(spark, path)
+        if not (path or is_single_process(spark)):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(path or tempfile.mkdtemp(prefix="tillhouse-"))
+        return Location(spark, path or context.getCheckpointDir())
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Location:
     """Where a job stores its output: `path`, or else a new folder in the shared one."""
-    return Location(spark, path) if path else shared_folder(spark).new_child("output")
+    if path:
+        return Location(spark, path)
+    folder = shared_folder(spark).new_child("output")
+    log.info("No output location was given; storing in %s", folder.path)
+    return folder
 
 
 def write_parquet(rows: DataFrame, target: Location) -> DataFrame:

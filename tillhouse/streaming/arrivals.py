@@ -20,8 +20,12 @@ from tillhouse.sources.tables import Store
 
 BACKFILL_BATCHES = 3
 
-_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+_ROCKSDB_SETTINGS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving(folder: Location, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -69,11 +73,20 @@ def on_disk_state(spark: SparkSession) -> Iterator[None]:
 
     Spark's default keeps all state on the executors' heaps, which state without expiry outgrows.
     """
-    if spark.conf.get(_STATE_PROVIDER_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER_SETTING, _ROCKSDB_PROVIDER)
+    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows for the length of a block that writes them to several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -17,7 +17,14 @@ from tillhouse.plans.pricing import (
 from tillhouse.sources.feeds import SCHEMAS, SourceTables
 from tillhouse.sources.files import Location, output_folder
 from tillhouse.sources.tables import AppendTable, MergedTable
-from tillhouse.streaming.arrivals import BACKFILL_BATCHES, backlog, on_disk_state, start, start_batches
+from tillhouse.streaming.arrivals import (
+    BACKFILL_BATCHES,
+    backlog,
+    cached,
+    on_disk_state,
+    start,
+    start_batches,
+)
 
 _DELIVERY_SCHEMA = SCHEMAS["feed_sales"].removesuffix(", landed_at timestamp_ntz")
 
@@ -41,20 +48,20 @@ def start_sales_load(
 ) -> StreamingQuery:
     """Append each arriving sale to `loaded_sales` or to `quarantined_sales`."""
     loaded, quarantine = loaded_sales(root), quarantined_sales(root)
+    fact_columns = (
+        "sale_id",
+        date_key(parse_date(F.col("sale_date"))).alias("date_key"),
+        "product_id",
+        "store_id",
+        "quantity",
+        "unit_price",
+        line_amount().alias("total_amount"),
+    )
 
     def apply(batch: DataFrame, number: int) -> None:
-        judged = with_rejection_reason(batch, tables["feed_products"], tables["feed_stores"])
-        accepted = with_numeric_quantity(judged.where(F.isnull("reason"))).select(
-            "sale_id",
-            date_key(parse_date(F.col("sale_date"))).alias("date_key"),
-            "product_id",
-            "store_id",
-            "quantity",
-            "unit_price",
-            line_amount().alias("total_amount"),
-        )
-        loaded.append(accepted, number)
-        quarantine.append(judged.where(F.isnotnull("reason")).drop("unit_price"), number)
+        with cached(with_rejection_reason(batch, tables["feed_products"], tables["feed_stores"])) as judged:
+            loaded.append(with_numeric_quantity(judged.where(F.isnull("reason"))).select(*fact_columns), number)
+            quarantine.append(judged.where(F.isnotnull("reason")).drop("unit_price"), number)
 
     return start_batches(sales, apply, root, interval)
 
