@@ -26,12 +26,14 @@ from tillhouse.functions.text import MISSING_MARKERS
 from tillhouse.ml.churn_table import run_churn_features
 from tillhouse.operators.skew import repeat_rows
 from tillhouse.plans import incremental, warehouse
+from tillhouse.plans.database_load import run_database_export
 from tillhouse.plans.facts import assign_dimension_keys
 from tillhouse.plans.full_refresh import run_full_refresh, trial_full_refresh
 from tillhouse.plans.ingestion import run_ingestion
 from tillhouse.plans.landing import run_landing
 from tillhouse.plans.staging import run_staging
 from tillhouse.sources.csvfiles import read_csv
+from tillhouse.sources.database import in_process_database
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Store
@@ -116,6 +118,11 @@ def test_csv_feeds_with_foreign_headers_reach_the_warehouse(spark, tmp_path):
         read("fact_sales").drop("sales_key"),
         [("S1", 20240118, 1, 1, 1, 1, 2.0, 10.5, 21.0), ("S2", 0, 1, 1, 1, 1, 0.0, 10.5, 0.0)],
     )
+    statement = "SELECT day_name, total_amount FROM fact_sales JOIN dim_date USING (date_key)"
+    assert tuples(warehouse.run_warehouse_query(spark, stored, statement)) == [("Thursday", 21.0)]
+    with in_process_database(spark) as database:
+        assert run_database_export(spark, stored, database.url, prefix="dwh.").count() == 8
+        assert_same_rows(database.read("dwh.fact_sales", read("fact_sales").columns, "sale_id"), read("fact_sales"))
 
 
 def test_a_failing_feed_stops_no_other_feed_but_stops_the_later_stages(spark, tmp_path, folder):
@@ -184,6 +191,14 @@ def test_a_draw_ignores_other_sales_and_needs_both_dimensions(spark, sources, tm
     assert {row[1:] for row in tuples(assign_dimension_keys(spark, nobody))} == {(None, None)}
 
 
+def test_a_fact_with_drawn_parties_uses_the_same_draws(spark, sources):
+    parties = ["sale_id", "customer_id", "salesperson_id"]
+    fact = warehouse.fact_sales_drawn_parties(spark, sources["awkward"])
+    assert set(tuples(fact.select(parties))) < set(tuples(assign_dimension_keys(spark, sources["awkward"])))
+    otherwise_alike = defined_rows(sources["awkward"], "fact_sales").drop_columns(parties)
+    assert_same_rows(fact.drop("sales_key", *parties), otherwise_alike)
+
+
 def test_sales_batches_may_be_merged_in_any_order_and_again(spark, sources, folder):
     sales, table = SourceTables(spark, sources["awkward"])["feed_sales"], incremental.current_sales(folder)
     cutoff = datetime(2024, 1, 4)

@@ -170,6 +170,27 @@ def test_the_churn_threshold_is_a_parameter(spark, sources, folder):
     assert read_csv(Store(folder).locate("churn_training.csv")).count() == len(table)
 
 
+def test_a_saved_churn_forest_scores_alike_and_never_sees_recency(spark, folder):
+    customers = [(n, "junk" if n % 7 else None, "600", 1 + n % 2, 10.0, 5.0, 99 * (n % 2), n % 2) for n in range(60)]
+    schema = (
+        "customer_id bigint, age_group string, membership_status string, frequency bigint, monetary double, "
+        "avg_spend double, recency_days int, is_churn int"
+    )
+    store, table = Store(folder), small_table(spark, customers, schema)
+    store.replace("churn_training", table)
+    customer_models.run_churn_training(spark, folder.path, folder.path)
+    assert tuples(store.read("churn_forest_factors").where("importance > 0").select("feature")) == [("frequency",)]
+    store.replace("churn_training", table.drop("recency_days", "is_churn"))
+    rescored = customer_models.run_churn_scoring(spark, folder.path, folder.path)
+    assert_same_rows(rescored, store.read("churn_predictions").select(rescored.columns))
+
+
+def test_churn_factors_share_out_the_whole_importance(spark, sources):
+    factors = customer_models.churn_top_factors(spark, sources["generated"]).orderBy("slot").toPandas()
+    assert tuple(factors.feature) == customer_models.CHURN_INPUTS
+    assert factors.importance.sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize("job", ["warranty_forest", "warranty_boosted"])
 def test_warranty_models_rank_held_out_sales_no_worse_than_chipset_rates(on_generated_data, job):
     scored = on_generated_data[job].result()

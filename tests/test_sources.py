@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,9 @@ from tillhouse.session import small_table
 from tillhouse.sources.csvfiles import read_csv, write_csv
 from tillhouse.sources.database import Database, in_process_database
 from tillhouse.sources.drops import scan_drop_folders
+from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, materialize, shared_folder
-from tillhouse.sources.lake import Lake, read_documents
+from tillhouse.sources.lake import Lake, read_catalogue, read_documents
 from tillhouse.sources.tables import AppendTable, MergedTable, Store
 
 
@@ -46,7 +48,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_csv_keeps_every_character(spark, folder):
-    chance, alphabet = random.Random(8), 'a ,"\r\n\\é\t#\'\ufeff😀'
+    chance, alphabet = random.Random(8), 'a ,"\r\n\\é\t\0#\'\ufeff😀'
     rows = [
         tuple("".join(chance.choices(alphabet, k=chance.randrange(5))) or None for _ in range(3))
         for _ in range(3_000)
@@ -55,6 +57,16 @@ def test_csv_keeps_every_character(spark, folder):
     assert_same_rows(read_csv(folder), rows)
 
 
+def test_csv_keeps_the_microseconds_of_a_landing_time(spark, folder):
+    write_csv(small_table(spark, [(datetime(2024, 1, 2, 3, 4, 5, 6),)], "at timestamp_ntz"), folder)
+    assert tuples(read_csv(folder)) == [("2024-01-02T03:04:05.000006",)]
+
+
+def test_a_missing_source_table_is_named(spark, folder):
+    with pytest.raises(MissingInputError, match="feed_sales"):
+        SourceTables(spark, folder.path)["feed_sales"]
+
+
 def test_a_foreign_csv_file_is_read_by_its_stripped_header(put):
     rows = read_csv(put("x.csv", '\ufeff name ,code,name,"a.b"\r\n"x, y",007,dropped, z\r\n\r\nshort\r\n'))
     assert rows.columns == ["name", "code", "a.b"]
@@ -98,6 +110,11 @@ def test_a_json_array_file_is_a_snapshot_too(put):
         read_documents(put("b.json", '{"a": 1}')).collect()
 
 
+def test_a_catalogue_file_gives_one_row_per_name(put):
+    catalogue = read_catalogue(put("catalogue.json", '{"Arc": {"ram": "8GB"}, "arc": null}'))
+    assert_same_rows(catalogue, [("Arc", '{"ram":"8GB"}'), ("arc", "null")])
+
+
 def test_drop_folders_on_disk_become_a_table_of_files(folder, put):
     put("r 1/sales_1.csv", "sale_id\né\n")
     put("r2/notes.txt", "x")

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import awkward
-from tests.support import assert_same_rows, defined_rows, write_table
+from tests.support import assert_same_rows, defined_rows, tuples, write_table
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.streaming import claims, sales
 from tillhouse.streaming.arrivals import arriving
@@ -96,3 +96,30 @@ def test_a_folder_keeps_its_newest_file_across_a_restart(run_with_a_crash, folde
     assert_same_rows(staged.read().select("folder", "claim_id"), [("r2", "C-2"), ("r2", "C-2"), ("r2", None)])
     rejected = staged.rejections.read().select("folder", "record_no")
     assert_same_rows(rejected, [("r1", None), ("r2", 4), ("r3", None)])
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, folder, expected):
+    for part in range(6):
+        rows = awkward.TABLES["feed_warranty"][part::6]
+        write_table(tmp_path / "source" / "feed_warranty.parquet" / f"{part}.parquet", "feed_warranty", rows)
+    status = claims.stream_claim_status(spark, str(tmp_path / "source"), folder.path, batches=3)
+    assert_same_rows(status, expected("stream_claim_status"))
+    assert claims.claim_status(folder).last_batch() == 2
+    assert "_backlog" not in folder.names()
+
+
+def test_a_running_stream_keeps_its_table_current(folder):
+    def deliver(name, rows):
+        # Written under a hidden name first, so that the stream never sees half a file.
+        write_table(Path(folder.path, "incoming", "_partial"), "feed_warranty", rows)
+        Path(folder.path, "incoming", "_partial").rename(Path(folder.path, "incoming", name))
+
+    deliver("0.parquet", [])
+    stream = claims.start_claim_status(arriving(folder / "incoming", "feed_warranty"), folder, "100 milliseconds")
+    try:
+        for count in (1, 2):
+            deliver(f"{count}.parquet", awkward.TABLES["feed_warranty"][:1])
+            stream.processAllAvailable()
+            assert tuples(claims.claim_status(folder).read().select("deliveries")) == [(count,)]
+    finally:
+        stream.stop()

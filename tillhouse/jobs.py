@@ -26,7 +26,7 @@ from tillhouse.streaming import sales as sales_streams
 Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
-    "The nightly run and its stages": (
+    "The nightly run, and jobs on what it stores": (
         full_refresh.run_full_refresh,
         landing.run_landing,
         ingestion.run_ingestion,
@@ -37,6 +37,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warranty_jobs.run_product_scoring,
         churn_table.run_churn_features,
         customer_models.run_churn_training,
+        customer_models.run_churn_scoring,
+        warehouse.run_warehouse_query,
+        database_load.run_database_export,
         ingestion.trial_ingestion,
         full_refresh.trial_full_refresh,
     ),
@@ -70,6 +73,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warehouse.dim_date,
         warehouse.dim_product,
         warehouse.fact_sales,
+        warehouse.fact_sales_drawn_parties,
         warehouse.fact_warranty,
         facts.surrogate_keys,
         facts.assign_dimension_keys,
@@ -128,6 +132,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warranty_jobs.product_risk_scoring,
         churn_table.churn_features,
         customer_models.churn_forest,
+        customer_models.churn_top_factors,
         customer_models.customer_clusters,
     ),
     "Streams": (

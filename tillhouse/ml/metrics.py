@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio, ratio_or_zero, total
 from tillhouse.operators.ranking import with_total_before
 from tillhouse.session import small_table
+from tillhouse.sources.tables import Release
 
 log = logging.getLogger(__name__)
 
@@ -115,10 +116,14 @@ def factor_table(spark: SparkSession, model: PipelineModel, names: Sequence[str]
     )
 
 
-def log_evaluation(name: str, scores: DataFrame, model: PipelineModel, inputs: Sequence[str]) -> None:
-    """Log a model's `classification_scores` and its most important inputs."""
-    for line in scores.collect():
-        log.info("%s, class %s: precision %.3f, recall %.3f, F1 %.3f, support %d", name, *line[:5])
-    log.info("%s: test accuracy %.3f", name, line.accuracy)
+def report_model(
+    release: Release, name: str, model: PipelineModel, inputs: Sequence[str], scores: DataFrame
+) -> None:
+    """Store and log a model's `classification_scores` and its most important inputs."""
+    lines = release.write(f"{name}_scores", scores).collect()
+    log.info("%s: test accuracy %.3f", name, lines[0].accuracy)
+    for line in lines:
+        log.info("%s, %s: precision %.3f, recall %.3f, F1 %.3f, support %d", name, *line[:5])
+    release.write(f"{name}_factors", factor_table(scores.sparkSession, model, inputs))
     for _, factor, share in ranked_factors(model, inputs)[:TOP_FACTORS]:
         log.info("%s: %s has importance %.3f", name, factor, share)

@@ -1,23 +1,28 @@
 """Joins that stay even when one key holds a large share of the rows.
 
 A side that is within the session's broadcast threshold is left to Spark to broadcast. Beyond it,
-the hot keys are found with a sketch and salted: their rows are dealt out over all partitions and
+the hot keys are found with a sketch and salted: their rows are dealt out over many partitions and
 only their partners are copied. Adaptive execution alone is not enough here. It judges skew by
 compressed bytes, which hides a large group of near-identical rows, and it cannot split a join
 whose other side comes straight from an aggregate.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import materialize
 
-# Keys with a smaller share of the rows are left to adaptive execution.
-_MIN_HOT_SHARE = 0.001
-# Hot keys are looked for in a sample of about this many bytes.
-_SAMPLE_BYTES = 1 << 28
+# Keys with less than a thousandth of the rows are left to adaptive execution.
+_MAX_HOT_KEYS = 1000
+# Salts fall on partitions at random, so several light ones even out better than one full one.
+_SALTS_PER_PARTITION = 4
+# In a large table, a sample is enough to tell which keys are hot.
+_SAMPLE_ABOVE_BYTES = 1 << 30
+_SAMPLE_SHARE = 0.01
 _SALT = "_salt"
 
 
@@ -36,8 +41,8 @@ def lookup_join(
     """
     keys, origin = [on] if isinstance(on, str) else list(on), rows if origin is None else origin
     if not (is_small(lookup) or is_small(origin)):
-        hot = _hot_hashes(origin, keys)
-        rows, lookup = _salted(rows, keys, dealt=hot), _salted(lookup, keys, copied=hot)
+        hot = _hot_keys(origin, keys)
+        rows, lookup = _salted(rows, keys, dealt=hot, copied={}), _salted(lookup, keys, dealt={}, copied=hot)
         keys.append(_SALT)
     if condition is None:
         return rows.join(lookup, keys, how).drop(_SALT)
@@ -51,8 +56,8 @@ def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join of two stored tables in which a key may be hot on either side."""
     if is_small(left) or is_small(right):
         return left.join(right, key)
-    hot_left = _hot_hashes(left, [key])
-    hot_right = _hot_hashes(right, [key]) - hot_left
+    hot_left = _hot_keys(left, [key])
+    hot_right = {hashed: salts for hashed, salts in _hot_keys(right, [key]).items() if hashed not in hot_left}
     left = _salted(left, [key], dealt=hot_left, copied=hot_right)
     right = _salted(right, [key], dealt=hot_right, copied=hot_left)
     return left.join(right, [key, _SALT]).drop(_SALT)
@@ -87,35 +92,41 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _salt_count(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> frozenset[int]:
-    """The hashes of the keys that would fill a good part of a partition; at most a thousand."""
-    share = max(0.25 / _salt_count(rows), _MIN_HOT_SHARE)
-    places = int(1 / share)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each key that would fill a good part of a partition, the salts it needs.
+
+    There are at most a thousand such keys, with about four salts per partition between them.
+    """
+    partitions = shuffle_partitions(rows)
+    places = min(_SALTS_PER_PARTITION * partitions, _MAX_HOT_KEYS)
     leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(places), F.lit(10 * places))
-    sample = rows.sample(min(_SAMPLE_BYTES / max(_estimated_bytes(rows), 1), 1.0), seed=0)
+    sample = rows.sample(_SAMPLE_SHARE, seed=0) if _estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES else rows
     size, counts = sample.agg(F.count("*"), leaders).first()
-    return frozenset(key_hash for key_hash, count in counts if count >= share * size)
+    return {
+        key_hash: math.ceil(_SALTS_PER_PARTITION * partitions * count / size)
+        for key_hash, count in counts
+        if count * places > size
+    }
 
 
 def _salted(
-    rows: DataFrame,
-    keys: Sequence[str],
-    dealt: frozenset[int] = frozenset(),
-    copied: frozenset[int] = frozenset(),
+    rows: DataFrame, keys: Sequence[str], dealt: Mapping[int, int], copied: Mapping[int, int]
 ) -> DataFrame:
-    """Give rows of `dealt` keys one salt each, those of `copied` keys every salt, and others 0.
+    """Give each row of a `dealt` key one of its salts, of a `copied` key all of them, and others 0.
 
-    The salt is the partition that a row comes from. That separates even identical rows, and a
-    task that is run again gives every row the same salt as before.
+    The salt follows from the partition that a row comes from. That separates even identical rows,
+    and a task that is run again gives every row the same salt as before.
     """
-    key_hash, salts = F.xxhash64(*keys), _salt_count(rows)
+    key_hash, hot = F.xxhash64(*keys), {**dealt, **copied}
+    salts = F.from_json(F.lit(json.dumps(hot)), "map<string,int>").cast("map<bigint,int>")[key_hash]
     own_salts = (
         F.when(key_hash.isin(*dealt), F.array(F.spark_partition_id() % salts))
-        .when(key_hash.isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+        .when(key_hash.isin(*copied), F.sequence(F.lit(0), salts - 1))
         .otherwise(F.array(F.lit(0)))
     )
     return rows.withColumn(_SALT, F.explode(own_salts))

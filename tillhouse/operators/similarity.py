@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, shuffle_partitions
 from tillhouse.sources.files import materialize
 
 # Sizes within this factor share a band, so a long name has a few bands of partners, not hundreds.
@@ -117,4 +117,6 @@ def _join_blocks(query_keys: DataFrame, target_keys: DataFrame, block_side: int)
     copied = lookup_join(target_keys, parts, _BLOCK).withColumn(
         "part", F.explode(F.sequence(F.lit(1), "parts"))
     )
-    return salted.drop("parts").join(copied.drop("parts"), [*_BLOCK, "part"])
+    # Few bytes can make many pairs here, so the number of tasks must not follow from the bytes.
+    dealt = salted.repartition(shuffle_partitions(salted), *_BLOCK, "part")
+    return dealt.join(copied, [*_BLOCK, "part"]).drop("parts")

@@ -186,6 +186,14 @@ def run_warehouse(
     return load_warehouse(staged, store, strict_dates=strict_dates, party_seed=party_seed)
 
 
+def run_warehouse_query(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query in which the eight warehouse tables are views under their own names."""
+    store = Store.at(spark, warehouse)
+    for table in KEYS:
+        store.read(table).createOrReplaceTempView(table)
+    return spark.sql(statement)
+
+
 def warehouse_refresh(
     spark: SparkSession, source: str, output: str | None = None, strict_dates: bool = False
 ) -> DataFrame:
@@ -201,9 +209,11 @@ def _reload(
     output: str | None,
     table: str,
     feeds: Mapping[str, StagedFeed] = STAGED_FEEDS,
+    party_seed: int | None = None,
 ) -> Store:
     store = Store.at(spark, output)
-    load_warehouse(source_as_staging(SourceTables(spark, source), feeds), store, [table])
+    staged = source_as_staging(SourceTables(spark, source), feeds)
+    load_warehouse(staged, store, [table], party_seed=party_seed)
     return store
 
 
@@ -246,9 +256,7 @@ def dim_product(spark: SparkSession, source: str, output: str | None = None) ->
     return look_up(products, store.read("dim_category"), "category_key", "category_id")
 
 
-def fact_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Reload the sales fact and show it with the ids of the dimension rows it points to."""
-    store = _reload(spark, source, output, "fact_sales")
+def _sales_with_ids(store: Store) -> DataFrame:
     fact = store.read("fact_sales")
     return (
         decimals_as_doubles(fact)
@@ -259,6 +267,18 @@ def fact_sales(spark: SparkSession, source: str, output: str | None = None) -> D
     )
 
 
+def fact_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Reload the sales fact and show it with the ids of the dimension rows it points to."""
+    return _sales_with_ids(_reload(spark, source, output, "fact_sales"))
+
+
+def fact_sales_drawn_parties(
+    spark: SparkSession, source: str, output: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Reload the sales fact with a drawn customer and employee per sale, for feeds that name neither."""
+    return _sales_with_ids(_reload(spark, source, output, "fact_sales", party_seed=seed))
+
+
 def fact_warranty(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Reload the warranty fact: each claim linked to its loaded sale, and orphans dropped."""
     return _reload(spark, source, output, "fact_warranty").read("fact_warranty")

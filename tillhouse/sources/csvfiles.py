@@ -17,8 +17,11 @@ RECORDS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _RAGGED = "_ragged_record"
 
@@ -59,7 +62,7 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
 
 
 def _header(source: Location) -> list[str]:
-    lines = source.spark.read.text(source.path)
+    lines = source.spark.read.text(source.path).where("_metadata.file_block_start = 0")
     first = lines.where(~F.col("value").isin("", "\ufeff")).first()
     if first is None:
         return []

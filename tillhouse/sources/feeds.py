@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import MissingInputError
 from tillhouse.sources.csvfiles import read_csv
 from tillhouse.sources.files import Location
 
@@ -48,11 +49,11 @@ class SourceTables:
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._existing_path(table))
 
     def as_delivered(self, table: str) -> DataFrame:
         """A table with the columns it really has, for jobs that check or copy them."""
-        return self.spark.read.parquet(self.location(table).path)
+        return self.spark.read.parquet(self._existing_path(table))
 
     def delivered_feed(self, feed: str) -> DataFrame | None:
         """A feed as `feed_<feed>.parquet` or `<feed>.csv` holds it; None if neither is there."""
@@ -64,3 +65,9 @@ class SourceTables:
     def location(self, table: str) -> Location:
         """Where a table is expected."""
         return Location(self.spark, self.folder) / f"{table}.parquet"
+
+    def _existing_path(self, table: str) -> str:
+        location = self.location(table)
+        if not location.exists():
+            raise MissingInputError(f"The source folder {self.folder} has no table {table}")
+        return location.path

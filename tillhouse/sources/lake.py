@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsontext import elements, value_json
+from tillhouse.functions.jsontext import elements, members, value_json
 from tillhouse.sources.csvfiles import write_csv
 from tillhouse.sources.files import Location, output_folder
 
@@ -79,3 +79,11 @@ def read_documents(snapshot: Location) -> DataFrame:
         elements(F.col("value")), F.raise_error(f"{snapshot.name} is not a JSON array")
     )
     return whole_file.select(F.explode(F.transform(documents, value_json)).alias("raw_content"))
+
+
+def read_catalogue(file: Location) -> DataFrame:
+    """A spec catalogue kept as one JSON object, from product name to document, as a table."""
+    whole_file = file.spark.read.text(file.path, wholetext=True)
+    entries = F.coalesce(members(F.col("value")), F.raise_error(f"{file.name} is not a JSON object"))
+    documents = F.transform_values(entries, lambda _, document: value_json(document))
+    return whole_file.select(F.explode(documents).alias("product_name", "raw_content"))

@@ -31,16 +31,16 @@ class _NumberedFolders:
         self._root = root
         self._markers = root / "_finished"
 
-    def finished(self) -> dict[int, Location]:
-        """The folder of each finished write, by ascending number."""
+    def finished(self) -> list[tuple[int, Location]]:
+        """The number and folder of each finished write, oldest first."""
         numbered = sorted((int(name.partition("-")[0]), name) for name in self._markers.names())
-        return {number: self._root / name for number, name in numbered}
+        return [(number, self._root / name) for number, name in numbered]
 
     @contextmanager
     def writing(self, label: str, number: int | None = None) -> Iterator[Location]:
         """A new folder, marked as finished if the block ends without an error."""
         if number is None:
-            number = max(self.finished(), default=0) + 1
+            number = max(dict(self.finished()), default=0) + 1
         folder = self._root.new_child(f"{number:06d}-{label}")
         yield folder
         (self._markers / folder.name).touch()
@@ -97,6 +97,10 @@ class Store:
         log.log(level, "%s: %d, listed in %s", name, count, (release.folder / name).path)
         return stored
 
+    def names(self) -> set[str]:
+        """The names of all entries."""
+        return {name for _, folder in self._releases.finished() for name in folder.names()}
+
     def has(self, name: str) -> bool:
         """True if any release holds an entry of this name."""
         return self._find(name) is not None
@@ -120,7 +124,7 @@ class Store:
         """Releases that hold nothing current, for a retention job to remove."""
         seen: set[str] = set()
         outdated = []
-        for folder in reversed(self._releases.finished().values()):
+        for _, folder in reversed(self._releases.finished()):
             names = set(folder.names())
             if names <= seen:
                 outdated.append(folder)
@@ -128,7 +132,7 @@ class Store:
         return outdated
 
     def _find(self, name: str) -> Location | None:
-        newest_first = (folder / name for folder in reversed(self._releases.finished().values()))
+        newest_first = (folder / name for _, folder in reversed(self._releases.finished()))
         return next((entry for entry in newest_first if entry.exists()), None)
 
 
@@ -142,7 +146,11 @@ class _BatchTable:
 
     def last_batch(self) -> int | None:
         """The greatest batch number stored so far."""
-        return max(self._batches.finished(), default=None)
+        return max(self._stored_batches(), default=None)
+
+    def _stored_batches(self) -> dict[int, Location]:
+        """One folder per batch, even if two attempts at a batch both finished."""
+        return dict(self._batches.finished())
 
     def _write(self, rows: DataFrame, label: str, batch: int | None) -> None:
         aligned = conform(rows, StructType.fromDDL(self._schema))
@@ -163,14 +171,14 @@ class AppendTable(_BatchTable):
 
         A column that the rows lack is null in them; one that the table lacks is refused.
         """
-        is_new = batch not in self._batches.finished()
+        is_new = batch not in self._stored_batches()
         if is_new:
             self._write(rows, "rows", batch)
         return is_new
 
     def read(self, batches: range | None = None) -> DataFrame:
         """All rows, or those of a range of batch numbers."""
-        stored = self._batches.finished().items()
+        stored = self._stored_batches().items()
         return self._scan([f for number, f in stored if batches is None or number in batches])
 
 
@@ -213,6 +221,6 @@ class MergedTable(_BatchTable):
 
     def _live_folders(self) -> list[Location]:
         """The last whole copy and the changes after it."""
-        folders = list(self._batches.finished().values())
+        folders = list(self._stored_batches().values())
         wholes = [place for place, folder in enumerate(folders) if "-whole-" in folder.name]
         return folders[max(wholes, default=0) :]

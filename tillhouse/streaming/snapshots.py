@@ -1,15 +1,18 @@
 """Restaging a reseller's warranty claims whenever a newer full file arrives in its folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.versions import latest_group, latest_row
+from tillhouse.session import run_all
 from tillhouse.sources import drops
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, output_folder
 from tillhouse.sources.tables import AppendTable, MergedTable
-from tillhouse.streaming.arrivals import BACKFILL_BATCHES, backlog, cached, start_batches
+from tillhouse.streaming.arrivals import BACKFILL_BATCHES, backlog, start_batches
 
 _COLUMNS = ("claim_id", "sale_id", "repair_status", "claim_date")
 _FILE_SCHEMA = "folder string, file_name string"
@@ -50,12 +53,15 @@ class ResellerClaims:
             .where(F.isnull("staged_name") | (F.col("file_name") > F.col("staged_name")))
         )
         columns = {name: name for name in _COLUMNS}
-        with cached(drops.parse_csv_files(newer, columns, required="claim_id")) as parsed:
-            self.rejections.append(drops.rejections(parsed), number)
-            usable = parsed.where(F.isnull("problem") | F.isnull("record_no"))
-            self._records.upsert(usable.drop("problem", "detail"), number)
-            # Last, so that a repeated batch still finds its files to be newer.
-            self._newest_files.upsert(batch.select(*drops.FILE_KEY), number)
+        parsed = drops.parse_csv_files(newer, columns, required="claim_id")
+        usable = parsed.where(F.isnull("problem") | F.isnull("record_no")).drop("problem", "detail")
+        run_all(
+            self._root.spark,
+            partial(self._records.upsert, usable, number),
+            partial(self.rejections.append, drops.rejections(parsed), number),
+        )
+        # Last, so that a repeated batch still finds its files to be newer.
+        self._newest_files.upsert(batch.select(*drops.FILE_KEY), number)
 
 
 def stream_snapshot_staging(
