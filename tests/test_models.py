@@ -17,7 +17,7 @@ from tillhouse.ml import customer_models, warranty_jobs
 from tillhouse.ml.churn_table import churn_features
 from tillhouse.ml.labels import class_weights
 from tillhouse.ml.metrics import classification_scores, compare_models
-from tillhouse.ml.training import with_scores
+from tillhouse.ml.training import with_scores, with_split
 from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_boosted, fit_forest
 from tillhouse.ml.warranty_table import INPUTS, warranty_features
 from tillhouse.session import small_table
@@ -98,6 +98,13 @@ def test_auc_counts_ties_half_and_needs_both_classes(shuffling_spark):
         assert compared[model].accuracy == pytest.approx(((written_out.p > 0.5) == written_out.y).mean())
 
 
+def test_a_split_keeps_the_rows_of_an_id_together_whatever_the_repeats(spark):
+    ids = small_table(spark, [(f"SL-{number}",) for number in range(10)] + [(None,)], "sale_id string")
+    sides = tuples(with_split(ids, "sale_id", repeats=False))
+    assert [side for _, side in sides].count("test") == 3
+    assert tuples(with_split(ids.union(ids).union(ids.limit(4)), "sale_id").distinct()) == sides
+
+
 def test_training_needs_its_input_and_both_classes(spark, folder):
     for run in (warranty_jobs.run_warranty_training, customer_models.run_churn_training):
         with pytest.raises(MissingInputError, match="_training"):

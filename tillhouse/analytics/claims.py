@@ -10,18 +10,11 @@ from tillhouse.ml.warranty_table import INPUTS, training_cells
 from tillhouse.operators.columns import with_computed_once
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.versions import latest_row
-from tillhouse.plans.pricing import accepted_sales, dated_sales, on_known_days
+from tillhouse.plans.pricing import accepted_sales, claimed_sales, dated_sales, on_known_days
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
 
 
-def _claimed_sales(tables: SourceTables) -> DataFrame:
-    """The distinct accepted sales that any claim names. Few are, so later steps have little to do."""
-    sales = tables["feed_sales"].select("sale_id", "sale_date", "store_id", "product_id", "quantity")
-    claimed = lookup_join(sales, tables["feed_warranty"].select("sale_id").distinct(), "sale_id", "semi")
-    return accepted_sales(materialize(claimed.distinct()), tables)
-
-
 def claim_rate_by_spec(spark: SparkSession, source: str) -> DataFrame:
     """The claim rate of every level of the warranty model's inputs, and its lift over all rows."""
     cells = training_cells(SourceTables(spark, source))
@@ -43,7 +36,7 @@ def days_to_claim(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = SourceTables(spark, source)
     sold = (
-        on_known_days(_claimed_sales(tables))
+        on_known_days(accepted_sales(claimed_sales(tables), tables))
         .groupBy("sale_id", "category_id", "sale_day")
         .agg(F.count_distinct("product_id").alias("products"))
     )
@@ -101,7 +94,7 @@ def repair_status_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Count claims by their latest repair status and each country in which their sale was made."""
     tables = SourceTables(spark, source)
     current = latest_row(tables["feed_warranty"], ["claim_id"], ["landed_at", "repair_status", "sale_id"])
-    countries = _claimed_sales(tables).select("sale_id", "country").distinct()
+    countries = accepted_sales(claimed_sales(tables), tables).select("sale_id", "country").distinct()
     counts = materialize(
         lookup_join(current, countries, "sale_id", origin=tables["feed_warranty"])
         .groupBy("country", or_unknown("repair_status").alias("repair_status"))

@@ -8,6 +8,7 @@ from tillhouse.functions.numbers import ratio, total
 from tillhouse.ml.churn_table import churn_table
 from tillhouse.operators.ranking import with_total_before
 from tillhouse.plans.pricing import dated_sales
+from tillhouse.quality.profiles import describe_numeric
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
 
@@ -22,20 +23,9 @@ def _purchases(tables: SourceTables) -> DataFrame:
 
 
 def recency_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Describe the days since each customer's last purchase, to choose a churn threshold.
-
-    The quartiles are exact. Spark keeps one counter per distinct value, and days are few.
-    """
-    days = F.col("recency_days")
-    quartiles = F.percentile(days, [0.25, 0.5, 0.75])
-    return churn_table(SourceTables(spark, source)).agg(
-        F.count("*").alias("customers"),
-        F.avg(days).alias("mean_days"),
-        F.stddev_samp(days).alias("std_days"),
-        F.min(days).alias("min_days"),
-        *(quartiles[index].alias(name) for index, name in enumerate(("p25", "p50", "p75"))),
-        F.max(days).alias("max_days"),
-    )
+    """Describe the days since each customer's last purchase, to choose a churn threshold."""
+    summary = describe_numeric(churn_table(SourceTables(spark, source)), "recency_days")
+    return summary.toDF("customers", "mean_days", "std_days", "min_days", "p25", "p50", "p75", "max_days")
 
 
 def churn_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:

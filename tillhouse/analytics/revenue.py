@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend
-from tillhouse.functions.numbers import number_or_zero, ratio
+from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.columns import decimals_as_doubles
 from tillhouse.operators.joins import lookup_join
@@ -16,7 +16,9 @@ from tillhouse.plans.pricing import (
     dated_sales,
     in_known_stores,
     on_known_days,
+    price_list,
     product_totals,
+    with_numeric_quantity,
 )
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
@@ -117,24 +119,20 @@ def sales_at_historic_price(spark: SparkSession, source: str) -> DataFrame:
     The warehouse uses today's price throughout; `overstatement` is what that adds to the sale.
     """
     tables = SourceTables(spark, source)
-    listed = tables["product_snapshots"].select(
-        "product_id",
-        F.col("snapshot_ts").alias("priced_at"),
-        number_or_zero(F.col("price")).alias("listed_price"),
+    current, historic = F.col("current_price"), F.col("historic_price")
+    today = price_list(tables["feed_products"]).select("product_id", F.col("unit_price").alias("current_price"))
+    listed = price_list(tables["product_snapshots"]).select(
+        "product_id", F.col("snapshot_ts").alias("priced_at"), F.col("unit_price").alias("historic_price")
     )
-    sales = tables["feed_sales"]
-    with_history = as_of_join(on_known_days(across_cores(sales)), listed, "product_id", "sale_day", "priced_at")
-    priced = accepted_sales(with_history, tables, origin=sales)
-    current, historic = F.col("unit_price"), F.coalesce("listed_price", "unit_price")
+    # Today's price heads each known product's history, so the sales need one join, not two.
+    history = listed.join(today, "product_id").unionByName(
+        today.withColumn("historic_price", current), allowMissingColumns=True
+    )
+    sales = on_known_days(in_known_stores(across_cores(tables["feed_sales"]), tables["feed_stores"]))
+    priced = as_of_join(sales, materialize(history), "product_id", "sale_day", "priced_at")
+    overstatement = (F.col("quantity") * (current - historic)).alias("overstatement")
     return decimals_as_doubles(
-        priced.select(
-            "sale_id",
-            "product_id",
-            "sale_day",
-            "priced_at",
-            "quantity",
-            current.alias("current_price"),
-            historic.alias("historic_price"),
-            (F.col("quantity") * (current - historic)).alias("overstatement"),
+        with_numeric_quantity(priced.where(current.isNotNull())).select(
+            "sale_id", "product_id", "sale_day", "priced_at", "quantity", current, historic, overstatement
         )
     )

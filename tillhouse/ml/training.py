@@ -17,13 +17,15 @@ MIN_LEAF_SHARE = 0.001
 
 
 def with_split(
-    stored: DataFrame, identifier: str, test_share: float = TEST_SHARE, seed: int = SEED
+    stored: DataFrame, identifier: str, test_share: float = TEST_SHARE, seed: int = SEED, repeats: bool = True
 ) -> DataFrame:
     """Add `split`: 'test' for exactly `test_share` of the distinct ids, rounded up, else 'train'.
 
-    All rows of an id are on one side, and the choice depends only on the ids and the seed.
+    All rows of an id are on one side, and the choice depends only on the ids and the seed. Saying
+    that no id `repeats` saves a shuffle.
     """
-    is_test = exact_sample(stored, identifier, test_share, seed)
+    ids = stored.select(identifier).distinct() if repeats else stored
+    is_test = exact_sample(ids, identifier, test_share, seed)
     return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 

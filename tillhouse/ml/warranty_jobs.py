@@ -63,7 +63,7 @@ def train_test_split(
             total("copies", where=F.col(LABEL) == 1).alias("claim_rows"),
         )
     )
-    return with_split(materialize(per_sale), "sale_id", test_share, seed)
+    return with_split(materialize(per_sale), "sale_id", test_share, seed, repeats=False)
 
 
 def chipset_baseline_report(spark: SparkSession, source: str) -> DataFrame:

@@ -20,9 +20,9 @@ def draw_position(identifier: str, choices: int, seed: int, purpose: str) -> Col
 
 
 def exact_sample(
-    rows: DataFrame, identifier: str, share: float, seed: int, max_collected: int = 10_000
+    distinct: DataFrame, identifier: str, share: float, seed: int, max_collected: int = 10_000
 ) -> Column:
-    """A condition that holds for exactly `share` of the distinct ids, rounded up.
+    """A condition that holds for exactly `share` of the ids, rounded up, of a table with one row each.
 
     The chosen ids are those with the smallest hashes. Rather than sort all ids, this finds the
     last one chosen by narrowing a histogram of the hashes' leading bits until at most
@@ -32,7 +32,7 @@ def exact_sample(
         raise ValueError(f"The share must be between 0 and 1, not {share}")
     hashed = seeded_hash(identifier, seed, "sample")
     ticket = F.struct(hashed.alias("hash"), F.col(identifier).alias("id"))
-    candidates = rows.select(identifier).distinct()
+    candidates = distinct.select(identifier)
     wanted = None
     for shift in range(64 - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
         leading_bits = F.shiftright(hashed, shift)
@@ -49,7 +49,7 @@ def exact_sample(
         if size <= max_collected:
             break
     last_hash, last_id = sorted(candidates.select(hashed, identifier).collect())[wanted - 1]
-    id_type = rows.schema[identifier].dataType
+    id_type = distinct.schema[identifier].dataType
     return ticket <= F.struct(
         F.lit(last_hash).cast("bigint").alias("hash"), F.lit(last_id).cast(id_type).alias("id")
     )

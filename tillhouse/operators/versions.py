@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
 
+_BEFORE_ANY_DAY = -(2**31)
+
 
 def latest_row(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str], *totals: Column
@@ -31,25 +33,26 @@ def as_of_join(
 ) -> DataFrame:
     """Give each event the history row of its key with the latest `stamp` up to the end of its `day`.
 
-    Events without such a row stay, with nulls. History is cut into validity spans, and each span
-    is listed under the periods it touches. The join is then on key and period, so an event is
-    compared with a few spans however long the history is.
+    A history row with a null stamp is valid from the beginning. Events without a valid row stay,
+    with nulls. History is cut into validity spans, and each span is listed under the periods it
+    touches. The join is then on key and period, so an event is compared with a few spans however
+    long the history is. The history is scanned twice, so pass a stored table.
     """
     values = [name for name in history.columns if name not in (key, stamp)]
-    dated = history.withColumn("_from", F.unix_date(F.to_date(stamp)))
-    first, last = dated.agg(F.min("_from"), F.max("_from")).first()
+    stamp_day, event_day = F.unix_date(F.to_date(stamp)), F.unix_date(day)
+    first, last = (bound or 0 for bound in history.agg(F.min(stamp_day), F.max(stamp_day)).first())
 
-    def period(day_number: Column) -> Column:
-        """Days after the end of the history all fall into its last period."""
-        return F.floor((F.least(day_number, F.lit(last or 0)) - (first or 0)) / period_days)
+    def period(day_number: Column | str) -> Column:
+        """All days before the history share one period, and later days fall into its last."""
+        return F.floor((F.greatest(F.least(day_number, F.lit(last)), F.lit(first - 1)) - first) / period_days)
 
     # One row per key and day bounds each window by the calendar.
     spans = (
-        latest_row(dated, [key, "_from"], [stamp, *values])
+        history.withColumn("_from", F.coalesce(stamp_day, F.lit(_BEFORE_ANY_DAY)))
+        .transform(latest_row, [key, "_from"], [stamp, *values])
         .withColumn("_to", F.lead("_from").over(Window.partitionBy(key).orderBy("_from")) - 1)
-        .withColumn("_period", F.explode(F.sequence(period(F.col("_from")), period(F.col("_to")))))
+        .withColumn("_period", F.explode(F.sequence(period("_from"), period("_to"))))
     )
-    event_day = F.unix_date(day)
     is_valid = event_day.between(F.col("_from"), F.coalesce("_to", event_day))
     placed = events.withColumn("_period", period(event_day))
     joined = lookup_join(placed, spans, [key, "_period"], "left", condition=is_valid)

@@ -13,6 +13,7 @@ from tillhouse.functions.text import or_unknown
 from tillhouse.operators.columns import with_computed_once
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.files import materialize
 
 
 def line_amount(quantity: str = "quantity") -> Column:
@@ -36,24 +37,19 @@ def on_known_days(sales: DataFrame) -> DataFrame:
     return dated.where(F.isnotnull("sale_day"))
 
 
-def in_known_stores(sales: DataFrame, stores: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def in_known_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """The sales of known stores, with the store's `country` or 'Unknown'."""
     countries = stores.select("store_id", or_unknown("country").alias("country"))
-    return lookup_join(sales, countries, "store_id", origin=origin)
+    return lookup_join(sales, countries, "store_id")
 
 
-def accepted_sales(
-    sales: DataFrame, tables: SourceTables, products: DataFrame | None = None, origin: DataFrame | None = None
-) -> DataFrame:
+def accepted_sales(sales: DataFrame, tables: SourceTables, products: DataFrame | None = None) -> DataFrame:
     """The accepted sales with their `country`, their product's columns and their `amount`.
 
-    Pass `products` to have columns that were added to the product feed carried along, and the
-    `origin` of sales that are costly to compute.
+    Pass `products` to have columns that were added to the product feed carried along.
     """
     prices = price_list(tables["feed_products"] if products is None else products)
-    origin = sales if origin is None else origin
-    located = in_known_stores(sales, tables["feed_stores"], origin)
-    priced = lookup_join(located, prices, "product_id", origin=origin)
+    priced = lookup_join(in_known_stores(sales, tables["feed_stores"]), prices, "product_id", origin=sales)
     return with_numeric_quantity(priced).withColumn("amount", line_amount())
 
 
@@ -62,6 +58,13 @@ def dated_sales(tables: SourceTables, products: DataFrame | None = None) -> Data
     return on_known_days(accepted_sales(tables["feed_sales"], tables, products))
 
 
+def claimed_sales(tables: SourceTables) -> DataFrame:
+    """The sales rows that any claim names, stored. Few are, so later steps have little to do."""
+    sales = tables["feed_sales"].select("sale_id", "sale_date", "store_id", "product_id", "quantity")
+    claimed_ids = tables["feed_warranty"].select("sale_id").distinct()
+    return materialize(lookup_join(sales, claimed_ids, "sale_id", "semi"))
+
+
 def product_totals(sales: DataFrame, products: DataFrame, *grain: str | Column) -> DataFrame:
     """`sale_rows`, `units` and `revenue` of sales, per known product and `grain`.
 

@@ -160,15 +160,24 @@ def warehouse_summary(store: Store) -> DataFrame:
                 flagged = values.select(foreign_key, F.lit(True).alias(f"broken_{foreign_key}"))
                 rows = lookup_join(rows, flagged, foreign_key, "left", origin=stored[table])
                 dangling |= F.isnotnull(f"broken_{foreign_key}")
-        amount = total("total_amount") if table == "fact_sales" else F.lit(None)
-        return rows.agg(
+        has_amounts = "total_amount" in rows.columns
+        # Keys are dense, so bitmaps count them exactly and far less is shuffled than for a distinct count.
+        key_ranges = rows.groupBy(F.bitmap_bucket_number(key)).agg(
+            F.count("*").alias("rows"),
+            F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("keys"),
+            F.min(key).alias("first"),
+            F.max(key).alias("last"),
+            F.count_if(dangling).alias("dangling"),
+            F.sum("total_amount" if has_amounts else F.lit(0)).alias("amount"),
+        )
+        return key_ranges.agg(
             F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.min(key).cast("bigint").alias("min_key"),
-            F.max(key).cast("bigint").alias("max_key"),
-            F.count_if(dangling).alias("dangling_rows"),
-            amount.cast("double").alias("total_amount"),
+            total("rows").alias("row_count"),
+            total("keys").alias("distinct_keys"),
+            F.min("first").cast("bigint").alias("min_key"),
+            F.max("last").cast("bigint").alias("max_key"),
+            total("dangling").alias("dangling_rows"),
+            F.when(F.lit(has_amounts), total("amount")).cast("double").alias("total_amount"),
         )
 
     return reduce(DataFrame.unionByName, run_each(spark, summarise, KEYS))

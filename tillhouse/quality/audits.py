@@ -9,40 +9,49 @@ from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.text import has_content, strip
 from tillhouse.operators.joins import lookup_join, without_partner
 from tillhouse.plans.dimensions import with_document_count
-from tillhouse.plans.pricing import in_known_stores, product_totals, with_rejection_reason
+from tillhouse.plans.pricing import claimed_sales, in_known_stores, product_totals, with_rejection_reason
 from tillhouse.plans.staging import staged_specs
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.tables import Store
 
 
-def _reconcile(table: str, inputs: DataFrame, fact_rows: Column, date: str) -> DataFrame:
-    """The audit line for input rows that give `fact_rows` rows each; null counts as none."""
-    return inputs.agg(
+def _input_counts(date: str) -> tuple[Column, Column]:
+    return F.count("*").alias("rows"), F.count_if(parse_date(F.col(date)).isNull()).alias("undated")
+
+
+def _reconcile(table: str, groups: DataFrame) -> DataFrame:
+    """The audit line for groups of input rows that each give `matches` fact rows, or null for none."""
+    rows, matches = F.col("rows"), F.col("matches")
+    return groups.agg(
         F.lit(table).alias("table_name"),
-        F.count("*").alias("rows_read"),
-        F.count_if(fact_rows.isNull()).alias("rows_dropped"),
-        total(fact_rows - 1).alias("rows_added"),
-        total(fact_rows).alias("rows_loaded"),
-        total(fact_rows, where=parse_date(F.col(date)).isNull()).alias("rows_undated"),
+        total(rows).alias("rows_read"),
+        total(rows, where=matches.isNull()).alias("rows_dropped"),
+        total(rows * (matches - 1)).alias("rows_added"),
+        total(rows * matches).alias("rows_loaded"),
+        total(F.col("undated") * matches).alias("rows_undated"),
     )
 
 
 def load_audit(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile both facts: rows read, less orphans, plus repeated matches, are the rows loaded."""
     tables = SourceTables(spark, source)
+    stores = tables["feed_stores"].withColumn("in_known_store", F.lit(True))
     products = with_document_count(tables["feed_products"], staged_specs(tables))
-    known_stores = tables["feed_stores"].select("store_id", F.lit(True).alias("known_store"))
-    feed = tables["feed_sales"]
     sales = (
-        lookup_join(feed, known_stores, "store_id", "left")
-        .transform(lookup_join, products.select("product_id", "dimension_rows"), "product_id", "left", feed)
-        .withColumn("fact_rows", F.when(F.col("known_store"), F.col("dimension_rows")))
+        lookup_join(tables["feed_sales"], stores, "store_id", "left")
+        .groupBy("product_id", "in_known_store")
+        .agg(*_input_counts("sale_date"))
+        .join(products, "product_id", "left")
+        .withColumn("matches", F.when(F.col("in_known_store"), F.col("dimension_rows")))
     )
-    per_sale = sales.groupBy("sale_id").agg(F.sum("fact_rows").alias("fact_rows"))
-    claims = lookup_join(tables["feed_warranty"], per_sale, "sale_id", "left")
-    return _reconcile("fact_sales", sales, F.col("fact_rows"), "sale_date").unionByName(
-        _reconcile("fact_warranty", claims, F.col("fact_rows"), "claim_date")
+    loaded = (
+        lookup_join(in_known_stores(claimed_sales(tables), stores), products, "product_id")
+        .groupBy("sale_id")
+        .agg(F.sum("dimension_rows").alias("matches"))
     )
+    claims = tables["feed_warranty"].groupBy("sale_id").agg(*_input_counts("claim_date"))
+    linked_claims = claims.join(loaded, "sale_id", "left")
+    return _reconcile("fact_sales", sales).unionByName(_reconcile("fact_warranty", linked_claims))
 
 
 def orphan_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -51,9 +60,13 @@ def orphan_quarantine(spark: SparkSession, source: str, output: str | None = Non
     A claim is an orphan if no sale has its id, or if every row with that id is itself dropped.
     """
     tables = SourceTables(spark, source)
-    claims = tables["feed_warranty"]
-    sales = with_rejection_reason(tables["feed_sales"], tables["feed_products"], tables["feed_stores"])
-    sale_ids = sales.groupBy("sale_id").agg(F.bool_or(F.isnull("reason")).alias("is_loaded"))
+    claims, masters = tables["feed_warranty"], (tables["feed_products"], tables["feed_stores"])
+    sales = with_rejection_reason(tables["feed_sales"], *masters)
+    sale_ids = (
+        with_rejection_reason(claimed_sales(tables), *masters)
+        .groupBy("sale_id")
+        .agg(F.bool_or(F.isnull("reason")).alias("is_loaded"))
+    )
     claim_reason = F.when(F.isnull("is_loaded"), "unknown_sale").when(~F.col("is_loaded"), "sale_dropped")
     judged_claims = lookup_join(claims, sale_ids, "sale_id", "left").select(
         *claims.columns, claim_reason.alias("reason")

@@ -18,6 +18,22 @@ from tillhouse.sources.feeds import FEED_NAMES, SourceTables
 from tillhouse.sources.files import materialize
 
 
+def describe_numeric(rows: DataFrame, column: str) -> DataFrame:
+    """The count, mean, sample deviation, extremes and exact, interpolated quartiles of a column.
+
+    Spark keeps one counter per distinct value, so use this for columns with few, such as days.
+    """
+    quartiles = F.percentile(column, [0.25, 0.5, 0.75])
+    return rows.agg(
+        F.count(column).alias("count"),
+        F.avg(column).alias("mean"),
+        F.stddev_samp(column).alias("std"),
+        F.min(column).alias("min"),
+        *(quartiles[index].alias(name) for index, name in enumerate(("p25", "p50", "p75"))),
+        F.max(column).alias("max"),
+    )
+
+
 def profile_text_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Count the nulls, blanks, markers and distinct values of every text column of the tables.
 
