@@ -8,7 +8,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -48,11 +48,7 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        # Joined inside the JVM: asking for each name in turn would take seconds in a large folder.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-        as_list = self._java("java.util.Arrays").asList(paths)
-        listing = self._java("org.apache.hadoop.util.StringUtils").join("\n", as_list)
-        return sorted(line.rpartition("/")[2] for line in listing.split("\n") if line)
+        return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def modified_at(self) -> int:
         """The time of the last change, in milliseconds since the epoch."""
@@ -87,11 +83,8 @@ class Location:
         system.deleteOnExit(path)
         return child
 
-    def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
-
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = self._java("org.apache.hadoop.fs.Path")(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
