@@ -12,15 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import (
-    assert_same_rows,
-    defined_rows,
-    generated_source,
-    source_rows,
-    tuples,
-    write_source,
-    write_table,
-)
+from tests.support import assert_same_rows, defined_rows, generated_source, source_rows, tuples, write_source
 from tillhouse.errors import ColumnMismatchError, MissingInputError
 from tillhouse.functions.text import MISSING_MARKERS
 from tillhouse.ml.churn_table import run_churn_features
@@ -126,9 +118,7 @@ def test_csv_feeds_with_foreign_headers_reach_the_warehouse(spark, tmp_path):
 
 
 def test_a_failing_feed_stops_no_other_feed_but_stops_the_later_stages(spark, tmp_path, folder):
-    broken = "Store_ID\nST-1,one cell too many\n"
-    source = write_csv_source(tmp_path / "source", stores=broken, products="Product_ID,Product_Name,spec_key\n")
-    write_table(tmp_path / "source" / "spec_responses.parquet", "spec_responses", [])
+    source = write_csv_source(tmp_path / "source", stores="Store_ID\nST-1,one cell too many\n")
     landed = {row.feed: row.status for row in run_landing(spark, source, (folder / "lake").path, MONDAY).collect()}
     assert Counter(landed.values()) == {"landed": 5, "failed": 1, "skipped": 1}
     assert (landed["stores"], landed["warranty"]) == ("failed", "skipped")

@@ -161,7 +161,9 @@ def test_a_merged_table_is_right_through_repeats_failures_and_compaction(spark,
         table.upsert(counted(spark.range(batch + 1)), batch)
         table.upsert(counted(spark.range(batch + 1)), batch)
         assert_same_rows(table.read(), [(key, batch + 1 - key) for key in range(batch + 1)])
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert len(in_use) == len(table.superseded()) == 2
+    assert in_use.isdisjoint(outdated.name for outdated in table.superseded())
 
 
 def test_a_database_reload_keeps_values_and_the_table_definition(spark):

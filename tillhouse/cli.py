@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 
@@ -20,11 +20,16 @@ def _summary(job: Job) -> str:
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a job's parameter as a positional argument, or as an option if it has a default."""
+    """Offer a job's parameter as a positional argument, or as an option if it has a default.
+
+    A parameter that takes a function can be set from Python only.
+    """
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = typing.get_args(kind)[0]
     container = typing.get_origin(kind)
+    if container is Callable:
+        return
     if kind is bool:
         options = {"action": argparse.BooleanOptionalAction}
     elif container is Sequence:

@@ -18,7 +18,8 @@ from tillhouse.functions.jsontext import members, with_tags
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import across_cores
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.lake import Lake, snapshot_stamp
+from tillhouse.sources.files import Location
+from tillhouse.sources.lake import Lake, read_catalogue, snapshot_stamp
 from tillhouse.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,11 @@ def fetch_specs_by_key(
     return landed.select("product_id", "product_name", "model", "source", "key_count", "document")
 
 
+def run_catalogue_import(spark: SparkSession, file: str) -> DataFrame:
+    """Read a JSON file that maps product names to documents as the `spec_catalogue` table."""
+    return read_catalogue(Location(spark, file))
+
+
 def fetch_specs_by_name(
     spark: SparkSession, source: str, lake: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:

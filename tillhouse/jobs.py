@@ -44,6 +44,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         full_refresh.trial_full_refresh,
     ),
     "Product specs": (
+        fetching.run_catalogue_import,
         fetching.fetch_specs_by_key,
         fetching.fetch_specs_by_name,
         fetching.fetch_specs_search_list,
@@ -54,6 +55,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         matching.match_unlinked_products,
     ),
     "Drop folders": (
+        drop_folders.run_drop_scan,
         drop_folders.snapshot_latest,
         drop_folders.csv_header_check,
         drop_folders.csv_scan,

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.files import materialize
 
 # Keys with less than a thousandth of the rows are left to adaptive execution.
@@ -85,11 +86,7 @@ def without_partner(aggregated: DataFrame, other: DataFrame, key: str) -> DataFr
 def is_small(rows: DataFrame) -> bool:
     """True if Spark's estimate of the table's size is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -105,7 +102,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     partitions = shuffle_partitions(rows)
     places = min(_SALTS_PER_PARTITION * partitions, _MAX_HOT_KEYS)
     leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(places), F.lit(10 * places))
-    sample = rows.sample(_SAMPLE_SHARE, seed=0) if _estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES else rows
+    sample = rows.sample(_SAMPLE_SHARE, seed=0) if estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES else rows
     size, counts = sample.agg(F.count("*"), leaders).first()
     return {
         key_hash: math.ceil(_SALTS_PER_PARTITION * partitions * count / size)

@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Less input than this is not worth a task of its own, and no split is cut into more pieces.
+_MIN_PIECE_BYTES = 16 << 10
+_MAX_PIECES_PER_SPLIT = 8
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which is what it bases broadcasts on."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def across_cores(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits to occupy half of them.
+    """Deal a file scan out to more tasks if it has too few splits to occupy half of the cores.
 
     For scans that are followed by heavy work per row. A large table is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    tasks = min(cores, _MAX_PIECES_PER_SPLIT * splits, estimated_bytes(scan) // _MIN_PIECE_BYTES)
+    if tasks <= 2 * splits:
         return scan
     # A scan yields its rows in the same order on every attempt, so positions are safe to hash.
-    return scan.repartition(cores, F.monotonically_increasing_id())
+    return scan.repartition(tasks, F.monotonically_increasing_id())
 
 
 def repeat_rows(stored: DataFrame, copies: str, chunk_size: int = 4096) -> DataFrame:

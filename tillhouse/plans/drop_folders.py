@@ -11,11 +11,16 @@ from tillhouse.operators.versions import latest_row
 from tillhouse.sources import drops
 from tillhouse.sources.drops import FILE_KEY, HEADERS, is_file_of
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.files import materialize
+from tillhouse.sources.files import Location, materialize
 from tillhouse.sources.lake import SPEC_FEEDS
 from tillhouse.sources.tables import Store
 
 
+def run_drop_scan(spark: SparkSession, folders: str) -> DataFrame:
+    """Read the drop folders below a path as the `lake_files` table that the other jobs here take."""
+    return drops.scan_drop_folders(Location(spark, folders))
+
+
 def snapshot_latest(spark: SparkSession, source: str) -> DataFrame:
     """Name each folder's newest file of every feed, by name and by file time; the two can differ."""
     feeds = {feed: [is_file_of(feed, ".csv")] for feed in HEADERS}

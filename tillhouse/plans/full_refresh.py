@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.enrichment.service import Service
 from tillhouse.functions.numbers import total
 from tillhouse.ml.warranty_table import TRAINING_TABLE, run_warranty_features
 from tillhouse.plans.ingestion import TRIAL_RUN_TIME, ingest
@@ -33,6 +34,7 @@ def run_full_refresh(
     stop_after: str | None = None,
     strict_dates: bool = False,
     party_seed: int | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Run all stages in order; to restart a stopped run, call this again with the same `run_time`.
 
@@ -45,7 +47,7 @@ def run_full_refresh(
     )
     tables = SourceTables(spark, source)
     stages = {
-        "ingestion": lambda: refuse_failed(ingest(tables, Lake.at(spark, lake), stamp)),
+        "ingestion": lambda: refuse_failed(ingest(tables, Lake.at(spark, lake), stamp, service)),
         "staging": lambda: run_staging(spark, lake, staging),
         "warehouse": lambda: run_warehouse(spark, staging, warehouse, strict_dates, party_seed),
         "features": lambda: run_warranty_features(spark, warehouse, training),

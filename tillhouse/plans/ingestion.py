@@ -1,5 +1,6 @@
 """Ingestion: land the feeds, then fetch specs for the newest product list in the lake."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +15,30 @@ from tillhouse.sources.csvfiles import missing_as_null, read_csv
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.lake import Lake, snapshot_stamp
 
+log = logging.getLogger(__name__)
+
 # Trial runs all carry this time, so that their reports can be compared.
 TRIAL_RUN_TIME = datetime(2025, 1, 2, 4)
 
 
-def ingest(
-    tables: SourceTables, lake: Lake, stamp: str, service: Service | None = None
-) -> list[Landing]:
-    """Land the seven feeds and then `keyed_specs`, by default from the source's stored replies."""
-    landings = land_feeds(tables.delivered_feed, lake, stamp)
+def fetch_keyed_specs(lake: Lake, stamp: str, service: Service) -> Landing:
+    """Fetch and land the documents of the newest product list in the lake."""
     product_list = lake.newest(["products"], ".csv")
     if product_list is None:
         raise MissingInputError(f"There is no product list in {lake.root.path} to fetch specs for")
     products = STAGED_FEEDS["products"].rename(missing_as_null(read_csv(product_list)))
-    outcomes = resolve_by_key(products, service or stored_service(tables["spec_responses"]))
-    land_outcomes(outcomes, lake, "keyed_specs", stamp)
-    snapshot = lake.root / f"keyed_specs_{stamp}.json"
-    if not snapshot.exists():
+    land_outcomes(resolve_by_key(products, service), lake, "keyed_specs", stamp)
+    snapshot = lake.newest([f"keyed_specs_{stamp}"], ".json")
+    return Landing("keyed_specs", stamp, "landed" if snapshot else "skipped", snapshot)
+
+
+def ingest(tables: SourceTables, lake: Lake, stamp: str, service: Service | None = None) -> list[Landing]:
+    """Land the seven feeds and then `keyed_specs`, by default from the source's stored replies."""
+    landings = land_feeds(tables.delivered_feed, lake, stamp)
+    if service is None and not tables.location("spec_responses").exists():
+        log.warning("There is neither a spec service nor a table of its replies; specs are skipped")
         return [*landings, Landing("keyed_specs", stamp, "skipped")]
-    return [*landings, Landing("keyed_specs", stamp, "landed", snapshot)]
+    return [*landings, fetch_keyed_specs(lake, stamp, service or stored_service(tables["spec_responses"]))]
 
 
 def run_ingestion(

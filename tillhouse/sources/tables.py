@@ -219,6 +219,11 @@ class MergedTable(_BatchTable):
         stored = self._scan(live)
         return stored if len(live) <= 1 else self._merge(stored).select(*stored.columns)
 
+    def superseded(self) -> list[Location]:
+        """The folders from before the last whole copy, for a retention job to remove."""
+        live = self._live_folders()
+        return [folder for folder in self._stored_batches().values() if folder not in live]
+
     def _live_folders(self) -> list[Location]:
         """The last whole copy and the changes after it."""
         folders = list(self._stored_batches().values())
