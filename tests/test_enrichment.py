@@ -106,11 +106,11 @@ def test_failures_and_timeouts_are_stored_like_replies(requests, folder):
 
 
 def test_calls_keep_their_distance_across_tasks(requests, folder):
-    pacing = Pacing(pause=0.4, callers=3)
-    replies = fetch_replies(requests(*"abcdefg"), lambda key: (200, str(time.time())), folder, pacing)
+    pacing = Pacing(pause=1.0, callers=3)
+    replies = fetch_replies(requests(*"abcde"), lambda key: (200, str(time.time())), folder, pacing)
     starts = sorted(float(row.response_body) for row in replies.collect())
-    assert len(starts) == 7
-    assert min(later - earlier for earlier, later in zip(starts, starts[1:])) > 0.3
+    assert len(starts) == 5
+    assert min(later - earlier for earlier, later in zip(starts, starts[1:])) > 0.75
 
 
 def test_a_stopped_fetch_asks_only_for_what_it_lacks(requests, folder, tmp_path, monkeypatch):

@@ -1,5 +1,6 @@
 """Metrics against brute force, and models by what they must learn, keep and refuse."""
 
+import inspect
 import itertools
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -53,11 +54,13 @@ def planted(tmp_path_factory) -> str:
     )
 
 
-@pytest.fixture(scope="module")
-def on_generated_data(spark):
-    """The slow fits on the generated data, started together."""
+@pytest.fixture(scope="module", autouse=True)
+def on_generated_data(request, spark):
+    """The slow fits on the generated data. If a selected test needs them, they run beside the others."""
     source = generated_source("sf0.01")
     jobs = (warranty_jobs.warranty_forest, warranty_jobs.warranty_boosted, customer_models.churn_forest)
+    if not any("on_generated_data" in inspect.signature(item.function).parameters for item in request.session.items):
+        jobs = ()
     with ThreadPoolExecutor() as pool:
         yield {job.__name__: pool.submit(lambda job=job: job(spark, source).toPandas()) for job in jobs}
 

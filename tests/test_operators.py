@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
+from tillhouse.errors import ColumnMismatchError
 from tillhouse.operators.columns import map_columns
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import left_pair_join, lookup_join
@@ -109,6 +110,11 @@ def test_a_key_may_be_hot_on_either_side_of_a_pair_join(skewed):
     assert largest_task(joined) < 12_000
 
 
+def test_join_keys_of_different_types_are_refused(skewed, table):
+    with pytest.raises(ColumnMismatchError, match="bigint"):
+        lookup_join(skewed, table([(0,)], "key int"), "key")
+
+
 def test_as_of_join_takes_the_latest_row_up_to_the_end_of_the_day(table):
     chance = random.Random(5)
     stamps = [datetime(2024, 1, 1) + timedelta(hours=hours) for hours in chance.sample(range(2_000), 90)]

@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import UNKNOWN
 from tillhouse.ml.labels import label_balance, log_label_counts
 from tillhouse.operators.columns import decimals_as_doubles
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, pair_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.skew import across_cores, repeat_rows
 from tillhouse.plans.dimensions import products_with_specs
@@ -57,7 +57,7 @@ def labelled_sales(tables: SourceTables) -> DataFrame:
 def counted_training_rows(tables: SourceTables, profiles: DataFrame | None = None) -> DataFrame:
     """The training table's sale ids, inputs and labels, with `copies` in place of repeated rows."""
     profiles = product_profiles(tables) if profiles is None else profiles
-    rows = lookup_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
+    rows = pair_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
     return rows.select("sale_id", *INPUTS, LABEL, "copies")
 
 
@@ -65,7 +65,8 @@ def training_cells(tables: SourceTables) -> DataFrame:
     """The training table's number of rows, as `copies`, per combination of inputs and label."""
     copies = F.sum("copies").alias("copies")
     per_product = labelled_sales(tables).groupBy("product_id", LABEL).agg(copies)
-    profiled = per_product.join(product_profiles(tables), "product_id")
+    variants = product_profiles(tables).groupBy("product_id", *INPUTS).count()
+    profiled = per_product.join(variants, "product_id").withColumn("copies", F.col("copies") * F.col("count"))
     return materialize(profiled.groupBy(*INPUTS, LABEL).agg(copies))
 
 
@@ -83,7 +84,7 @@ def run_warranty_features(spark: SparkSession, warehouse: str, output: str | Non
     profiles = with_category(stored("dim_product"), stored("dim_category"), "category_key")
     sales = stored("fact_sales")
     labelled = with_claim_label(sales, stored("fact_warranty"), "sales_key")
-    rows = lookup_join(labelled, profiles, "product_key", origin=sales)
+    rows = pair_join(labelled, profiles, "product_key", origin=sales)
     with Store.at(spark, output).release() as release:
         return _export(release.write(TRAINING_TABLE, rows.select("sales_key", *_COLUMNS, "copies")), release)
 
@@ -92,7 +93,7 @@ def warranty_features(spark: SparkSession, source: str, output: str | None = Non
     """Build the training table straight from the source tables and export it as CSV."""
     tables = SourceTables(spark, source)
     profiles = product_profiles(tables).withColumn("unit_price", or_zero("price"))
-    rows = lookup_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
+    rows = pair_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
     counted = number_rows(with_numeric_quantity(rows).select(*_COLUMNS, "copies"), "sales_key")
     with Store.at(spark, output).release() as release:
         return _export(counted, release)

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ColumnMismatchError
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.files import materialize
 
@@ -40,7 +41,9 @@ def lookup_join(
     If `rows` are costly to compute, pass the table they come from as `origin`: the hot keys are
     then looked for there. A further `condition` restricts which rows match.
     """
-    keys, origin = [on] if isinstance(on, str) else list(on), rows if origin is None else origin
+    keys = [on] if isinstance(on, str) else list(on)
+    origin = rows if origin is None else origin
+    _require_same_types(rows, lookup, keys)
     if not (is_small(lookup) or is_small(origin)):
         hot = _hot_keys(origin, keys)
         rows, lookup = _salted(rows, keys, dealt=hot, copied={}), _salted(lookup, keys, dealt={}, copied=hot)
@@ -53,11 +56,16 @@ def lookup_join(
     return joined.drop(_SALT, *partners.values())
 
 
-def pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join of two stored tables in which a key may be hot on either side."""
-    if is_small(left) or is_small(right):
+def pair_join(left: DataFrame, right: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
+    """An inner join with a stored table in which a key may be hot on either side.
+
+    `origin` stands in for `left` in the search for hot keys, as in `lookup_join`.
+    """
+    origin = left if origin is None else origin
+    _require_same_types(left, right, [key])
+    if is_small(right) or is_small(origin):
         return left.join(right, key)
-    hot_left = _hot_keys(left, [key])
+    hot_left = _hot_keys(origin, [key])
     hot_right = {hashed: salts for hashed, salts in _hot_keys(right, [key]).items() if hashed not in hot_left}
     left = _salted(left, [key], dealt=hot_left, copied=hot_right)
     right = _salted(right, [key], dealt=hot_right, copied=hot_left)
@@ -94,6 +102,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would not get the same salts."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise ColumnMismatchError(f"Cannot join {key} as {left_types[key]} and as {right_types[key]}")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that would fill a good part of a partition, the salts it needs.
 

@@ -28,7 +28,7 @@ def best_matches(
     smallest name among equally similar ones), `similarity`, and the number of `candidates`
     reaching the threshold. Queries without a candidate are left out.
 
-    Where more than `block_side` queries meet under one word, they are dealt out over several tasks.
+    Where more than `block_side` names of a side meet under one word, several tasks share them.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
@@ -66,22 +66,22 @@ def best_matches(
 
 def _with_shared_words(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Per name: its `size`, and those of its words that both sides use, the rarest first."""
-    both = queries.withColumn("is_query", F.lit(True)).unionByName(
-        targets.withColumn("is_query", F.lit(False))
-    )
-    uses = both.select(
-        "is_query",
-        "name",
-        F.size("words").cast("bigint").alias("size"),
-        F.explode("words").alias("word"),
-    )
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(targets.withColumn("is_query", F.lit(False)))
+    numbered = materialize(both.withColumn("name_id", F.monotonically_increasing_id()))
+    # Only its first word carries a name along, or a long name would be shuffled once per word.
+    uses = numbered.select("name_id", "is_query", "name", F.posexplode("words").alias("position", "word"))
+    uses = uses.withColumn("name", F.when(F.col("position") == 0, F.col("name")))
     meetings = F.count_if("is_query").cast("double") * F.count_if(~F.col("is_query"))
     vocabulary = uses.groupBy("word").agg(meetings.alias("meetings")).where("meetings > 0")
-    rarest_first = F.sort_array(F.collect_list(F.struct("meetings", "word")))["word"]
+    shared_word = F.when(F.isnotnull("meetings"), F.struct("meetings", "word"))
     return (
-        lookup_join(uses, vocabulary, "word")
-        .groupBy("is_query", "name", "size")
-        .agg(rarest_first.alias("shared"))
+        lookup_join(uses, vocabulary, "word", "left")
+        .groupBy("name_id", "is_query")
+        .agg(
+            F.max("name").alias("name"),
+            F.count("*").alias("size"),
+            F.sort_array(F.collect_list(shared_word))["word"].alias("shared"),
+        )
     )
 
 
@@ -109,14 +109,21 @@ def _block_keys(groups: DataFrame, least: Fraction, own_band: str, partner_band:
 
 
 def _join_blocks(query_keys: DataFrame, target_keys: DataFrame, block_side: int) -> DataFrame:
-    """Join on the block keys, salting each block's queries into parts of about `block_side`."""
-    parts = query_keys.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / block_side).alias("parts"))
-    salted = lookup_join(query_keys, parts, _BLOCK).withColumn(
-        "part", F.pmod(F.xxhash64("size", "shared"), F.col("parts")) + 1
-    )
-    copied = lookup_join(target_keys, parts, _BLOCK).withColumn(
-        "part", F.explode(F.sequence(F.lit(1), "parts"))
-    )
+    """Join on the block keys, cutting each block into tiles of about `block_side` rows from each side."""
+
+    def parts(keys: DataFrame, side: str) -> DataFrame:
+        return keys.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / block_side).alias(side))
+
+    tiles = materialize(parts(query_keys, "query_part").join(parts(target_keys, "target_part"), list(_BLOCK)))
+
+    def tiled(keys: DataFrame, own_part: str, other_part: str) -> DataFrame:
+        return (
+            lookup_join(keys, tiles, _BLOCK)
+            .withColumn(own_part, F.pmod(F.xxhash64(*keys.columns), F.col(own_part)) + 1)
+            .withColumn(other_part, F.explode(F.sequence(F.lit(1), other_part)))
+        )
+
+    tile = [*_BLOCK, "query_part", "target_part"]
     # Few bytes can make many pairs here, so the number of tasks must not follow from the bytes.
-    dealt = salted.repartition(shuffle_partitions(salted), *_BLOCK, "part")
-    return dealt.join(copied, [*_BLOCK, "part"]).drop("parts")
+    dealt = tiled(query_keys, "query_part", "target_part").repartition(shuffle_partitions(tiles), *tile)
+    return dealt.join(tiled(target_keys, "target_part", "query_part"), tile)

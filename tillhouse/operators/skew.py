@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Less input than this is not worth a task of its own, and no split is cut into more pieces.
 _MIN_PIECE_BYTES = 16 << 10
-_MAX_PIECES_PER_SPLIT = 8
+_MAX_PIECES_PER_SPLIT = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:

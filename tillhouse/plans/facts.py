@@ -51,7 +51,7 @@ def sales_fact(
         with_numeric_quantity(sales)
         .withColumn("date_key", date_key(parse_date(F.col("sale_date"), strict_dates)))
         .transform(lookup_join, dim_store.select("store_id", "store_key"), "store_id", origin=sales)
-        .transform(lookup_join, prices, "product_id", origin=sales)
+        .transform(pair_join, prices, "product_id", origin=sales)
     )
     if party_seed is None:
         with_customer = look_up(accepted, dim_customer, "customer_id", "customer_key", origin=sales)

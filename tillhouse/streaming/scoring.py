@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.ml.warranty_jobs import score_products
 from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_forest, publish_model
 from tillhouse.ml.warranty_table import INPUTS, counted_training_rows, product_profiles
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import pair_join
 from tillhouse.plans.pricing import in_known_stores
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, output_folder
@@ -34,7 +34,7 @@ def start_risk_scoring(
     table = scored_sales(root)
 
     def apply(batch: DataFrame, number: int) -> None:
-        scored = lookup_join(in_known_stores(batch, tables["feed_stores"]), risks, "product_id", origin=batch)
+        scored = pair_join(in_known_stores(batch, tables["feed_stores"]), risks, "product_id", origin=batch)
         table.append(scored.select(*_DESCRIBED, "probability", "prediction"), number)
 
     return start_batches(sales, apply, root, interval)
