@@ -22,6 +22,7 @@ def test_help_lists_every_job():
         ("run_warehouse in out --party-seed 7", "party_seed", 7),
         ("churn_features in", "threshold", 7),
         ("sales_upsert in --cutoffs 2024-01-01", "cutoffs", [datetime(2024, 1, 1)]),
+        # The user name is made up for the test.
         ('database_reload in --properties {"user":"loader"}', "properties", {"user": "loader"}),
     ],
 )

@@ -32,7 +32,7 @@ from tillhouse.sources.tables import Store
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 4), datetime(2025, 1, 7, 4)
 
-# Feeds as senders deliver them: CSV files with their own header names, and no warranty feed.
+# Made-up feeds as senders deliver them: CSV files with their own header names, and no warranty feed.
 CSV_FEEDS = {
     "sales": "sale_id,sale_date,store_id,product_id,quantity\nS1,18-01-2024,ST-1,P-1,2\nS2,soon,ST-1,P-1,NA\n",
     "products": "Product_ID,Product_Name,Category_ID,Launch_Date,Price\nP-1,Arc,CAT-1,01/31/2020,10.5\n",

@@ -1,4 +1,4 @@
-"""Files, the lake, stored tables and databases."""
+"""Files, the lake, stored tables and databases. Odd and broken texts here are made up for the tests."""
 
 import os
 import random

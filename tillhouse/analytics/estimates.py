@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
@@ -68,7 +68,7 @@ def frequent_sales_keys(spark: SparkSession, source: str, min_share: float = 0.0
     places = math.ceil(2 / min_share)
     sizes = F.lit(places), F.lit(max(places, _TRACKED_IDS))
 
-    def leaders(column: str):
+    def leaders(column: str) -> Column:
         counted = F.transform(
             F.call_function("approx_top_k", F.col(column), *sizes),
             lambda leader: F.struct(

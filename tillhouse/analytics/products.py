@@ -1,6 +1,6 @@
 """How the product list has changed from snapshot to snapshot, and which products are one device."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import parse_number
@@ -16,7 +16,7 @@ from tillhouse.sources.tables import Store
 _COMPARED = ("product_name", "category_id", "price", "spec_key")
 
 
-def _by_product():
+def _by_product() -> WindowSpec:
     """A product has at most one row per snapshot, so no product can dominate this window."""
     return Window.partitionBy("product_id").orderBy("snapshot_no")
 
@@ -44,7 +44,7 @@ def product_snapshot_diff(spark: SparkSession, source: str) -> DataFrame:
     differing = [F.when(~before[name].eqNullSafe(F.col(name)), name) for name in _COMPARED]
     changed_columns = F.concat_ws(",", *differing)
 
-    def change(kind: str, at: str, old_price, new_price, columns=nothing):
+    def change(kind: str, at: str, old_price: Column, new_price: Column, columns: Column = nothing) -> Column:
         return F.struct(
             F.col(at).alias("snapshot_ts"),
             F.lit(kind).alias("change_type"),

@@ -8,7 +8,7 @@ import logging
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.enrichment import providers
@@ -121,7 +121,7 @@ def resolve_by_any(products: DataFrame, catalogue: DataFrame, service: Service)
         "list_search": providers.resolve_by_hit_list(names, service),
     }
 
-    def offer(rank: int, provider: str):
+    def offer(rank: int, provider: str) -> Column:
         return F.struct(F.lit(rank).alias("rank"), F.lit(provider).alias("provider"), "document")
 
     offers = [

@@ -5,6 +5,7 @@ text, tagged with its origin, along with its `model`, `source` and `key_count`.
 a `problem` that says what went wrong.
 """
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.files import materialize
 
 BRAND = "Kelvora"
-NO_KEY = "no spec key"
 
 
 def product_names(products: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def resolve_by_key(products: DataFrame, service: Service) -> DataFrame:
         F.when(reply_problem.isNull(), data).alias("found"),
         reply_problem.alias("problem"),
     )
-    problem = F.when(F.isnull("request_key"), NO_KEY).when(
+    problem = F.when(F.isnull("request_key"), "no spec key").when(
         F.isnull("found"), F.coalesce("problem", F.lit("no reply"))
     )
     outcomes = lookup_join(requests, judged, "request_key", "left").withColumn("problem", problem)
@@ -71,21 +71,22 @@ def resolve_by_key(products: DataFrame, service: Service) -> DataFrame:
     return tag_documents(outcomes, with_tags(members(F.col("found")), tags))
 
 
-def resolve_by_name(names: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Look each name up in the in-house catalogue, exactly as it is spelled."""
+def resolve_by_name(names: DataFrame, catalogue: DataFrame, name_key: str = "csv_reference") -> DataFrame:
+    """Look each name up in the in-house catalogue, exactly as it is spelled, and tag it as `name_key`."""
     entries = names.join(catalogue, "product_name", "left")
     parsed = with_computed_once(entries, "found", members(F.col("raw_content"))).drop("raw_content")
-    tags = {"csv_reference": F.col("product_name"), "source": F.lit("catalogue")}
+    tags = {name_key: F.col("product_name"), "source": F.lit("catalogue")}
     tagged = tag_documents(parsed, F.when(F.size("found") > 0, with_tags(F.col("found"), tags)))
     return tagged.withColumn("problem", F.when(F.isnull("key_count"), "no usable entry"))
 
 
 def resolve_by_hit_list(
-    names: DataFrame, service: Service, brand: str = BRAND, fallback: str = "{}"
+    names: DataFrame, service: Service, brand: str = BRAND, fallback: str = "{}", name_key: str = "csv_reference"
 ) -> DataFrame:
     """Search a service that answers with a list of hits, then fetch the first hit's details.
 
-    A name that fails at either step gets the JSON object `fallback`, marked as such.
+    The document carries the name as `name_key`. A name that fails at either step gets the JSON
+    object `fallback`, marked as such.
     """
 
     def first_hit(replies: DataFrame) -> DataFrame:
@@ -98,8 +99,8 @@ def resolve_by_hit_list(
     hits = first_hit(_answered(service, "list_search", terms, "search_term"))
     return _tag_or_fall_back(
         _with_details(terms, hits, service, "list_detail"),
-        {"csv_reference": name, "source_api": F.lit("list_search")},
-        with_tags(members(F.lit(fallback)), {"product_name": name, "source": F.lit("fallback")}),
+        {name_key: name, "source_api": F.lit("list_search")},
+        with_tags(_fallback_members(fallback), {"product_name": name, "source": F.lit("fallback")}),
     )
 
 
@@ -130,10 +131,16 @@ def resolve_by_envelope(
     return _tag_or_fall_back(
         _with_details(terms, hits, service, "envelope_detail"),
         {**named, "source": F.lit("envelope_search")},
-        with_tags(members(F.lit(fallback)), {**named, "source": F.lit("fallback")}),
+        with_tags(_fallback_members(fallback), {**named, "source": F.lit("fallback")}),
     )
 
 
+def _fallback_members(fallback: str) -> Column:
+    if not isinstance(json.loads(fallback), dict):
+        raise ValueError(f"The fallback must be a JSON object, not {fallback}")
+    return members(F.lit(fallback))
+
+
 def _object(value: Column) -> Column:
     return members(text_if(value, "object"))
 

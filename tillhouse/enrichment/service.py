@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 Lookup = Callable[[str], tuple[int, str | None]]
 Service = Callable[[str, DataFrame], DataFrame]
+Batches = Iterator[pa.RecordBatch]
 
 REPLY_SCHEMA = "request_key string, http_status int, response_body string, error_text string"
 
@@ -87,7 +88,7 @@ def fetch_replies(
     return replies.read().withColumn("failed", F.isnotnull("error_text"))
 
 
-def _asking(lookup: Lookup, pacing: Pacing):
+def _asking(lookup: Lookup, pacing: Pacing) -> Callable[[Batches], Batches]:
     """The function that each calling task runs. It is sent whole, so executors need no imports."""
     pause, timeout, callers = pacing.pause, pacing.timeout, pacing.callers
     schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
@@ -115,7 +116,7 @@ def _asking(lookup: Lookup, pacing: Pacing):
         outcomes.append({"error_text": f"no reply within {timeout} seconds"})
         return {"request_key": key, **outcomes[0]}
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Batches) -> Batches:
         for batch in batches:
             answered = []
             for request in batch.to_pylist():

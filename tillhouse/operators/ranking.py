@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import is_small
 from tillhouse.sources.files import materialize
 
 # `monotonically_increasing_id` keeps the row's position in its low bits and the partition above.
@@ -17,7 +18,8 @@ _POSITION_BITS = 33
 
 
 def _total_of_earlier_slices(stored: DataFrame, slice_no: Column, slice_total: Column) -> Column:
-    if len(stored.inputFiles()) <= 1:
+    # A single file is a single slice. The files of a large table are too many to be worth listing.
+    if is_small(stored) and len(stored.inputFiles()) <= 1:
         return F.lit(0)
     totals = dict(stored.groupBy(slice_no).agg(slice_total).collect())
     in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))

@@ -6,7 +6,8 @@ that point *to* a reloaded one are not touched, so reload them too if its rows h
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,13 @@ from tillhouse.plans.staging import (
     source_as_staging,
     staged_feeds,
 )
-from tillhouse.session import run_each, small_table
+from tillhouse.session import run_each, side_by_side, small_table
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
-# Each table's own key. A column of that name in another table is a foreign key into it.
+# Each table's own key, in load order. A column of that name elsewhere is a foreign key into the table.
 KEYS = {
     "dim_category": "category_key",
     "dim_store": "store_key",
@@ -55,14 +56,6 @@ _LOOKUPS = {
     "fact_warranty": ("fact_sales",),
 }
 
-# Tables in one step do not depend on each other and are loaded at the same time.
-_LOAD_ORDER = (
-    ("dim_category", "dim_store", "dim_customer", "dim_date"),
-    ("dim_employee", "dim_product"),
-    ("fact_sales",),
-    ("fact_warranty",),
-)
-
 
 def _with_lookups(tables: Collection[str]) -> set[str]:
     return set(tables).union(*(_with_lookups(_LOOKUPS.get(table, ())) for table in tables))
@@ -98,32 +91,36 @@ def load_warehouse(
             staged("stg_warranty"), sales, strict_dates
         ),
     }
-    spark, wanted = store.root.spark, _with_lookups(tables)
-    loaded: dict[str, DataFrame] = {}
+    spark, needed = store.root.spark, _with_lookups(tables)
+    loads: dict[str, Future] = {}
+
+    def loaded(table: str) -> DataFrame:
+        return loads[table].result()
 
-    def load(table: str) -> None:
-        lookups = [loaded[name] for name in _LOOKUPS.get(table, ())]
-        loaded[table] = release.write(table, builders[table](*lookups))
+    def load(table: str) -> DataFrame:
+        return release.write(table, builders[table](*map(loaded, _LOOKUPS.get(table, ()))))
 
     def describe(table: str) -> tuple[str, int, int]:
-        rows, orphans = loaded[table].count(), _count_orphans(table, staged, loaded)
+        rows, orphans = loaded(table).count(), _count_orphans(table, staged, loaded)
         log.info("%s: %d rows loaded, %d orphans dropped", table, rows, orphans)
         return table, rows, orphans
 
-    with store.release() as release:
-        for step in _LOAD_ORDER:
-            run_each(spark, load, [table for table in step if table in wanted])
-    report = run_each(spark, describe, [table for table in KEYS if table in wanted])
+    # All loads start together, and each waits only for the tables it looks keys up in.
+    with store.release() as release, side_by_side(spark, len(needed)) as start:
+        for table in KEYS:
+            if table in needed:
+                loads[table] = start(load, table)
+        report = run_each(spark, describe, loads)
     return small_table(spark, report, "table_name string, rows_loaded bigint, rows_dropped bigint")
 
 
-def _count_orphans(table: str, staged: Staging, loaded: Mapping[str, DataFrame]) -> int:
+def _count_orphans(table: str, staged: Staging, loaded: Callable[[str], DataFrame]) -> int:
     """The staged rows that gave no row of a fact, counted from per-id totals."""
     if table == "fact_sales":
-        rows, key, known = staged("stg_sales"), "product_id", loaded["dim_product"]
-        candidates = lookup_join(rows, loaded["dim_store"], "store_id", "semi")
+        rows, key, known = staged("stg_sales"), "product_id", loaded("dim_product")
+        candidates = lookup_join(rows, loaded("dim_store"), "store_id", "semi")
     elif table == "fact_warranty":
-        rows, key, known = staged("stg_warranty"), "sale_id", loaded["fact_warranty"]
+        rows, key, known = staged("stg_warranty"), "sale_id", loaded("fact_warranty")
         candidates = rows
     else:
         return 0

@@ -1,7 +1,8 @@
 """A session with the settings the jobs are designed for, and small helpers around it."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -26,9 +27,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; `settings` add to `SETTINGS` or override them."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **settings})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -39,13 +40,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def run_all(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark work at once, so that small tables do not queue behind large ones.
+@contextmanager
+def side_by_side(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts Spark work at once, so that small tables do not queue behind large ones.
 
-    Returns the results in order. If a call fails, the others finish before its error is raised.
+    The block ends when all started work has ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+    with ThreadPoolExecutor(max_workers=max(threads, 1)) as pool:
+        yield lambda work, *arguments: pool.submit(inheritable_thread_target(spark)(work), *arguments)
+
+
+def run_all(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
+    """The results of independent calls made `side_by_side`. If one fails, the others still finish."""
+    with side_by_side(spark, len(calls)) as start:
+        started = [start(call) for call in calls]
     return [future.result() for future in started]
 
 

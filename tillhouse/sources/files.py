@@ -55,11 +55,6 @@ class Location:
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime()
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
     def touch(self) -> None:
         """Create an empty file here, and its folders, unless it exists."""
         system, path = self._resolve()

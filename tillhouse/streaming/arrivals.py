@@ -19,6 +19,7 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Store
 
 BACKFILL_BATCHES = 3
+_MIN_FILES_PER_BATCH = 4
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB_SETTINGS = {
@@ -40,15 +41,16 @@ def backlog(tables: SourceTables, table: str, root: Location, batches: int) -> D
     A table of enough files is streamed where it lies. Otherwise it is first cut into files below
     `root`, once, so that a resumed backfill meets the same files.
     """
-    folder = tables.location(table)
-    if len(tables[table].inputFiles()) < max(batches, 2):
+    folder, rows = tables.location(table), tables[table]
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
         copies = Store(root / "_backlog")
         if not copies.has(table):
-            pieces = batches * math.ceil(tables.spark.sparkContext.defaultParallelism / 2)
-            copies.replace(table, tables[table].repartition(pieces, F.monotonically_increasing_id()))
+            pieces = batches * max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
+            copies.replace(table, rows.repartition(pieces, F.monotonically_increasing_id()))
         folder = copies.locate(table)
-    files = tables.spark.read.schema(SCHEMAS[table]).parquet(folder.path).inputFiles()
-    return arriving(folder, table, max(math.ceil(len(files) / batches), 1))
+        files = sum(name.endswith(".parquet") for name in folder.names())
+    return arriving(folder, table, max(math.ceil(files / batches), 1))
 
 
 def start(writer: DataStreamWriter, root: Location, interval: str | None) -> StreamingQuery:

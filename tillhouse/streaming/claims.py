@@ -1,11 +1,14 @@
 """Streams over arriving warranty claims: their current status, and the sales they belong to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import lookup_join, pair_join
 from tillhouse.operators.versions import latest_row
+from tillhouse.session import run_all
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, output_folder
 from tillhouse.sources.tables import AppendTable, MergedTable
@@ -80,8 +83,11 @@ class ClaimMatcher:
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         is_claim = F.isnotnull("claim_id")
-        self._claims.append(batch.where(is_claim).select(*_CLAIM_COLUMNS, "claimed_at"), number)
-        self._sales.append(batch.where(~is_claim).select("sale_id", "product_id", "sold_at"), number)
+        run_all(
+            self._root.spark,
+            partial(self._claims.append, batch.where(is_claim).select(*_CLAIM_COLUMNS, "claimed_at"), number),
+            partial(self._sales.append, batch.where(~is_claim).select("sale_id", "product_id", "sold_at"), number),
+        )
         # Each pair is found exactly once: in the batch that brings the later of its two rows.
         earlier, this, so_far = range(number), range(number, number + 1), range(number + 1)
         of_new_claims = pair_join(self._claims.read(this), self._sales.read(so_far), "sale_id")
