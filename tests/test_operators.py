@@ -110,6 +110,14 @@ def test_a_key_may_be_hot_on_either_side_of_a_pair_join(skewed):
     assert largest_task(joined) < 12_000
 
 
+def test_a_salted_join_gives_the_same_rows_after_shuffle_output_is_lost(shuffling_spark, skewed):
+    partitions = lookup_join(skewed, skewed.groupBy("key").count(), "key").rdd.glom()
+    before = [sorted(rows) for rows in partitions.collect()]
+    environment = shuffling_spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [sorted(rows) for rows in partitions.collect()] == before
+
+
 def test_join_keys_of_different_types_are_refused(skewed, table):
     with pytest.raises(ColumnMismatchError, match="bigint"):
         lookup_join(skewed, table([(0,)], "key int"), "key")

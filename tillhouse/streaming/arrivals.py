@@ -83,12 +83,3 @@ def on_disk_state(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for the length of a block that writes them to several tables."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,5 +1,7 @@
 """Streams over arriving sales: loading, deduplicating, and running totals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +16,11 @@ from tillhouse.plans.pricing import (
     with_numeric_quantity,
     with_rejection_reason,
 )
+from tillhouse.session import run_all
 from tillhouse.sources.feeds import SCHEMAS, SourceTables
 from tillhouse.sources.files import Location, output_folder
 from tillhouse.sources.tables import AppendTable, MergedTable
-from tillhouse.streaming.arrivals import (
-    BACKFILL_BATCHES,
-    backlog,
-    cached,
-    on_disk_state,
-    start,
-    start_batches,
-)
+from tillhouse.streaming.arrivals import BACKFILL_BATCHES, backlog, on_disk_state, start, start_batches
 
 _DELIVERY_SCHEMA = SCHEMAS["feed_sales"].removesuffix(", landed_at timestamp_ntz")
 
@@ -59,9 +55,10 @@ def start_sales_load(
     )
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(with_rejection_reason(batch, tables["feed_products"], tables["feed_stores"])) as judged:
-            loaded.append(with_numeric_quantity(judged.where(F.isnull("reason"))).select(*fact_columns), number)
-            quarantine.append(judged.where(F.isnotnull("reason")).drop("unit_price"), number)
+        judged = with_rejection_reason(batch, tables["feed_products"], tables["feed_stores"])
+        accepted = with_numeric_quantity(judged.where(F.isnull("reason"))).select(*fact_columns)
+        rejected = judged.where(F.isnotnull("reason")).drop("unit_price")
+        run_all(root.spark, partial(loaded.append, accepted, number), partial(quarantine.append, rejected, number))
 
     return start_batches(sales, apply, root, interval)
 
