@@ -84,4 +84,4 @@ def product_dimension(
 ) -> DataFrame:
     """`products_with_specs` with a key into the categories, which is null for an unknown one."""
     rows = products_with_specs(products, staged_specs)
-    return keyed(look_up(rows, dim_category, "category_id", "category_key"), "product_key")
+    return keyed(look_up(rows, dim_category, "category_id", "category_key", origin=products), "product_key")

@@ -109,7 +109,7 @@ def apply_landed_sales(totals: MergedTable, tables: SourceTables, until: datetim
         .agg(F.sum("sale_rows").alias("sale_rows"), F.sum("revenue").alias("revenue"))
         .withColumn("loaded_until", _wall_time(until))
     )
-    totals.upsert(days, batch=(until - datetime.min) // _TICK)
+    totals.upsert(days, batch=(until - datetime.min) // _TICK, is_merged=True)
 
 
 def late_rows_reload(

@@ -202,14 +202,17 @@ class MergedTable(_BatchTable):
         self._merge = merge
         self._compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or update rows. Batch numbers must rise; one that does not is a repeat."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, is_merged: bool = False) -> None:
+        """Insert or update rows. Batch numbers must rise; one that does not is a repeat.
+
+        Pass `is_merged` if merging the rows among themselves would change nothing.
+        """
         last = self.last_batch()
         if batch is not None and last is not None and batch <= last:
             return
         live = self._live_folders()
         if len(live) < self._compact_every:
-            self._write(self._merge(rows), "changes", batch)
+            self._write(rows if is_merged else self._merge(rows), "changes", batch)
         else:
             self._write(self._merge(self._scan(live).unionByName(rows)), "whole", batch)
 

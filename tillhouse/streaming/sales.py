@@ -181,7 +181,7 @@ def start_customer_totals(
             F.col("amount").alias("monetary"),
         )
         known = tables["feed_customers"].select("customer_id")
-        totals.upsert(_per_customer(purchases).join(known, "customer_id"), number)
+        totals.upsert(_per_customer(purchases).join(known, "customer_id"), number, is_merged=True)
 
     return start_batches(sales, apply, root, interval)
 

@@ -57,7 +57,7 @@ class ResellerClaims:
         usable = parsed.where(F.isnull("problem") | F.isnull("record_no")).drop("problem", "detail")
         run_all(
             self._root.spark,
-            partial(self._records.upsert, usable, number),
+            partial(self._records.upsert, usable, number, is_merged=True),
             partial(self.rejections.append, drops.rejections(parsed), number),
         )
         # Last, so that a repeated batch still finds its files to be newer.
