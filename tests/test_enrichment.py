@@ -69,6 +69,18 @@ def test_hit_list_search_falls_back_to_the_callers_document(fetch):
     assert documents["Fir"] == {"specs": {"ram": 0}, "product_name": "Fir", "source": "fallback"}
 
 
+def test_a_fallback_must_be_a_json_object(spark, sources):
+    with pytest.raises(ValueError, match="JSON object"):
+        fetching.fetch_specs_search_list(spark, sources["awkward"], fallback="[]")
+
+
+def test_catalogue_documents_can_be_tagged_so_that_staging_finds_their_names(spark, sources):
+    names = small_table(spark, [("Fir",)], "product_name string")
+    catalogue = SourceTables(spark, sources["awkward"])["spec_catalogue"]
+    resolved = providers.resolve_by_name(names, catalogue, name_key="csv_product_name")
+    assert with_product_name(resolved.withColumnRenamed("document", "raw_content")).first().csv_product_name == "Fir"
+
+
 def test_envelope_search_removes_only_the_given_brand(fetch):
     documents = fetch(fetching.fetch_specs_search_envelope, "search_specs", brand="Other")
     assert documents["Kelvora Arc One"] == {"csv_product_name_reference": "Kelvora Arc One", "source": "fallback"}

@@ -12,7 +12,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, defined_rows, generated_source, source_rows, tuples, write_source
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    generated_source,
+    source_rows,
+    tuples,
+    write_source,
+    write_table,
+)
 from tillhouse.errors import ColumnMismatchError, MissingInputError
 from tillhouse.functions.text import MISSING_MARKERS
 from tillhouse.ml.churn_table import run_churn_features
@@ -157,6 +165,14 @@ def test_a_second_warehouse_load_replaces_the_first_and_reports_orphans(spark, s
     assert dangling["fact_sales"] == sales.where("store_key = 1").count() > 0
 
 
+def test_sales_load_without_the_optional_feeds(spark, tmp_path, sources):
+    for table in ("feed_sales", "feed_products", "feed_stores", "spec_documents"):
+        write_table(tmp_path / f"{table}.parquet", table, awkward.TABLES[table])
+    fact = warehouse.fact_sales(spark, str(tmp_path))
+    size = defined_rows(sources["awkward"], "fact_sales").num_rows
+    assert tuples(fact.groupBy("customer_id", "salesperson_id").count()) == [(None, None, size)]
+
+
 def test_parties_are_drawn_evenly_and_independently(spark):
     source = generated_source("sf0.01")
 

@@ -57,6 +57,11 @@ def test_csv_keeps_every_character(spark, folder):
     assert_same_rows(read_csv(folder), rows)
 
 
+def test_csv_of_one_column_keeps_its_null_rows(spark, folder):
+    write_csv(small_table(spark, [(1,), (None,), (None,)], "n int"), folder)
+    assert_same_rows(read_csv(folder), [("1",), (None,), (None,)])
+
+
 def test_csv_keeps_the_microseconds_of_a_landing_time(spark, folder):
     write_csv(small_table(spark, [(datetime(2024, 1, 2, 3, 4, 5, 6),)], "at timestamp_ntz"), folder)
     assert tuples(read_csv(folder)) == [("2024-01-02T03:04:05.000006",)]

@@ -28,7 +28,9 @@ _RAGGED = "_ragged_record"
 
 def write_csv(rows: DataFrame, target: Location) -> None:
     """Write rows to a new folder of CSV files. Null is an empty cell and empty text is `""`."""
-    rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT).csv(target.path)
+    # Unquoted, a lone empty cell would be an empty line, which readers skip.
+    writer = rows.write.options(quoteAll=len(rows.columns) == 1, maxRecordsPerFile=RECORDS_PER_FILE, **_DIALECT)
+    writer.csv(target.path)
 
 
 def read_csv(source: Location) -> DataFrame:
