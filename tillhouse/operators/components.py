@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.sources.files import materialize
+from tillhouse.sources.files import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), origin=edges))
-    return edges
+    with Scratch() as scratch:
+        edges = scratch.store(downward.where(F.col("node") != F.col("root")).distinct())
+        while not _forms_stars(edges):
+            earlier, edges = edges, scratch.store(_small_star(_large_star(edges), origin=edges))
+            scratch.discard(earlier)
+        return scratch.keep(edges)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from tillhouse.sources.files import materialize
 _POSITION_BITS = 33
 
 
-def _total_of_earlier_slices(stored: DataFrame, slice_no: Column, slice_total: Column) -> Column:
+def total_of_earlier_slices(stored: DataFrame, slice_no: Column, slice_total: Column) -> Column:
+    """For a table stored one slice per task, the sum of the aggregate `slice_total` over all lower slices."""
     # A single file is a single slice. The files of a large table are too many to be worth listing.
     if is_small(stored) and len(stored.inputFiles()) <= 1:
         return F.lit(0)
@@ -44,7 +45,7 @@ def number_rows(
     stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
     slice_no = F.shiftright("_serial", _POSITION_BITS).cast("int")
     position = F.col("_serial") % (1 << _POSITION_BITS)
-    earlier = _total_of_earlier_slices(stored, slice_no, F.count("*"))
+    earlier = total_of_earlier_slices(stored, slice_no, F.count("*"))
     return stored.select((earlier + position + start).alias(key), *rows.columns)
 
 
@@ -57,7 +58,7 @@ def with_total_before(
     """
     sliced = rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id())
     stored = materialize(sliced)
-    earlier = _total_of_earlier_slices(stored, F.col("_slice"), F.sum(count))
+    earlier = total_of_earlier_slices(stored, F.col("_slice"), F.sum(count))
     so_far = F.sum(count).over(Window.partitionBy("_slice").orderBy(*order_by))
     return stored.withColumn(name, earlier + so_far - F.col(count)).drop("_slice")
 

@@ -6,6 +6,8 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_shared_folder = threading.Lock()
 
@@ -33,6 +36,11 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The absolute address with its scheme, by which a task can open this place without Hadoop."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """True if there is a file or folder here."""
         system, path = self._resolve()
@@ -129,3 +137,55 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark).new_temporary_child("scratch")
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+class Scratch:
+    """The intermediate tables of a job with many steps, as a `with` block that removes them at its end.
+
+    The shuffle files behind a table are released as soon as it is written, so the job's disk use
+    is that of its largest step and not of all steps together.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, Location]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` rows, but only until the block ends."""
+        spark = rows.sparkSession
+        folder = shared_folder(spark).new_temporary_child("scratch")
+        with releasing_shuffles(spark):
+            rows.write.mode("append").parquet(folder.path, compression="zstd")
+        table = spark.read.schema(rows.schema).parquet(folder.path)
+        self._tables.append((table, folder))
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that `store` returned outlast the block, until the application ends."""
+        self._tables = [entry for entry in self._tables if entry[0] is not table]
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned, before the block ends."""
+        for table, folder in self._tables:
+            if any(table is unwanted for unwanted in tables):
+                self.keep(table)
+                system, path = folder._resolve()
+                system.delete(path, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block when that write ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
