@@ -45,6 +45,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each of `size` positions, whether it lies in any of the ranges, which may overlap."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """True for the first row, and for each that differs from the row before it in any column."""
     heads = np.ones(len(columns[0]), bool)

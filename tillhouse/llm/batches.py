@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,21 +45,24 @@ def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
-def with_measures(docs: DataFrame, measure: Callable[[pa.Array], Mapping], schema: str) -> DataFrame:
-    """Add the columns of `schema`, which `measure` computes from a slice of texts. Only the text leaves the JVM."""
+def with_measures(docs: DataFrame, measure: Callable[..., Mapping], schema: str, *inputs: Column) -> DataFrame:
+    """Add the columns of `schema`, which `measure` computes from a slice of the texts and of any other `inputs`.
+
+    No other column leaves the JVM.
+    """
     expose_package(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
-    def measure_texts(texts):
-        parts = [pa.record_batch(measure(texts[part]), arrow_fields) for part in text_slices(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+    def measure_texts(*columns):
+        parts = (measure(*(column[part] for column in columns)) for part in text_slices(columns[0]))
+        return pa.concat_batches([pa.record_batch(part, schema=arrow_fields) for part in parts]).to_struct_array()
 
     # Otherwise the optimizer would run the function once more for a filter on its result.
     once = F.arrow_udf(measure_texts, fields).asNondeterministic()
     name = free_name(docs, "measures")
     added = {field: F.col(name)[field] for field in fields.names}
-    return docs.withColumn(name, once(whole_text())).withColumns(added).drop(name)
+    return docs.withColumn(name, once(whole_text(), *inputs)).withColumns(added).drop(name)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

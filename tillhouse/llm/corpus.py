@@ -48,6 +48,11 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def standing() -> Column:
+    """A struct by which the earliest of some documents is the least: by id, with null last, then by `key`."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), long_id(), row_key().alias("key"))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the table's own columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import read_documents
+from tillhouse.llm.corpus import WORD, read_documents, read_labels, whole_text
+from tillhouse.llm.jaccard_join import jaccard_components
+from tillhouse.llm.language import learn_languages, with_language
+from tillhouse.llm.licenses import BASE_NOTICES, notices_of, with_licenses
+from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.mixing import cyclic_weights, plan_mix
 from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.quality import fit_quality_model, with_quality
+from tillhouse.llm.substring_dedup import drop_repeated_passages
 from tillhouse.llm.token_store import read_token_store, write_token_store
 from tillhouse.llm.tokenizing import tokenizer_file
 from tillhouse.sources.files import output_folder
@@ -30,6 +36,57 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs))
 
 
+def similar_document_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group and number of links, where a link is a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_components(read_documents(spark, source), shingle_words=3, similarity=0.9)
+
+
+def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, from a model that never saw the quarter of them that is `held_out`."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_documents(spark, source).select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = learn_languages(docs.where(~F.col("held_out")))
+    return with_language(docs.drop("lang"), model).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality measures, and whether the rules and the model trained on `labels` keep it."""
+    docs = read_documents(spark, source).select("doc_id", "text")
+    return with_quality(docs, fit_quality_model(docs, read_labels(spark, source))).drop("text")
+
+
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licences: where it names MIT, Apache or the GPL, all its labels, and their terms."""
+    scanned = with_licenses(read_documents(spark, source).select("doc_id", "text"))
+
+    def joined(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scanned.withColumn("base", notices_of(BASE_NOTICES)).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        joined("base.label").alias("base_labels"),
+        joined(F.concat("base.label", "labels")).alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the lines that are within one edit of an earlier line."""
+    return drop_repeated_lines(read_documents(spark, source).select("doc_id", "text"))
+
+
+def deduplicated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to 13-word windows of earlier documents, and a digest of the rest."""
+    kept_words = F.array_join(F.regexp_extract_all(whole_text(), F.lit(WORD), 0), " ")
+    shortened = drop_repeated_passages(read_documents(spark, source).select("doc_id", "text"))
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack the corpus into sequences of 4096 tokens, and report each piece's place and checksum."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)
