@@ -5,6 +5,7 @@ word, pair of words and character n-gram occurs per word of text. It is linear,
 each distinct word of a batch once and builds no feature vectors.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,17 +14,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import covered, offsets_of, owners_of, ranges, scramble, sums_between, window_hashes
-from tillhouse.llm.batches import Spellings, Words, expose_package, sliced, with_measures
+from tillhouse.llm.batches import Spellings, Words, expose_package, text_slices, with_measures
 from tillhouse.llm.corpus import long_id, whole_text
+from tillhouse.llm.logistic import SparseRows, fit_logistic, platt_scaling, sigmoid
 from tillhouse.operators.sampling import seeded_hash
 from tillhouse.sources.files import Scratch
 
@@ -35,10 +32,9 @@ _REPEAT_WINDOW = 3
 _GRAM_SIZES = (2, 3)
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
-# One labelled row in this many is kept out of the fit, to calibrate on.
-_CALIBRATION_STEP = 5
-# Fixed, so that the size of the cluster does not change the model.
-_FIT_PARTITIONS = 12
+_EXAMPLES_PER_SHARD = 2000
+_FOLDS = 4
+_FIT = "weights array<double>, margins array<double>, labels array<double>"
 _VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, quality double"
@@ -54,22 +50,25 @@ class QualityModel:
 
     def probabilities(self, words: Words) -> np.ndarray:
         """The probability that each text is good."""
-        return _sigmoid(_Features(words).dot(self.weights) + self.intercept)
+        return sigmoid(_Features(words).dot(self.weights) + self.intercept)
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 10_000, penalty: float = 0.02, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 12_000, penalty: float = 1e-4, seed: int = 0
 ) -> QualityModel:
     """Fit the model on the documents to which `labels` gives a `quality` of 0 or 1.
 
-    At most `max_training_rows` labelled ids are drawn, by seeded hash. Four in five fit the weights,
-    and the others a Platt scaling of them. Null ids and labels are ignored, and so is an id whose
-    labels disagree. Of several rows with one id the least text counts. If the labels do not show
-    both qualities there is nothing to learn, and the model finds every text good.
+    At most `max_training_rows` labelled ids are drawn, by seeded hash, and dealt into shards. Each
+    task fits its shard once per fold. All weights are averaged, and the margins that the fits gave
+    to their held-out folds calibrate the result. The size of the cluster does not change it.
+
+    Null ids and labels are ignored, and so is an id whose labels disagree. Of several rows with one
+    id the least text counts. If the labels do not show both qualities there is nothing to learn,
+    and the model finds every text good.
     """
     expose_package(docs.sparkSession)
     quality, draw = F.col("quality").cast("double"), seeded_hash("doc_id", seed, "quality")
-    chosen = (
+    drawn = (
         labels.where(F.isnotnull("doc_id") & quality.isin(0, 1))
         .groupBy(long_id())
         .agg(F.avg(quality).alias("label"))
@@ -77,25 +76,26 @@ def fit_quality_model(
         .orderBy(draw, "doc_id")
         .limit(max_training_rows)
     )
-    examples = (
-        docs.select(long_id(), "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min(whole_text()).alias("text"))
-        .repartition(_FIT_PARTITIONS, "doc_id")
-        .select("label", (F.pmod(draw, F.lit(_CALIBRATION_STEP)) == 0).alias("calibrates"), "text")
-    )
-    schema = StructType.fromDDL("label double, calibrates boolean").add("features", VectorUDT())
     with Scratch() as scratch:
-        vectors = scratch.store(examples.mapInArrow(_vectorize, schema))
-        fitted_on = vectors.where(~F.col("calibrates"))
-        if fitted_on.select("label").distinct().count() < 2:
-            return QualityModel(np.zeros(_FEATURES), np.inf)
-        model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(fitted_on.coalesce(_FIT_PARTITIONS))
-        held_out = model.transform(vectors.where("calibrates"))
-        margins, truth = held_out.select(vector_to_array(F.col("rawPrediction"))[1], "label").toArrow().columns
-    slope, shift = platt_scaling(margins.to_numpy(), truth.to_numpy())
-    return QualityModel(slope * model.coefficients.toArray(), slope * model.intercept + shift)
+        chosen = scratch.store(drawn)
+        shards = max(math.ceil(chosen.count() / _EXAMPLES_PER_SHARD), 1)
+        fits = (
+            docs.select(long_id(), "text")
+            .join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "label")
+            .agg(F.min(whole_text()).alias("text"))
+            .withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
+            .repartitionById(shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(lambda examples: _fit_shard(examples, penalty), _FIT)
+            .toArrow()
+        )
+    weights, margins, truth = (pc.list_flatten(fits[name]).to_numpy() for name in ("weights", "margins", "labels"))
+    if len(np.unique(truth)) < 2:
+        return QualityModel(np.zeros(_FEATURES), np.inf)
+    slope, shift = platt_scaling(margins, truth)
+    mean = weights.reshape(len(fits), -1).mean(axis=0)
+    return QualityModel(slope * mean[:-1], slope * mean[-1] + shift)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -112,31 +112,6 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
     return with_measures(docs, partial(_judge, model, threshold), _VERDICT)
 
 
-def platt_scaling(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """The slope and shift that turn held-out margins into calibrated log odds (Platt, 1999).
-
-    A weak pull towards the margins as they are keeps a handful of examples from overruling them.
-    """
-    good, bad = truth.sum(), len(truth) - truth.sum()
-    unchanged = np.array([1.0, 0.0])
-    if not (good and bad):
-        return tuple(unchanged)
-    targets = np.where(truth > 0, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-
-    def loss(line: np.ndarray) -> float:
-        odds = inputs @ line
-        return np.sum(np.logaddexp(0, odds) - targets * odds) + np.sum((line - unchanged) ** 2) / 2
-
-    line = unchanged
-    for _ in range(50):
-        chance = _sigmoid(inputs @ line)
-        curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None]) + np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (chance - targets) + line - unchanged)
-        line = min((line - step / 2**halvings for halvings in range(12)), key=loss)
-    return tuple(line)
-
-
 class _Features:
     """The hashed features of a batch: n-grams per distinct word, and words and pairs per position."""
 
@@ -157,14 +132,14 @@ class _Features:
         totals += sum(sums_between(weights[slots], offsets) for slots, offsets in self._phrases)
         return totals / self._lengths()
 
-    def vectors(self) -> Iterator[dict]:
-        """Each text's feature vector, in the fields of a sparse MLlib vector."""
+    def vectors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The slots and values of each text's feature vector."""
         for text, ((first, last), length) in enumerate(zip(pairwise(self._words.offsets), self._lengths())):
             ids = self._words.ids[first:last]
             found = [slots[ranges(offsets[ids], offsets[ids + 1] - offsets[ids])] for slots, offsets in self._grams]
             found += [slots[offsets[text] : offsets[text + 1]] for slots, offsets in self._phrases]
-            indices, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield {"type": 0, "size": _FEATURES, "indices": indices, "values": counts / length}
+            used, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield used, counts / length
 
     def _lengths(self) -> np.ndarray:
         return np.maximum(self._words.counts, MIN_WORDS)
@@ -174,14 +149,18 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
 
 
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(odds / 2)) / 2
-
-
-def _vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in sliced(batches):
-        vectors = list(_Features(Words.of(examples["text"])).vectors())
-        yield examples.drop_columns("text").append_column("features", pa.array(vectors, to_arrow_type(VectorUDT())))
+def _fit_shard(examples: pa.Table, penalty: float) -> pa.Table:
+    """The mean weights of a shard's folds, and each example's label and held-out margin."""
+    examples = examples.sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
+    slots, values = zip(*(row for part in text_slices(texts) for row in _Features(Words.of(texts[part])).vectors()))
+    rows = SparseRows(np.concatenate(slots), np.concatenate(values), np.array(list(map(len, slots))))
+    folds, margins, weights = np.arange(len(labels)) % _FOLDS, np.zeros(len(labels)), np.zeros(_FEATURES + 1)
+    for fold in range(_FOLDS if len(labels) > 1 else 0):
+        fitted = fit_logistic(rows.where(folds != fold), labels[folds != fold], _FEATURES, penalty)
+        margins[folds == fold] = rows.where(folds == fold).dot(fitted) + fitted[-1]
+        weights += fitted / _FOLDS
+    return pa.table({"weights": [weights], "margins": [margins], "labels": [labels]})
 
 
 def _judge(model: QualityModel, threshold: float, texts: pa.Array) -> dict:
