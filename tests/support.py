@@ -51,8 +51,8 @@ def source_rows(source: str, table: str) -> list[dict]:
 def run_sql(source: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a source folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
+        for table in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
         return pa.table(connection.sql(statement))
 
 
