@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, tuples
 from tillhouse.errors import ColumnMismatchError
 from tillhouse.operators.columns import map_columns
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import left_pair_join, lookup_join
+from tillhouse.operators.joins import left_pair_join, lookup_join, split_by_possible_match
 from tillhouse.operators.ranking import number_rows, with_total_before
 from tillhouse.operators.sampling import exact_sample
 from tillhouse.operators.similarity import best_matches
@@ -102,6 +102,22 @@ def test_a_lookup_deals_out_a_large_group_of_copies(skewed, table, how):
     assert largest_task(joined) < 10_000
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_key_with_many_rows_on_both_sides_of_one_split_is_joined_by_many_tasks(request, session):
+    rows = request.getfixturevalue(session).range(0, 2000, 1, 1)
+    left = rows.select(F.when(F.col("id") < 1500, 0).otherwise(F.nullif("id", F.lit(1999))).alias("key"))
+    right = left.where("key IS NULL OR key < 1800").withColumn("same", F.lit("in every row"))
+    joined = left_pair_join(left, right, "key")
+    assert_same_rows(*(pairs.groupBy("key", "same").count() for pairs in (joined, left.join(right, "key", "left"))))
+    assert largest_task(joined) < 1500**2 / 3
+
+
+def test_rows_that_surely_have_no_match_are_set_aside(skewed, table):
+    possible, impossible = split_by_possible_match(skewed, table([(0,), (7,), (None,)], "key bigint"), ["key"])
+    assert tuples(possible.groupBy("key").count()) == [(0, 15_000), (7, 1)]
+    assert impossible.count() == 14_999
+
+
 def test_a_key_may_be_hot_on_either_side_of_a_pair_join(skewed):
     shifted = skewed.select((F.col("key") + 1).alias("key"), F.col("id").alias("other_id"))
     left = shifted.union(skewed.where("id = 0"))

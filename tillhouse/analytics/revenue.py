@@ -129,7 +129,7 @@ def sales_at_historic_price(spark: SparkSession, source: str) -> DataFrame:
         today.withColumn("historic_price", current), allowMissingColumns=True
     )
     sales = on_known_days(in_known_stores(across_cores(tables["feed_sales"]), tables["feed_stores"]))
-    priced = as_of_join(sales, materialize(history), "product_id", "sale_day", "priced_at")
+    priced = as_of_join(sales, materialize(history), "product_id", "sale_day", "priced_at", origin=tables["feed_sales"])
     overstatement = (F.col("quantity") * (current - historic)).alias("overstatement")
     return decimals_as_doubles(
         with_numeric_quantity(priced.where(current.isNotNull())).select(

@@ -5,11 +5,14 @@ the hot keys are found with a sketch and salted: their rows are dealt out over m
 only their partners are copied. Adaptive execution alone is not enough here. It judges skew by
 compressed bytes, which hides a large group of near-identical rows, and it cannot split a join
 whose other side comes straight from an aggregate.
+
+A key with many rows on both sides is judged by its output instead, and joined in tiles.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,51 @@ _SALTS_PER_PARTITION = 4
 _SAMPLE_ABOVE_BYTES = 1 << 30
 _SAMPLE_SHARE = 0.01
 _SALT = "_salt"
+# A key is tiled if each side has more than a few rows of it, and they make more pairs than one tile should.
+_FEW_ROWS = 8
+_PAIRS_PER_TILE = 100_000
+# A million words of 64 bits, which bounds the broadcast of `split_by_possible_match`.
+_FILTER_WORD_BITS = 20
+
+
+class KeySketch:
+    """The most frequent values of a table's join keys, found for all keys in one pass when first needed.
+
+    Pass one as the `origin` of several joins. A key is a column or a list of columns.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self.rows = rows
+        self._keys = [_as_tuple(key) for key in keys]
+
+    def counts(self, key: str | Sequence[str]) -> dict[int, float]:
+        """About how many rows have each of the key's most frequent values, by the value's hash."""
+        return self._sketched[1][_as_tuple(key)]
+
+    def salts(self, key: str | Sequence[str]) -> dict[int, int]:
+        """For the hash of each value that would fill a good part of a partition, the salts it needs.
+
+        There are at most a thousand such values, with about four salts per partition between them.
+        """
+        size, salts = self._sketched[0], _SALTS_PER_PARTITION * shuffle_partitions(self.rows)
+        return {
+            hashed: math.ceil(salts * count / size)
+            for hashed, count in self.counts(key).items()
+            if count * min(salts, _MAX_HOT_KEYS) > size
+        }
+
+    @cached_property
+    def _sketched(self) -> tuple[float, dict]:
+        share = _SAMPLE_SHARE if estimated_bytes(self.rows) > _SAMPLE_ABOVE_BYTES else 1.0
+        sample = self.rows.sample(share, seed=0) if share < 1 else self.rows
+        limits = F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS)
+        sketches = (F.call_function("approx_top_k", F.xxhash64(*key), *limits) for key in self._keys)
+        size, *leaders = sample.agg(F.count("*"), *sketches).first()
+        scaled = ({hashed: count / share for hashed, count in found} for found in leaders)
+        return size / share, dict(zip(self._keys, scaled))
+
+
+Origin = DataFrame | KeySketch | None
 
 
 def lookup_join(
@@ -33,20 +81,23 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    origin: DataFrame | None = None,
+    origin: Origin = None,
     condition: Column | None = None,
+    hot_key: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a key may be hot in `rows` but not in `lookup`.
 
     If `rows` are costly to compute, pass the table they come from as `origin`: the hot keys are
-    then looked for there. A further `condition` restricts which rows match.
+    then looked for there, by the column `hot_key` alone if it lacks the others. A further
+    `condition` restricts which rows match.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    origin = rows if origin is None else origin
+    keys = list(_as_tuple(on))
+    skewed = keys if hot_key is None else [hot_key]
+    sketch = _sketch(rows, origin, skewed)
     _require_same_types(rows, lookup, keys)
-    if not (is_small(lookup) or is_small(origin)):
-        hot = _hot_keys(origin, keys)
-        rows, lookup = _salted(rows, keys, dealt=hot, copied={}), _salted(lookup, keys, dealt={}, copied=hot)
+    if not (is_small(lookup) or is_small(sketch.rows)):
+        hot = sketch.salts(skewed)
+        rows, lookup = _salted(rows, skewed, dealt=hot, copied={}), _salted(lookup, skewed, dealt={}, copied=hot)
         keys.append(_SALT)
     if condition is None:
         return rows.join(lookup, keys, how).drop(_SALT)
@@ -56,29 +107,31 @@ def lookup_join(
     return joined.drop(_SALT, *partners.values())
 
 
-def pair_join(left: DataFrame, right: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
-    """An inner join with a stored table in which a key may be hot on either side.
+def pair_join(left: DataFrame, right: DataFrame, key: str, origin: Origin = None) -> DataFrame:
+    """An inner join with a stored table in which a key may be hot on either side, or on both.
 
     `origin` stands in for `left` in the search for hot keys, as in `lookup_join`.
     """
-    origin = left if origin is None else origin
-    _require_same_types(left, right, [key])
-    if is_small(right) or is_small(origin):
-        return left.join(right, key)
-    hot_left = _hot_keys(origin, [key])
-    hot_right = {hashed: salts for hashed, salts in _hot_keys(right, [key]).items() if hashed not in hot_left}
-    left = _salted(left, [key], dealt=hot_left, copied=hot_right)
-    right = _salted(right, [key], dealt=hot_right, copied=hot_left)
-    return left.join(right, [key, _SALT]).drop(_SALT)
+    return _pair_join(left, right, key, origin, "inner")
 
 
 def left_pair_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """`pair_join` that keeps the unmatched rows of the stored table `left`."""
-    if is_small(right):
-        return left.join(right, key, "left")
-    stored = materialize(right)
-    unmatched = lookup_join(left, stored.select(key).distinct(), key, "anti")
-    return pair_join(left, stored, key).unionByName(unmatched, allowMissingColumns=True)
+    return _pair_join(left, materialize(right), key, None, "left")
+
+
+def split_by_possible_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key `others` may have, and those whose key it surely lacks, without shuffling `rows`.
+
+    The keys of `others` are hashed into a bit array of fixed size, of which the used words are broadcast.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(*words.columns), marked.where(~is_set).drop(*words.columns)
 
 
 def without_partner(aggregated: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -110,21 +163,66 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
             raise ColumnMismatchError(f"Cannot join {key} as {left_types[key]} and as {right_types[key]}")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that would fill a good part of a partition, the salts it needs.
+def _as_tuple(key: str | Sequence[str]) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)
 
-    There are at most a thousand such keys, with about four salts per partition between them.
-    """
-    partitions = shuffle_partitions(rows)
-    places = min(_SALTS_PER_PARTITION * partitions, _MAX_HOT_KEYS)
-    leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(places), F.lit(10 * places))
-    sample = rows.sample(_SAMPLE_SHARE, seed=0) if estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES else rows
-    size, counts = sample.agg(F.count("*"), leaders).first()
-    return {
-        key_hash: math.ceil(_SALTS_PER_PARTITION * partitions * count / size)
-        for key_hash, count in counts
-        if count * places > size
-    }
+
+def _sketch(rows: DataFrame, origin: Origin, key: str | Sequence[str]) -> KeySketch:
+    return origin if isinstance(origin, KeySketch) else KeySketch(rows if origin is None else origin, key)
+
+
+def _pair_join(left: DataFrame, right: DataFrame, key: str, origin: Origin, how: str) -> DataFrame:
+    _require_same_types(left, right, [key])
+    left_keys, right_keys = _sketch(left, origin, key), KeySketch(right, key)
+    parts = []
+    if grids := _grids(left_keys, right_keys, key):
+        is_crowded = F.isnotnull(key) & F.xxhash64(key).isin(*grids)
+        parts.append(_tiled_join(left.where(is_crowded), right.where(is_crowded), key, grids))
+        left, right = left.where(~is_crowded), right.where(~is_crowded)
+    if is_small(right) or (how == "inner" and is_small(left_keys.rows)):
+        parts.append(left.join(right, key, how))
+    else:
+        hot_left = left_keys.salts(key)
+        hot_right = {hashed: salts for hashed, salts in right_keys.salts(key).items() if hashed not in hot_left}
+        salted = _salted(right, [key], dealt=hot_right, copied=hot_left)
+        parts.append(_salted(left, [key], dealt=hot_left, copied=hot_right).join(salted, [key, _SALT]).drop(_SALT))
+        if how == "left":
+            parts.append(lookup_join(left, right.select(key).distinct(), key, "anti", left_keys))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _grids(left: KeySketch, right: KeySketch, key: str) -> dict[int, list[int]]:
+    """For the hash of each key with too many pairs for one task, into how many bands each side is cut."""
+    cheapest_first = sorted((left, right), key=lambda sketch: estimated_bytes(sketch.rows))
+    if any(max(sketch.counts(key).values(), default=0) <= _FEW_ROWS for sketch in cheapest_first):
+        return {}
+    grids, most_tiles = {}, _SALTS_PER_PARTITION * shuffle_partitions(left.rows)
+    for hashed, rows in left.counts(key).items():
+        partners = right.counts(key).get(hashed, 0)
+        tiles = min(math.ceil(rows * partners / _PAIRS_PER_TILE), most_tiles)
+        if tiles > 1 and min(rows, partners) > _FEW_ROWS:
+            bands = min(math.ceil(math.sqrt(tiles * rows / partners)), tiles)
+            grids[hashed] = [bands, math.ceil(tiles / bands)]
+    return grids
+
+
+def _tiled_join(left: DataFrame, right: DataFrame, key: str, grids: Mapping[int, list[int]]) -> DataFrame:
+    """Let every band of a key's left rows meet every band of its right rows in a tile of its own."""
+    grid, tile = _per_key(grids, "array<int>")[F.xxhash64(key)], [key, "_band0", "_band1"]
+
+    def in_tiles(rows: DataFrame, side: int) -> DataFrame:
+        # Positions separate even identical rows. After a sort, a task that is run again deals the same bands.
+        band = (F.monotonically_increasing_id() + F.spark_partition_id()) % grid[side]
+        banded = rows.sortWithinPartitions(*rows.columns).withColumn(f"_band{side}", band.cast("int"))
+        copied = banded.withColumn(f"_band{1 - side}", F.explode(F.sequence(F.lit(0), grid[1 - side] - 1)))
+        return copied.repartition(shuffle_partitions(rows), *tile)
+
+    return in_tiles(left, 0).join(in_tiles(right, 1), tile).drop(*tile[1:])
+
+
+def _per_key(values: Mapping[int, object], value_type: str) -> Column:
+    """A map from key hashes, as one constant rather than a literal per entry."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>").cast(f"map<bigint,{value_type}>")
 
 
 def _salted(
@@ -133,10 +231,11 @@ def _salted(
     """Give each row of a `dealt` key one of its salts, of a `copied` key all of them, and others 0.
 
     The salt follows from the partition that a row comes from. That separates even identical rows,
-    and a task that is run again gives every row the same salt as before.
+    and a task that is run again gives every row the same salt as before. Rows from one partition
+    stay together, which is harmless as long as each of them has few partners.
     """
-    key_hash, hot = F.xxhash64(*keys), {**dealt, **copied}
-    salts = F.from_json(F.lit(json.dumps(hot)), "map<string,int>").cast("map<bigint,int>")[key_hash]
+    key_hash = F.xxhash64(*keys)
+    salts = _per_key({**dealt, **copied}, "int")[key_hash]
     own_salts = (
         F.when(key_hash.isin(*dealt), F.array(F.spark_partition_id() % salts))
         .when(key_hash.isin(*copied), F.sequence(F.lit(0), salts - 1))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import Origin, lookup_join
 
 _BEFORE_ANY_DAY = -(2**31)
 
@@ -29,14 +29,15 @@ def latest_group(rows: DataFrame, group: str, version: str) -> DataFrame:
 
 
 def as_of_join(
-    events: DataFrame, history: DataFrame, key: str, day: str, stamp: str, period_days: int = 180
+    events: DataFrame, history: DataFrame, key: str, day: str, stamp: str, period_days: int = 180, origin: Origin = None
 ) -> DataFrame:
     """Give each event the history row of its key with the latest `stamp` up to the end of its `day`.
 
     A history row with a null stamp is valid from the beginning. Events without a valid row stay,
     with nulls. History is cut into validity spans, and each span is listed under the periods it
     touches. The join is then on key and period, so an event is compared with a few spans however
-    long the history is. The history is scanned twice, so pass a stored table.
+    long the history is. The history is scanned twice, so pass a stored table. Hot keys are looked
+    for in `origin`, if the events are costly to compute.
     """
     values = [name for name in history.columns if name not in (key, stamp)]
     stamp_day, event_day = F.unix_date(F.to_date(stamp)), F.unix_date(day)
@@ -55,5 +56,5 @@ def as_of_join(
     )
     is_valid = event_day.between(F.col("_from"), F.coalesce("_to", event_day))
     placed = events.withColumn("_period", period(event_day))
-    joined = lookup_join(placed, spans, [key, "_period"], "left", condition=is_valid)
+    joined = lookup_join(placed, spans, [key, "_period"], "left", origin, is_valid, hot_key=key)
     return joined.select(*events.columns, stamp, *values)
