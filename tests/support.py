@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
@@ -43,6 +43,15 @@ def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def growing_source(folder: Path, tables: Mapping[str, Sequence], *growing: str) -> Iterator[str]:
+    """A source folder after each of four steps, in which the `growing` tables each get one more file."""
+    for step in range(4):
+        for table in growing if step else SCHEMAS:
+            rows = tables[table][step::4] if table in growing else tables.get(table, [])
+            write_table(folder / f"{table}.parquet" / f"{step}.parquet", table, rows)
+        yield str(folder)
+
+
 def source_rows(source: str, table: str) -> list[dict]:
     """A source table, read without Spark."""
     return pq.read_table(Path(source) / f"{table}.parquet").to_pylist()

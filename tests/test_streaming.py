@@ -7,11 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import awkward
-from tests.support import assert_same_rows, defined_rows, tuples, write_table
+from tests.support import assert_same_rows, defined_rows, growing_source, tuples, write_table
+from tillhouse.jobs import JOBS
 from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.tables import Store
 from tillhouse.streaming import claims, sales
 from tillhouse.streaming.arrivals import arriving
-from tillhouse.streaming.snapshots import ResellerClaims
+from tillhouse.streaming.snapshots import ResellerClaims, stream_snapshot_staging
 
 
 @pytest.fixture
@@ -105,7 +107,43 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, folder
     status = claims.stream_claim_status(spark, str(tmp_path / "source"), folder.path, batches=3)
     assert_same_rows(status, expected("stream_claim_status"))
     assert claims.claim_status(folder).last_batch() == 2
-    assert "_backlog" not in folder.names()
+    assert Store(folder / "_backlog" / "feed_warranty").read("pieces").count() == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["stream_sales_load", "stream_sales_dedupe", "stream_daily_revenue", "stream_customer_rfm", "stream_claim_status", "stream_claims_match"],
+)
+def test_a_stream_follows_a_source_that_grows_from_one_file_to_four(spark, tmp_path, folder, job):
+    for source in growing_source(tmp_path / "source", awkward.TABLES, "feed_sales", "feed_warranty"):
+        assert_same_rows(JOBS[job](spark, source, folder.path, batches=2), defined_rows(source, job))
+
+
+def test_the_staged_files_follow_a_source_that_grows(spark, tmp_path, folder):
+    for source in growing_source(tmp_path / "source", awkward.TABLES, "lake_files"):
+        staged = stream_snapshot_staging(spark, source, folder.path)
+    assert_same_rows(staged.select("folder", "claim_id"), [("r2", "C-2"), ("r2", "C-2"), ("r2", None)])
+
+
+def test_the_work_of_matching_follows_the_batch_and_not_the_history(spark, folder, monkeypatch):
+    joined, matcher = [], claims.ClaimMatcher(folder)
+
+    def counting(left, right, key):
+        joined.append(right.count())
+        return left.join(right, key)
+
+    monkeypatch.setattr(claims, "pair_join", counting)
+    landed = awkward.TABLES["feed_sales"][0][-1]
+    for batch in range(30):
+        sold = [(f"S{batch}-{number}", None, None, "P-1", None, None, None, landed) for number in range(100)]
+        claimed = [("C", None, f"S{other}-{batch}", None, landed) for other in (batch // 2, 29 - batch)]
+        write_table(Path(folder.path, "sales", f"{batch}.parquet"), "feed_sales", sold)
+        write_table(Path(folder.path, "claims", f"{batch}.parquet"), "feed_warranty", claimed)
+    streams = arriving(folder / "claims", "feed_warranty", 1), arriving(folder / "sales", "feed_sales", 1)
+    matcher.start(*streams).awaitTermination()
+    assert (matcher.matches.read().count(), matcher.matches.last_batch()) == (60, 29)
+    assert max(joined) <= 105
+    assert len((folder / "seen_sales" / "_finished").names()) < 16
 
 
 def test_a_running_stream_keeps_its_table_current(folder):

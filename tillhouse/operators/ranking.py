@@ -19,14 +19,42 @@ _POSITION_BITS = 33
 
 def total_of_earlier_slices(stored: DataFrame, slice_no: Column, slice_total: Column) -> Column:
     """For a table stored one slice per task, the sum of the aggregate `slice_total` over all lower slices."""
+    return _offset_of(slice_no, _slice_offsets(stored, slice_no, slice_total))
+
+
+def _slice_offsets(stored: DataFrame, slice_no: Column, slice_total: Column, start: int = 0) -> list[int]:
     # A single file is a single slice. The files of a large table are too many to be worth listing.
     if is_small(stored) and len(stored.inputFiles()) <= 1:
-        return F.lit(0)
+        return [start]
     totals = dict(stored.groupBy(slice_no).agg(slice_total).collect())
-    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    return list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=start))
+
+
+def _offset_of(slice_no: Column, offsets: Sequence[int]) -> Column:
+    if len(offsets) == 1:
+        return F.lit(offsets[0])
     # One constant that the optimizer folds into an array, not one literal per slice.
-    offsets = F.split(F.lit(",".join(map(str, accumulate(in_order, initial=0)))), ",")
-    return F.get(offsets.cast("array<bigint>"), slice_no)
+    return F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>"), slice_no)
+
+
+def _serial_slice() -> Column:
+    return F.shiftright("_serial", _POSITION_BITS).cast("int")
+
+
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Add the slice and position of each row as `_serial`. The result must be stored before it is used."""
+    return rows.withColumn("_serial", F.monotonically_increasing_id())
+
+
+def first_numbers(stored: DataFrame, start: int) -> list[int]:
+    """The number of each slice's first row, in a table stored `with_serial`."""
+    return _slice_offsets(stored, _serial_slice(), F.count("*"), start)
+
+
+def with_numbers(stored: DataFrame, key: str, firsts: Sequence[int]) -> DataFrame:
+    """Replace `_serial` by a dense first column `key`, given the table's `first_numbers`."""
+    number = _offset_of(_serial_slice(), firsts) + F.col("_serial") % (1 << _POSITION_BITS)
+    return stored.select(number.alias(key), "*").drop("_serial")
 
 
 def number_rows(
@@ -42,11 +70,8 @@ def number_rows(
         # The tie-breaker lets a large group of equal rows span several slices.
         origin = rows.withColumn("_origin", F.spark_partition_id())
         rows = origin.orderBy(*order_by, "_origin").drop("_origin")
-    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    slice_no = F.shiftright("_serial", _POSITION_BITS).cast("int")
-    position = F.col("_serial") % (1 << _POSITION_BITS)
-    earlier = total_of_earlier_slices(stored, slice_no, F.count("*"))
-    return stored.select((earlier + position + start).alias(key), *rows.columns)
+    stored = materialize(with_serial(rows))
+    return with_numbers(stored, key, first_numbers(stored, start))
 
 
 def with_total_before(

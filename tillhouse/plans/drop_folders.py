@@ -69,7 +69,7 @@ def stage_latest_sales(spark: SparkSession, source: str, output: str | None = No
     Every file is a full copy, so an older one is never used, not even if the newest is refused.
     """
     files = SourceTables(spark, source)["lake_files"].where(is_file_of("sales", ".csv"))
-    newest = latest_row(files, ["folder"], ["modified_at", "file_name", "file_text"])
+    newest = drops.with_texts(latest_row(files, ["folder"], ["modified_at", "file_name"]), files)
     columns = {name: name for name in ("sale_id", "product_id", "store_id", "quantity", "sale_date")}
     parsed = materialize(drops.parse_csv_files(newest, columns, required="sale_id"))
     store = Store.at(spark, output)

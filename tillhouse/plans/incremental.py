@@ -62,7 +62,7 @@ def landed_between(rows: DataFrame, start: datetime | None, end: datetime | None
 def current_sales(location: Location) -> MergedTable:
     """The table with each sale's latest delivery. Batches may come in any order, and again."""
     return MergedTable(
-        location, SCHEMAS["feed_sales"], lambda rows: latest_row(rows, ["sale_id"], _SALE_PRECEDENCE)
+        location, SCHEMAS["feed_sales"], ["sale_id"], lambda rows: latest_row(rows, ["sale_id"], _SALE_PRECEDENCE)
     )
 
 
@@ -83,7 +83,7 @@ def sales_upsert(
 def daily_store_totals(location: Location) -> MergedTable:
     """The table of totals per sale day and store, in which a load replaces whole days."""
     return MergedTable(
-        location, _DAILY_TOTALS_SCHEMA, lambda rows: latest_group(rows, "sale_day", "loaded_until")
+        location, _DAILY_TOTALS_SCHEMA, ["sale_day"], lambda rows: latest_group(rows, "sale_day", "loaded_until")
     )
 
 

@@ -70,6 +70,11 @@ def newest_files(files: DataFrame, feeds: Mapping[str, Sequence[Column]]) -> Dat
     return per_folder.select("folder", F.inline("choices")).select("folder", "feed", "choice.*")
 
 
+def with_texts(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """The `file_text` of the files that were chosen by name alone; a file that is listed twice counts once."""
+    return files.join(chosen.select(*FILE_KEY), list(FILE_KEY)).groupBy(*FILE_KEY).agg(F.max("file_text").alias("file_text"))
+
+
 def split_csv_files(files: DataFrame) -> DataFrame:
     """Replace `file_text` by the stripped `header` names and the unparsed `records` after them."""
     lines = F.col("_lines")

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -68,10 +68,23 @@ class Location:
         system, path = self._resolve()
         system.createNewFile(path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file here."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as file:
+            return file.readAllBytes().decode()
+
     def rename_to(self, target: Location) -> None:
         """Give this file or folder a name that is not in use."""
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        (system, path), (_, new_path) = self._resolve(), target._resolve()
+        system.mkdirs(new_path.getParent())
+        if target.exists() or not system.rename(path, new_path):
             raise OSError(f"Cannot rename {self.path} to {target.path}")
 
     def new_child(self, prefix: str) -> Location:

@@ -2,14 +2,18 @@
 
 Every write goes to a new numbered folder and becomes visible when a marker file is created after
 it. A job that stops halfway therefore leaves the previous contents readable, and a batch that is
-sent again is recognised by its number. Nothing is changed or deleted in place.
+sent again is recognised by its number. No data are changed or deleted in place.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +21,18 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import MissingInputError
 from tillhouse.operators.columns import conform
+from tillhouse.operators.joins import split_by_possible_match
+from tillhouse.operators.ranking import first_numbers, with_numbers, with_serial
 from tillhouse.session import small_table
 from tillhouse.sources.csvfiles import write_csv
 from tillhouse.sources.files import Location, output_folder, write_parquet
 
 log = logging.getLogger(__name__)
 
+# Endings of the entries by which a release adds rows to a table, or takes the table away.
+ADDED, _WITHDRAWN = ".added", ".withdrawn"
+_NUMBERING = "_numbering.json"
+
 
 class _NumberedFolders:
     """The finished writes below one root."""
@@ -45,6 +55,16 @@ class _NumberedFolders:
         yield folder
         (self._markers / folder.name).touch()
 
+    def retire(self, numbers: range) -> None:
+        """List writes as `retired` and no longer as `finished`, which keeps that list short. Their data stay."""
+        for number, folder in self.finished():
+            if number in numbers:
+                (self._markers / folder.name).rename_to(self._root / "_retired" / folder.name)
+
+    def retired(self) -> list[Location]:
+        """The folders of the retired writes."""
+        return [self._root / name for name in (self._root / "_retired").names()]
+
 
 class Release:
     """Tables, exports and models that become visible together."""
@@ -56,6 +76,20 @@ class Release:
         """Store a table and return it as read back."""
         return write_parquet(rows, self.folder / name)
 
+    def write_numbered(self, name: str, rows: DataFrame, key: str, start: int = 1) -> DataFrame:
+        """`write` a table with a dense `key`, in one pass.
+
+        The files hold each row's slice and position, and a note beside them the first key of each slice.
+        """
+        stored = self.write(name, with_serial(rows))
+        numbering = {"key": key, "firsts": first_numbers(stored, start)}
+        (self.folder / name / _NUMBERING).write_text(json.dumps(numbering))
+        return with_numbers(stored, **numbering)
+
+    def withdraw(self, name: str, reason: str) -> None:
+        """Make reading an entry of an earlier release fail, until a later one replaces it."""
+        (self.folder / f"{name}{_WITHDRAWN}").write_text(reason)
+
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Store a table as headed CSV, under `name` with the suffix `.csv`."""
         write_csv(rows, self.folder / f"{name}.csv")
@@ -66,7 +100,7 @@ class Release:
 
 
 class Store:
-    """Named tables, exports and models, each replaced as a whole by a later release."""
+    """Named tables, exports and models, which a later release replaces, adds to or withdraws."""
 
     def __init__(self, root: Location):
         self.root = root
@@ -97,24 +131,30 @@ class Store:
         log.log(level, "%s: %d, listed in %s", name, count, (release.folder / name).path)
         return stored
 
-    def names(self) -> set[str]:
-        """The names of all entries."""
-        return {name for _, folder in self._releases.finished() for name in folder.names()}
+    def names(self, withdrawn: bool = False) -> set[str]:
+        """The names of all current entries, and if asked of the `withdrawn` ones too."""
+        listed = {name for _, folder in self._releases.finished() for name in folder.names()}
+        return {name for name in listed if not name.endswith((ADDED, _WITHDRAWN)) and (withdrawn or self.has(name))}
 
     def has(self, name: str) -> bool:
-        """True if any release holds an entry of this name."""
-        return self._find(name) is not None
+        """True if there is a current entry of this name."""
+        try:
+            return bool(self._parts(name))
+        except MissingInputError:
+            return False
 
     def locate(self, name: str) -> Location:
-        """The folder with the current contents of an entry."""
-        location = self._find(name)
-        if location is None:
-            raise MissingInputError(f"Nothing named {name} is stored in {self.root.path}")
-        return location
+        """Where an entry was last stored whole."""
+        return self._parts(name)[0]
 
     def read(self, name: str) -> DataFrame:
         """The current contents of a table."""
-        return self.root.spark.read.parquet(self.locate(name).path)
+
+        def read_part(part: Location) -> DataFrame:
+            rows, note = self.root.spark.read.parquet(part.path), part / _NUMBERING
+            return with_numbers(rows, **json.loads(note.read_text())) if note.exists() else rows
+
+        return reduce(DataFrame.unionByName, map(read_part, self._parts(name)))
 
     def load_model(self, name: str) -> PipelineModel:
         """The current version of a model."""
@@ -125,42 +165,84 @@ class Store:
         seen: set[str] = set()
         outdated = []
         for _, folder in reversed(self._releases.finished()):
-            names = set(folder.names())
-            if names <= seen:
+            names = {name.removesuffix(_WITHDRAWN) for name in folder.names()}
+            if {name.removesuffix(ADDED) for name in names} <= seen:
                 outdated.append(folder)
             seen |= names
         return outdated
 
-    def _find(self, name: str) -> Location | None:
-        newest_first = (folder / name for _, folder in reversed(self._releases.finished()))
-        return next((entry for entry in newest_first if entry.exists()), None)
+    def _parts(self, name: str) -> list[Location]:
+        """The last whole copy of an entry, and what was added to it since."""
+        added = []
+        for _, folder in reversed(self._releases.finished()):
+            if (folder / name).exists():
+                return [folder / name, *added]
+            if (notice := folder / f"{name}{_WITHDRAWN}").exists():
+                raise MissingInputError(f"{name} was withdrawn from {self.root.path}: {notice.read_text()}")
+            if (folder / f"{name}{ADDED}").exists():
+                added.insert(0, folder / f"{name}{ADDED}")
+        raise MissingInputError(f"Nothing named {name} is stored in {self.root.path}")
+
+
+class _Span(NamedTuple):
+    """A folder that holds the batches from `first` to `last`, after `level` compactions."""
+
+    first: int
+    last: int
+    level: int
+    folder: Location
 
 
 class _BatchTable:
-    """A table with a declared schema that is written batch by batch."""
+    """A table with a declared schema that is written batch by batch.
+
+    A batch that finds `compact_every` folders of one level takes them into its own, one level up.
+    So n batches leave about log n live folders, and rewrite each row about log n times.
+    """
 
-    def __init__(self, root: Location, schema: str):
-        self._spark = root.spark
+    def __init__(self, root: Location, schema: str, compact_every: int = 16):
+        self._root = root
         self._schema = schema
+        self._compact_every = compact_every
         self._batches = _NumberedFolders(root)
 
     def last_batch(self) -> int | None:
         """The greatest batch number stored so far."""
-        return max(self._stored_batches(), default=None)
-
-    def _stored_batches(self) -> dict[int, Location]:
-        """One folder per batch, even if two attempts at a batch both finished."""
-        return dict(self._batches.finished())
+        return max((span.last for span in self._live()), default=None)
 
-    def _write(self, rows: DataFrame, label: str, batch: int | None) -> None:
-        aligned = conform(rows, StructType.fromDDL(self._schema))
+    def superseded(self) -> list[Location]:
+        """The folders that a compaction has taken in, for a retention job to remove."""
+        return self._batches.retired()
+
+    def _live(self) -> list[_Span]:
+        """The folders that hold each batch once, oldest first, even if two attempts at one both finished."""
+        live: list[_Span] = []
+        for number, folder in reversed(self._batches.finished()):
+            if not live or number < live[0].first:
+                level, first = re.search(r"-level(\d+)from(\d+)-", folder.name).groups()
+                live.insert(0, _Span(int(first), number, int(level), folder))
+        return live
+
+    def _due(self, live: list[_Span]) -> list[_Span]:
+        """The folders that the next batch should take in."""
+        level = 0
+        while sum(span.level == level for span in live) >= self._compact_every:
+            level += 1
+        return [span for span in live if span.level < level]
+
+    def _write(self, rows: DataFrame, batch: int, due: list[_Span], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        schema = StructType.fromDDL(self._schema)
+        rows = self._scan(due).union(conform(rows, schema)) if due else rows
+        label = f"level{due[0].level + 1}from{due[0].first}" if due else f"level0from{batch}"
         with self._batches.writing(label, batch) as folder:
-            aligned.write.parquet(folder.path)
+            conform(arrange(rows), schema).write.parquet(folder.path)
+        if due:
+            self._batches.retire(range(due[0].first, batch))
 
-    def _scan(self, folders: list[Location]) -> DataFrame:
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f.path for f in folders))
+    def _scan(self, spans: list[_Span]) -> DataFrame:
+        if not spans:
+            return small_table(self._root.spark, [], self._schema)
+        return self._root.spark.read.schema(self._schema).parquet(*(span.folder.path for span in spans))
 
 
 class AppendTable(_BatchTable):
@@ -171,64 +253,57 @@ class AppendTable(_BatchTable):
 
         A column that the rows lack is null in them; one that the table lacks is refused.
         """
-        is_new = batch not in self._stored_batches()
-        if is_new:
-            self._write(rows, "rows", batch)
-        return is_new
+        batch = (self.last_batch() or 0) + 1 if batch is None else batch
+        live = self._live()
+        if any(span.first <= batch <= span.last for span in live):
+            return False
+        due = self._due(live)
+        # A folder must not claim a number that a batch may still arrive with.
+        is_gapless = all(span.last + 1 == after for span, after in zip(due, [*(s.first for s in due[1:]), batch]))
+        self._write(rows, batch, due if is_gapless else [], lambda unchanged: unchanged)
+        return True
 
-    def read(self, batches: range | None = None) -> DataFrame:
-        """All rows, or those of a range of batch numbers."""
-        stored = self._stored_batches().items()
-        return self._scan([f for number, f in stored if batches is None or number in batches])
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._live())
 
 
 class MergedTable(_BatchTable):
-    """A table in which new rows update stored ones, by a `merge` function of the caller's.
+    """A table in which new rows update the stored ones with their `key`, by a `merge` function of the caller's.
 
     `merge` reduces any rows of the table's schema to the current ones, and must give the same
-    result whether rows are merged at once or in parts. A batch writes only its own merged rows, so
-    its cost does not depend on the size of the table; reading merges them with what is stored.
-    Every `compact_every` batches the table is written out whole, which keeps reads short.
+    result whether rows are merged at once or in parts. A batch writes only its own merged rows.
+    Reading merges them with the stored rows that they may touch; the others pass without a shuffle.
     """
 
     def __init__(
         self,
         root: Location,
         schema: str,
+        key: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 16,
     ):
-        super().__init__(root, schema)
+        super().__init__(root, schema, compact_every)
+        self._key = key
         self._merge = merge
-        self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch: int | None = None, is_merged: bool = False) -> None:
         """Insert or update rows. Batch numbers must rise; one that does not is a repeat.
 
         Pass `is_merged` if merging the rows among themselves would change nothing.
         """
-        last = self.last_batch()
-        if batch is not None and last is not None and batch <= last:
-            return
-        live = self._live_folders()
-        if len(live) < self._compact_every:
-            self._write(rows if is_merged else self._merge(rows), "changes", batch)
-        else:
-            self._write(self._merge(self._scan(live).unionByName(rows)), "whole", batch)
+        last, due = self.last_batch(), self._due(self._live())
+        batch = (last or 0) + 1 if batch is None else batch
+        if last is None or batch > last:
+            self._write(rows, batch, due, (lambda merged: merged) if is_merged and not due else self._merge)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_folders()
-        stored = self._scan(live)
-        return stored if len(live) <= 1 else self._merge(stored).select(*stored.columns)
-
-    def superseded(self) -> list[Location]:
-        """The folders from before the last whole copy, for a retention job to remove."""
-        live = self._live_folders()
-        return [folder for folder in self._stored_batches().values() if folder not in live]
-
-    def _live_folders(self) -> list[Location]:
-        """The last whole copy and the changes after it."""
-        folders = list(self._stored_batches().values())
-        wholes = [place for place, folder in enumerate(folders) if "-whole-" in folder.name]
-        return folders[max(wholes, default=0) :]
+        live = self._live()
+        base = self._scan(live[:1])
+        if len(live) <= 1:
+            return base
+        changes = self._scan(live[1:])
+        touched, untouched = split_by_possible_match(base, changes, self._key)
+        return untouched.unionByName(self._merge(touched.union(changes)))

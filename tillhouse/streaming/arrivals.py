@@ -6,6 +6,7 @@ batch, and the tables recognise it by its number. Rows count however late they a
 sets a watermark.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.feeds import SCHEMAS, SourceTables
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Store
 
 BACKFILL_BATCHES = 3
-_MIN_FILES_PER_BATCH = 4
+_PIECES_PER_BATCH = 4
+_MAX_CUT_BYTES = 256 << 20
+_MAX_BATCH_BYTES = 64 << 30
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB_SETTINGS = {
@@ -36,21 +40,28 @@ def arriving(folder: Location, table: str, files_per_batch: int = 1000) -> DataF
 
 
 def backlog(tables: SourceTables, table: str, root: Location, batches: int) -> DataFrame:
-    """A source table as a stream of about `batches` batches, to fill a stream's tables from it.
+    """A source table as a stream, in which each run on one `root` meets the files that are new to it.
 
-    A table of enough files is streamed where it lies. Otherwise it is first cut into files below
-    `root`, once, so that a resumed backfill meets the same files.
+    Files are streamed where they lie, in about `batches` batches of bounded size, and must not
+    change once they are there. A file is never split between batches, so if the first run finds
+    only a few small ones it cuts them into pieces below `root`, which stand for them from then on.
+    Both places are always part of the stream, so its sources never change as the table grows.
     """
-    folder, rows = tables.location(table), tables[table]
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        copies = Store(root / "_backlog")
-        if not copies.has(table):
-            pieces = batches * max(rows.rdd.getNumPartitions(), _MIN_FILES_PER_BATCH)
-            copies.replace(table, rows.repartition(pieces, F.monotonically_increasing_id()))
-        folder = copies.locate(table)
-        files = sum(name.endswith(".parquet") for name in folder.names())
-    return arriving(folder, table, max(math.ceil(files / batches), 1))
+    rows, cut = tables[table], Store(root / "_backlog" / table)
+    files, size = max(len(rows.inputFiles()), 1), max(estimated_bytes(rows), 1)
+    file = F.substring_index("_metadata.file_path", f"/{tables.location(table).name}", -1)
+    if not cut.has("pieces"):
+        chosen = rows.where(F.lit(files < batches and size <= _MAX_CUT_BYTES))
+        with cut.release() as release:
+            release.write("pieces", chosen.repartition(batches * _PIECES_PER_BATCH, F.monotonically_increasing_id()))
+            names = [name for (name,) in chosen.select(file).distinct().collect()]
+            (release.folder / "files.json").write_text(json.dumps(names))
+
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = Location(root.spark, tables.location(table).path.removesuffix("t") + "[t]")
+    files_per_batch = max(min(math.ceil(files / batches), files * _MAX_BATCH_BYTES // size), 1)
+    uncut = arriving(pattern, table, files_per_batch).where(~file.isin(json.loads(cut.locate("files.json").read_text())))
+    return arriving(cut.locate("pieces"), table, _PIECES_PER_BATCH).union(uncut)
 
 
 def start(writer: DataStreamWriter, root: Location, interval: str | None) -> StreamingQuery:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import lookup_join, pair_join
+from tillhouse.operators.joins import lookup_join, pair_join, split_by_possible_match
 from tillhouse.operators.versions import latest_row
-from tillhouse.session import run_all
+from tillhouse.session import run_all, run_each
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.files import Location, output_folder
+from tillhouse.sources.files import Location, Scratch, output_folder
 from tillhouse.sources.tables import AppendTable, MergedTable
 from tillhouse.streaming.arrivals import BACKFILL_BATCHES, backlog, start_batches
 
@@ -24,6 +24,7 @@ def claim_status(root: Location) -> MergedTable:
         root / "claim_status",
         "claim_id string, sale_id string, claim_date string, repair_status string, "
         "deliveries bigint, first_landed timestamp_ntz, last_landed timestamp_ntz",
+        ["claim_id"],
         lambda rows: latest_row(
             rows,
             ["claim_id"],
@@ -55,7 +56,8 @@ class ClaimMatcher:
     """Matches claims to sales, whichever arrives first and however far apart.
 
     Both sides are remembered in stored tables. A stream-stream join would keep them in its state
-    store, where all rows of a hot sale id sit in one partition that cannot be split.
+    store, where all rows of a hot sale id sit in one partition that cannot be split. A batch scans
+    those tables, but shuffles only the rows whose sale ids it may hold.
     """
 
     def __init__(self, root: Location):
@@ -82,19 +84,19 @@ class ClaimMatcher:
         return lookup_join(self._claims.read(), matched, "sale_id", "anti").select(*_CLAIM_COLUMNS)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        is_claim = F.isnotnull("claim_id")
-        run_all(
-            self._root.spark,
-            partial(self._claims.append, batch.where(is_claim).select(*_CLAIM_COLUMNS, "claimed_at"), number),
-            partial(self._sales.append, batch.where(~is_claim).select("sale_id", "product_id", "sold_at"), number),
-        )
-        # Each pair is found exactly once: in the batch that brings the later of its two rows.
-        earlier, this, so_far = range(number), range(number, number + 1), range(number + 1)
-        of_new_claims = pair_join(self._claims.read(this), self._sales.read(so_far), "sale_id")
-        of_new_sales = pair_join(self._claims.read(earlier), self._sales.read(this), "sale_id")
-        claim_first = (F.col("claimed_at") < F.col("sold_at")).alias("claim_first")
-        pairs = of_new_claims.unionByName(of_new_sales)
-        self.matches.append(pairs.select(*_CLAIM_COLUMNS, "product_id", claim_first), number)
+        spark, is_claim = self._root.spark, F.isnotnull("claim_id")
+        claims = batch.where(is_claim).select(*_CLAIM_COLUMNS, "claimed_at")
+        sales = batch.where(~is_claim).select("sale_id", "product_id", "sold_at")
+        earlier_claims, _ = split_by_possible_match(self._claims.read(), sales, ["sale_id"])
+        earlier_sales, _ = split_by_possible_match(self._sales.read(), claims, ["sale_id"])
+        with Scratch() as scratch:
+            sales_so_far, claims_before = run_each(spark, scratch.store, [earlier_sales.union(sales), earlier_claims])
+            # Each pair is found exactly once: in the batch that brings the later of its two rows.
+            pairs = pair_join(claims, sales_so_far, "sale_id").unionByName(pair_join(sales, claims_before, "sale_id"))
+            claim_first = (F.col("claimed_at") < F.col("sold_at")).alias("claim_first")
+            self.matches.append(pairs.select(*_CLAIM_COLUMNS, "product_id", claim_first), number)
+        # Last, so that a repeated batch never finds itself among the earlier rows while its matches are missing.
+        run_all(spark, partial(self._claims.append, claims, number), partial(self._sales.append, sales, number))
 
 
 def stream_claims_match(

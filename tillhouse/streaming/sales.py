@@ -117,6 +117,7 @@ def daily_revenue(root: Location) -> MergedTable:
     return MergedTable(
         root / "daily_revenue",
         "sale_day date, country string, sale_rows bigint, late_rows bigint, revenue decimal(38,4)",
+        ["sale_day", "country"],
         lambda rows: rows.groupBy("sale_day", "country").agg(*sums),
     )
 
@@ -163,6 +164,7 @@ def customer_totals(root: Location) -> MergedTable:
     return MergedTable(
         root / "customer_totals",
         "customer_id bigint, last_purchase_date date, frequency bigint, monetary decimal(38,4)",
+        ["customer_id"],
         _per_customer,
     )
 

@@ -24,12 +24,13 @@ class ResellerClaims:
     def __init__(self, root: Location):
         self._root = root
         self._newest_files = MergedTable(
-            root / "newest_files", _FILE_SCHEMA, lambda rows: latest_row(rows, ["folder"], ["file_name"])
+            root / "newest_files", _FILE_SCHEMA, ["folder"], lambda rows: latest_row(rows, ["folder"], ["file_name"])
         )
         # Each file also has a row without a `record_no`, so that an empty one replaces the old too.
         self._records = MergedTable(
             root / "stg_reseller_warranty",
             f"{_FILE_SCHEMA}, record_no int, " + ", ".join(f"{name} string" for name in _COLUMNS),
+            ["folder"],
             lambda rows: latest_group(rows, "folder", "file_name"),
         )
         self.rejections = AppendTable(
@@ -48,12 +49,12 @@ class ResellerClaims:
     def _apply(self, batch: DataFrame, number: int) -> None:
         staged = self._newest_files.read().withColumnRenamed("file_name", "staged_name")
         newer = (
-            latest_row(batch, ["folder"], ["file_name", "file_text"])
+            latest_row(batch, ["folder"], ["file_name"])
             .join(staged, "folder", "left")
             .where(F.isnull("staged_name") | (F.col("file_name") > F.col("staged_name")))
         )
         columns = {name: name for name in _COLUMNS}
-        parsed = drops.parse_csv_files(newer, columns, required="claim_id")
+        parsed = drops.parse_csv_files(drops.with_texts(newer, batch), columns, required="claim_id")
         usable = parsed.where(F.isnull("problem") | F.isnull("record_no")).drop("problem", "detail")
         run_all(
             self._root.spark,
