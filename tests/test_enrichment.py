@@ -87,8 +87,9 @@ def test_envelope_search_removes_only_the_given_brand(fetch):
     assert documents[" Dune "] == {"model": "Dune", "csv_product_name_reference": " Dune ", "source": "envelope_search"}
 
 
-def test_staging_finds_one_cascade_document_per_product(spark, sources, folder):
-    fetching.spec_provider_cascade(spark, sources["awkward"], folder.path)
+def test_staging_finds_one_cascade_document_per_product_after_a_keyed_fetch_of_the_same_run(spark, sources, folder):
+    fetching.fetch_specs_by_key(spark, sources["awkward"], folder.path, RUN_TIME)
+    fetching.spec_provider_cascade(spark, sources["awkward"], folder.path, RUN_TIME)
     staged = with_product_name(read_documents(Lake(folder).newest(SPEC_FEEDS, ".json")))
     names = SourceTables(spark, sources["awkward"])["feed_products"].select("product_name").fillna("Unknown")
     assert_same_rows(staged.select("csv_product_name"), names)
@@ -155,3 +156,20 @@ def test_a_live_service_is_searched_and_then_asked_for_details(spark, folder):
     names = small_table(spark, [("Kelvora Arc One",), ("Fir",)], "product_name string")
     resolved = providers.resolve_by_hit_list(names, live_service(lookups, folder, Pacing(pause=0, callers=1)))
     assert_same_rows(resolved.select("product_name", "model"), [("Kelvora Arc One", "arc+one"), ("Fir", None)])
+
+
+def test_a_key_that_failed_is_asked_for_in_the_next_run_but_not_on_a_restart(spark, folder, tmp_path):
+    recovered = tmp_path / "recovered"
+
+    def lookup(key):
+        time.sleep(0 if recovered.exists() else 5)
+        return 200, '{"status": 200, "data": {"model": "Arc"}}'
+
+    def problem(stamp):
+        return fetching.refresh_keyed_specs(products, service, Lake(folder / "lake"), stamp).first().problem
+
+    products = small_table(spark, [("P-1", "Arc", "k")], "product_id string, product_name string, spec_key string")
+    service = live_service({"by_key": lookup}, folder / "replies", Pacing(pause=0, timeout=1, callers=1))
+    assert problem("20240101_040000") == "call failed"
+    recovered.touch()
+    assert [problem("20240101_040000"), problem("20240102_040000")] == ["call failed", None]

@@ -1,5 +1,7 @@
 """Files, the lake, stored tables and databases. Odd and broken texts here are made up for the tests."""
 
+import csv
+import io
 import os
 import random
 from datetime import datetime
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, tuples
 from tillhouse.errors import ColumnMismatchError, MissingInputError
 from tillhouse.session import small_table
-from tillhouse.sources.csvfiles import read_csv, write_csv
+from tillhouse.sources.csvfiles import OVERLONG, copy_csv, read_csv, scan_csv, without_overlong, write_csv
 from tillhouse.sources.database import Database, in_process_database
 from tillhouse.sources.drops import scan_drop_folders
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.files import Location, materialize, shared_folder
+from tillhouse.sources.files import Location, Scratch, materialize, shared_folder
 from tillhouse.sources.lake import Lake, read_catalogue, read_documents
 from tillhouse.sources.tables import AppendTable, MergedTable, Store
 
@@ -42,6 +44,17 @@ def failing_rows(spark):
     return spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99).isNull())
 
 
+def summed(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    with Scratch() as scratch:
+        passing, kept = scratch.store(spark.range(3)), scratch.keep(scratch.store(spark.range(4)))
+    assert not Location(spark, passing.inputFiles()[0]).exists()
+    assert kept.count() == 4
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).path.removeprefix("file:")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
@@ -83,6 +96,20 @@ def test_a_record_longer_than_the_header_fails_the_read(put):
         read_csv(put("x.csv", "id,n\nSL-1,1\nSL-2,1,000\n")).count()
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_a_senders_file_is_copied_in_pieces_that_keep_every_record_and_quoted_line_end(spark, folder, put, line_end):
+    chance, text = random.Random(3), io.StringIO()
+    rows = [(str(number), "".join(chance.choices(["é", ",", '"', "\r\n", "\n"], k=12))) for number in range(2000)]
+    csv.writer(text, lineterminator=line_end).writerows([("\ufeffid", "note"), *rows, "xyz"])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    copy_csv(Location(session, put("sent.csv", text.getvalue()).path), folder / "landed")
+    records = scan_csv(folder / "landed")
+    assert len(records.inputFiles()) > 3
+    assert_same_rows(without_overlong(records), rows)
+    assert [record.strip() for (record,) in records.select(OVERLONG).dropna().collect()] == ["x,y,z"]
+
+
 def test_the_newest_snapshot_honours_feed_priority_and_either_clock(folder, put):
     put("keyed_specs_20240102_000000.json", "[]", modified_at=100)
     put("keyed_specs_20240101_000000.json", "[]", modified_at=200)
@@ -153,13 +180,20 @@ def test_appending_matches_columns_by_name_and_skips_repeated_batches(spark, fol
     assert_same_rows(table.read(), [("1", "open"), ("2", None)])
 
 
+def test_many_appends_leave_few_folders_and_still_know_their_batches(spark, folder):
+    table = AppendTable(folder, "id bigint", compact_every=2)
+    for batch in [*range(10), 11, 12, 13, 10]:
+        assert table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert not any(table.append(spark.range(99), batch) for batch in range(14))
+    assert_same_rows(table.read(), spark.range(14))
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 6
+
+
 def test_a_merged_table_is_right_through_repeats_failures_and_compaction(spark, folder, failing_rows):
     def counted(rows):
         return rows.withColumn("n", F.lit(1))
 
-    table = MergedTable(
-        folder, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), compact_every=2
-    )
+    table = MergedTable(folder, "id bigint, n bigint", ["id"], summed, compact_every=2)
     for batch in range(4):
         with pytest.raises((PySparkException, Py4JJavaError)):
             table.upsert(counted(failing_rows), batch)
@@ -179,6 +213,17 @@ def test_a_database_reload_keeps_values_and_the_table_definition(spark):
         assert_same_rows(database.read("staged", ["id", "note", "kept"], "id"), [(*row, None) for row in rows])
 
 
+def test_a_database_table_or_query_is_read_in_even_ranges_of_any_id(spark):
+    rows = [(f"it's {number:x}z" + " " * (number % 2), number) for number in range(400)] + [(None, None)]
+    with in_process_database(spark) as database:
+        database.append("staged", small_table(spark, rows, "id string, n bigint"))
+        for split_by in ("id", "n"):
+            read = database.read("staged", split_by=split_by)
+            assert_same_rows(read, rows)
+            assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) <= 52
+        assert_same_rows(database.query('SELECT 2 * "n" AS m FROM staged WHERE "n" < 50'), spark.range(0, 100, 2))
+
+
 def test_a_database_that_cannot_be_reached_is_an_error(spark):
     with in_process_database(spark), pytest.raises((PySparkException, Py4JJavaError)):
         Database(spark, "jdbc:derby:memory:absent").reload("staged", spark.range(1))

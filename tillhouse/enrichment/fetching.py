@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.enrichment import providers
 from tillhouse.enrichment.documents import NAME_KEYS
-from tillhouse.enrichment.service import Service, stored_service
+from tillhouse.enrichment.service import Service, stored_service, within_run
 from tillhouse.functions.jsontext import members, with_tags
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.skew import across_cores
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location
-from tillhouse.sources.lake import Lake, read_catalogue, snapshot_stamp
+from tillhouse.sources.lake import CASCADE_MARK, Lake, read_catalogue, snapshot_stamp
 from tillhouse.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -37,13 +37,24 @@ _SEARCH_COLUMNS = (
 
 def land_outcomes(outcomes: DataFrame, lake: Lake, feed: str, stamp: str) -> DataFrame:
     """Store and report a provider's outcomes, land its documents, and return the rows with one."""
+    return _landed(outcomes, lake, feed, stamp).where(F.isnotnull("document"))
+
+
+def refresh_keyed_specs(products: DataFrame, service: Service, lake: Lake, stamp: str) -> DataFrame:
+    """One run's keyed fetch: land its `keyed_specs` snapshot and return every product's outcome.
+
+    No reply of another run is used, so one night's failures do not last.
+    """
+    return _landed(providers.resolve_by_key(products, within_run(service, stamp)), lake, "keyed_specs", stamp)
+
+
+def _landed(outcomes: DataFrame, lake: Lake, feed: str, stamp: str) -> DataFrame:
     stored = Store(lake.root / "_reports").replace(f"{feed}_outcomes", outcomes)
     for problem, count in stored.groupBy("problem").count().collect():
         level = logging.WARNING if problem else logging.INFO
         log.log(level, "%s: %d %s", feed, count, problem or "resolved")
-    documents = stored.where(F.isnotnull("document"))
-    lake.land_documents(feed, stamp, documents)
-    return documents
+    lake.land_documents(feed, stamp, stored.where(F.isnotnull("document")))
+    return stored
 
 
 def fetch_specs_by_key(
@@ -153,12 +164,12 @@ def resolve_by_any(products: DataFrame, catalogue: DataFrame, service: Service)
 def spec_provider_cascade(
     spark: SparkSession, source: str, lake: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Try all four providers for every product and land one document each as `keyed_specs`."""
+    """Try all four providers for every product and land one document each, in a `keyed_specs` snapshot of its own."""
     tables = SourceTables(spark, source)
     outcomes = resolve_by_any(
         across_cores(tables["feed_products"]),
         tables["spec_catalogue"],
         stored_service(tables["spec_responses"]),
     )
-    landed = land_outcomes(outcomes, Lake.at(spark, lake), "keyed_specs", snapshot_stamp(run_time))
+    landed = land_outcomes(outcomes, Lake.at(spark, lake), "keyed_specs", snapshot_stamp(run_time) + CASCADE_MARK)
     return landed.select("product_id", "provider", "model", "providers_found")

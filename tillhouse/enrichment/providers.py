@@ -60,6 +60,7 @@ def resolve_by_key(products: DataFrame, service: Service) -> DataFrame:
     replies = with_computed_once(service("by_key", requests), "body", members(F.col("response_body")))
     judged = replies.select(
         "request_key",
+        status,
         F.when(reply_problem.isNull(), data).alias("found"),
         reply_problem.alias("problem"),
     )

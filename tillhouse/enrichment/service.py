@@ -9,7 +9,7 @@ import math
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,8 +61,23 @@ def stored_service(responses: DataFrame) -> Service:
 
 
 def live_service(lookups: Mapping[str, Lookup], root: Location, pacing: Pacing = Pacing()) -> Service:
-    """A service that calls one lookup function per route and keeps the replies below `root`."""
-    return lambda route, requests: fetch_replies(requests, lookups[route], root / route, pacing)
+    """A service that calls one lookup function per route and keeps the replies below `root`, run by run."""
+    return _LiveService(lookups, root, pacing)
+
+
+def within_run(service: Service, stamp: str) -> Service:
+    """The service as one run sees it: a live one asks for every key anew, but not again after a restart."""
+    return replace(service, root=service.root / stamp) if isinstance(service, _LiveService) else service
+
+
+@dataclass(frozen=True)
+class _LiveService:
+    lookups: Mapping[str, Lookup]
+    root: Location
+    pacing: Pacing
+
+    def __call__(self, route: str, requests: DataFrame) -> DataFrame:
+        return fetch_replies(requests, self.lookups[route], self.root / route, self.pacing)
 
 
 def fetch_replies(

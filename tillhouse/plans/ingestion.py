@@ -5,13 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.enrichment.fetching import land_outcomes
-from tillhouse.enrichment.providers import resolve_by_key
+from tillhouse.enrichment.fetching import refresh_keyed_specs
 from tillhouse.enrichment.service import Service, stored_service
 from tillhouse.errors import MissingInputError
 from tillhouse.plans.landing import Landing, land_feeds, landing_report
 from tillhouse.plans.staging import STAGED_FEEDS
-from tillhouse.sources.csvfiles import missing_as_null, read_csv
+from tillhouse.sources.csvfiles import missing_as_null, scan_csv, without_overlong
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.lake import Lake, snapshot_stamp
 
@@ -26,8 +25,8 @@ def fetch_keyed_specs(lake: Lake, stamp: str, service: Service) -> Landing:
     product_list = lake.newest(["products"], ".csv")
     if product_list is None:
         raise MissingInputError(f"There is no product list in {lake.root.path} to fetch specs for")
-    products = STAGED_FEEDS["products"].rename(missing_as_null(read_csv(product_list)))
-    land_outcomes(resolve_by_key(products, service), lake, "keyed_specs", stamp)
+    products = STAGED_FEEDS["products"].rename(missing_as_null(without_overlong(scan_csv(product_list))))
+    refresh_keyed_specs(products, service, lake, stamp)
     snapshot = lake.newest([f"keyed_specs_{stamp}"], ".json")
     return Landing("keyed_specs", stamp, "landed" if snapshot else "skipped", snapshot)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import MissingInputError
 from tillhouse.operators.skew import across_cores
 from tillhouse.session import run_each, small_table
-from tillhouse.sources.csvfiles import read_csv
+from tillhouse.sources.csvfiles import scan_csv
 from tillhouse.sources.feeds import FEED_NAMES, SourceTables
 from tillhouse.sources.files import Location
 from tillhouse.sources.lake import Lake, read_documents, snapshot_stamp
@@ -29,9 +29,10 @@ class Landing(NamedTuple):
     snapshot: Location | None = None
 
 
-def land_feeds(read_feed: Callable[[str], DataFrame | None], lake: Lake, stamp: str) -> list[Landing]:
+def land_feeds(read_feed: Callable[[str], DataFrame | Location | None], lake: Lake, stamp: str) -> list[Landing]:
     """Land each feed that `read_feed` can supply. One that is absent or fails stops no other.
 
+    A sender's CSV file lands with all its records as they are; staging judges them.
     Earlier snapshots stay, and repeating a run adds only the snapshots that it still lacks.
     """
 
@@ -41,7 +42,8 @@ def land_feeds(read_feed: Callable[[str], DataFrame | None], lake: Lake, stamp:
             if rows is None:
                 log.warning("Feed %s is not in the source; skipped", feed)
                 return Landing(feed, stamp, "skipped")
-            return Landing(feed, stamp, "landed", lake.land_csv(feed, stamp, across_cores(rows)))
+            spread = across_cores(rows) if isinstance(rows, DataFrame) else rows
+            return Landing(feed, stamp, "landed", lake.land_csv(feed, stamp, spread))
         except (PySparkException, Py4JJavaError, OSError):
             log.exception("Feed %s could not be landed", feed)
             return Landing(feed, stamp, "failed")
@@ -63,7 +65,7 @@ def landing_report(spark: SparkSession, landings: Iterable[Landing]) -> DataFram
         feed, stamp, status, snapshot = landing
         if snapshot is None:
             return feed, stamp, status, 0
-        read = read_documents if snapshot.name.endswith(".json") else read_csv
+        read = read_documents if snapshot.name.endswith(".json") else scan_csv
         return feed, stamp, status, read(snapshot).count()
 
     rows = run_each(spark, describe, landings)

@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +15,9 @@ from tillhouse.functions.numbers import total
 from tillhouse.functions.text import full_name
 from tillhouse.operators.columns import Transform, conform, map_columns, named, require_columns
 from tillhouse.operators.skew import across_cores
-from tillhouse.plans.landing import land_feeds, refuse_failed
-from tillhouse.session import run_each, small_table
-from tillhouse.sources.csvfiles import missing_as_null, read_csv
+from tillhouse.plans.landing import land_feeds, landing_report, refuse_failed
+from tillhouse.session import run_all, run_each, small_table
+from tillhouse.sources.csvfiles import OVERLONG, missing_as_null, scan_csv, without_overlong
 from tillhouse.sources.feeds import SCHEMAS, SourceTables
 from tillhouse.sources.files import output_folder
 from tillhouse.sources.lake import SPEC_FEEDS, Lake, read_documents, snapshot_stamp
@@ -175,35 +176,43 @@ def refresh_staging(
     spec_documents: DataFrame | None = None,
     by_time: bool = False,
 ) -> DataFrame:
-    """Replace all staging tables at once and report the status and rows of each.
+    """Replace all staging tables at once and report the status, rows and rejected records of each.
 
-    A feed without a snapshot leaves an empty table. A load that fails ends the job and leaves the
+    A feed without a snapshot leaves an empty table. A record with more cells than its header is
+    rejected, and kept in the store `_reports`. A load that fails ends the job and leaves the
     previous tables in place. The specs come from `spec_documents` if given, else from the lake.
     """
     spark = lake.root.spark
-    schemas = {f"stg_{feed}": staged.schema for feed, staged in feeds.items()}
-    schemas[SPECS_TABLE] = SPECS_SCHEMA
-
-    def newest(table: str) -> DataFrame | None:
-        if table != SPECS_TABLE:
-            feed = table.removeprefix("stg_")
-            snapshot = lake.newest([feed], ".csv", by_time)
-            return snapshot and feeds[feed].rename(missing_as_null(read_csv(snapshot)))
-        if spec_documents is not None:
-            return current_documents(spec_documents)
-        snapshot = lake.newest(SPEC_FEEDS, ".json", by_time)
-        return snapshot and with_product_name(read_documents(snapshot))
-
-    def load(table: str) -> tuple[str, str, int]:
-        found = newest(table)
-        rows = _or_empty(found, spark, table, schemas[table])
-        count = release.write(table, conform(rows, StructType.fromDDL(schemas[table]))).count()
+
+    def store_table(table: str, found: DataFrame | None, schema: str) -> tuple[str, str, int]:
+        rows = conform(_or_empty(found, spark, table, schema), StructType.fromDDL(schema))
+        count = release.write(table, rows).count()
         log.info("%s: %d rows loaded", table, count)
         return table, "skipped" if found is None else "loaded", count
 
+    def load_feed(feed: str) -> tuple[str, str, int, int]:
+        table, staged, snapshot = f"stg_{feed}", feeds[feed], lake.newest([feed], ".csv", by_time)
+        if snapshot is None:
+            return *store_table(table, None, staged.schema), 0
+        records, seen = scan_csv(snapshot), Observation()
+        usable = without_overlong(records.observe(seen, F.count(OVERLONG).alias("overlong")))
+        loaded = store_table(table, staged.rename(missing_as_null(usable)), staged.schema)
+        if not seen.get["overlong"]:
+            return *loaded, 0
+        rejected = records.select(F.col(OVERLONG).alias("record")).dropna()
+        return *loaded, Store(store.root / "_reports").report(f"{table}_rejections", rejected).count()
+
+    def load_specs() -> tuple[str, str, int, int]:
+        if spec_documents is not None:
+            found = current_documents(spec_documents)
+        else:
+            snapshot = lake.newest(SPEC_FEEDS, ".json", by_time)
+            found = snapshot and with_product_name(read_documents(snapshot))
+        return *store_table(SPECS_TABLE, found, SPECS_SCHEMA), 0
+
     with store.release() as release:
-        loads = run_each(spark, load, schemas)
-    return small_table(spark, loads, "table_name string, status string, row_count bigint")
+        loads = run_all(spark, *(partial(load_feed, feed) for feed in feeds), load_specs)
+    return small_table(spark, loads, "table_name string, status string, row_count bigint, rejected bigint")
 
 
 def _or_empty(rows: DataFrame | None, spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -247,6 +256,21 @@ def run_staging(
     return refresh_staging(Lake.at(spark, lake), Store.at(spark, staging), feeds, by_time=by_time)
 
 
+def run_file_staging(
+    spark: SparkSession, source: str, lake: str, staging: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Land the senders' files as they are, stage the newest, and report records landed, loaded and rejected."""
+    snapshots = Lake.at(spark, lake)
+    landings = land_feeds(SourceTables(spark, source).delivered_feed, snapshots, snapshot_stamp(run_time))
+    refuse_failed(landings)
+    landed = landing_report(spark, landings).select(
+        F.concat(F.lit("stg_"), "feed").alias("table_name"),
+        F.col("status").alias("landing"),
+        F.col("row_count").alias("landed_records"),
+    )
+    return landed.join(refresh_staging(snapshots, Store.at(spark, staging)), "table_name")
+
+
 def staging_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land and stage a source's feeds and spec documents, and summarise the staged columns."""
     tables, root = SourceTables(spark, source), output_folder(spark, output)

@@ -2,14 +2,14 @@
 
 import csv
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.csvtext import raw_cells
 from tillhouse.functions.text import null_if_missing
 from tillhouse.operators.columns import named
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, materialize
 
 # A file with quoted line breaks cannot be split, so files are kept small enough for one task.
 RECORDS_PER_FILE = 1_000_000
@@ -24,6 +24,7 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _RAGGED = "_ragged_record"
+OVERLONG = "_overlong_record"
 
 
 def write_csv(rows: DataFrame, target: Location) -> None:
@@ -33,29 +34,70 @@ def write_csv(rows: DataFrame, target: Location) -> None:
     writer.csv(target.path)
 
 
+def copy_csv(source: Location, target: Location) -> None:
+    """Copy RFC 4180 files to a new folder, line for line, cutting large ones into headed pieces.
+
+    A reader must take a file with quoted line breaks whole. Here each input split counts its quotes
+    instead. A split with an even number before it starts at a record, and so can start a piece.
+    """
+    header = _first_line(source)
+    lines = _lines(source).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    so_far, split = Window.partitionBy("file").orderBy("split"), F.col("split")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    starts_at_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
+    splits = materialize(
+        lines.groupBy("file", split)
+        .agg(F.sum(quotes).alias("quotes"))
+        .withColumn("start", F.when(starts_at_record, split))
+        .select("file", split, "start", F.xxhash64("file", F.max("start").over(so_far)).alias("piece"))
+    )
+    headers = splits.where("start > 0").select("piece", split, F.lit(-1).alias("place"), F.lit(header).alias("value"))
+    pieces = lines.join(splits, ["file", "split"]).select(*headers.columns).union(headers)
+    ordered = pieces.repartition("piece").sortWithinPartitions("piece", split, "place")
+    ordered.select("piece", "value").write.partitionBy("piece").text(target.path, lineSep="\n")
+
+
 def read_csv(source: Location) -> DataFrame:
+    """`scan_csv` for files that must be sound: a record longer than the header fails the read."""
+    records = scan_csv(source)
+    complaint = F.concat(F.lit(f"{source.name}: too many cells in record "), OVERLONG)
+    return records.where(F.when(F.isnotnull(OVERLONG), F.raise_error(complaint)).otherwise(True)).drop(OVERLONG)
+
+
+def scan_csv(source: Location) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as untrimmed text.
 
     Header names lose their padding, and of a repeated name the first counts. Empty cells are null
-    and a short record is filled with nulls. A record longer than the header fails the read, since
-    its cells cannot be told apart. An empty file gives a table without rows or columns.
+    and a short record is filled with nulls. A record longer than the header, whose cells cannot be
+    told apart, has its text in the column `OVERLONG`. An empty file gives no rows and only that column.
     """
-    header = _header(source)
-    if not header:
-        return source.spark.range(0).select()
+    first_line = _first_line(source)
+    if not first_line:
+        return source.spark.range(0).select(F.lit("").alias(OVERLONG))
+    header = [name.strip() for name in next(csv.reader([first_line]))]
     kept = [name for name in dict.fromkeys(header) if name]
     # Spark needs names that differ in more than case, so any other header is read by position.
     is_plain = len({name.lower() for name in kept}) == len(header)
     slots = header if is_plain else [f"_c{position}" for position in range(len(header))]
     schema = StructType([StructField(name, StringType()) for name in (*slots, _RAGGED)])
-    too_long = F.size(raw_cells(F.col(_RAGGED))) > len(header)
-    complaint = F.concat_ws(" ", F.lit(f"{source.name}: too many cells in record"), named(slots[0]))
-    return (
-        source.spark.read.options(multiLine=True, columnNameOfCorruptRecord=_RAGGED, **_DIALECT)
-        .csv(source.path, schema)
-        .where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
-        .select(*(named(slots[header.index(name)]).alias(name) for name in kept))
-    )
+    # Spark refuses a scan that uses nothing but the record's text, so the first cell is used too.
+    record = F.when(F.isnotnull(_RAGGED), F.coalesce(_RAGGED, named(slots[0])))
+    overlong = F.when(F.size(raw_cells(record)) > len(header), record).alias(OVERLONG)
+    # Left to detect the line end itself, the reader would also rewrite those inside quotes.
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    reader = source.spark.read.options(multiLine=True, columnNameOfCorruptRecord=_RAGGED, **_DIALECT)
+    records = reader.csv(source.path, schema, lineSep=line_end, recursiveFileLookup=True)
+    return records.select(*(named(slots[header.index(name)]).alias(name) for name in kept), overlong)
+
+
+def without_overlong(records: DataFrame) -> DataFrame:
+    """The usable records of `scan_csv`."""
+    return records.where(F.isnull(OVERLONG)).drop(OVERLONG)
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:
@@ -63,9 +105,11 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
     return rows.select(*(null_if_missing(named(name)).alias(name) for name in rows.columns))
 
 
-def _header(source: Location) -> list[str]:
-    lines = source.spark.read.text(source.path).where("_metadata.file_block_start = 0")
-    first = lines.where(~F.col("value").isin("", "\ufeff")).first()
-    if first is None:
-        return []
-    return [name.strip() for name in next(csv.reader([first.value.removeprefix("\ufeff")]))]
+def _lines(source: Location) -> DataFrame:
+    return source.spark.read.text(source.path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _first_line(source: Location) -> str:
+    """The header as it is written, with the carriage return of its line end if it has one."""
+    first = _lines(source).where("_metadata.file_block_start = 0").where(F.col("value").rlike("[^\ufeff\r]")).first()
+    return first.value.removeprefix("\ufeff") if first else ""

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import MissingInputError
-from tillhouse.sources.csvfiles import read_csv
 from tillhouse.sources.files import Location
 
 FEED_NAMES = ("sales", "products", "warranty", "customers", "employees", "stores", "category")
@@ -55,12 +54,12 @@ class SourceTables:
         """A table with the columns it really has, for jobs that check or copy them."""
         return self.spark.read.parquet(self._existing_path(table))
 
-    def delivered_feed(self, feed: str) -> DataFrame | None:
-        """A feed as `feed_<feed>.parquet` or `<feed>.csv` holds it; None if neither is there."""
+    def delivered_feed(self, feed: str) -> DataFrame | Location | None:
+        """The rows of `feed_<feed>.parquet`, or else the place of `<feed>.csv`; None if neither is there."""
         if self.location(f"feed_{feed}").exists():
             return self.as_delivered(f"feed_{feed}")
         as_csv = Location(self.spark, self.folder) / f"{feed}.csv"
-        return read_csv(as_csv) if as_csv.exists() else None
+        return as_csv if as_csv.exists() else None
 
     def location(self, table: str) -> Location:
         """Where a table is expected."""

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.jsontext import elements, members, value_json
-from tillhouse.sources.csvfiles import write_csv
+from tillhouse.sources.csvfiles import copy_csv, write_csv
 from tillhouse.sources.files import Location, output_folder
 
 # Spec snapshots in order of preference: any keyed one beats a newer one found by search.
 SPEC_FEEDS = ("keyed_specs", "search_specs")
+# The cascade's snapshot has this after its stamp. It then sorts after the keyed fetch of the same run,
+# so staging prefers it, and before that of any later run.
+CASCADE_MARK = "_cascade"
 
 
 def snapshot_stamp(run_time: datetime | None = None) -> str:
@@ -37,9 +40,10 @@ class Lake:
         """The lake at `path`, or a new one in the shared folder."""
         return cls(output_folder(spark, path))
 
-    def land_csv(self, feed: str, stamp: str, rows: DataFrame) -> Location:
-        """Store a feed as headed CSV, unless that snapshot exists already."""
-        return self._land(f"{feed}_{stamp}.csv", lambda draft: write_csv(rows, draft))
+    def land_csv(self, feed: str, stamp: str, rows: DataFrame | Location) -> Location:
+        """Store a table as headed CSV, or a sender's CSV as it is, unless that snapshot exists already."""
+        store = copy_csv if isinstance(rows, Location) else write_csv
+        return self._land(f"{feed}_{stamp}.csv", lambda draft: store(rows, draft))
 
     def land_documents(self, feed: str, stamp: str, documents: DataFrame) -> Location | None:
         """Store a `document` column of one-line JSON texts; nothing if there are none."""
