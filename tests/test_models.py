@@ -18,11 +18,11 @@ from tillhouse.ml import customer_models, warranty_jobs
 from tillhouse.ml.churn_table import churn_features
 from tillhouse.ml.labels import class_weights
 from tillhouse.ml.metrics import classification_scores, compare_models
-from tillhouse.ml.training import with_scores, with_split
+from tillhouse.ml.training import drawn_rows, with_scores, with_split
 from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_boosted, fit_forest
 from tillhouse.ml.warranty_table import INPUTS, warranty_features
 from tillhouse.session import small_table
-from tillhouse.sources.csvfiles import read_csv
+from tillhouse.sources.csvfiles import read_csv, write_csv
 from tillhouse.sources.tables import Store
 from tillhouse.streaming.scoring import stream_risk_scoring
 
@@ -127,6 +127,32 @@ def test_test_labels_never_reach_the_forest(spark):
     assert_same_rows(*(with_scores(fit_forest(each), inputs) for each in (data, TrainingSet.of(flipped))))
 
 
+def test_a_draw_of_training_rows_has_its_bound_and_the_shares_of_the_whole(spark):
+    counted = small_table(spark, [("many", 9000), *((f"one {n}", 1) for n in range(1000))], "name string, copies bigint")
+    assert drawn_rows(counted, 10_000).distinct().count() == 10_000
+    drawn = drawn_rows(counted, 500)
+    assert (drawn.count(), drawn.where("name = 'many'").count()) == (500, 450)
+    assert_same_rows(drawn_rows(counted.repartition(5), 500), drawn)
+
+
+def test_neither_cores_nor_partitions_change_the_forest(spark, monkeypatch):
+    chance = random.Random(11)
+    rows = small_table(spark, [(str(n), chance.choice("abcd"), *"xxxx", chance.randrange(2)) for n in range(300)], TRAINING_SCHEMA)
+    scores = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(tuples(with_scores(fit_forest(TrainingSet.of(rows.repartition(cores)), 200), rows)))
+    assert scores[0] == scores[1]
+
+
+def test_the_forest_learns_a_level_with_under_a_thousandth_of_the_rows(spark):
+    common = [(f"C{n}", "Common", *"xxxx", n % 2, 50) for n in range(1000)]
+    rare = [(f"R{n}", f"Rare {n % 4}", *"xxxx", n % 2, 1) for n in range(100)]
+    data = TrainingSet.of(small_table(spark, common + rare, f"{TRAINING_SCHEMA}, copies bigint"))
+    scored = with_scores(fit_forest(data), data.cells.where("spec_chipset <> 'Common'"))
+    assert all(abs(row.probability - row.is_claim) < 0.4 for row in scored.collect())
+
+
 def test_without_any_indicator_the_forest_scores_all_rows_alike(spark):
     data = TrainingSet.of(small_table(spark, [(str(n), *"xxxxx", n % 2) for n in range(40)], TRAINING_SCHEMA))
     assert data.indicators == []
@@ -168,12 +194,34 @@ def test_a_stored_training_table_is_exported_and_can_be_trained_on(spark, plante
     assert table.select("sales_key", "sale_id").distinct().count() == 300
     assert table.select("sales_key").distinct().count() == 300
     assert read_csv(Store(folder).locate("warranty_training.csv")).columns == table.columns
-    Store(folder).replace("warranty_training", table)
     scores = warranty_jobs.run_warranty_training(spark, folder.path, folder.path)
     assert tuples(scores.select("accuracy").distinct()) == [(1.0,)]
     assert warranty_jobs.run_product_scoring(spark, planted, folder.path).count() == 7
 
 
+def test_an_export_alone_trains_the_forest_and_its_markers_are_no_level(spark, folder):
+    rows = [(str(n), ["", ' a,"\r\n'][n % 2], ["N/A", "Hot", "Calm"][n % 3], "", *"xyz", int(n % 3 == 1)) for n in range(90)]
+    with pytest.raises(MissingInputError, match="no export"):
+        warranty_jobs.run_export_training(spark, folder.path)
+    write_csv(small_table(spark, rows, TRAINING_SCHEMA.replace(",", ", product_name string,", 1)), folder)
+    scored = warranty_jobs.run_export_training(spark, folder.path)
+    expected = [(*row[:2], None if row[2] == "N/A" else row[2], None, *row[4:], row[-1]) for row in rows]
+    assert_same_rows(scored.drop("split", "probability"), expected)
+
+
+def test_deciles_cut_through_equal_probabilities_and_the_copies_of_a_sale(shuffling_spark):
+    chance = random.Random(4)
+    rows = [(f"S{n}", chance.randrange(5) / 4, n % 3 // 2, chance.choice([1, 1, 2, 40])) for n in range(23)]
+    written_out = pd.DataFrame([row[:3] for row in rows for _ in range(row[3])], columns=["id", "p", "y"])
+    ordered = written_out.sort_values(["p", "id"], ascending=[False, True], ignore_index=True)
+    expected = [
+        (tenth, len(own), own.y.sum(), own.p.min(), own.p.mean(), own.p.max(), own.y.mean(), own.y.mean() / ordered.y.mean())
+        for tenth, own in ordered.groupby(10 * ordered.index // len(ordered) + 1)
+    ]
+    scored = small_table(shuffling_spark, rows, "sale_id string, probability double, is_claim int, copies bigint")
+    assert np.allclose(warranty_jobs.risk_deciles(scored).orderBy("decile").toPandas(), expected)
+
+
 def test_the_churn_threshold_is_a_parameter(spark, sources, folder):
     table = churn_features(spark, sources["generated"], folder.path, threshold=90).toPandas()
     assert table.is_churn.tolist() == (table.recency_days > 90).tolist()
@@ -201,6 +249,19 @@ def test_churn_factors_share_out_the_whole_importance(spark, sources):
     assert factors.importance.sum() == pytest.approx(1)
 
 
+def test_the_input_that_decides_churn_ranks_first(spark, tmp_path):
+    # Made-up customers of whom exactly the older ones stopped buying.
+    days, landed = ["2024-06-01", "2023-01-01"], datetime(2024, 7, 1)
+    source = write_source(
+        tmp_path,
+        feed_stores=awkward.STORES,
+        feed_products=[("P-1", "Device", None, None, "10", None)],
+        feed_customers=[(n, None, str(20 + 40 * (n % 2) + n % 7), str(600 + n % 11)) for n in range(200)],
+        feed_sales=[(f"SL-{n}", days[n % 2], "ST-1", "P-1", str(n % 5), n, None, landed) for n in range(200)],
+    )
+    assert customer_models.churn_top_factors(spark, source).orderBy("place").first().feature == "age_group"
+
+
 @pytest.mark.parametrize("job", ["warranty_forest", "warranty_boosted"])
 def test_warranty_models_rank_held_out_sales_no_worse_than_chipset_rates(on_generated_data, job):
     scored = on_generated_data[job].result()

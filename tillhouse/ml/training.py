@@ -6,14 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import with_total_before
 from tillhouse.operators.sampling import exact_sample
 
 SEED = 42
 TEST_SHARE = 0.2
 
-# A fitted forest lives in one process and is sent to every task. Depth 30 alone would let a tree
-# grow with the data; leaves of at least this share of the weight hold it to about 1,000 leaves.
-MIN_LEAF_SHARE = 0.001
+# MLlib draws each tree's bootstrap by partition, so the count is fixed and never follows the cluster.
+FOREST_PARTITIONS = 8
 
 
 def with_split(
@@ -29,26 +29,40 @@ def with_split(
     return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def random_forest(label: str, min_leaf_share: float = MIN_LEAF_SHARE) -> RandomForestClassifier:
+def random_forest(label: str) -> RandomForestClassifier:
     """A forest of 100 trees, as deep as Spark allows."""
     return RandomForestClassifier(
         labelCol=label,
         numTrees=100,
         maxDepth=30,
         featureSubsetStrategy="sqrt",
-        minWeightFractionPerNode=min_leaf_share,
         cacheNodeIds=True,
         seed=SEED,
     )
 
 
-def in_training_order(rows: DataFrame, tasks: int) -> DataFrame:
-    """Deal rows out to at most `tasks` partitions by their values, and sort each partition.
+def drawn_rows(counted: DataFrame, max_rows: int) -> DataFrame:
+    """Write out distinct rows as often as their `copies` say, or an even draw of `max_rows` of those copies.
+
+    The rows are put in the order of a seeded hash, and copies are taken at equal distances.
+    `copy_no` tells the copies of a row apart.
+    """
+    values, total = counted.drop("copies").columns, counted.agg(F.sum("copies")).first()[0] or 0
+    taken = F.col("copies")
+    if total > max_rows:
+        counted = with_total_before(counted, "before", "copies", [F.xxhash64(F.lit(SEED), *values), *values])
+        ends = (position.cast("decimal(19,0)") * max_rows for position in (F.col("before"), F.col("before") + taken))
+        before, after = (F.call_function("div", end, F.lit(total)) for end in ends)
+        taken = after - before
+    return counted.where(taken > 0).select(*values, F.explode(F.sequence(F.lit(1), taken)).alias("copy_no"))
+
+
+def in_training_order(rows: DataFrame, partitions: int = FOREST_PARTITIONS) -> DataFrame:
+    """Deal rows out to partitions by their values, and sort each partition.
 
     MLlib draws its random numbers by partition and position. With both fixed, a fit can be
     repeated, and a partition that is lost halfway gets the same draws again.
     """
-    partitions = max(min(tasks, rows.sparkSession.sparkContext.defaultParallelism), 1)
     return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 

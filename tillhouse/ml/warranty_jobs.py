@@ -1,19 +1,19 @@
 """The warranty-risk jobs: encoding, splitting, training, comparing and scoring."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
+from tillhouse.functions.numbers import ratio, total
 from tillhouse.ml.encoding import indicator_table, with_slots
 from tillhouse.ml.metrics import classification_scores, compare_models, factor_table
 from tillhouse.ml.training import SEED, TEST_SHARE, with_scores, with_split
 from tillhouse.ml.warranty_models import (
     BOOSTED,
     FOREST,
+    MAX_TRAINING_ROWS,
     TrainingSet,
     fit_boosted,
     fit_forest,
@@ -27,16 +27,18 @@ from tillhouse.ml.warranty_table import (
     TRAINING_TABLE,
     counted_training_rows,
     product_profiles,
+    read_export,
     training_cells,
+    warranty_features,
 )
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import with_total_before
 from tillhouse.operators.skew import repeat_rows
 from tillhouse.session import run_all
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.files import materialize
+from tillhouse.sources.files import Location, materialize
 from tillhouse.sources.tables import Store
 
-_FITS: dict[str, Callable[[TrainingSet], PipelineModel]] = {FOREST: fit_forest, BOOSTED: fit_boosted}
 _SLOTS = ("chipset_slot", "ram_slot", "storage_slot", "battery_slot", "category_slot")
 
 
@@ -47,7 +49,7 @@ def one_hot_drop_first(spark: SparkSession, source: str, output: str | None = No
     store = Store.at(spark, output)
     indicators = store.replace("warranty_indicators", indicator_table(combinations, INPUTS))
     slots = materialize(with_slots(combinations, indicators, dict(zip(INPUTS, _SLOTS))))
-    encoded = lookup_join(repeat_rows(rows, "copies"), slots, INPUTS)
+    encoded = repeat_rows(lookup_join(rows, slots, INPUTS), "copies")
     return encoded.select("sale_id", LABEL, F.lit(indicators.count()).alias("width"), *_SLOTS)
 
 
@@ -81,33 +83,91 @@ def chipset_baseline_report(spark: SparkSession, source: str) -> DataFrame:
     return classification_scores(predicted, LABEL, copies=F.col("copies"))
 
 
-def train_and_score(table: DataFrame, name: str, store: Store) -> DataFrame:
-    """Fit, evaluate and save the model `name`; return the table with its split and scores."""
-    data = TrainingSet.of(table)
-    scores = publish_model(_FITS[name](data), data, store, name)
-    return with_input_scores(repeat_rows(data.rows, "copies"), scores)
+def _publish_and_score(model: PipelineModel, data: TrainingSet, store: Store, name: str) -> DataFrame:
+    """Evaluate and save a model; return every training row with its split and scores."""
+    return repeat_rows(with_input_scores(data.rows, publish_model(model, data, store, name)), "copies")
 
 
 def run_warranty_training(
-    spark: SparkSession, training: str, output: str, boosted: bool = False
+    spark: SparkSession, training: str, output: str, boosted: bool = False, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> DataFrame:
     """Train the forest, or the boosted trees, on a stored training table; return its test scores."""
     data = TrainingSet.of(Store.at(spark, training).read(TRAINING_TABLE))
     name, store = BOOSTED if boosted else FOREST, Store.at(spark, output)
-    publish_model(_FITS[name](data), data, store, name)
+    publish_model(fit_boosted(data) if boosted else fit_forest(data, max_training_rows), data, store, name)
     return store.read(f"{name}_scores")
 
 
-def warranty_forest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the training table, then train, evaluate and save the balanced random forest."""
-    table = counted_training_rows(SourceTables(spark, source))
-    return train_and_score(table, FOREST, Store.at(spark, output))
+def run_export_training(
+    spark: SparkSession, export: str, output: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Train, evaluate and save the forest from a CSV export alone; return each record with its scores."""
+    data = TrainingSet.of(read_export(Location(spark, export)), "product_name")
+    return _publish_and_score(fit_forest(data, max_training_rows), data, Store.at(spark, output), FOREST)
+
+
+def warranty_training_from_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export the training table as CSV, then train the forest from that export as a task of its own."""
+    store = Store.at(spark, output)
+    warranty_features(spark, source, store.root.path)
+    return run_export_training(spark, store.locate(f"{TRAINING_TABLE}.csv").path, store.root.path)
+
+
+def warranty_forest(
+    spark: SparkSession, source: str, output: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Build the training table, then train, evaluate and save the balanced random forest.
+
+    The forest learns from at most `max_training_rows` rows, and scores all of them.
+    """
+    data = TrainingSet.of(counted_training_rows(SourceTables(spark, source)))
+    return _publish_and_score(fit_forest(data, max_training_rows), data, Store.at(spark, output), FOREST)
 
 
 def warranty_boosted(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the training table, then train, evaluate and save the boosted trees."""
-    table = counted_training_rows(SourceTables(spark, source))
-    return train_and_score(table, BOOSTED, Store.at(spark, output))
+    data = TrainingSet.of(counted_training_rows(SourceTables(spark, source)))
+    return _publish_and_score(fit_boosted(data), data, Store.at(spark, output), BOOSTED)
+
+
+def risk_deciles(scored: DataFrame) -> DataFrame:
+    """Cut counted, scored rows into tenths by falling probability and then sale id, and describe each tenth."""
+    probability, copies, before = F.col("probability"), F.col("copies"), F.col("before")
+    groups = scored.groupBy(probability, "sale_id", LABEL).agg(F.sum(copies).alias("copies"))
+    # All rows of a sale have one label, so the label never decides the order.
+    placed = with_total_before(groups, "before", "copies", [probability.desc(), "sale_id"])
+    size, claims = placed.agg(total(copies), total(copies, where=F.col(LABEL) == 1)).first()
+    edges = F.lit([-(-tenths * size // 10) for tenths in range(11)])
+    decile, rows = F.col("decile"), F.col("rows")
+    ends = (F.call_function("div", 10 * position, F.lit(max(size, 1))) + 1 for position in (before, before + copies - 1))
+    shares = placed.withColumn("decile", F.explode(F.sequence(*ends).cast("array<int>"))).withColumn(
+        "rows", F.least(before + copies, edges[decile]) - F.greatest(before, edges[decile - 1])
+    )
+    claim_rows, mean = total(rows, where=F.col(LABEL) == 1), F.sum(probability * rows) / F.sum(rows)
+    return shares.groupBy(decile).agg(
+        total(rows).alias("row_count"),
+        claim_rows.alias("claim_rows"),
+        F.min(probability).alias("min_probability"),
+        F.least(F.greatest(mean, F.min(probability)), F.max(probability)).alias("mean_probability"),
+        F.max(probability).alias("max_probability"),
+        ratio(claim_rows, total(rows)).alias("claim_rate"),
+        ratio(ratio(claim_rows, total(rows)), ratio(F.lit(claims), F.lit(size))).alias("lift"),
+    )
+
+
+def warranty_risk_deciles(spark: SparkSession, source: str) -> DataFrame:
+    """Set the forest's probabilities against the observed claim rate, in each tenth of the held-out rows.
+
+    The forest weighs both classes alike, so its probabilities rank sales but are no claim rates.
+    """
+    data = TrainingSet.of(counted_training_rows(SourceTables(spark, source)))
+    test = data.rows.where(F.col("split") == "test")
+    deciles = risk_deciles(with_input_scores(test, score_inputs(fit_forest(data), data.side("test"))))
+    return deciles.select(
+        "*",
+        data.cells.agg(total("copies")).scalar().alias("table_rows"),
+        test.agg(F.count_distinct("sale_id")).scalar().alias("test_sales"),
+    )
 
 
 def warranty_top_factors(spark: SparkSession, source: str) -> DataFrame:

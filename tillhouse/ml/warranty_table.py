@@ -7,18 +7,19 @@ A sale with k claims has k rows. Until rows must be written out they are kept as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import MissingInputError
 from tillhouse.functions.numbers import or_zero
-from tillhouse.functions.text import UNKNOWN
+from tillhouse.functions.text import UNKNOWN, null_if_missing
 from tillhouse.ml.labels import label_balance, log_label_counts
-from tillhouse.operators.columns import decimals_as_doubles
+from tillhouse.operators.columns import decimals_as_doubles, require_columns
 from tillhouse.operators.joins import lookup_join, pair_join
-from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.skew import across_cores, repeat_rows
 from tillhouse.plans.dimensions import products_with_specs
 from tillhouse.plans.pricing import with_numeric_quantity
 from tillhouse.plans.staging import staged_specs
+from tillhouse.sources.csvfiles import read_csv
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.files import materialize
+from tillhouse.sources.files import Location, materialize
 from tillhouse.sources.tables import Release, Store
 
 TRAINING_TABLE = "warranty_training"
@@ -94,9 +95,20 @@ def warranty_features(spark: SparkSession, source: str, output: str | None = Non
     tables = SourceTables(spark, source)
     profiles = product_profiles(tables).withColumn("unit_price", or_zero("price"))
     rows = pair_join(labelled_sales(tables), profiles, "product_id", origin=tables["feed_sales"])
-    counted = number_rows(with_numeric_quantity(rows).select(*_COLUMNS, "copies"), "sales_key")
+    counted = with_numeric_quantity(rows).select(*_COLUMNS, "copies")
     with Store.at(spark, output).release() as release:
-        return _export(counted, release)
+        return _export(release.write_numbered(TRAINING_TABLE, counted, "sales_key"), release)
+
+
+def read_export(export: Location) -> DataFrame:
+    """The ids, names, inputs and labels of a CSV export. An empty or marked input is null, which is no level."""
+    if not export.exists():
+        raise MissingInputError(f"There is no export of the training table at {export.path}")
+    records = read_csv(export)
+    require_columns(records, "sale_id", "product_name", *INPUTS, LABEL)
+    inputs = (null_if_missing(F.col(name)).alias(name) for name in INPUTS)
+    # The table has no null ids or names, so an empty cell there is empty text.
+    return records.fillna("", ["sale_id", "product_name"]).select("sale_id", "product_name", *inputs, F.col(LABEL).cast("int"))
 
 
 def claim_label_balance(spark: SparkSession, source: str) -> DataFrame:
