@@ -1,9 +1,9 @@
 """Warranty reports: what is claimed, how soon after the sale, and how the repairs stand."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number, parse_date
+from tillhouse.functions.dates import month_number, month_start, parse_date
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.text import or_unknown
 from tillhouse.ml.warranty_table import INPUTS, training_cells
@@ -67,26 +67,27 @@ def days_to_claim(spark: SparkSession, source: str) -> DataFrame:
 def claim_vintages(spark: SparkSession, source: str) -> DataFrame:
     """For each quarter's sales, the share that has been claimed by each month after the sale.
 
-    Recent sales have had less time to fail, so only equal ages compare fairly. A sale id counts
+    Recent sales have had less time to fail, so each age counts only the `sales` that have reached it
+    by the month of the latest sale. Every such age has a row, with or without claims. A sale id counts
     once, from its earliest date to its earliest claim; a claim dated before the sale is in month 0.
     """
     tables = SourceTables(spark, source)
-    sold = dated_sales(tables).groupBy("sale_id").agg(F.min("sale_day").alias("sale_day"))
-    first_claim = F.min(parse_date(F.col("claim_date"))).alias("claim_day")
+    sold = dated_sales(tables).groupBy("sale_id").agg(month_number(F.min("sale_day")).alias("month"))
+    first_claim = month_number(F.min(parse_date(F.col("claim_date")))).alias("claim_month")
     claimed = tables["feed_warranty"].groupBy("sale_id").agg(first_claim)
-    age = month_number(F.col("claim_day")) - month_number(F.col("sale_day"))
-    vintage = Window.partitionBy("sale_quarter")
-    claimed_so_far = F.sum("first_claims").over(vintage.orderBy("months_since"))
+    lag, claim_age, age = F.col("claim_month") - F.col("month"), F.col("claim_age"), F.col("months_since")
+    histogram = materialize(
+        sold.join(claimed, "sale_id", "left").groupBy("month", F.when(lag < 0, 0).otherwise(lag).alias("claim_age")).count()
+    )
+    last_month = histogram.agg(F.max("month")).first()[0] or 0
     return (
-        sold.join(claimed, "sale_id", "left")
-        .groupBy(
-            F.trunc("sale_day", "quarter").alias("sale_quarter"),
-            F.when(age < 0, 0).otherwise(age).alias("months_since"),
+        histogram.withColumn("months_since", F.explode(F.sequence(F.lit(0), last_month - F.col("month"))))
+        .groupBy(F.trunc(month_start(F.col("month")), "quarter").alias("sale_quarter"), age)
+        .agg(
+            total("count", where=claim_age == age).alias("first_claims"),
+            total("count").alias("sales"),
+            ratio(total("count", where=claim_age <= age), total("count")).alias("claimed_share"),
         )
-        .agg(F.count("*").alias("first_claims"))
-        .withColumn("sales", F.sum("first_claims").over(vintage))
-        .where(F.isnotnull("months_since"))
-        .withColumn("claimed_share", ratio(claimed_so_far, F.col("sales")))
     )
 
 

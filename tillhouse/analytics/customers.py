@@ -29,12 +29,14 @@ def recency_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def churn_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
-    """Show how many customers would be labelled as lost, for each threshold at which that changes."""
+    """Show how many customers would be labelled as lost, for every threshold from 0 to the longest absence."""
     customers = churn_table(SourceTables(spark, source))
-    histogram = customers.groupBy(F.col("recency_days").alias("threshold_days")).count()
-    swept = with_total_before(histogram, "churned", "count", order_by=[F.desc("threshold_days")])
-    rate = ratio(F.col("churned"), F.lit(customers.count()))
-    return swept.select("threshold_days", "churned", rate.alias("churn_rate"))
+    size, longest = customers.agg(F.count("*"), F.coalesce(F.max("recency_days"), F.lit(-1))).first()
+    thresholds = spark.range(longest + 1).select(F.col("id").cast("int").alias("threshold_days"), F.lit(0).alias("n"))
+    absences = customers.select("recency_days", F.lit(1))
+    histogram = thresholds.union(absences).groupBy("threshold_days").agg(F.sum("n").alias("n"))
+    swept = with_total_before(histogram, "churned", "n", order_by=[F.desc("threshold_days")])
+    return swept.select("threshold_days", "churned", ratio(F.col("churned"), F.lit(size)).alias("churn_rate"))
 
 
 def rfm_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
 -- uses: churn_features
-SELECT DISTINCT recency_days AS threshold_days, rank() OVER (ORDER BY recency_days DESC) - 1 AS churned,
-       churned / count(*) OVER () AS churn_rate
-FROM churn_features
+SELECT threshold_days, count(*) FILTER (recency_days > threshold_days) AS churned, churned / count(*) AS churn_rate
+FROM churn_features, (SELECT unnest(range(max(recency_days) + 1))::INT AS threshold_days FROM churn_features)
+GROUP BY threshold_days
