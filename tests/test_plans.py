@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tillhouse.jobs import JOBS
 
@@ -21,6 +23,26 @@ def plan_of(shuffling_spark, sources, capsys):
     return explain
 
 
+@pytest.fixture
+def steps_of(shuffling_spark, sources, monkeypatch):
+    """The plans of all that a job writes or collects on its way, intermediate tables included."""
+    steps = []
+
+    def record(owner, action, frame_of):
+        act = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            if frame_of(self).sparkSession is shuffling_spark:
+                steps.append((action, frame_of(self)._jdf.queryExecution().executedPlan().toString()))
+            return act(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(DataFrame, "collect", lambda frame: frame)
+    return lambda job: (JOBS[job](shuffling_spark, sources["awkward"]), steps)[1]
+
+
 @pytest.mark.parametrize(
     "job",
     ["revenue_rollup", "salesperson_ranking", "sales_at_historic_price", "surrogate_keys", "match_unlinked_products"],
@@ -43,3 +65,24 @@ def test_a_report_reads_only_the_columns_it_needs_and_salts_the_best_seller(plan
 
 def test_top_products_are_trimmed_before_the_last_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("top_products_by_country"))
+
+
+def test_a_fact_takes_one_sketch_of_its_feed_and_one_write(steps_of):
+    steps = steps_of("fact_sales")
+    on_the_feed = [action for action, plan in steps if re.search(r"FileScan parquet \[[^]]*store_id#\d+,product_id", plan)]
+    assert on_the_feed == ["collect", "parquet"]
+    assert sum(action == "parquet" and "total_amount" in plan for action, plan in steps) == 1
+
+
+def test_numbering_has_no_single_partition_step(steps_of):
+    assert not any("SinglePartition" in plan for _, plan in steps_of("surrogate_keys"))
+
+
+def test_historic_prices_look_for_hot_products_in_the_raw_feed(steps_of):
+    sketches = [plan for _, plan in steps_of("sales_at_historic_price") if "approx_top_k" in plan]
+    assert sketches and not any("Join" in plan for plan in sketches)
+
+
+def test_unchanged_sales_are_read_without_a_shuffle(plan_of):
+    unchanged = plan_of("sales_upsert").partition("Union")[2].partition("Scan parquet")[0]
+    assert "BroadcastHashJoin" in unchanged and "Exchange" not in unchanged

@@ -10,19 +10,17 @@ from tillhouse.enrichment.documents import SPEC_COLUMNS, with_specs
 from tillhouse.functions.dates import calendar_attributes, date_key, parse_date
 from tillhouse.functions.numbers import parse_number
 from tillhouse.operators.columns import with_computed_once
-from tillhouse.operators.joins import left_pair_join, lookup_join
+from tillhouse.operators.joins import Origin, left_pair_join, lookup_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.files import materialize
 
 
-def keyed(rows: DataFrame, key: str) -> DataFrame:
+def keyed(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
     """A dimension from rows whose first column is the business id."""
-    return number_rows(rows, key, order_by=rows.columns)
+    return number_rows(rows, key, rows.columns, start)
 
 
-def look_up(
-    rows: DataFrame, dimension: DataFrame, by: str, wanted: str, origin: DataFrame | None = None
-) -> DataFrame:
+def look_up(rows: DataFrame, dimension: DataFrame, by: str, wanted: str, origin: Origin = None) -> DataFrame:
     """Swap a business id for its surrogate key, or the reverse. Null and unknown values give null."""
     joined = lookup_join(rows, dimension.select(by, wanted), by, "left", origin)
     return joined.select(*(wanted if name == by else name for name in rows.columns))
@@ -80,8 +78,8 @@ def with_document_count(products: DataFrame, staged_specs: DataFrame) -> DataFra
 
 
 def product_dimension(
-    products: DataFrame, staged_specs: DataFrame, dim_category: DataFrame
+    products: DataFrame, staged_specs: DataFrame, dim_category: DataFrame, first_key: int = 1
 ) -> DataFrame:
     """`products_with_specs` with a key into the categories, which is null for an unknown one."""
     rows = products_with_specs(products, staged_specs)
-    return keyed(look_up(rows, dim_category, "category_id", "category_key", origin=products), "product_key")
+    return keyed(look_up(rows, dim_category, "category_id", "category_key", origin=products), "product_key", first_key)

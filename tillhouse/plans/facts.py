@@ -1,6 +1,6 @@
 """The two facts, as functions of staging tables and dimensions.
 
-Fact keys are dense and follow the load order, so a load never sorts a fact.
+A fact gets its dense key as it is stored, in load order, so a load never sorts it and writes it once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, parse_date
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import lookup_join, pair_join
-from tillhouse.operators.ranking import number_rows
+from tillhouse.operators.joins import KeySketch, lookup_join, pair_join
 from tillhouse.operators.sampling import draw_position
 from tillhouse.plans.dimensions import keyed, look_up
 from tillhouse.plans.pricing import line_amount, with_numeric_quantity
@@ -47,18 +46,19 @@ def sales_fact(
     null key. With a `party_seed` both are drawn instead of looked up.
     """
     prices = dim_product.select("product_id", "product_key", or_zero("price").alias("unit_price"))
+    keys = KeySketch(sales, "store_id", "product_id", "customer_id", "salesperson_id")
     accepted = (
         with_numeric_quantity(sales)
         .withColumn("date_key", date_key(parse_date(F.col("sale_date"), strict_dates)))
-        .transform(lookup_join, dim_store.select("store_id", "store_key"), "store_id", origin=sales)
-        .transform(pair_join, prices, "product_id", origin=sales)
+        .transform(lookup_join, dim_store.select("store_id", "store_key"), "store_id", origin=keys)
+        .transform(pair_join, prices, "product_id", origin=keys)
     )
     if party_seed is None:
-        with_customer = look_up(accepted, dim_customer, "customer_id", "customer_key", origin=sales)
-        resolved = look_up(with_customer, dim_employee, "salesperson_id", "employee_key", origin=sales)
+        with_customer = look_up(accepted, dim_customer, "customer_id", "customer_key", origin=keys)
+        resolved = look_up(with_customer, dim_employee, "salesperson_id", "employee_key", origin=keys)
     else:
         resolved = with_drawn_parties(accepted, dim_customer, dim_employee, party_seed)
-    rows = resolved.select(
+    return resolved.select(
         "sale_id",
         "date_key",
         "product_key",
@@ -69,19 +69,22 @@ def sales_fact(
         "unit_price",
         line_amount().alias("total_amount"),
     )
-    return number_rows(rows, "sales_key")
 
 
-def warranty_fact(claims: DataFrame, fact_sales: DataFrame, strict_dates: bool = False) -> DataFrame:
-    """One row per claim and loaded row of its sale, whatever the claim's status or date.
+def dated_claims(claims: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """Staged claims with a `date_key` in place of their date text."""
+    claimed_on = date_key(parse_date(F.col("claim_date"), strict_dates))
+    return claims.select("claim_id", claimed_on.alias("date_key"), "sale_id", "repair_status")
+
+
+def warranty_fact(claims: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """One row for each of the `dated_claims` and loaded row of its sale, whatever its status or date.
 
     The sale's id and date are copied in, so that most questions need no join between the facts.
     """
     sold = fact_sales.select("sale_id", "sales_key", F.col("date_key").alias("sale_date_key"))
-    claimed_on = date_key(parse_date(F.col("claim_date"), strict_dates))
-    rows = pair_join(claims.withColumn("date_key", claimed_on), sold, "sale_id")
     columns = ("claim_id", "date_key", "sales_key", "sale_id", "sale_date_key", "repair_status")
-    return number_rows(rows.select(*columns), "warranty_key")
+    return pair_join(claims, sold, "sale_id").select(*columns)
 
 
 def surrogate_keys(spark: SparkSession, source: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The warehouse load: six dimensions, then sales, then warranty claims.
 
 A load is one release of the warehouse store, so readers never see new facts with old dimensions.
-The jobs for single tables also reload the dimensions in which that table looks up keys. Tables
-that point *to* a reloaded one are not touched, so reload them too if its rows have changed.
+A job for a single table looks keys up in the stored tables, and loads only those that are missing.
+Reloading renumbers a table, so the same release withdraws every table that holds its old keys.
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import NO_DATE_KEY
 from tillhouse.functions.numbers import total
 from tillhouse.operators.columns import decimals_as_doubles
-from tillhouse.operators.joins import lookup_join, without_partner
+from tillhouse.operators.joins import KeySketch, lookup_join, without_partner
 from tillhouse.operators.skew import across_cores
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.dimensions import look_up
@@ -32,7 +33,7 @@ from tillhouse.plans.staging import (
 )
 from tillhouse.session import run_each, side_by_side, small_table
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.tables import Store
+from tillhouse.sources.tables import Release, Store
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +57,22 @@ _LOOKUPS = {
     "fact_warranty": ("fact_sales",),
 }
 
+# What incremental loads keep beside the facts, and a reload of the facts makes void.
+WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY = "waiting_sales", "waiting_claims", "load_history"
+_DEPENDS_ON = _LOOKUPS | dict.fromkeys((WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY), ("fact_warranty",))
 
-def _with_lookups(tables: Collection[str]) -> set[str]:
-    return set(tables).union(*(_with_lookups(_LOOKUPS.get(table, ())) for table in tables))
+
+def _tables_to_load(wanted: Collection[str], store: Store) -> set[str]:
+    """The wanted tables, and the lookups they need that are missing or would be outdated by this load."""
+    outdated = _dependents(wanted)
+    lookups = {lookup for table in wanted for lookup in _LOOKUPS.get(table, ())} - set(wanted)
+    lacking = {lookup for lookup in lookups if lookup in outdated or not store.has(lookup)}
+    return _tables_to_load({*wanted, *lacking}, store) if lacking else set(wanted)
+
+
+def _dependents(tables: Collection[str]) -> set[str]:
+    direct = {table for table, sources in _DEPENDS_ON.items() if set(sources) & set(tables)}
+    return direct | _dependents(direct) if direct else direct
 
 
 def load_warehouse(
@@ -68,11 +82,39 @@ def load_warehouse(
     strict_dates: bool = False,
     party_seed: int | None = None,
 ) -> DataFrame:
-    """Replace `tables` and those they look keys up in; report rows loaded and orphans dropped.
+    """Replace `tables` and withdraw the others that hold their keys; report rows loaded and orphans dropped.
 
     With `strict_dates`, a non-null value that is no date fails the load. With a `party_seed`,
     each sale's customer and employee are drawn instead of read from the feed.
     """
+
+    def describe(table: str) -> tuple[str, int, int]:
+        rows, orphans = current(table).count(), _count_orphans(table, staged, current)
+        log.info("%s: %d rows loaded, %d orphans dropped", table, rows, orphans)
+        return table, rows, orphans
+
+    spark, needed = store.root.spark, _tables_to_load(tables, store)
+    with store.release() as release, loading(staged, store, release, needed, strict_dates, party_seed) as current:
+        report = run_each(spark, describe, [table for table in KEYS if table in needed])
+        for table in filter(store.has, _dependents(needed) - needed):
+            log.warning("%s holds keys that have changed; it is withdrawn until it is loaded again", table)
+            release.withdraw(table, f"its keys date from before the reload of {', '.join(sorted(needed))}")
+    return small_table(spark, report, "table_name string, rows_loaded bigint, rows_dropped bigint")
+
+
+@contextmanager
+def loading(
+    staged: Staging,
+    store: Store,
+    release: Release,
+    tables: Collection[str],
+    strict_dates: bool = False,
+    party_seed: int | None = None,
+) -> Iterator[Callable[[str], DataFrame]]:
+    """Write `tables` into a release during the block, which gets a function that waits for a table.
+
+    All loads start together, and each waits only for the tables it looks keys up in.
+    """
     builders = {
         "dim_category": lambda: dimensions.keyed(staged("stg_category"), "category_key"),
         "dim_store": lambda: dimensions.keyed(staged("stg_stores"), "store_key"),
@@ -88,44 +130,41 @@ def load_warehouse(
             across_cores(staged("stg_sales")), *lookups, strict_dates, party_seed
         ),
         "fact_warranty": lambda sales: facts.warranty_fact(
-            staged("stg_warranty"), sales, strict_dates
+            facts.dated_claims(staged("stg_warranty"), strict_dates), sales
         ),
     }
-    spark, needed = store.root.spark, _with_lookups(tables)
     loads: dict[str, Future] = {}
 
-    def loaded(table: str) -> DataFrame:
-        return loads[table].result()
+    def current(table: str) -> DataFrame:
+        return loads[table].result() if table in tables else store.read(table)
 
     def load(table: str) -> DataFrame:
-        return release.write(table, builders[table](*map(loaded, _LOOKUPS.get(table, ()))))
-
-    def describe(table: str) -> tuple[str, int, int]:
-        rows, orphans = loaded(table).count(), _count_orphans(table, staged, loaded)
-        log.info("%s: %d rows loaded, %d orphans dropped", table, rows, orphans)
-        return table, rows, orphans
+        rows = builders[table](*map(current, _LOOKUPS.get(table, ())))
+        has_key = KEYS[table] in rows.columns
+        return release.write(table, rows) if has_key else release.write_numbered(table, rows, KEYS[table])
 
-    # All loads start together, and each waits only for the tables it looks keys up in.
-    with store.release() as release, side_by_side(spark, len(needed)) as start:
+    with side_by_side(store.root.spark, len(tables)) as start:
         for table in KEYS:
-            if table in needed:
+            if table in tables:
                 loads[table] = start(load, table)
-        report = run_each(spark, describe, loads)
-    return small_table(spark, report, "table_name string, rows_loaded bigint, rows_dropped bigint")
+        yield current
+    for table in tables:
+        current(table)
+
 
+def _count_orphans(table: str, staged: Staging, current: Callable[[str], DataFrame]) -> int:
+    """The staged rows that gave no row of a fact, counted from its keys without joining the feed again.
 
-def _count_orphans(table: str, staged: Staging, loaded: Callable[[str], DataFrame]) -> int:
-    """The staged rows that gave no row of a fact, counted from per-id totals."""
+    Each row that an id leads to was paired with all accepted rows of that id, so one of them has their number.
+    """
     if table == "fact_sales":
-        rows, key, known = staged("stg_sales"), "product_id", loaded("dim_product")
-        candidates = lookup_join(rows, loaded("dim_store"), "store_id", "semi")
+        per_key = current(table).groupBy("product_key").count().join(current("dim_product"), "product_key")
+        feed, per_id = "stg_sales", per_key.groupBy("product_id")
     elif table == "fact_warranty":
-        rows, key, known = staged("stg_warranty"), "sale_id", loaded("fact_warranty")
-        candidates = rows
+        feed, per_id = "stg_warranty", current(table).groupBy("sale_id", "sales_key").count().groupBy("sale_id")
     else:
         return 0
-    accepted = candidates.groupBy(key).count().join(known.select(key).distinct(), key)
-    return rows.count() - accepted.agg(total("count")).first()[0]
+    return staged(feed).count() - per_id.agg(F.max("count").alias("accepted")).agg(total("accepted")).first()[0]
 
 
 def _broken_links(stored: Mapping[str, DataFrame], table: str) -> dict[str, DataFrame]:
@@ -193,10 +232,13 @@ def run_warehouse(
 
 
 def run_warehouse_query(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Run a Spark SQL query in which the eight warehouse tables are views under their own names."""
+    """Run a Spark SQL query in which the current warehouse tables are views under their own names."""
     store = Store.at(spark, warehouse)
     for table in KEYS:
-        store.read(table).createOrReplaceTempView(table)
+        if store.has(table):
+            store.read(table).createOrReplaceTempView(table)
+        else:
+            spark.catalog.dropTempView(table)
     return spark.sql(statement)
 
 
@@ -264,12 +306,13 @@ def dim_product(spark: SparkSession, source: str, output: str | None = None) ->
 
 def _sales_with_ids(store: Store) -> DataFrame:
     fact = store.read("fact_sales")
+    keys = KeySketch(fact, "product_key", "store_key", "customer_key", "employee_key")
     return (
         decimals_as_doubles(fact)
-        .transform(look_up, store.read("dim_product"), "product_key", "product_id", origin=fact)
-        .transform(look_up, store.read("dim_store"), "store_key", "store_id", origin=fact)
-        .transform(look_up, store.read("dim_customer"), "customer_key", "customer_id", origin=fact)
-        .transform(look_up, store.read("dim_employee"), "employee_key", "salesperson_id", origin=fact)
+        .transform(look_up, store.read("dim_product"), "product_key", "product_id", origin=keys)
+        .transform(look_up, store.read("dim_store"), "store_key", "store_id", origin=keys)
+        .transform(look_up, store.read("dim_customer"), "customer_key", "customer_id", origin=keys)
+        .transform(look_up, store.read("dim_employee"), "employee_key", "salesperson_id", origin=keys)
     )
 
 
