@@ -26,15 +26,16 @@ from tillhouse.functions.text import MISSING_MARKERS
 from tillhouse.ml.churn_table import run_churn_features
 from tillhouse.operators.skew import repeat_rows
 from tillhouse.plans import incremental, warehouse
-from tillhouse.plans.database_load import run_database_export
+from tillhouse.plans.database_load import run_database_export, run_warehouse_from_database
 from tillhouse.plans.facts import assign_dimension_keys
 from tillhouse.plans.full_refresh import run_full_refresh, trial_full_refresh
 from tillhouse.plans.ingestion import run_ingestion
 from tillhouse.plans.landing import run_landing
-from tillhouse.plans.staging import run_staging
+from tillhouse.plans.staging import run_file_staging, run_staging
+from tillhouse.plans.warehouse_increments import add_to_warehouse
 from tillhouse.sources.csvfiles import read_csv
 from tillhouse.sources.database import in_process_database
-from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.feeds import FEED_NAMES, SourceTables
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Store
 
@@ -105,7 +106,7 @@ def test_csv_feeds_with_foreign_headers_reach_the_warehouse(spark, tmp_path):
 
     loads = run_staging(spark, lake, staging, job_title="Guide", store_id="ST-1")
     skipped = loads.where("status = 'skipped'")
-    assert_same_rows(skipped, [("stg_warranty", "skipped", 0), ("stg_specs_raw", "skipped", 0)])
+    assert_same_rows(skipped, [("stg_warranty", "skipped", 0, 0), ("stg_specs_raw", "skipped", 0, 0)])
 
     warehouse.run_warehouse(spark, staging, stored, party_seed=42)
     with pytest.raises((PySparkException, Py4JJavaError), match="Not a date: 'soon'"):
@@ -126,7 +127,9 @@ def test_csv_feeds_with_foreign_headers_reach_the_warehouse(spark, tmp_path):
 
 
 def test_a_failing_feed_stops_no_other_feed_but_stops_the_later_stages(spark, tmp_path, folder):
-    source = write_csv_source(tmp_path / "source", stores="Store_ID\nST-1,one cell too many\n")
+    source = write_csv_source(tmp_path / "source")
+    # Made-up content that no reader can take for Parquet.
+    Path(source, "feed_stores.parquet").write_text("cut off in transit")
     landed = {row.feed: row.status for row in run_landing(spark, source, (folder / "lake").path, MONDAY).collect()}
     assert Counter(landed.values()) == {"landed": 5, "failed": 1, "skipped": 1}
     assert (landed["stores"], landed["warranty"]) == ("failed", "skipped")
@@ -135,6 +138,16 @@ def test_a_failing_feed_stops_no_other_feed_but_stops_the_later_stages(spark, tm
     assert folder.names() == ["lake"]
 
 
+def test_a_record_that_is_too_long_lands_and_is_rejected_in_staging(spark, tmp_path, folder):
+    source = write_csv_source(tmp_path / "source", stores='Store_ID,City\r\nST-1,"a\r\nb"\r\nST-2,one cell,too many\r\n')
+    report = run_file_staging(spark, source, (folder / "lake").path, (folder / "staging").path, MONDAY)
+    by_table = {row[0]: row[1:] for row in report.collect()}
+    assert by_table["stg_stores"] == ("landed", 2, "loaded", 1, 1)
+    assert by_table["stg_warranty"] == ("skipped", 0, "skipped", 0, 0)
+    assert tuples(Store(folder / "staging").read("stg_stores")) == [("ST-1", None, "a\r\nb", None)]
+    assert "too many" in Store(folder / "staging" / "_reports").read("stg_stores_rejections").first().record
+
+
 def test_ingestion_refuses_a_landed_product_list_without_spec_keys(spark, tmp_path):
     source = write_csv_source(tmp_path / "source")
     with pytest.raises(ColumnMismatchError, match="spec_key"):
@@ -165,6 +178,61 @@ def test_a_second_warehouse_load_replaces_the_first_and_reports_orphans(spark, s
     assert dangling["fact_sales"] == sales.where("store_key = 1").count() > 0
 
 
+def test_reloading_one_table_never_moves_a_sale_to_another_store(spark, sources, tmp_path, folder):
+    def stores_of_sales():
+        return tuples(store.read("fact_sales").join(store.read("dim_store"), "store_key").select("sale_id", "store_id"))
+
+    store, more_stores = Store(folder), [("ST-0", "Sorts first", None, None), *awkward.STORES]
+    grown = write_source(tmp_path / "grown", **{**awkward.TABLES, "feed_stores": more_stores})
+    warehouse.warehouse_refresh(spark, sources["awkward"], folder.path)
+    before = stores_of_sales()
+
+    warehouse.dim_employee(spark, grown, folder.path)
+    assert store.read("dim_store").count() == len(awkward.STORES)
+    with pytest.raises(MissingInputError, match="withdrawn.*dim_employee"):
+        store.read("fact_sales")
+    warehouse.dim_store(spark, grown, folder.path)
+    assert set(warehouse.KEYS) - store.names() == {"dim_employee", "fact_sales", "fact_warranty"}
+    warehouse.fact_sales(spark, grown, folder.path)
+    assert stores_of_sales() == before
+
+
+def test_increments_admit_orphans_keep_stored_rows_and_end_like_a_full_refresh(spark, sources, tmp_path, folder):
+    def staged(name, **changes):
+        return warehouse.source_as_staging(SourceTables(spark, write_source(tmp_path / name, **awkward.TABLES | changes)))
+
+    def fails_on_claims(table):
+        return second(table).where(F.raise_error("stopped").isNull()) if table == "stg_warranty" else second(table)
+
+    store, (sales, claims, products) = Store(folder), (awkward.TABLES[f"feed_{f}"] for f in ("sales", "warranty", "products"))
+    first = staged("first", feed_sales=sales[::2], feed_warranty=claims[::2], feed_products=products[::2])
+    second = staged("second", feed_sales=sales[1::2], feed_warranty=claims[1::2])
+    add_to_warehouse(first, store, 1)
+    before = {table: tuples(store.read(table)) for table in warehouse.KEYS}
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        add_to_warehouse(fails_on_claims, store, 2)
+    assert tuples(store.read("dim_product")) == before["dim_product"]
+
+    report = add_to_warehouse(second, store, 2)
+    assert_same_rows(add_to_warehouse(second, store, 2), report)
+    assert all(set(rows) <= set(tuples(store.read(table))) for table, rows in before.items())
+    assert store.superseded() == []
+    whole = sources["awkward"]
+    assert_same_rows(warehouse.warehouse_summary(store), defined_rows(whole, "warehouse_refresh"))
+    assert_same_rows(store.read("fact_warranty").drop("warranty_key", "sales_key"), defined_rows(whole, "fact_warranty"))
+    waiting = report.where("table_name LIKE 'fact%'").select("table_name", "rows_waiting")
+    assert_same_rows(waiting, defined_rows(whole, "load_audit").select(["table_name", "rows_dropped"]))
+
+
+def test_the_warehouse_can_be_built_from_staging_in_a_database(spark, sources, folder):
+    staged = warehouse.source_as_staging(SourceTables(spark, sources["awkward"]))
+    with in_process_database(spark) as database:
+        for table in [*(f"stg_{feed}" for feed in FEED_NAMES), "stg_specs_raw"]:
+            database.reload(f"staging.{table}", staged(table))
+        run_warehouse_from_database(spark, database.url, folder.path, prefix="staging.")
+    assert_same_rows(warehouse.warehouse_summary(Store(folder)), defined_rows(sources["awkward"], "warehouse_refresh"))
+
+
 def test_sales_load_without_the_optional_feeds(spark, tmp_path, sources):
     for table in ("feed_sales", "feed_products", "feed_stores", "spec_documents"):
         write_table(tmp_path / f"{table}.parquet", table, awkward.TABLES[table])

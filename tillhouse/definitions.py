@@ -10,9 +10,9 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
-def sql_definitions() -> dict[str, str]:
-    """A complete statement for every job and step, by the name of its file."""
-    texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+def sql_definitions(**more: str) -> dict[str, str]:
+    """A complete statement for every job and step, by the name of its file, and for `more` texts like theirs."""
+    texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")} | more
 
     def steps_of(name: str) -> list[str]:
         first_line = texts[name].partition("\n")[0]

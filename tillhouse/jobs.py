@@ -15,8 +15,10 @@ from tillhouse.plans import (
     incremental,
     ingestion,
     landing,
+    resellers,
     staging,
     warehouse,
+    warehouse_increments,
 )
 from tillhouse.quality import audits, profiles
 from tillhouse.streaming import scoring, snapshots
@@ -31,15 +33,20 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         landing.run_landing,
         ingestion.run_ingestion,
         staging.run_staging,
+        staging.run_file_staging,
         warehouse.run_warehouse,
+        warehouse_increments.run_warehouse_increment,
         warranty_table.run_warranty_features,
         warranty_jobs.run_warranty_training,
+        warranty_jobs.run_export_training,
         warranty_jobs.run_product_scoring,
         churn_table.run_churn_features,
         customer_models.run_churn_training,
         customer_models.run_churn_scoring,
         warehouse.run_warehouse_query,
         database_load.run_database_export,
+        database_load.run_database_query,
+        database_load.run_warehouse_from_database,
         ingestion.trial_ingestion,
         full_refresh.trial_full_refresh,
     ),
@@ -61,6 +68,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         drop_folders.csv_scan,
         drop_folders.json_array_scan,
         drop_folders.stage_latest_sales,
+        resellers.reseller_consolidation,
     ),
     "Staging and warehouse tables": (
         staging.staging_refresh,
@@ -129,6 +137,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warranty_jobs.chipset_baseline_report,
         warranty_jobs.warranty_forest,
         warranty_jobs.warranty_boosted,
+        warranty_jobs.warranty_training_from_export,
+        warranty_jobs.warranty_risk_deciles,
         warranty_jobs.warranty_top_factors,
         warranty_jobs.warranty_model_comparison,
         warranty_jobs.product_risk_scoring,
