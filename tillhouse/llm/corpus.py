@@ -4,12 +4,12 @@ A corpus is any table with a whole-number `doc_id` and a `text`. A null text cou
 operator that adds columns keeps all others, and replaces those that have the name of an added one.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, split_by_possible_match
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.feeds import SourceTables
 
@@ -69,6 +69,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def fetch(texts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with the stored table `wanted`, before which the texts that it surely lacks are dropped."""
+    return lookup_join(split_by_possible_match(texts, wanted, keys)[0], wanted, keys, origin=texts)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, keys: Mapping[str, Column], name: str, origin: DataFrame | None = None
 ) -> DataFrame:

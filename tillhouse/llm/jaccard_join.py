@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import with_measures
-from tillhouse.llm.corpus import row_key, standing, whole_text
+from tillhouse.llm.corpus import fetch, row_key, standing, whole_text
 from tillhouse.llm.islands import islands_by_parts, islands_by_rare_shingles
 from tillhouse.llm.regions import MEMBER, by_size, join_regions
 from tillhouse.llm.shingles import ShingleSets, Threshold
@@ -96,7 +96,7 @@ def _describe(shingle_words: int, texts: pa.Array) -> dict:
 def _members(keyed: DataFrame, islanders: DataFrame, shingle_words: int) -> DataFrame:
     """The nodes that lie on an island, each with the shingles of its first document."""
     wanted = islanders.select("first.key", "region", "node", "n_shingles", "copies")
-    texts = lookup_join(keyed, wanted, "key").dropDuplicates(["key"])
+    texts = fetch(keyed, wanted, ["key"]).dropDuplicates(["key"])
     shingled = with_measures(
         texts, lambda some: {"shingles": ShingleSets.of(some, shingle_words).as_lists()}, "shingles array<bigint>"
     )
