@@ -41,8 +41,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1
     """
     if max_edits < 0:
         raise ValueError(f"The number of edits must not be negative, as {max_edits} is")
-    plain = docs.select(standing().alias("standing"), _lines().alias("lines"))
-    lines = plain.select("standing.*", F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(WORD))
+    plain = docs.select(standing().alias("standing"), "text").select("standing.*", "text")
+    lines = plain.select("*", F.posexplode(_lines()).alias("line_no", "line")).where(F.col("line").rlike(WORD))
     hashed = lines.withColumn("length", F.length("line")).select(
         F.unhex(F.md5("line")).alias("line_id"),
         F.struct("lacks_id", "doc_id", "key", "line_no").alias("place"),
@@ -85,10 +85,11 @@ def _suspects(plain: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFram
     shared = scratch.store(segments.groupBy("segment").count().where("count > 1").select("segment"))
     sharing = lookup_join(segments, shared, "segment", "semi")
     wanted = scratch.store(sharing.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
-    picked = F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), F.get("lines", no).alias("line")))
-    lines = lookup_join(plain.select("standing.*", "lines"), wanted, "key").select(
-        "lacks_id", "doc_id", "key", F.inline(picked)
-    )
+
+    def picked(lines: Column) -> Column:
+        return F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), F.get(lines, no).alias("line")))
+
+    lines = fetch(plain, wanted, ["key"]).select("lacks_id", "doc_id", "key", F.inline(bind(_lines(), picked)))
     distinct = scratch.store(lines.distinct())
     return number_rows(distinct, "rank", ["lacks_id", "doc_id", "key", "line_no"])
 
