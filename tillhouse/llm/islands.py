@@ -61,16 +61,23 @@ def islands_by_rare_shingles(members: DataFrame, threshold: Threshold, scratch:
     """Cut up large regions that only common passages hold together; gives the new `island` of each `node`.
 
     With a region's shingles ordered from rare to common, linked sets share one among the first few
-    of each. That is sharper than `islands_by_parts`, but takes a row for every shingle.
+    of each. That is sharper than `islands_by_parts`, but takes a row per shingle. The shingles that
+    most of a region has come last anyway, so they are only counted, and share a single key.
     """
-    size = F.col("n_shingles")
-    held = members.select("node", size, "region", F.explode("shingles").alias("shingle"))
-    held = held.select("node", size, F.xxhash64("region", "shingle").alias("key"))
-    counted = lookup_join(held, scratch.store(held.groupBy("key").count().where("count > 1")), "key")
-    # The shingles that only one set has were dropped, so places are counted from the most common.
-    from_last = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key")).cast("bigint")
-    is_rare = from_last * threshold.whole >= size * threshold.shared
-    rare = scratch.store(counted.select("node", "key", is_rare.alias("is_rare")).where("is_rare"))
+    size, needed = F.col("n_shingles"), F.col("n_shingles") * threshold.shared
+    held = members.select("region", "n_members", F.explode("shingles").alias("shingle"))
+    counts = scratch.store(held.groupBy(*held.columns).count().where("count > 1"))
+    usual = counts.where("2 * count > n_members").groupBy("region").agg(F.collect_list("shingle").alias("usual"))
+    unusual = F.coalesce(F.array_except("shingles", "usual"), "shingles").alias("shingles")
+    reduced = scratch.store(lookup_join(members, scratch.store(usual), "region", "left").select("region", "node", size, unusual))
+
+    n_usual = size - F.size("shingles")
+    listed = reduced.select("region", "node", size, n_usual.alias("n_usual"), F.explode("shingles").alias("shingle"))
+    # The shingles that only one set has have no count, so places are numbered from the most common.
+    from_last = F.col("n_usual") + F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    placed = lookup_join(listed, counts, ["region", "shingle"]).withColumn("is_rare", from_last * threshold.whole >= needed)
+    mostly_usual = reduced.where(n_usual * threshold.whole >= needed).select("node", F.col("region").alias("key"))
+    rare = scratch.store(mostly_usual.union(placed.where("is_rare").select("node", F.xxhash64("region", "shingle"))))
     leaders = rare.groupBy("key").agg(F.min("node").alias("leader"))
     return _islands(lookup_join(rare, leaders, "key").select("node", "leader"))
 

@@ -58,9 +58,10 @@ def join_regions(members: DataFrame, threshold: Threshold, task_members: int, sc
 
 
 def by_size(members: DataFrame, task_members: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-    """The members of regions that fit in a task; and those of the others, if any, with the `slices` needed."""
-    loads = members.groupBy("region").agg(F.count("*").alias("n"), F.ceil(F.sum(_load()) / task_members).alias("slices"))
-    large = scratch.store(loads.where("slices > 1 AND n > 2").select("region", F.least("slices", "n").alias("slices")))
+    """The members of regions that fit in a task; and of the others, if any, with `n_members` and `slices` needed."""
+    slices = F.least(F.ceil(F.sum(_load()) / task_members), F.count("*"))
+    loads = members.groupBy("region").agg(F.count("*").alias("n_members"), slices.alias("slices"))
+    large = scratch.store(loads.where("slices > 1 AND n_members > 2"))
     if large.isEmpty():
         return members.select(*MEMBER), None
     return lookup_join(members, large, "region", "anti").select(*MEMBER), lookup_join(members, large, "region")
