@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, bind, free_name, row_key, standing, whole_text, with_findings
+from tillhouse.llm.corpus import WORD, bind, fetch, free_name, row_key, standing, whole_text, with_findings
 from tillhouse.operators.joins import lookup_join, shuffle_partitions
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.files import Scratch
