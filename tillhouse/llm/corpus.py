@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, split_by_possible_match
+from tillhouse.operators.joins import Origin, lookup_join, split_by_possible_match
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.feeds import SourceTables
 
@@ -75,7 +75,7 @@ def fetch(texts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, keys: Mapping[str, Column], name: str, origin: DataFrame | None = None
+    docs: DataFrame, findings: DataFrame, keys: Mapping[str, Column], name: str, origin: Origin = None
 ) -> DataFrame:
     """Add the matching row of `findings`, or null, to each document as the struct column `name`.
 

@@ -20,7 +20,7 @@ from tillhouse.llm.batches import Words, expose_package, sliced, text_bytes, wit
 from tillhouse.llm.corpus import free_name, long_id, whole_text, with_findings
 from tillhouse.llm.packets import PACKETS, Route, buckets_for
 from tillhouse.llm.recompression import window_cores
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import KeySketch
 from tillhouse.sources.files import Scratch
 
 # A stretch of `count` consecutive windows of one document that have the same name.
@@ -62,17 +62,18 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     rows, ids, size = docs.agg(F.count("*"), F.count_distinct(doc), F.sum(F.octet_length("text"))).first()
     # Where ids are unique they say which row is meant, and a constant version costs nothing to ship.
     keys = {"doc": doc, "version": F.xxhash64("text") if ids < rows else F.lit(0).cast("bigint")}
-    texts = docs.select(*(key.alias(name) for name, key in keys.items()), whole_text().alias("text"))
+    texts = [*(key.alias(name) for name, key in keys.items()), whole_text().alias("text")]
+    found, was_null, hot = free_name(docs, "found"), free_name(docs, "was_null"), KeySketch(docs.select(texts), list(keys))
     route = Route(_STRETCH, buckets_for(docs, (size or 0) // _BYTES_PER_WORD))
     with Scratch() as scratch:
         # Two cores that agree by chance only cost a verification, so half of a name will do there.
-        revealed = scratch.store(_matching(texts, partial(_cores, window_words), _in_another, route, name_bits=32))
-        suspects = lookup_join(texts, revealed, list(keys))
-        verified = _matching(suspects, partial(_windows, window_words), _in_an_earlier, route, name_bits=64)
-        repeated = scratch.keep(scratch.store(verified))
+        shared = _matching(docs.select(texts), partial(_cores, window_words), _in_another, route, name_bits=32)
+        revealed = scratch.keep(scratch.store(shared))
 
-    found, was_null = free_name(docs, "found"), free_name(docs, "was_null")
-    marked = with_findings(docs, repeated, keys, found).withColumn(was_null, F.isnull("text"))
+    # Both joins are left in one plan, so that they can share one shuffle of the texts.
+    suspects = with_findings(docs, revealed, keys, found, hot).select(*texts, F.col(found)["spans"].alias("spans"))
+    repeated = _matching(suspects.dropna(), partial(_windows, window_words), _in_an_earlier, route, name_bits=64)
+    marked = with_findings(docs, repeated, keys, found, hot).withColumn(was_null, F.isnull("text"))
     added = "text string, n_words bigint, n_removed bigint, removed array<struct<start int, stop int>>"
     cut = with_measures(marked, partial(_cut, window_words), added, F.col(found)["spans"])
     return cut.withColumn("text", F.when(~F.col(was_null), F.col("text"))).drop(found, was_null)
