@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import run_heads
 from tillhouse.operators.joins import shuffle_partitions
 
-PACKETS = "address bigint, n_records bigint, packet binary"
+PACKETS = "address int, n_records bigint, packet binary"
 
 _RECORDS_PER_BUCKET = 1 << 20
-_BUCKETS_PER_PARTITION = 2
-_ARROW_PACKETS = pa.schema({"address": pa.int64(), "n_records": pa.int64(), "packet": pa.binary()})
+_ARROW_PACKETS = pa.schema({"address": pa.int32(), "n_records": pa.int64(), "packet": pa.binary()})
 
 
 def buckets_for(rows: DataFrame, n_records: int) -> int:
     """Enough buckets to fill the session's partitions, and for each to fit in a worker's memory."""
-    return max(_BUCKETS_PER_PARTITION * shuffle_partitions(rows), n_records // _RECORDS_PER_BUCKET)
+    return max(shuffle_partitions(rows), n_records // _RECORDS_PER_BUCKET)
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ class Route:
         return self._pack(self._strides()[0], records)
 
     def receive(self, packets: DataFrame, consume: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """Call `consume` once for each bucket that has records, with all of them in no particular order."""
+        """Call `consume` for each bucket that has records, in a task of its own, with all of them in any order."""
         for stride in self._strides()[1:]:
             packets = self._per_address(packets, partial(self._pack, stride), PACKETS)
         return self._per_address(packets, consume, schema)
@@ -80,4 +79,4 @@ class Route:
                 at += count
             return pa.Table.from_batches([consume(as_bytes.reshape(-1).view(self.record))])
 
-        return packets.groupBy("address").applyInArrow(unpack, schema)
+        return packets.repartitionById(self.buckets, "address").groupBy("address").applyInArrow(unpack, schema)
