@@ -24,7 +24,7 @@ def window_cores(words: np.ndarray, starts: np.ndarray, width: int) -> list[np.n
     Returns three arrays, with an entry for each stretch of consecutive windows that share a core:
     the core's name, the start of the first window, and the number of windows.
     """
-    least_words = (width + 1) // 3 + 1
+    least_words = max(width // 3, 1)
     symbols, begins = words, np.arange(len(words) + 1, dtype=np.int32)
     first = starts.astype(np.int32)
     stop, low, high = first + 1, first, first + width - 1
