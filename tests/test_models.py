@@ -12,17 +12,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, defined_rows, generated_source, tuples, write_source
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    generated_source,
+    growing_source,
+    source_rows,
+    tuples,
+    write_source,
+)
 from tillhouse.errors import MissingInputError, TrainingDataError
 from tillhouse.ml import customer_models, warranty_jobs
 from tillhouse.ml.churn_table import churn_features
 from tillhouse.ml.labels import class_weights
 from tillhouse.ml.metrics import classification_scores, compare_models
 from tillhouse.ml.training import drawn_rows, with_scores, with_split
-from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_boosted, fit_forest
+from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_boosted, fit_forest, score_inputs, with_input_scores
 from tillhouse.ml.warranty_table import INPUTS, warranty_features
 from tillhouse.session import small_table
 from tillhouse.sources.csvfiles import read_csv, write_csv
+from tillhouse.sources.feeds import SCHEMAS
 from tillhouse.sources.tables import Store
 from tillhouse.streaming.scoring import stream_risk_scoring
 
@@ -153,6 +162,16 @@ def test_the_forest_learns_a_level_with_under_a_thousandth_of_the_rows(spark):
     assert all(abs(row.probability - row.is_claim) < 0.4 for row in scored.collect())
 
 
+def test_the_forest_keeps_up_with_the_claim_rates_of_1800_rare_chipsets(spark):
+    chance = random.Random(12)
+    rows = [(str(n), f"Chip {n % 1800}", *"xxxx", int(chance.random() < 0.3 + 0.4 * (n % 2))) for n in range(1800 * 60)]
+    data = TrainingSet.of(small_table(spark, rows, TRAINING_SCHEMA))
+    scored = with_input_scores(data.rows, score_inputs(fit_forest(data), data.cells)).toPandas()
+    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
+    chipset_rates = test.spec_chipset.map(train.groupby("spec_chipset").is_claim.mean())
+    assert auc(test.probability, test.is_claim) >= auc(chipset_rates, test.is_claim) - 0.03
+
+
 def test_without_any_indicator_the_forest_scores_all_rows_alike(spark):
     data = TrainingSet.of(small_table(spark, [(str(n), *"xxxxx", n % 2) for n in range(40)], TRAINING_SCHEMA))
     assert data.indicators == []
@@ -189,6 +208,13 @@ def test_a_saved_forest_scores_products_and_streams_as_it_did_before_saving(spar
     assert_same_rows(streamed.select(scores).distinct(), products.where("not is_novel").select(scores))
 
 
+def test_risk_scoring_follows_a_source_that_grows(spark, planted, tmp_path, folder):
+    tables = {table: [tuple(row.values()) for row in source_rows(planted, table)] for table in SCHEMAS}
+    for source in growing_source(tmp_path / "source", tables, "feed_sales"):
+        streamed = stream_risk_scoring(spark, source, folder.path, batches=2).drop("probability", "prediction")
+        assert_same_rows(streamed, defined_rows(source, "stream_risk_scoring"))
+
+
 def test_a_stored_training_table_is_exported_and_can_be_trained_on(spark, planted, folder):
     table = warranty_features(spark, planted, folder.path)
     assert table.select("sales_key", "sale_id").distinct().count() == 300

@@ -143,7 +143,7 @@ def test_a_json_array_file_is_a_snapshot_too(put):
 
 
 def test_a_catalogue_file_gives_one_row_per_name(put):
-    catalogue = read_catalogue(put("catalogue.json", '{"Arc": {"ram": "8GB"}, "arc": null}'))
+    catalogue = read_catalogue(put("catalogue.json", '{"Arc": 1, "Arc": {"ram": "8GB"}, "arc": null}'))
     assert_same_rows(catalogue, [("Arc", '{"ram":"8GB"}'), ("arc", "null")])
 
 

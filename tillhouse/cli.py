@@ -9,12 +9,18 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 
-from tillhouse.jobs import JOB_GROUPS, JOBS, Job
+from tillhouse.jobs import JOB_GROUPS, Job
 from tillhouse.session import build_session
 
+JobGroups = Mapping[str, Sequence[Job]]
+
 _READERS = {datetime: datetime.fromisoformat, Mapping: json.loads}
 
 
+def _by_name(groups: JobGroups) -> dict[str, Job]:
+    return {job.__name__: job for group in groups.values() for job in group}
+
+
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).partition("\n")[0]
 
@@ -44,16 +50,16 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(groups: JobGroups = JOB_GROUPS) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's own parameters as arguments."""
     overview = "\n\n".join(
         f"{title}:\n" + "\n".join(f"  {job.__name__:<29}{_summary(job)}" for job in jobs)
-        for title, jobs in JOB_GROUPS.items()
+        for title, jobs in groups.items()
     )
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("tillhouse", epilog=overview, formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in _by_name(groups).items():
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_parameter(command, parameter)
@@ -61,10 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, groups: JobGroups = JOB_GROUPS) -> None:
     """Run one job and show the first rows of its result, or store all of them."""
-    options = vars(build_parser().parse_args(arguments))
-    job, target = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(groups).parse_args(arguments))
+    job, target = _by_name(groups)[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     result = job(build_session(), **options)

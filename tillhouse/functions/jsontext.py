@@ -64,12 +64,17 @@ def members(text: Column) -> Column:
 
     Of a repeated key the last value counts.
     """
+    return _apply(_LAST_OF_EACH_KEY, member_list(text))
+
+
+def member_list(text: Column) -> Column:
+    """Every `key` and `value` of a JSON object as written, repeated keys included; null if it is no valid object."""
     pairs = f"""json -> zip_with(
         map_entries({_contents("map<string,string>")}),
         map_values({_shapes("map<string,string>")}),
         (pair, shape) -> named_struct(
             'key', pair.key, 'value', named_struct('kind', {_KIND_OF_SHAPE}, 'text', pair.value)))"""
-    return _apply(_LAST_OF_EACH_KEY, _apply(pairs, text))
+    return _apply(pairs, text)
 
 
 def elements(text: Column) -> Column:

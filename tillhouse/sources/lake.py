@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsontext import elements, members, value_json
+from tillhouse.functions.jsontext import elements, member_list, value_json
+from tillhouse.operators.versions import latest_row
 from tillhouse.sources.csvfiles import copy_csv, write_csv
 from tillhouse.sources.files import Location, output_folder
 
@@ -86,8 +87,10 @@ def read_documents(snapshot: Location) -> DataFrame:
 
 
 def read_catalogue(file: Location) -> DataFrame:
-    """A spec catalogue kept as one JSON object, from product name to document, as a table."""
+    """A spec catalogue kept as one JSON object, from product name to document, as a table. A name's last entry counts."""
     whole_file = file.spark.read.text(file.path, wholetext=True)
-    entries = F.coalesce(members(F.col("value")), F.raise_error(f"{file.name} is not a JSON object"))
-    documents = F.transform_values(entries, lambda _, document: value_json(document))
-    return whole_file.select(F.explode(documents).alias("product_name", "raw_content"))
+    entries = F.coalesce(member_list(F.col("value")), F.raise_error(f"{file.name} is not a JSON object"))
+    listed = whole_file.select(F.posexplode(entries).alias("place", "entry")).select(
+        F.col("entry.key").alias("product_name"), "place", value_json(F.col("entry.value")).alias("raw_content")
+    )
+    return latest_row(listed, ["product_name"], ["place", "raw_content"]).drop("place")
