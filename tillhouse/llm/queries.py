@@ -12,6 +12,7 @@ from tillhouse.llm.mixing import cyclic_weights, plan_mix
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.quality import fit_quality_model, with_quality
 from tillhouse.llm.substring_dedup import drop_repeated_passages
+from tillhouse.llm.syncmers import with_fingerprints
 from tillhouse.llm.token_store import read_token_store, write_token_store
 from tillhouse.llm.tokenizing import tokenizer_file
 from tillhouse.sources.files import output_folder
@@ -36,6 +37,11 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs))
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's closed syncmers of six words, with their positions, and a digest of them."""
+    return with_fingerprints(read_documents(spark, source)).select("doc_id", "fingerprint", "anchors")
+
+
 def similar_document_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group and number of links, where a link is a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard_components(read_documents(spark, source), shingle_words=3, similarity=0.9)
