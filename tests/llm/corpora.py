@@ -53,7 +53,7 @@ def odd_rows() -> list[tuple]:
         (None, other),
         (None, prose(rng, 55)),
         (None, None),
-        (7, "Ünï cödé 😀 文字   İß\x00\x1f it's  two  spaces\r\nand <|endoftext|>.\n\n"),
+        (7, "Ünï\u00a0cödé 😀 文字 \u2003 İß\x00\x1f it's  two  spaces\r\nand <|endoftext|>.\n\n"),
         (2**40, prose(rng, 120_000)),
     ]
 

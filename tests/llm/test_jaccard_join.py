@@ -28,7 +28,8 @@ def by_all_pairs(rows: list[tuple], width: int, similarity: float) -> list[tuple
         shared = len(one & other)
         return shared > 0 and shared * least.denominator >= least.numerator * (len(one) + len(other) - shared)
 
-    links = [[other for other in range(len(rows)) if other != one and link(own, sets[other])] for one, own in enumerate(sets)]
+    numbers = range(len(rows))
+    links = [[other for other in numbers if other != one and link(sets[one], sets[other])] for one in numbers]
     result = []
     for one, (doc_id, _) in enumerate(rows):
         reached, frontier = {one}, {one}
@@ -53,7 +54,7 @@ def varied_rows(rng: random.Random) -> list[tuple]:
 @pytest.mark.parametrize(("width", "similarity"), [(3, 0.9), (5, 0.8), (1, 0.5), (2, 1.0)])
 def test_the_result_is_that_of_comparing_all_pairs(spark, width, similarity):
     rows = varied_rows(random.Random(width))
-    assert tuples(jaccard_components(corpus(spark, rows), width, similarity)) == tuples(by_all_pairs(rows, width, similarity))
+    assert_same_rows(jaccard_components(corpus(spark, rows), width, similarity), by_all_pairs(rows, width, similarity))
 
 
 def test_regions_that_are_split_and_tiled_across_tasks_give_the_same_result(shuffling_spark, monkeypatch):
@@ -67,7 +68,7 @@ def test_regions_that_are_split_and_tiled_across_tasks_give_the_same_result(shuf
 def test_a_similarity_exactly_at_the_threshold_links_at_every_size(spark):
     sizes = [*range(10, 200, 10), 1000]
     words = {size: [f"w{size}x{number}" for number in range(size)] for size in sizes}
-    rows = [(10 * size + cut, " ".join(words[size][: size - cut * size // 10 - cut // 2])) for size in sizes for cut in (0, 1)]
+    rows = [(10 * size + cut, " ".join(words[size][: size - cut * size // 10])) for size in sizes for cut in (0, 1)]
     rows += [(10 * size + 2, " ".join(words[size][size // 10 + 1 :])) for size in sizes]
     result = jaccard_components(corpus(spark, rows), 1, 0.9).select("doc_id", "component_id")
     assert tuples(result) == tuples((doc_id, doc_id - (doc_id % 10 == 1)) for doc_id, _ in rows)
@@ -87,7 +88,7 @@ def test_odd_rows_have_their_stated_results(spark):
     assert tuples(jaccard_components(docs)) == tuples(by_all_pairs(rows, 5, 0.8))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept.select("doc_id")) == tuples([doc_id] for doc_id in [-5, 0, 1, 2, 3, 4, 4, 7, 2**40, None, None, None])
+    assert_same_rows(kept.select("doc_id"), zip([-5, 0, 1, 2, 3, 4, 4, 7, 2**40, None, None, None]))
     assert_clashing_columns_survive(kept)
 
 

@@ -46,7 +46,7 @@ def test_the_model_stays_within_its_bound(spark):
 
 
 def test_odd_rows_are_undetermined_only_without_letters(spark, model):
-    result = with_language(with_clashing_columns(corpus(spark, [*odd_rows(), (9, "12 + 3 = ́😀")])), model)
+    result = with_language(with_clashing_columns(corpus(spark, [*odd_rows(), (9, "12 + 3 = \u0301😀")])), model)
     for row in result.collect():
         assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, row.text or "")))
         assert 0 <= row.score <= 1

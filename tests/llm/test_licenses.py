@@ -54,7 +54,7 @@ def test_a_family_is_a_whole_prefix_of_the_identifier():
 
 def test_every_place_of_every_phrase_is_found(spark):
     rng = random.Random(0)
-    words = ["MIT", "License", "apache", "general", "Public", "lesser", "cc", "BY", "nc", "émit", "license ", "2"]
+    words = ["MIT", "License", "apache", "general", "Public", "lesser", "cc", "BY", "nc", "émit", "license\u00a0", "2"]
     gaps = [" ", "\n", "-", "_\x00", ". "]
     texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(400)) for _ in range(30)]
     rows = [*odd_rows(), *enumerate(texts), (99, "word " * 200_000 + "mit license")]
@@ -72,7 +72,7 @@ def test_tags_and_notices_give_labels_terms_and_a_score(spark):
     # Made-up licence statements.
     cases = {
         "/* SPDX-License-Identifier: (GPL-2.0 OR MIT) */\nOR ISC": (["gpl", "mit"], "permissive", 1.0),
-        "é <!-- spdx-license-identifier: MIT --> SPDX-License-Identifier: MPL-2.0": (["mit", "mpl"], "weak-copyleft", 1.0),
+        "é spdx-license-identifier: MIT --> SPDX-License-Identifier: MPL-2.0": (["mit", "mpl"], "weak-copyleft", 1.0),
         "SPDX-License-Identifier: MIT OR": ([], "unknown", 0.0),
         "SPDX-License-Identifier": ([], "unknown", 0.0),
         "the GNU Lesser General\nPublic License": (["lgpl"], "weak-copyleft", 0.5),

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, with_clashing_columns, words_of
 from tests.support import generated_source, source_rows, tuples
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.queries import deduplicated_lines
@@ -35,7 +35,9 @@ def with_typos(rng: random.Random, line: str, n_typos: int) -> str:
     return line
 
 
-@pytest.mark.parametrize(("edits", "min_length", "lengths"), [(0, 0, [9]), (1, 4, [255, 256, 257, 513]), (2, 0, [30, 257])])
+@pytest.mark.parametrize(
+    ("edits", "min_length", "lengths"), [(0, 0, [9]), (1, 4, [255, 256, 257, 513]), (2, 0, [30, 257])]
+)
 def test_the_result_is_that_of_comparing_all_lines(shuffling_spark, edits, min_length, lengths):
     rng = random.Random(edits)
     stems = ["".join(rng.choices("ab é", k=length)) for length in [*range(9), *range(9), *lengths]]

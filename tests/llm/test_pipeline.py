@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import assert_clashing_columns_survive, corpus, ids_in, library_ids, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_clashing_columns_survive,
+    corpus,
+    ids_in,
+    library_ids,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import tuples
 from tillhouse.llm.queries import PACKING_TOKENIZER
 from tillhouse.llm.tokenizing import tokenizer_file
@@ -56,7 +64,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     for piece in sorted(pieces, key=lambda piece: piece.start):
         packed.setdefault((piece.doc_id, piece.doc_position), []).extend(ids_in(piece.ids))
     encoded = library_ids(tokenizer_file(PACKING_TOKENIZER), (row.text for row in mixed), 2)
-    assert tuples((doc_id, ids) for (doc_id, _), ids in packed.items()) == tuples(zip((row.doc_id for row in mixed), encoded))
+    expected = zip((row.doc_id for row in mixed), encoded)
+    assert tuples((doc_id, ids) for (doc_id, _), ids in packed.items()) == tuples(expected)
 
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):

@@ -32,7 +32,8 @@ def measured(text: str | None) -> tuple:
 def test_odd_rows_are_measured_and_the_rules_alone_decide_without_labels(spark):
     distinct = [f"w{number}" for number in range(60)]
     at_the_limits = [distinct[:49], distinct[:50], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]
-    rows = [*odd_rows(), (8, "a a a a"), (9, "x <b>\n \n \nx <b>\nx <b>\r"), *((10, " ".join(w)) for w in at_the_limits)]
+    rows = [*odd_rows(), (8, "a a a a"), (9, "x <b>\n \n \nx <b>\nx <b>\r")]
+    rows += [(10, " ".join(words)) for words in at_the_limits]
     docs = with_clashing_columns(corpus(spark, rows))
     model = fit_quality_model(docs, small_table(spark, [(3, 1), (None, 0), (2, None), (4, 0), (4, 1)], LABELS))
     result = with_quality(docs, model)

@@ -64,8 +64,11 @@ def test_longer_windows_need_fewer_cores():
 def test_the_result_is_that_of_comparing_all_windows(shuffling_spark, width):
     rng = random.Random(width)
     passages = [prose(rng, n_words) for n_words in (width - 1, width, width + 1, 200)] + ["la " * 70, "a b " * 40]
-    parts = (edited(rng, rng.choice(passages), rng.choice([0, 0, 1])) + "\n" + prose(rng, rng.randint(0, 9)) for _ in range(600))
-    rows = [(number, "\t".join(next(parts) for _ in range(rng.randint(0, 3)))) for number in rng.sample(range(999), 200)]
+
+    def part() -> str:
+        return edited(rng, rng.choice(passages), rng.choice([0, 0, 1])) + "\n" + prose(rng, rng.randint(0, 9))
+
+    rows = [(number, "\t".join(part() for _ in range(rng.randint(0, 3)))) for number in rng.sample(range(999), 200)]
     assert summary(drop_repeated_passages(corpus(shuffling_spark, rows), width)) == tuples(by_all_windows(rows, width))
 
 

@@ -45,7 +45,7 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(spark, tmp_path, monke
         definition = json.loads(Path(tokenizer_file(STORE_TOKENIZER)).read_text("utf-8"))
         definition["pre_tokenizer"]["add_prefix_space"] = True
         Path(path := str(tmp_path / "prefixing.json")).write_text(json.dumps(definition))
-    parts = [*"   \n\t\r.,!'#<|aB1sé́ \u0085 　\x1cΣ文😀", "the", "'ll", "<|endoftext|>", " the "]
+    parts = [*"   \n\t\r.,!'#<|aB1sé\u0301\u00a0\u0085\u2003\u3000\x1cΣ文😀", "the", "'ll", "<|endoftext|>", " the "]
     rng, encode = random.Random(0), document_encoder(spark, path, 9)
     for size in (1, 1, 500, 500, 500):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, size // 20))) for _ in range(size)]

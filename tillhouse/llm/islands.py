@@ -69,13 +69,15 @@ def islands_by_rare_shingles(members: DataFrame, threshold: Threshold, scratch:
     counts = scratch.store(held.groupBy(*held.columns).count().where("count > 1"))
     usual = counts.where("2 * count > n_members").groupBy("region").agg(F.collect_list("shingle").alias("usual"))
     unusual = F.coalesce(F.array_except("shingles", "usual"), "shingles").alias("shingles")
-    reduced = scratch.store(lookup_join(members, scratch.store(usual), "region", "left").select("region", "node", size, unusual))
+    with_usual = lookup_join(members, scratch.store(usual), "region", "left")
+    reduced = scratch.store(with_usual.select("region", "node", size, unusual))
 
     n_usual = size - F.size("shingles")
     listed = reduced.select("region", "node", size, n_usual.alias("n_usual"), F.explode("shingles").alias("shingle"))
     # The shingles that only one set has have no count, so places are numbered from the most common.
     from_last = F.col("n_usual") + F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    placed = lookup_join(listed, counts, ["region", "shingle"]).withColumn("is_rare", from_last * threshold.whole >= needed)
+    is_rare = from_last * threshold.whole >= needed
+    placed = lookup_join(listed, counts, ["region", "shingle"]).withColumn("is_rare", is_rare)
     mostly_usual = reduced.where(n_usual * threshold.whole >= needed).select("node", F.col("region").alias("key"))
     rare = scratch.store(mostly_usual.union(placed.where("is_rare").select("node", F.xxhash64("region", "shingle"))))
     leaders = rare.groupBy("key").agg(F.min("node").alias("leader"))
@@ -106,7 +108,8 @@ def _part_keys(sets: ShingleSets, threshold: Threshold) -> tuple[np.ndarray, np.
     n_parts, sizes = (n_keys * _PARTS_PER_KEY).astype(np.int64), sets.sizes[dealt]
     first_parts, deals = offsets_of(n_parts), owners_of(n_parts)
     shingles = sets.hashes[ranges(offsets_of(sets.sizes)[dealt], sizes)]
-    parts = np.repeat(first_parts[:-1], sizes) + ((shingles >> np.uint64(33)).view(np.int64) * np.repeat(n_parts, sizes) >> 31)
+    own_parts = (shingles >> np.uint64(33)).view(np.int64) * np.repeat(n_parts, sizes) >> 31
+    parts = np.repeat(first_parts[:-1], sizes) + own_parts
     contents = ((classes[deals] << 32) + np.arange(len(deals)) - first_parts[deals]).view(np.uint64) * GOLDEN
     np.add.at(contents, parts, shingles)
 

@@ -67,7 +67,8 @@ def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_membe
     with Scratch() as scratch:
         described = with_measures(texts, partial(_describe, shingle_words), "digest bigint, n_shingles bigint")
         rows = scratch.store(described.drop("text"))
-        sets = rows.where("n_shingles > 0").groupBy(*_SET).agg(F.min("standing").alias("first"), F.count("*").alias("copies"))
+        copies = F.min("standing").alias("first"), F.count("*").alias("copies")
+        sets = rows.where("n_shingles > 0").groupBy(*_SET).agg(*copies)
         nodes = scratch.store(sets.withColumn("node", F.monotonically_increasing_id()))
         n_shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
 
@@ -76,7 +77,8 @@ def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_membe
         small, large = by_size(members, task_members, scratch)
         if large is not None:
             parted = large.join(islands_by_rare_shingles(large, threshold, scratch), "node")
-            members = scratch.store(small.union(parted.withColumn("region", F.xxhash64("region", "island")).select(*MEMBER)))
+            regrouped = parted.withColumn("region", F.xxhash64("region", "island"))
+            members = scratch.store(small.union(regrouped.select(*MEMBER)))
         links = join_regions(members, threshold, task_members, scratch)
 
         grouped = lookup_join(rows, scratch.store(_with_leaders(nodes, links, scratch)), _SET, "left").select(
@@ -106,7 +108,9 @@ def _members(keyed: DataFrame, islanders: DataFrame, shingle_words: int) -> Data
 def _with_leaders(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     counts = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     rooted = counts.join(connected_components(links.select("node", "root")), "node", "left")
-    linked = scratch.store(nodes.join(rooted, "node").select("node", "first", "linked", F.coalesce("root", "node").alias("root")))
+    root = F.coalesce("root", "node").alias("root")
+    linked = scratch.store(nodes.join(rooted, "node").select("node", "first", "linked", root))
     led = lookup_join(linked.drop("first"), linked.groupBy("root").agg(F.min("first").alias("leader")), "root")
     n_links = F.coalesce("linked", F.lit(0)) + F.col("copies") - 1
-    return nodes.join(led, "node", "left").select(*_SET, F.coalesce("leader", "first").alias("leader"), n_links.alias("n_links"))
+    leader = F.coalesce("leader", "first")
+    return nodes.join(led, "node", "left").select(*_SET, leader.alias("leader"), n_links.alias("n_links"))

@@ -93,7 +93,9 @@ def learn_languages(docs: DataFrame, longest_gram: int = 4, max_entries: int = 4
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where(F.isnotnull("lang"))
     total = F.sum("n").alias("n")
     words = labelled.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(total)
-    counted = words.mapInArrow(partial(_count_features, longest_gram), "lang string, feature bigint, n bigint, size int")
+    counted = words.mapInArrow(
+        partial(_count_features, longest_gram), "lang string, feature bigint, n bigint, size int"
+    )
     with Scratch() as scratch:
         features = scratch.store(counted.groupBy("lang", "size", "feature").agg(total))
         tables = scratch.store(features.groupBy("lang", "size").agg(F.sum("n").alias("total")))
@@ -148,9 +150,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_features(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words in _gathered(batches):
         spellings = Spellings(words["word"])
+        whole_words = string_hashes(words["word"]), np.ones(len(words), int)
         for size in range(_WORD, longest_gram + 1):
-            whole = size == _WORD
-            hashes, counts = (string_hashes(words["word"]), np.ones(len(words), int)) if whole else spellings.grams(size)
+            hashes, counts = whole_words if size == _WORD else spellings.grams(size)
             owners = words.select(["lang", "n"]).take(owners_of(counts))
             summed = _summed({"lang": owners["lang"], "feature": hashes.view(np.int64), "n": owners["n"]})
             yield from summed.append_column("size", [np.full(len(summed), size, np.int32)]).to_batches()

@@ -1,4 +1,4 @@
-"""What licences allow, and the evaluation of SPDX expressions such as `MIT OR (GPL-2.0 WITH Classpath-exception-2.0)`."""
+"""What licences allow, and the evaluation of SPDX expressions such as `MIT OR (GPL-2.0 AND Zlib)`."""
 
 import re
 from dataclasses import dataclass

@@ -118,7 +118,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int, scratch: Scratch) -> Data
     )
     earlier = suspects.select(F.col("rank").alias("earlier"), F.col("line").alias("earlier_line"))
     texts = lookup_join(lookup_join(pairs, earlier, "earlier"), suspects, "rank", origin=pairs)
-    return texts.where(_within(F.col("line"), F.col("earlier_line"), F.col("edited"), max_edits)).select("key", "line_no")
+    is_near = _within(F.col("line"), F.col("earlier_line"), F.col("edited"), max_edits)
+    return texts.where(is_near).select("key", "line_no")
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -133,7 +134,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     deletable = (at >= F.floor(last_gap / max_edits)) & (at < F.col("length"))
     more_gaps = F.array_append(gaps, F.greatest(at.cast("bigint") * max_edits, last_gap + 1)).alias("gaps")
 
-    levels = [lines.select("rank", F.encode("line", "UTF-32").alias("chars"), F.array().cast("array<bigint>").alias("gaps"))]
+    no_gaps = F.array().cast("array<bigint>").alias("gaps")
+    levels = [lines.select("rank", F.encode("line", "UTF-32").alias("chars"), no_gaps)]
     for _ in range(max_edits - 1):
         places = levels[-1].select("*", length.alias("length"), F.explode(F.sequence(F.lit(0), length)).alias("at"))
         levels.append(places.where(deletable).select("rank", _without(chars, at).alias("chars"), more_gaps))
@@ -205,7 +207,11 @@ def _without(chars: Column, at: Column) -> Column:
 def _chunk_hashes(chars: Column, length: Column, shift: int = 0) -> Column:
     """The hashes of the chunks of a text of `length` characters that starts at `shift`."""
     numbers = F.sequence(F.lit(0), F.floor(length / _CHUNK).cast("int"))
-    return bind(chars, lambda text: F.transform(numbers, lambda no: F.xxhash64(no, _chars(text, no * _CHUNK + shift, _CHUNK))))
+
+    def hashes(text: Column) -> Column:
+        return F.transform(numbers, lambda number: F.xxhash64(number, _chars(text, number * _CHUNK + shift, _CHUNK)))
+
+    return bind(chars, hashes)
 
 
 def _xor(hashes: Column) -> Column:
@@ -218,7 +224,8 @@ def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
     def rebuilt(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, no: F.when(~line.rlike(WORD), no)))
         staying = F.sort_array(F.coalesce(F.concat(blank, F.col(name)["line_nos"]), blank))
-        return F.struct(F.size(lines).alias("n_lines"), F.transform(staying, lambda no: F.get(lines, no)).alias("lines"))
+        left = F.transform(staying, lambda no: F.get(lines, no))
+        return F.struct(F.size(lines).alias("n_lines"), left.alias("lines"))
 
     joined = with_findings(docs, kept, {"key": row_key()}, name).withColumn(name, bind(_lines(), rebuilt))
     n_lines, lines = F.col(name)["n_lines"], F.col(name)["lines"]

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import run_heads
 from tillhouse.operators.joins import shuffle_partitions
 
+Consumer = Callable[[np.ndarray], pa.RecordBatch]
+
 PACKETS = "address int, n_records bigint, packet binary"
 
 _RECORDS_PER_BUCKET = 1 << 20
@@ -44,7 +46,7 @@ class Route:
         """In a task: the records as rows of `PACKETS`."""
         return self._pack(self._strides()[0], records)
 
-    def receive(self, packets: DataFrame, consume: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    def receive(self, packets: DataFrame, consume: Consumer, schema: str) -> DataFrame:
         """Call `consume` for each bucket that has records, in a task of its own, with all of them in any order."""
         for stride in self._strides()[1:]:
             packets = self._per_address(packets, partial(self._pack, stride), PACKETS)
@@ -69,7 +71,7 @@ class Route:
         addresses = targets[order[heads]].astype(np.int64) * stride + TaskContext.get().partitionId() % stride
         return pa.record_batch([addresses, counts, packets], schema=_ARROW_PACKETS)
 
-    def _per_address(self, packets: DataFrame, consume: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    def _per_address(self, packets: DataFrame, consume: Consumer, schema: str) -> DataFrame:
         def unpack(arrived):
             counts, size, codec = arrived["n_records"].to_pylist(), self.record.itemsize, pa.Codec("zstd")
             as_bytes, at = np.empty((sum(counts), size), np.uint8), 0

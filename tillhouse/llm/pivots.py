@@ -72,14 +72,17 @@ def _links(
         if np.sum(inside.sum(axis=0) ** 2) <= WORTHWHILE_SHARE * len(numbers) ** 2:
             for cell, here in enumerate(inside.T):
                 guests = (homes[here] != cell).astype(np.int64) << level
-                yield from _links(numbers[here], sets.filter(here), sizes[here], masks[here] | guests, level + 1, threshold)
+                members = numbers[here], sets.filter(here), sizes[here], masks[here] | guests
+                yield from _links(*members, level + 1, threshold)
             return
     near = threshold.allows(_differences(sets, np.arange(len(numbers))), sizes[:, None] + sizes)
     ones, others = np.nonzero(np.triu(near & (masks[:, None] & masks == 0), 1))
     yield numbers[ones], numbers[others]
 
 
-def _cells(sets: pa.Array, sizes: np.ndarray, candidates: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+def _cells(
+    sets: pa.Array, sizes: np.ndarray, candidates: np.ndarray, threshold: Threshold
+) -> tuple[np.ndarray, np.ndarray]:
     """Each set's home cell, and for each set and cell whether the set is at home or a guest there."""
     differences = _differences(sets, candidates)
     distances = 2 * differences / (sizes[:, None] + sizes[candidates] + differences)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import covered, offsets_of, owners_of, ranges, scramble, sums_between, window_hashes
+from tillhouse.llm.arrays import covered, offsets_of, ranges, scramble, sums_between, window_hashes
 from tillhouse.llm.batches import Spellings, Words, expose_package, text_slices, with_measures
 from tillhouse.llm.corpus import long_id, whole_text
 from tillhouse.llm.logistic import SparseRows, fit_logistic, platt_scaling, sigmoid

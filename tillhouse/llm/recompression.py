@@ -14,6 +14,9 @@ import numpy as np
 
 from tillhouse.llm.arrays import GOLDEN, run_heads, scramble
 
+# Per symbol: whether it starts a new one, and whether it could merge with an unseen one before it, or after it.
+Round = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 # A round of pairs makes the average symbol this much longer.
 _GROWTH = 4 / 3
 
@@ -55,16 +58,16 @@ def window_cores(words: np.ndarray, starts: np.ndarray, width: int) -> list[np.n
     return [np.concatenate(column) for column in zip(*cores)]
 
 
-def _pairs(symbols: np.ndarray, round_no: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which symbols start a new one, and which could merge with a neighbour before, or after, them."""
+def _pairs(symbols: np.ndarray, round_no: int) -> Round:
+    """A round that merges each left symbol with a right one after it. A bit of its name gives a symbol's side."""
     is_left = (symbols >> np.uint64(round_no // 2)) & np.uint64(1) == 1
     heads = np.ones(len(symbols), bool)
     heads[1:] = is_left[1:] | ~is_left[:-1]
     return heads, ~is_left, is_left
 
 
-def _runs(symbols: np.ndarray, words: np.ndarray | None, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As `_pairs`, for runs.
+def _runs(symbols: np.ndarray, words: np.ndarray | None, begins: np.ndarray) -> Round:
+    """A round that merges each run of equal symbols.
 
     In the first round nothing is known about a window's neighbours. Later the words just outside its
     interior are its own `words`, and they usually rule out that an equal symbol stands there.

@@ -120,11 +120,13 @@ def _tile(
 
     draw, block, other = F.xxhash64("node"), F.col("block"), F.col("other")
     side = F.when(block < other, 1 << level).when(block > other, 2 << level).otherwise(0)
-    in_tile = {"region": F.xxhash64("region", F.least(block, other), F.greatest(block, other)), "mask": F.col("mask") + side}
+    tile = F.xxhash64("region", F.least(block, other), F.greatest(block, other))
+    own_block = F.when(in_core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
+    blocks_to_meet = F.when(in_core, rim_blocks).otherwise(rim_blocks + core_blocks)
     tiles = (
         shaped.where(rim_blocks > 0)
-        .withColumn("block", F.when(in_core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), rim_blocks + F.when(in_core, 0).otherwise(core_blocks) - 1)))
-        .withColumns(in_tile)
+        .withColumn("block", own_block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+        .withColumns({"region": tile, "mask": F.col("mask") + side})
     )
     return tiles.select(*MEMBER), cores

@@ -51,7 +51,8 @@ class ShingleSets:
         counts = np.maximum(words.counts - width + 1, words.counts > 0)
         offsets = offsets_of(counts)
         hashes = np.empty(offsets[-1], np.uint64)
-        hashes[np.repeat(words.counts >= width, counts)] = window_hashes(words.hashes, width)[words.window_starts(width)]
+        full_width = window_hashes(words.hashes, width)[words.window_starts(width)]
+        hashes[np.repeat(words.counts >= width, counts)] = full_width
         for length in range(1, width):
             short = np.flatnonzero(words.counts == length)
             own_words = words.hashes[ranges(words.offsets[short], words.counts[short])]

@@ -63,7 +63,8 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     # Where ids are unique they say which row is meant, and a constant version costs nothing to ship.
     keys = {"doc": doc, "version": F.xxhash64("text") if ids < rows else F.lit(0).cast("bigint")}
     texts = [*(key.alias(name) for name, key in keys.items()), whole_text().alias("text")]
-    found, was_null, hot = free_name(docs, "found"), free_name(docs, "was_null"), KeySketch(docs.select(texts), list(keys))
+    found, was_null = free_name(docs, "found"), free_name(docs, "was_null")
+    hot = KeySketch(docs.select(texts), list(keys))
     route = Route(_STRETCH, buckets_for(docs, (size or 0) // _BYTES_PER_WORD))
     with Scratch() as scratch:
         # Two cores that agree by chance only cost a verification, so half of a name will do there.
