@@ -139,7 +139,8 @@ def test_a_failing_feed_stops_no_other_feed_but_stops_the_later_stages(spark, tm
 
 
 def test_a_record_that_is_too_long_lands_and_is_rejected_in_staging(spark, tmp_path, folder):
-    source = write_csv_source(tmp_path / "source", stores='Store_ID,City\r\nST-1,"a\r\nb"\r\nST-2,one cell,too many\r\n')
+    stores = 'Store_ID,City\r\nST-1,"a\r\nb"\r\nST-2,one cell,too many\r\n'
+    source = write_csv_source(tmp_path / "source", stores=stores)
     report = run_file_staging(spark, source, (folder / "lake").path, (folder / "staging").path, MONDAY)
     by_table = {row[0]: row[1:] for row in report.collect()}
     assert by_table["stg_stores"] == ("landed", 2, "loaded", 1, 1)
@@ -199,12 +200,14 @@ def test_reloading_one_table_never_moves_a_sale_to_another_store(spark, sources,
 
 def test_increments_admit_orphans_keep_stored_rows_and_end_like_a_full_refresh(spark, sources, tmp_path, folder):
     def staged(name, **changes):
-        return warehouse.source_as_staging(SourceTables(spark, write_source(tmp_path / name, **awkward.TABLES | changes)))
+        source = write_source(tmp_path / name, **awkward.TABLES | changes)
+        return warehouse.source_as_staging(SourceTables(spark, source))
 
     def fails_on_claims(table):
         return second(table).where(F.raise_error("stopped").isNull()) if table == "stg_warranty" else second(table)
 
-    store, (sales, claims, products) = Store(folder), (awkward.TABLES[f"feed_{f}"] for f in ("sales", "warranty", "products"))
+    store = Store(folder)
+    sales, claims, products = (awkward.TABLES[f"feed_{feed}"] for feed in ("sales", "warranty", "products"))
     first = staged("first", feed_sales=sales[::2], feed_warranty=claims[::2], feed_products=products[::2])
     second = staged("second", feed_sales=sales[1::2], feed_warranty=claims[1::2])
     add_to_warehouse(first, store, 1)
@@ -219,7 +222,8 @@ def test_increments_admit_orphans_keep_stored_rows_and_end_like_a_full_refresh(s
     assert store.superseded() == []
     whole = sources["awkward"]
     assert_same_rows(warehouse.warehouse_summary(store), defined_rows(whole, "warehouse_refresh"))
-    assert_same_rows(store.read("fact_warranty").drop("warranty_key", "sales_key"), defined_rows(whole, "fact_warranty"))
+    linked = store.read("fact_warranty").drop("warranty_key", "sales_key")
+    assert_same_rows(linked, defined_rows(whole, "fact_warranty"))
     waiting = report.where("table_name LIKE 'fact%'").select("table_name", "rows_waiting")
     assert_same_rows(waiting, defined_rows(whole, "load_audit").select(["table_name", "rows_dropped"]))
 

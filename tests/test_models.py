@@ -137,7 +137,8 @@ def test_test_labels_never_reach_the_forest(spark):
 
 
 def test_a_draw_of_training_rows_has_its_bound_and_the_shares_of_the_whole(spark):
-    counted = small_table(spark, [("many", 9000), *((f"one {n}", 1) for n in range(1000))], "name string, copies bigint")
+    rows = [("many", 9000), *((f"one {n}", 1) for n in range(1000))]
+    counted = small_table(spark, rows, "name string, copies bigint")
     assert drawn_rows(counted, 10_000).distinct().count() == 10_000
     drawn = drawn_rows(counted, 500)
     assert (drawn.count(), drawn.where("name = 'many'").count()) == (500, 450)
@@ -146,7 +147,8 @@ def test_a_draw_of_training_rows_has_its_bound_and_the_shares_of_the_whole(spark
 
 def test_neither_cores_nor_partitions_change_the_forest(spark, monkeypatch):
     chance = random.Random(11)
-    rows = small_table(spark, [(str(n), chance.choice("abcd"), *"xxxx", chance.randrange(2)) for n in range(300)], TRAINING_SCHEMA)
+    drawn = [(str(n), chance.choice("abcd"), *"xxxx", chance.randrange(2)) for n in range(300)]
+    rows = small_table(spark, drawn, TRAINING_SCHEMA)
     scores = []
     for cores in (2, 5):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
@@ -226,7 +228,8 @@ def test_a_stored_training_table_is_exported_and_can_be_trained_on(spark, plante
 
 
 def test_an_export_alone_trains_the_forest_and_its_markers_are_no_level(spark, folder):
-    rows = [(str(n), ["", ' a,"\r\n'][n % 2], ["N/A", "Hot", "Calm"][n % 3], "", *"xyz", int(n % 3 == 1)) for n in range(90)]
+    names, chipsets = ["", ' a,"\r\n'], ["N/A", "Hot", "Calm"]
+    rows = [(str(n), names[n % 2], chipsets[n % 3], "", *"xyz", int(n % 3 == 1)) for n in range(90)]
     with pytest.raises(MissingInputError, match="no export"):
         warranty_jobs.run_export_training(spark, folder.path)
     write_csv(small_table(spark, rows, TRAINING_SCHEMA.replace(",", ", product_name string,", 1)), folder)
@@ -241,7 +244,7 @@ def test_deciles_cut_through_equal_probabilities_and_the_copies_of_a_sale(shuffl
     written_out = pd.DataFrame([row[:3] for row in rows for _ in range(row[3])], columns=["id", "p", "y"])
     ordered = written_out.sort_values(["p", "id"], ascending=[False, True], ignore_index=True)
     expected = [
-        (tenth, len(own), own.y.sum(), own.p.min(), own.p.mean(), own.p.max(), own.y.mean(), own.y.mean() / ordered.y.mean())
+        (tenth, len(own), own.y.sum(), *own.p.agg(["min", "mean", "max"]), *own.y.mean() / [1, ordered.y.mean()])
         for tenth, own in ordered.groupby(10 * ordered.index // len(ordered) + 1)
     ]
     scored = small_table(shuffling_spark, rows, "sale_id string, probability double, is_claim int, copies bigint")

@@ -69,7 +69,8 @@ def test_top_products_are_trimmed_before_the_last_shuffle(plan_of):
 
 def test_a_fact_takes_one_sketch_of_its_feed_and_one_write(steps_of):
     steps = steps_of("fact_sales")
-    on_the_feed = [action for action, plan in steps if re.search(r"FileScan parquet \[[^]]*store_id#\d+,product_id", plan)]
+    scans_the_feed = re.compile(r"FileScan parquet \[[^]]*store_id#\d+,product_id").search
+    on_the_feed = [action for action, plan in steps if scans_the_feed(plan)]
     assert on_the_feed == ["collect", "parquet"]
     assert sum(action == "parquet" and "total_amount" in plan for action, plan in steps) == 1
 

@@ -13,7 +13,7 @@ FILES = [
     ("products_2.csv", "a", OLD, "Product_ID,Price\nP-1,999\n"),
     ("products_1.csv", "a", NEW, "Product_ID,Product_Name,Price\nP-1,Arc,10\nP-2,Fir,junk\nP-2,NA,3\nNA,Elm,1\n"),
     ("keyed_specs_1.json", "a", OLD, '[{"csv_product_name": "Arc", "chipset": "Zed"}, 5]'),
-    ("sales_1.csv", "a", OLD, SALES + "S1,18/01/2024,ST-1,P-1,2\nS2,soon,ST-1,P-2,1\nS3,,nowhere,P-1,1\nS4,,ST-1,NA,1\n"),
+    ("sales_1.csv", "a", OLD, SALES + "S1,18/01/2024,ST-1,P-1,2\nS2,soon,ST-1,P-2,1\nS3,,gone,P-1,1\nS4,,ST-1,NA,1\n"),
     ("warranty_1.csv", "a", OLD, "claim_id,sale_id\nC1,S2\nC1,S2\nC2,S3\nC3,S1,too long\n"),
     ("products_1.csv", "b", OLD, "Product_ID,Product_Name,Price\nP-1,Arc,7\n"),
     ("keyed_specs_1.json", "b", OLD, '[{"cut off'),

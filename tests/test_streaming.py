@@ -112,7 +112,14 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, folder
 
 @pytest.mark.parametrize(
     "job",
-    ["stream_sales_load", "stream_sales_dedupe", "stream_daily_revenue", "stream_customer_rfm", "stream_claim_status", "stream_claims_match"],
+    [
+        "stream_sales_load",
+        "stream_sales_dedupe",
+        "stream_daily_revenue",
+        "stream_customer_rfm",
+        "stream_claim_status",
+        "stream_claims_match",
+    ],
 )
 def test_a_stream_follows_a_source_that_grows_from_one_file_to_four(spark, tmp_path, folder, job):
     for source in growing_source(tmp_path / "source", awkward.TABLES, "feed_sales", "feed_warranty"):

@@ -77,7 +77,9 @@ def claim_vintages(spark: SparkSession, source: str) -> DataFrame:
     claimed = tables["feed_warranty"].groupBy("sale_id").agg(first_claim)
     lag, claim_age, age = F.col("claim_month") - F.col("month"), F.col("claim_age"), F.col("months_since")
     histogram = materialize(
-        sold.join(claimed, "sale_id", "left").groupBy("month", F.when(lag < 0, 0).otherwise(lag).alias("claim_age")).count()
+        sold.join(claimed, "sale_id", "left")
+        .groupBy("month", F.when(lag < 0, 0).otherwise(lag).alias("claim_age"))
+        .count()
     )
     last_month = histogram.agg(F.max("month")).first()[0] or 0
     return (

@@ -139,7 +139,7 @@ def risk_deciles(scored: DataFrame) -> DataFrame:
     size, claims = placed.agg(total(copies), total(copies, where=F.col(LABEL) == 1)).first()
     edges = F.lit([-(-tenths * size // 10) for tenths in range(11)])
     decile, rows = F.col("decile"), F.col("rows")
-    ends = (F.call_function("div", 10 * position, F.lit(max(size, 1))) + 1 for position in (before, before + copies - 1))
+    ends = (F.call_function("div", 10 * place, F.lit(max(size, 1))) + 1 for place in (before, before + copies - 1))
     shares = placed.withColumn("decile", F.explode(F.sequence(*ends).cast("array<int>"))).withColumn(
         "rows", F.least(before + copies, edges[decile]) - F.greatest(before, edges[decile - 1])
     )

@@ -108,7 +108,8 @@ def read_export(export: Location) -> DataFrame:
     require_columns(records, "sale_id", "product_name", *INPUTS, LABEL)
     inputs = (null_if_missing(F.col(name)).alias(name) for name in INPUTS)
     # The table has no null ids or names, so an empty cell there is empty text.
-    return records.fillna("", ["sale_id", "product_name"]).select("sale_id", "product_name", *inputs, F.col(LABEL).cast("int"))
+    named = records.fillna("", ["sale_id", "product_name"])
+    return named.select("sale_id", "product_name", *inputs, F.col(LABEL).cast("int"))
 
 
 def claim_label_balance(spark: SparkSession, source: str) -> DataFrame:

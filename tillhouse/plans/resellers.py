@@ -49,7 +49,11 @@ def reseller_consolidation(spark: SparkSession, source: str, output: str | None
         products = release.write_numbered("reseller_products", _products(listed, parsed["specs"]), "product_key")
         sales = release.write_numbered("reseller_sales", _sales(sold, products, tables["feed_stores"]), "sales_key")
         claims = release.write_numbered("reseller_warranty", _claims(claimed, sales), "warranty_key")
-    loads = {"reseller_products": (listed, products), "reseller_sales": (sold, sales), "reseller_warranty": (claimed, claims)}
+    loads = {
+        "reseller_products": (listed, products),
+        "reseller_sales": (sold, sales),
+        "reseller_warranty": (claimed, claims),
+    }
     run_all(
         spark,
         partial(store.report, "reseller_rejections", _rejections(chosen, parsed)),
@@ -57,7 +61,8 @@ def reseller_consolidation(spark: SparkSession, source: str, output: str | None
     )
     described = lookup_join(sales, products.select("product_key", "spec_chipset"), "product_key")
     counted = described.join(claims.groupBy("sales_key").count(), "sales_key", "left")
-    return decimals_as_doubles(counted.select(*_SALE_COLUMNS, "spec_chipset", F.zeroifnull("count").alias("claim_rows")))
+    claim_rows = F.zeroifnull("count").alias("claim_rows")
+    return decimals_as_doubles(counted.select(*_SALE_COLUMNS, "spec_chipset", claim_rows))
 
 
 def _parse(files: DataFrame, feed: str) -> DataFrame:
@@ -96,8 +101,8 @@ def _claims(claimed: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _rejections(chosen: DataFrame, parsed: dict[str, DataFrame]) -> DataFrame:
-    absent = chosen.where(F.isnull("file_name")).select("folder", F.format_string("no %s file", "feed").alias("problem"))
-    unreadable = parsed["specs"].where(F.isnull("element_no")).select(*FILE_KEY, F.lit("no JSON array").alias("problem"))
+    absent = chosen.where("file_name IS NULL").select("folder", F.format_string("no %s file", "feed").alias("problem"))
+    unreadable = parsed["specs"].where("element_no IS NULL").select(*FILE_KEY, F.lit("no JSON array").alias("problem"))
     found = [*(drops.rejections(parsed[feed]) for feed in _REQUIRED), absent, unreadable]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
 
@@ -109,7 +114,8 @@ def _load_counts(loads: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
         for table, both in loads.items()
         for loaded, rows in enumerate(both)
     )
-    per_record = reduce(DataFrame.union, marks).groupBy("folder", "table_name", "record_no").agg(F.sum("rows").alias("rows"))
+    records = reduce(DataFrame.union, marks).groupBy("folder", "table_name", "record_no")
+    per_record = records.agg(F.sum("rows").alias("rows"))
     return per_record.groupBy("folder", "table_name").agg(
         total("rows").alias("rows_loaded"), F.count_if(F.col("rows") == 0).alias("rows_dropped")
     )

@@ -5,6 +5,8 @@ the warehouse, and load once their product or their sale has.
 """
 
 import logging
+import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +64,9 @@ def run_warehouse_increment(spark: SparkSession, staging: str, warehouse: str, l
     return add_to_warehouse(Store.at(spark, staging).read, Store.at(spark, warehouse), load_no)
 
 
-def _add_rows(staged: Staging, sales: DataFrame, claims: DataFrame, store: Store, release: Release) -> dict[str, DataFrame]:
+def _add_rows(
+    staged: Staging, sales: DataFrame, claims: DataFrame, store: Store, release: Release
+) -> dict[str, DataFrame]:
     stored = dict(zip(KEYS, run_each(store.root.spark, store.read, KEYS)))
 
     def next_key(table: str) -> int:
@@ -72,7 +76,8 @@ def _add_rows(staged: Staging, sales: DataFrame, claims: DataFrame, store: Store
         return release.write_numbered(table + ADDED, rows, KEYS[table], next_key(table))
 
     unknown = _orphans(staged("stg_products"), product_id=stored["dim_product"]).dropna(subset="product_id")
-    described = dimensions.product_dimension(unknown, staged(SPECS_TABLE), stored["dim_category"], next_key("dim_product"))
+    specs, categories = staged(SPECS_TABLE), stored["dim_category"]
+    described = dimensions.product_dimension(unknown, specs, categories, next_key("dim_product"))
     new_products = release.write("dim_product" + ADDED, described)
     days = dimensions.date_dimension(staged("stg_sales"), staged("stg_warranty"))
     new_days = release.write("dim_date" + ADDED, days.join(stored["dim_date"], "date_key", "anti"))
@@ -99,4 +104,5 @@ def _orphans(rows: DataFrame, **masters: DataFrame) -> DataFrame:
     marked = rows
     for key, master in masters.items():
         marked = lookup_join(marked, master.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key, "left", rows)
-    return marked.where(F.array_contains(F.array(*(F.isnull(f"has_{key}") for key in masters)), True)).select(*rows.columns)
+    is_orphan = reduce(operator.or_, (F.isnull(f"has_{key}") for key in masters))
+    return marked.where(is_orphan).select(*rows.columns)

@@ -72,7 +72,8 @@ def newest_files(files: DataFrame, feeds: Mapping[str, Sequence[Column]]) -> Dat
 
 def with_texts(chosen: DataFrame, files: DataFrame) -> DataFrame:
     """The `file_text` of the files that were chosen by name alone; a file that is listed twice counts once."""
-    return files.join(chosen.select(*FILE_KEY), list(FILE_KEY)).groupBy(*FILE_KEY).agg(F.max("file_text").alias("file_text"))
+    listings = files.join(chosen.select(*FILE_KEY), list(FILE_KEY))
+    return listings.groupBy(*FILE_KEY).agg(F.max("file_text").alias("file_text"))
 
 
 def split_csv_files(files: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def read_documents(snapshot: Location) -> DataFrame:
 
 
 def read_catalogue(file: Location) -> DataFrame:
-    """A spec catalogue kept as one JSON object, from product name to document, as a table. A name's last entry counts."""
+    """One JSON object from product name to spec document, as a table. A name's last entry counts."""
     whole_file = file.spark.read.text(file.path, wholetext=True)
     entries = F.coalesce(member_list(F.col("value")), F.raise_error(f"{file.name} is not a JSON object"))
     listed = whole_file.select(F.posexplode(entries).alias("place", "entry")).select(

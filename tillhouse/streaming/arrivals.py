@@ -60,7 +60,8 @@ def backlog(tables: SourceTables, table: str, root: Location, batches: int) -> D
     # As a pattern, the path may name a single file as well as a folder.
     pattern = Location(root.spark, tables.location(table).path.removesuffix("t") + "[t]")
     files_per_batch = max(min(math.ceil(files / batches), files * _MAX_BATCH_BYTES // size), 1)
-    uncut = arriving(pattern, table, files_per_batch).where(~file.isin(json.loads(cut.locate("files.json").read_text())))
+    was_cut = file.isin(json.loads(cut.locate("files.json").read_text()))
+    uncut = arriving(pattern, table, files_per_batch).where(~was_cut)
     return arriving(cut.locate("pieces"), table, _PIECES_PER_BATCH).union(uncut)
 
 
