@@ -44,13 +44,12 @@ def long_id() -> Column:
 
 
 def row_key() -> Column:
-    """A number that tells documents apart even if their ids are null or equal. Repeated rows share it."""
-    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    """A struct that tells documents apart even if their ids are null or equal. Repeated rows share it.
 
-
-def standing() -> Column:
-    """A struct by which the earliest of some documents is the least: by id, with null last, then by `key`."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), long_id(), row_key().alias("key"))
+    It sorts from the earliest document to the latest: by id, with null last, and then by a hash of the text.
+    """
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), long_id(), text_hash).alias("key")
 
 
 def free_name(rows: DataFrame, name: str) -> str:

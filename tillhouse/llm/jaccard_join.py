@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import with_measures
-from tillhouse.llm.corpus import fetch, row_key, standing, whole_text
+from tillhouse.llm.corpus import fetch, row_key, whole_text
 from tillhouse.llm.islands import islands_by_parts, islands_by_rare_shingles
 from tillhouse.llm.regions import MEMBER, by_size, join_regions
 from tillhouse.llm.shingles import ShingleSets, Threshold
@@ -42,7 +42,7 @@ def jaccard_components(
     rows give no rows.
     """
     grouped = _group(docs, shingle_words, Threshold.of(similarity), task_members)
-    return grouped.select("standing.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    return grouped.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(
@@ -53,27 +53,26 @@ def drop_near_duplicates(
     Of rows that repeat an id and a text, any one stays.
     """
     grouped = _group(docs, shingle_words, Threshold.of(similarity), task_members)
-    outranked = grouped.where(F.col("standing.key") != F.col("leader.key")).select("standing.key").distinct()
-    distinct = docs.select(row_key().alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
+    outranked = grouped.where(F.col("key") != F.col("leader")).select("key").distinct()
+    distinct = docs.select(row_key(), F.struct("*").alias("document")).dropDuplicates(["key"])
     return without_partner(distinct, outranked, "key").select("document.*")
 
 
 def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_members: int) -> DataFrame:
-    """For each row its `standing`, that of its component's `leader`, `n_shingles` and `n_links`."""
+    """For each row its `key`, that of its component's `leader`, `n_shingles` and `n_links`."""
     if shingle_words < 1 or task_members < 2:
         raise ValueError("A shingle needs at least one word, and a task at least two members")
-    texts = docs.select(standing().alias("standing"), whole_text().alias("text"))
-    keyed = texts.select("standing.key", "text")
+    texts = docs.select(row_key(), whole_text().alias("text"))
     with Scratch() as scratch:
         described = with_measures(texts, partial(_describe, shingle_words), "digest bigint, n_shingles bigint")
         rows = scratch.store(described.drop("text"))
-        copies = F.min("standing").alias("first"), F.count("*").alias("copies")
+        copies = F.min("key").alias("first"), F.count("*").alias("copies")
         sets = rows.where("n_shingles > 0").groupBy(*_SET).agg(*copies)
         nodes = scratch.store(sets.withColumn("node", F.monotonically_increasing_id()))
         n_shingles = nodes.agg(F.sum("n_shingles")).first()[0] or 0
 
-        islands = islands_by_parts(keyed, shingle_words, threshold, n_shingles).toDF("digest", "region")
-        members = scratch.store(_members(keyed, scratch.store(nodes.join(islands, "digest")), shingle_words))
+        islands = islands_by_parts(texts, shingle_words, threshold, n_shingles).toDF("digest", "region")
+        members = scratch.store(_members(texts, scratch.store(nodes.join(islands, "digest")), shingle_words))
         small, large = by_size(members, task_members, scratch)
         if large is not None:
             parted = large.join(islands_by_rare_shingles(large, threshold, scratch), "node")
@@ -82,8 +81,8 @@ def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_membe
         links = join_regions(members, threshold, task_members, scratch)
 
         grouped = lookup_join(rows, scratch.store(_with_leaders(nodes, links, scratch)), _SET, "left").select(
-            "standing",
-            F.coalesce("leader", "standing").alias("leader"),
+            "key",
+            F.coalesce("leader", "key").alias("leader"),
             "n_shingles",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
@@ -97,7 +96,7 @@ def _describe(shingle_words: int, texts: pa.Array) -> dict:
 
 def _members(keyed: DataFrame, islanders: DataFrame, shingle_words: int) -> DataFrame:
     """The nodes that lie on an island, each with the shingles of its first document."""
-    wanted = islanders.select("first.key", "region", "node", "n_shingles", "copies")
+    wanted = islanders.select(F.col("first").alias("key"), "region", "node", "n_shingles", "copies")
     texts = fetch(keyed, wanted, ["key"]).dropDuplicates(["key"])
     shingled = with_measures(
         texts, lambda some: {"shingles": ShingleSets.of(some, shingle_words).as_lists()}, "shingles array<bigint>"

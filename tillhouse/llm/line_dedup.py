@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, bind, fetch, free_name, row_key, standing, whole_text, with_findings
+from tillhouse.llm.corpus import WORD, bind, fetch, free_name, row_key, whole_text, with_findings
 from tillhouse.operators.joins import lookup_join, shuffle_partitions
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.files import Scratch
@@ -41,11 +41,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1
     """
     if max_edits < 0:
         raise ValueError(f"The number of edits must not be negative, as {max_edits} is")
-    plain = docs.select(standing().alias("standing"), "text").select("standing.*", "text")
+    plain = docs.select(row_key(), "text")
     lines = plain.select("*", F.posexplode(_lines()).alias("line_no", "line")).where(F.col("line").rlike(WORD))
     hashed = lines.withColumn("length", F.length("line")).select(
         F.unhex(F.md5("line")).alias("line_id"),
-        F.struct("lacks_id", "doc_id", "key", "line_no").alias("place"),
+        F.struct("key", "line_no").alias("place"),
         F.when(F.col("length") >= min_length, _segment_keys(max_edits)).alias("segments"),
     )
     with Scratch() as scratch:
@@ -89,9 +89,9 @@ def _suspects(plain: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFram
     def picked(lines: Column) -> Column:
         return F.transform("line_nos", lambda no: F.struct(no.alias("line_no"), F.get(lines, no).alias("line")))
 
-    lines = fetch(plain, wanted, ["key"]).select("lacks_id", "doc_id", "key", F.inline(bind(_lines(), picked)))
+    lines = fetch(plain, wanted, ["key"]).select("key", F.inline(bind(_lines(), picked)))
     distinct = scratch.store(lines.distinct())
-    return number_rows(distinct, "rank", ["lacks_id", "doc_id", "key", "line_no"])
+    return number_rows(distinct, "rank", ["key", "line_no"])
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
