@@ -68,8 +68,11 @@ def fit_quality_model(
     """
     expose_package(docs.sparkSession)
     quality, draw = F.col("quality").cast("double"), seeded_hash("doc_id", seed, "quality")
+    usable = labels.where(F.isnotnull("doc_id") & quality.isin(0, 1))
+    # Only the lowest hashes can be drawn, so about twice as many ids as wanted are shuffled and not all.
+    share = 2 * max_training_rows / max(usable.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
     drawn = (
-        labels.where(F.isnotnull("doc_id") & quality.isin(0, 1))
+        usable.where(draw / 2.0**64 + 0.5 <= share)
         .groupBy(long_id())
         .agg(F.avg(quality).alias("label"))
         .where(F.col("label").isin(0, 1))
