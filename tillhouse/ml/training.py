@@ -1,5 +1,7 @@
 """What the classifiers have in common: the hold-out split, the forest's settings and scoring."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +13,7 @@ from tillhouse.operators.sampling import exact_sample
 
 SEED = 42
 TEST_SHARE = 0.2
+_TREES, _DEPTH = 100, 30
 
 # MLlib draws each tree's bootstrap by partition, so the count is fixed and never follows the cluster.
 FOREST_PARTITIONS = 8
@@ -29,13 +32,19 @@ def with_split(
     return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def random_forest(label: str) -> RandomForestClassifier:
-    """A forest of 100 trees, as deep as Spark allows."""
+def random_forest(label: str, n_features: int) -> RandomForestClassifier:
+    """A forest of 100 trees, as deep as Spark allows.
+
+    A split picks the best of about √n features. On rare indicators a tree is a mere chain of splits,
+    and all trees would spend them on the same few winners, so a very wide input gets fewer choices.
+    """
+    width = max(n_features, 1)
+    choices = math.ceil(min(math.sqrt(width), 2 * _TREES * _DEPTH / width))
     return RandomForestClassifier(
         labelCol=label,
-        numTrees=100,
-        maxDepth=30,
-        featureSubsetStrategy="sqrt",
+        numTrees=_TREES,
+        maxDepth=_DEPTH,
+        featureSubsetStrategy=str(choices),
         cacheNodeIds=True,
         seed=SEED,
     )
