@@ -26,8 +26,9 @@ _ARROW_PACKETS = pa.schema({"address": pa.int32(), "n_records": pa.int64(), "pac
 
 
 def buckets_for(rows: DataFrame, n_records: int) -> int:
-    """Enough buckets to fill the session's partitions, and for each to fit in a worker's memory."""
-    return max(shuffle_partitions(rows), n_records // _RECORDS_PER_BUCKET)
+    """The same number of buckets for each of the session's partitions, enough for one to fit in a worker's memory."""
+    partitions = shuffle_partitions(rows)
+    return partitions * (n_records // (partitions * _RECORDS_PER_BUCKET) + 1)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Route:
         return self._pack(self._strides()[0], records)
 
     def receive(self, packets: DataFrame, consume: Consumer, schema: str) -> DataFrame:
-        """Call `consume` for each bucket that has records, in a task of its own, with all of them in any order."""
+        """Call `consume` once for each bucket that has records, with all of them in any order."""
         for stride in self._strides()[1:]:
             packets = self._per_address(packets, partial(self._pack, stride), PACKETS)
         return self._per_address(packets, consume, schema)
@@ -81,4 +82,5 @@ class Route:
                 at += count
             return pa.Table.from_batches([consume(as_bytes.reshape(-1).view(self.record))])
 
-        return packets.repartitionById(self.buckets, "address").groupBy("address").applyInArrow(unpack, schema)
+        dealt_in_turn = packets.repartitionById(shuffle_partitions(packets), "address")
+        return dealt_in_turn.groupBy("address").applyInArrow(unpack, schema)
