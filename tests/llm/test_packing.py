@@ -1,4 +1,5 @@
 import zlib
+from collections import defaultdict
 from itertools import chain
 
 import numpy as np
@@ -44,12 +45,12 @@ def test_no_rows_give_no_pieces(spark):
     assert assemble_sequences(pack_documents(corpus(spark, []), tokenizer_file(PACKING_TOKENIZER), 2), 0).count() == 0
 
 
-def test_every_id_of_the_corpus_lies_in_one_piece(spark):
+def test_every_id_of_the_corpus_lies_in_one_piece_in_the_order_of_its_file(spark):
     source = generated_source("sf0.01")
     docs = source_rows(source, "documents")
     encoded = library_ids(tokenizer_file(PACKING_TOKENIZER), (doc["text"] for doc in docs), 2)
     ids = {doc["doc_id"]: own for doc, own in zip(docs, encoded)}
-    position, done = 0, dict.fromkeys(ids, 0)
+    position, done = 0, defaultdict(int)
     for piece in packed_pieces(spark, source).orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
         assert (piece.sequence_id, piece.offset) == divmod(position, 4096) and piece.offset + piece.length <= 4096
@@ -57,4 +58,4 @@ def test_every_id_of_the_corpus_lies_in_one_piece(spark):
         assert piece.ids_crc32 == zlib.crc32(np.array(own[piece.start :][: piece.length], "<u4").tobytes())
         position += piece.length
         done[piece.doc_id] += piece.length
-    assert done == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert list(done.items()) == [(doc_id, len(own)) for doc_id, own in ids.items()]

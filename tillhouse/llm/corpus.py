@@ -15,17 +15,22 @@ from tillhouse.sources.feeds import SourceTables
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Below this size per core a table is likely to be one Parquet row group, which one task would read.
-_BYTES_PER_CORE = 4 << 20
+# A file of this size is likely to be one Parquet row group, which a single task would read.
+_SMALL_FILE_BYTES = 64 << 20
 _LEAST_BYTES_PER_TASK = 256 << 10
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The `documents` table of a source folder. A small one is dealt out so that all cores get work."""
+    """The `documents` table of a source folder. One small file is dealt out to the cores, in its own order."""
     docs = SourceTables(spark, source).as_delivered("documents")
-    size, cores = estimated_bytes(docs), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return docs.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_CORE else docs
+    size = estimated_bytes(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size > _SMALL_FILE_BYTES or len(docs.inputFiles()) > 1:
+        return docs
+    place, rows_per_task = free_name(docs, "place"), docs.count() // tasks + 1
+    placed = docs.withColumn(place, docs.metadataColumn("_metadata")["row_index"])
+    dealt = placed.repartitionById(tasks, (F.col(place) / rows_per_task).cast("int"))
+    return dealt.sortWithinPartitions(place).drop(place)
 
 
 def read_labels(spark: SparkSession, source: str) -> DataFrame:

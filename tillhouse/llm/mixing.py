@@ -118,7 +118,7 @@ def _budgets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
             summed.groupBy("group")
             .agg(F.sum(size).alias("source_size"), F.min("before").alias("source_start"))
             .join(given, "group", "left")
-            .withColumn("weight", F.greatest("weight", F.lit(0.0)))
+            .withColumn("weight", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)))
         )
         level = _size_per_weight(sources, share, max_epochs)
         shared = F.when(F.col("weight") > 0, F.least(F.col("weight") * level, source_size * max_epochs))
