@@ -10,6 +10,8 @@ interior that is still long enough is the window's core: equal windows have equa
 neighbouring windows often share one.
 """
 
+import math
+
 import numpy as np
 
 from tillhouse.llm.arrays import GOLDEN, run_heads, scramble
@@ -28,17 +30,20 @@ def window_cores(words: np.ndarray, starts: np.ndarray, width: int) -> list[np.n
     the core's name, the start of the first window, and the number of windows.
     """
     least_words = max(width // 3, 1)
+    # Each symbol `begins` at a word. The windows from `first` to `stop` have the interior from `low` to `high`.
     symbols, begins = words, np.arange(len(words) + 1, dtype=np.int32)
     first = starts.astype(np.int32)
     stop, low, high = first + 1, first, first + width - 1
     cores = []
 
     def settle(chosen: np.ndarray | slice) -> None:
+        """Make the current interior of some windows their core, and name it by its symbols."""
         sums = np.cumsum(symbols)
         names = scramble(sums[high[chosen]] - sums[low[chosen]] + symbols[low[chosen]] * GOLDEN)
         cores.append((names, first[chosen], stop[chosen] - first[chosen]))
 
-    for round_no in range(2 * max(int(np.log(width / 4) / np.log(_GROWTH)), 0)):
+    # Rounds go on until the average symbol is as long as the shortest core.
+    for round_no in range(2 * math.ceil(math.log(least_words, _GROWTH))):
         if round_no % 2:
             heads, open_before, open_after = _pairs(symbols, round_no)
         else:
@@ -49,6 +54,7 @@ def window_cores(words: np.ndarray, starts: np.ndarray, width: int) -> list[np.n
         long_enough = begins[new_high + 1] - begins[new_low] >= least_words
         settle(np.flatnonzero(~long_enough))
 
+        # Neighbouring windows whose interiors have become the same go on as one.
         first, stop, low, high = (column[long_enough] for column in (first, stop, new_low, new_high))
         differs = run_heads(low, high)
         differs[1:] |= first[1:] != stop[:-1]
