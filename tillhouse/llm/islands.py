@@ -89,28 +89,37 @@ def _islands(links: DataFrame) -> DataFrame:
     return followers.union(followers.select("root", "root").distinct()).toDF("node", "island")
 
 
-def _part_keys(sets: ShingleSets, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the sets' fullest parts, and the set that holds each.
+def _size_classes(sizes: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets are dealt into parts, some twice, and the greatest size of the class each is dealt for.
 
-    The number of parts follows from the size class of the smaller set of a pair, so a set is dealt
-    for its own class and for that of its smallest possible partner.
+    The number of parts follows from the size class of the smaller set of a pair. So a set is dealt
+    for its own class and for that of its smallest possible partner, which is at most one lower.
     """
     tops = [1]
-    while tops[-1] < sets.sizes.max():
+    while tops[-1] < sizes.max():
         tops.append(max(int(tops[-1] * _LEAST_CLASS_RATIO), tops[-1] * threshold.whole // threshold.shared) + 1)
-    own_class = np.searchsorted(tops, sets.sizes)
-    lower_class = np.searchsorted(tops, -(-sets.sizes * threshold.shared // threshold.whole))
-    filled, straddling = np.flatnonzero(sets.sizes), np.flatnonzero(lower_class < own_class)
-    dealt = np.concatenate([filled, straddling])
-    classes = np.concatenate([own_class[filled], lower_class[straddling]])
+    smallest_partners = -(-sizes * threshold.shared // threshold.whole)
+    own, lower = (np.array(tops)[np.searchsorted(tops, size)] for size in (sizes, smallest_partners))
+    filled, straddling = np.flatnonzero(sizes), np.flatnonzero(lower < own)
+    return np.concatenate([filled, straddling]), np.concatenate([own[filled], lower[straddling]])
+
+
+def _part_keys(sets: ShingleSets, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the sets' fullest parts, and the set that holds each.
 
-    n_keys = np.array(tops)[classes] * (threshold.whole - threshold.shared) // threshold.shared + 1
+    Two linked sets differ in at most d parts, so the fullest part on which they agree is among the
+    d + 1 fullest of each.
+    """
+    dealt, tops = _size_classes(sets.sizes, threshold)
+    n_keys = tops * (threshold.whole - threshold.shared) // threshold.shared + 1
     n_parts, sizes = (n_keys * _PARTS_PER_KEY).astype(np.int64), sets.sizes[dealt]
     first_parts, deals = offsets_of(n_parts), owners_of(n_parts)
+
+    # A shingle's leading bits choose its part. A part's key covers its class, its number and its shingles.
     shingles = sets.hashes[ranges(offsets_of(sets.sizes)[dealt], sizes)]
     own_parts = (shingles >> np.uint64(33)).view(np.int64) * np.repeat(n_parts, sizes) >> 31
     parts = np.repeat(first_parts[:-1], sizes) + own_parts
-    contents = ((classes[deals] << 32) + np.arange(len(deals)) - first_parts[deals]).view(np.uint64) * GOLDEN
+    contents = ((tops[deals] << 32) + np.arange(len(deals)) - first_parts[deals]).view(np.uint64) * GOLDEN
     np.add.at(contents, parts, shingles)
 
     emptiness = 255 - np.minimum(np.bincount(parts, minlength=len(deals)), 255)
@@ -119,7 +128,11 @@ def _part_keys(sets: ShingleSets, threshold: Threshold) -> tuple[np.ndarray, np.
 
 
 def _link_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys and one holder of each; and the sets that keys tie to a lower one, and the lowest such."""
+    """Tie together the holders of equal keys.
+
+    Returns the distinct keys and one holder of each, and then followers and their leaders: every
+    holder that is tied to a lower one, and the lowest that it is tied to.
+    """
     order = np.argsort(keys)
     keys, holders = keys[order], holders[order]
     is_first = run_heads(keys)

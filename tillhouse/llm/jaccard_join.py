@@ -105,6 +105,7 @@ def _members(keyed: DataFrame, islanders: DataFrame, shingle_words: int) -> Data
 
 
 def _with_leaders(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each set, the key of the earliest document that links lead to, and how many rows it links with."""
     counts = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     rooted = counts.join(connected_components(links.select("node", "root")), "node", "left")
     root = F.coalesce("root", "node").alias("root")

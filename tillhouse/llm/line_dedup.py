@@ -1,30 +1,20 @@
 """Removing lines that repeat an earlier line up to a few typos, with plain Spark expressions.
 
-Two lines within k edits become equal when up to k characters are deleted from each (Bocek et al.,
-"Fast Similarity Search in Large Dictionaries", 2007). So each line emits all such variants as
-hashed keys, equal keys are joined, the edit distance is verified, and the earliest line stays.
-
-Three things keep that small. Equal lines are reduced to their first place before anything else.
-A line emits variants only if another line has one of its k + 1 segments, which k edits cannot all
-touch. And each key is reduced to its earliest line before the join, so no pairs multiply.
+Equal lines are first reduced to their earliest place. The distinct ones then go through a
+deletion-neighbourhood join (`deletion_join`), and of lines within the bound the earliest stays.
+A line emits its variants only if another has one of its k + 1 segments. That loses no match,
+since k edits cannot touch them all.
 """
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, bind, fetch, free_name, row_key, whole_text, with_findings
-from tillhouse.operators.joins import lookup_join, shuffle_partitions
+from tillhouse.llm.deletion_join import near_repeats
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.files import Scratch
 
-# Lines are cut as UTF-32, where finding a character takes no scan from the start.
-_CHAR_BYTES = 4
-# A key is the XOR of the hashes of a text's chunks, so a deletion rehashes one chunk, not the line.
-_CHUNK = 256
-
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 16) -> DataFrame:
     """Remove from each `text` the lines that are within `max_edits` characters of an earlier line.
@@ -51,12 +41,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1
     with Scratch() as scratch:
         distinct = hashed.groupBy("line_id").agg(F.min("place").alias("place"), F.first("segments").alias("segments"))
         firsts = scratch.store(distinct.select("place.key", "place.line_no", "segments"))
-        verdicts = firsts.select("key", F.col("line_no").alias("first"))
+        verdicts, staying = firsts.select("key", F.col("line_no").alias("first")), F.collect_list("first")
         if max_edits:
-            near = _near_repeats(_suspects(plain, firsts, scratch), max_edits, scratch)
-            verdicts = verdicts.unionByName(near.toDF("key", "near"), allowMissingColumns=True)
-        staying = F.collect_list("first")
-        staying = F.array_except(staying, F.collect_list("near")) if max_edits else staying
+            repeats = near_repeats(_suspects(plain, firsts, scratch), max_edits, scratch)
+            near = repeats.select("key", F.col("line_no").alias("near"))
+            verdicts = verdicts.unionByName(near, allowMissingColumns=True)
+            staying = F.array_except(staying, F.collect_list("near"))
         kept = scratch.keep(scratch.store(verdicts.groupBy("key").agg(staying.alias("line_nos"))))
     return _rebuild(docs, kept)
 
@@ -94,131 +84,8 @@ def _suspects(plain: DataFrame, firsts: DataFrame, scratch: Scratch) -> DataFram
     return number_rows(distinct, "rank", ["key", "line_no"])
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """The `key` and `line_no` of each suspect that has an earlier one within the bound."""
-    spread = suspects.select("rank", "line").repartition(shuffle_partitions(suspects), "rank")
-    variants = scratch.store(_variants(spread, max_edits))
-    spans = variants.groupBy("variant").agg((F.min("rank") < F.max("rank")).alias("is_shared"))
-    shared = scratch.store(spans.where("is_shared").select("variant"))
-    contested = scratch.store(lookup_join(variants, shared, "variant", "semi"))
-
-    offered, asked = _meeting_keys(max_edits)
-    offers = contested.select(F.explode(offered).alias("meeting"), F.struct("rank", "gaps").alias("other"))
-    asks = contested.select(F.explode(asked).alias("meeting"), "rank", "gaps")
-    met = lookup_join(asks, offers.groupBy("meeting").agg(F.min("other").alias("other")), "meeting")
-    both_gaps = F.concat("gaps", "other.gaps")
-    edited = F.struct(
-        F.coalesce(F.floor(F.array_min(both_gaps) / max_edits), F.lit(0)).cast("int").alias("start"),
-        F.coalesce(F.floor(F.array_max(both_gaps) / max_edits) + F.size("gaps"), F.lit(0)).cast("int").alias("end"),
-    )
-    pairs = scratch.store(
-        met.where(F.col("other.rank") < F.col("rank"))
-        .groupBy("rank", F.col("other.rank").alias("earlier"))
-        .agg(F.min(edited).alias("edited"))
-    )
-    earlier = suspects.select(F.col("rank").alias("earlier"), F.col("line").alias("earlier_line"))
-    texts = lookup_join(lookup_join(pairs, earlier, "earlier"), suspects, "rank", origin=pairs)
-    is_near = _within(F.col("line"), F.col("earlier_line"), F.col("edited"), max_edits)
-    return texts.where(is_near).select("key", "line_no")
-
-
-def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The key of every `variant` of every line, and the `gaps` that its deletions left.
-
-    A gap is its position in the variant times `max_edits`, plus the number of earlier gaps there.
-    """
-    chars, gaps, at = F.col("chars"), F.col("gaps"), F.col("at")
-    length = (F.octet_length(chars) / _CHAR_BYTES).cast("int")
-    last_gap = F.coalesce(F.array_max(gaps), F.lit(-1))
-    # Deleting from left to right gives each set of deletions once.
-    deletable = (at >= F.floor(last_gap / max_edits)) & (at < F.col("length"))
-    more_gaps = F.array_append(gaps, F.greatest(at.cast("bigint") * max_edits, last_gap + 1)).alias("gaps")
-
-    no_gaps = F.array().cast("array<bigint>").alias("gaps")
-    levels = [lines.select("rank", F.encode("line", "UTF-32").alias("chars"), no_gaps)]
-    for _ in range(max_edits - 1):
-        places = levels[-1].select("*", length.alias("length"), F.explode(F.sequence(F.lit(0), length)).alias("at"))
-        levels.append(places.where(deletable).select("rank", _without(chars, at).alias("chars"), more_gaps))
-    spelled_out = reduce(DataFrame.unionByName, levels).select("rank", _xor(_chunk_hashes(chars, length)), "gaps")
-
-    # The last deletion is never spelled out: the chunks before it stay, and those after it shift by one.
-    def chunks(staying: Column, shifted: Column) -> Column:
-        def around(_: Column, number: Column) -> Column:
-            others = F.concat(F.slice(staying, 1, number), F.slice(shifted, number + 2, F.size(shifted)))
-            piece = _chars(chars, number * _CHUNK, _CHUNK + 1)
-            return F.struct(number.alias("chunk"), piece.alias("piece"), _xor(others).alias("others"))
-
-        return F.transform(staying, around)
-
-    both = F.array(_chunk_hashes(chars, length - 1), _chunk_hashes(chars, length - 1, shift=1))
-    rehashed = F.xxhash64("chunk", _without(F.col("piece"), F.col("within"))).bitwiseXOR(F.col("others"))
-    piece_length = F.least((F.octet_length("piece") / _CHAR_BYTES).cast("int"), F.lit(_CHUNK))
-    hashed_only = (
-        levels[-1]
-        .where(length > 0)
-        .select("rank", "gaps", length.alias("length"), F.inline(bind(both, lambda known: chunks(known[0], known[1]))))
-        .withColumn("within", F.explode(F.sequence(F.lit(0), piece_length - 1)))
-        .withColumn("at", F.col("chunk") * _CHUNK + F.col("within"))
-        .where(deletable)
-        .select("rank", rehashed.alias("variant"), more_gaps)
-    )
-    return hashed_only.union(spelled_out)
-
-
-def _meeting_keys(max_edits: int) -> tuple[Column, Column]:
-    """The keys under which a variant is offered, and those under which it asks for an earlier one.
-
-    A gap that both sides have is one substitution, and any other gap one insertion or deletion.
-    So a key names how many gaps the offer has, and as many shared ones as the bound then demands.
-    """
-    counts = range(max_edits + 1)
-
-    def keys(own: int, offer: int, shared: int) -> list[Column]:
-        picks = combinations([F.get("gaps", index) for index in range(own)], shared)
-        return [F.xxhash64("variant", F.lit(offer), *picked) for picked in picks]
-
-    def by_own_gaps(lists: list[list[Column]]) -> Column:
-        return F.coalesce(*(F.when(F.size("gaps") == own, F.array(*listed)) for own, listed in enumerate(lists)))
-
-    offered = [[key for shared in range(own + 1) for key in keys(own, own, shared)] for own in counts]
-    asked = [[key for offer in counts for key in keys(own, offer, max(own + offer - max_edits, 0))] for own in counts]
-    return by_own_gaps(offered), by_own_gaps(asked)
-
-
-def _within(line: Column, other: Column, edited: Column, max_edits: int) -> Column:
-    """True if two lines agree outside the `edited` stretch of the first, and are within the bound inside it.
-
-    Spark's `levenshtein` takes quadratic time even with a bound, so it is given only that stretch.
-    """
-    head, tail = edited["start"], F.length(line) - edited["end"]
-    middles = (F.substring(text, head + 1, F.length(text) - head - tail) for text in (line, other))
-    ends_agree = (F.left(line, head) == F.left(other, head)) & (F.right(line, tail) == F.right(other, tail))
-    return ends_agree & (F.length(other) >= head + tail) & (F.levenshtein(*middles, max_edits) >= 0)
-
-
-def _chars(chars: Column, start: Column, count: int) -> Column:
-    return F.substring(chars, start * _CHAR_BYTES + 1, count * _CHAR_BYTES)
-
-
-def _without(chars: Column, at: Column) -> Column:
-    return F.overlay(chars, F.lit(b""), at * _CHAR_BYTES + 1, _CHAR_BYTES)
-
-
-def _chunk_hashes(chars: Column, length: Column, shift: int = 0) -> Column:
-    """The hashes of the chunks of a text of `length` characters that starts at `shift`."""
-    numbers = F.sequence(F.lit(0), F.floor(length / _CHUNK).cast("int"))
-
-    def hashes(text: Column) -> Column:
-        return F.transform(numbers, lambda number: F.xxhash64(number, _chars(text, number * _CHUNK + shift, _CHUNK)))
-
-    return bind(chars, hashes)
-
-
-def _xor(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, value: so_far.bitwiseXOR(value))
-
-
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Join each document's blank lines and the `line_nos` that it keeps into its new text."""
     name = free_name(docs, "kept")
 
     def rebuilt(lines: Column) -> Column:

@@ -86,6 +86,7 @@ def _place(large: DataFrame, threshold: Threshold, level: int) -> DataFrame:
 
 
 def _worthwhile_splits(placed: DataFrame) -> DataFrame:
+    """The regions whose cells, guests included, leave clearly fewer pairs than the region has."""
     cells = placed.select("region", "home", F.explode("cells").alias("cell")).groupBy("region", "cell")
     sizes = cells.agg(F.count("*").alias("n"), F.count_if(F.col("home") == F.col("cell")).alias("at_home"))
     share = F.sum(F.pow("n", 2)) / F.pow(F.sum("at_home"), 2)
@@ -93,6 +94,7 @@ def _worthwhile_splits(placed: DataFrame) -> DataFrame:
 
 
 def _cells(placed: DataFrame, level: int) -> DataFrame:
+    """The cells as the next level's regions, with their guests marked."""
     as_guest = F.when(F.col("cell") != F.col("home"), 1 << level).otherwise(0)
     in_cell = {"region": F.xxhash64("region", "cell"), "mask": F.col("mask") + as_guest}
     return placed.withColumn("cell", F.explode("cells")).withColumns(in_cell).select(*MEMBER)

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners_of, ranges, run_heads, scramble, sums_between, window_hashes
-from tillhouse.llm.batches import Words, expose_package, sliced, text_bytes, with_measures
+from tillhouse.llm.arrays import owners_of, ranges, run_heads, scramble, window_hashes
+from tillhouse.llm.batches import Words, expose_package, sliced, with_measures
 from tillhouse.llm.corpus import free_name, long_id, whole_text, with_findings
 from tillhouse.llm.packets import PACKETS, Route, buckets_for
 from tillhouse.llm.recompression import window_cores
+from tillhouse.llm.spans import SPAN_LIST, flat_spans, span_lists, without_words
 from tillhouse.operators.joins import KeySketch
 from tillhouse.sources.files import Scratch
 
@@ -35,11 +36,14 @@ _STRETCH = np.dtype(
         ("decided", "?"),
     ]
 )
-_SPANS = "doc bigint, version bigint, spans array<struct<start int, stop int>>"
+_SPANS = f"doc bigint, version bigint, spans {SPAN_LIST}"
 _LAST_ID = 2**63 - 1
 # Few texts have more than a word in this many bytes.
 _BYTES_PER_WORD = 5
 
+# From a batch and its words: the name, first position and length of each stretch of windows.
+Namer = Callable[[pa.RecordBatch, Words], list[np.ndarray]]
+# From each stretch's document, and the earliest and latest that have its name: whether it is accepted.
 Judge = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -75,7 +79,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     suspects = with_findings(docs, revealed, keys, found, hot).select(*texts, F.col(found)["spans"].alias("spans"))
     repeated = _matching(suspects.dropna(), partial(_windows, window_words), _in_an_earlier, route, name_bits=64)
     marked = with_findings(docs, repeated, keys, found, hot).withColumn(was_null, F.isnull("text"))
-    added = "text string, n_words bigint, n_removed bigint, removed array<struct<start int, stop int>>"
+    added = f"text string, n_words bigint, n_removed bigint, removed {SPAN_LIST}"
     cut = with_measures(marked, partial(_cut, window_words), added, F.col(found)["spans"])
     return cut.withColumn("text", F.when(~F.col(was_null), F.col("text"))).drop(found, was_null)
 
@@ -86,8 +90,8 @@ def _cores(width: int, docs: pa.RecordBatch, words: Words) -> list[np.ndarray]:
 
 def _windows(width: int, docs: pa.RecordBatch, words: Words) -> list[np.ndarray]:
     """The revealed windows, each named by all of its words."""
-    starts, stops = _span_positions(docs["spans"], words.offsets)
-    positions = ranges(starts, stops - starts)
+    owners, starts, stops = flat_spans(docs["spans"])
+    positions = ranges(words.offsets[owners] + starts, stops - starts)
     names = window_hashes(words.hashes, width)[positions]
     heads = np.flatnonzero(run_heads(names, owners_of(stops - starts)))
     return [names[heads], positions[heads], np.diff(heads, append=len(names))]
@@ -101,8 +105,11 @@ def _in_an_earlier(docs: np.ndarray, earliest: np.ndarray, latest: np.ndarray) -
     return earliest < docs
 
 
-def _matching(texts: DataFrame, name_windows: Callable, judge: Judge, route: Route, name_bits: int) -> DataFrame:
-    """Per document, the `spans` of window starts whose names `judge` accepts, given who else has them."""
+def _matching(texts: DataFrame, name_windows: Namer, judge: Judge, route: Route, name_bits: int) -> DataFrame:
+    """Per document, the `spans` of window starts whose names `judge` accepts, given who else has them.
+
+    Stretches first meet by name. The accepted ones then go home, to meet by document.
+    """
 
     def homeward(stretches: np.ndarray) -> np.ndarray:
         stretches["bucket"] = route.bucket_of(scramble(stretches["doc"] ^ stretches["version"]))
@@ -130,7 +137,8 @@ def _matching(texts: DataFrame, name_windows: Callable, judge: Judge, route: Rou
     return route.receive(route.receive(packets, decide, PACKETS), _merged_spans, _SPANS)
 
 
-def _stretches(docs: pa.RecordBatch, name_windows: Callable) -> np.ndarray:
+def _stretches(docs: pa.RecordBatch, name_windows: Namer) -> np.ndarray:
+    """The stretches of a batch as records, in the order of the text, in which their places compress best."""
     words = Words.of(docs["text"])
     names, positions, counts = name_windows(docs, words)
     order = np.argsort(positions, kind="stable")
@@ -156,51 +164,19 @@ def _judged(stretches: np.ndarray, judge: Judge) -> tuple[np.ndarray, np.ndarray
 
 
 def _merged_spans(stretches: np.ndarray) -> pa.RecordBatch:
+    """One row of `_SPANS` for each document that the stretches come from."""
     stretches = stretches.take(np.lexsort((stretches["start"], stretches["version"], stretches["doc"])))
     is_first = run_heads(stretches["doc"], stretches["version"])
     starts, firsts = stretches["start"], stretches.compress(is_first)
-    spans = _span_lists(np.cumsum(is_first) - 1, starts, starts + stretches["count"], len(firsts))
+    spans = span_lists(np.cumsum(is_first) - 1, starts, starts + stretches["count"], len(firsts))
     return pa.record_batch({"doc": firsts["doc"].copy(), "version": firsts["version"].copy(), "spans": spans})
 
 
-def _span_lists(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_owners: int) -> pa.Array:
-    """A list per owner of its sorted spans, those that touch or overlap made one."""
-    base = owners.astype(np.int64) << 32
-    reached = np.maximum.accumulate(base + stops)
-    apart = np.ones(len(starts), bool)
-    apart[1:] = (base + starts)[1:] > reached[:-1]
-    ends = [starts[apart].astype(np.int32), (reached - base)[np.roll(apart, -1)].astype(np.int32)]
-    offsets = offsets_of(np.bincount(owners[apart], minlength=n_owners)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, ["start", "stop"]))
-
-
-def _span_positions(spans: pa.Array, word_offsets: np.ndarray) -> list[np.ndarray]:
-    """The starts and stops of all spans of a batch, counted from its first word."""
-    base = np.repeat(word_offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    return [base + edge.to_numpy() for edge in spans.flatten().flatten()]
-
-
-def _cut(width: int, texts: pa.Array, spans: pa.Array) -> dict:
-    data, text_offsets = text_bytes(texts)
-    is_space = (data == ord(" ")) | (data - np.uint8(0x09) < 5)
-    after_space = np.append(True, is_space)
-    after_space[text_offsets] = True
-    word_starts = np.flatnonzero(after_space[:-1] & ~is_space)
-    word_offsets = np.searchsorted(word_starts, text_offsets)
-
-    first_windows, window_stops = (edge.to_numpy() for edge in spans.flatten().flatten())
-    owners = owners_of(spans.value_lengths().fill_null(0).to_numpy())
-    removed = _span_lists(owners, first_windows, window_stops + width - 1, len(texts))
-    starts, stops = _span_positions(removed, word_offsets)
-    span_offsets = removed.offsets.to_numpy()
-    text_ends = np.repeat(text_offsets[1:], np.diff(span_offsets))
-    first_bytes, last_bytes = word_starts[starts], np.minimum(np.append(word_starts, len(data))[stops], text_ends)
-    kept_offsets = text_offsets - offsets_of(sums_between(last_bytes - first_bytes, span_offsets))
-    edges = np.concatenate([[0], np.column_stack([first_bytes, last_bytes]).ravel(), [len(data)]])
-    kept = data[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
-    return {
-        "text": pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(kept_offsets), pa.py_buffer(kept)),
-        "n_words": np.diff(word_offsets),
-        "n_removed": sums_between(stops - starts, span_offsets),
-        "removed": removed,
-    }
+def _cut(width: int, texts: pa.Array, windows: pa.Array) -> dict:
+    """Remove the words that the spans of window starts cover."""
+    owners, starts, stops = flat_spans(windows)
+    removed = span_lists(owners, starts, stops + width - 1, len(texts))
+    owners, starts, stops = flat_spans(removed)
+    shortened, n_words = without_words(texts, removed)
+    n_removed = np.bincount(owners, stops - starts, len(texts)).astype(np.int64)
+    return {"text": shortened, "n_words": n_words, "n_removed": n_removed, "removed": removed}
