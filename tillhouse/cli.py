@@ -53,7 +53,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
 def build_parser(groups: JobGroups = JOB_GROUPS) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's own parameters as arguments."""
     overview = "\n\n".join(
-        f"{title}:\n" + "\n".join(f"  {job.__name__:<29}{_summary(job)}" for job in jobs)
+        f"{title}:\n" + "\n".join(f"  {job.__name__:<30} {_summary(job)}" for job in jobs)
         for title, jobs in groups.items()
     )
     as_written = argparse.RawDescriptionHelpFormatter
