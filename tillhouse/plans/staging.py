@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -194,13 +194,14 @@ def refresh_staging(
         table, staged, snapshot = f"stg_{feed}", feeds[feed], lake.newest([feed], ".csv", by_time)
         if snapshot is None:
             return *store_table(table, None, staged.schema), 0
-        records, seen = scan_csv(snapshot), Observation()
-        usable = without_overlong(records.observe(seen, F.count(OVERLONG).alias("overlong")))
-        loaded = store_table(table, staged.rename(missing_as_null(usable)), staged.schema)
-        if not seen.get["overlong"]:
-            return *loaded, 0
+        records = scan_csv(snapshot)
+        usable = staged.rename(missing_as_null(without_overlong(records)))
         rejected = records.select(F.col(OVERLONG).alias("record")).dropna()
-        return *loaded, Store(store.root / "_reports").report(f"{table}_rejections", rejected).count()
+        # An `Observation` would save this scan, but in Spark 4.1 it leaves the session unable to score a forest.
+        loaded, n_rejected = run_all(spark, partial(store_table, table, usable, staged.schema), rejected.count)
+        if n_rejected:
+            Store(store.root / "_reports").report(f"{table}_rejections", rejected)
+        return *loaded, n_rejected
 
     def load_specs() -> tuple[str, str, int, int]:
         if spec_documents is not None:
