@@ -13,10 +13,14 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.skew import estimated_bytes
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The least size to which adaptive execution fills a partition anyway.
+_TINY_TABLE_BYTES = 1 << 20
 
 _choosing_shared_folder = threading.Lock()
 
@@ -169,12 +173,17 @@ class Scratch:
         self.discard(*(table for table, _ in self._tables))
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """`materialize` rows, but only until the block ends."""
+        """`materialize` rows, but only until the block ends.
+
+        A tiny table comes back as one partition, so grouping and joining it launches no shuffle.
+        """
         spark = rows.sparkSession
         folder = shared_folder(spark).new_temporary_child("scratch")
         with releasing_shuffles(spark):
             rows.write.mode("append").parquet(folder.path, compression="zstd")
         table = spark.read.schema(rows.schema).parquet(folder.path)
+        if estimated_bytes(table) <= _TINY_TABLE_BYTES:
+            table = table.coalesce(1)
         self._tables.append((table, folder))
         return table
 
