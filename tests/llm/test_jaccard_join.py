@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, defined_rows, generated_source, tupl
 from tillhouse.llm import regions
 from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tillhouse.llm.queries import similar_document_groups
+from tillhouse.sources import files
 
 
 def by_all_pairs(rows: list[tuple], width: int, similarity: float) -> list[tuple]:
@@ -60,6 +61,7 @@ def test_the_result_is_that_of_comparing_all_pairs(spark, width, similarity):
 def test_regions_that_are_split_and_tiled_across_tasks_give_the_same_result(shuffling_spark, monkeypatch):
     rows, split_levels, split = varied_rows(random.Random(0)), [], regions._cells
     monkeypatch.setattr(regions, "_cells", lambda placed, level: split_levels.append(level) or split(placed, level))
+    monkeypatch.setattr(files, "_TINY_TABLE_BYTES", -1)
     result = jaccard_components(corpus(shuffling_spark, rows), 3, 0.9, task_members=24)
     assert split_levels
     assert tuples(result) == tuples(by_all_pairs(rows, 3, 0.9))
