@@ -83,6 +83,48 @@ def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark):
     assert tuples(result.groupBy("component_id", "n_links").count()) == [(0, 8999, 9000)]
 
 
+def filled_in(rng: random.Random, form: str, number: int, n_fields: int) -> str:
+    """The form with some words, of which no shingle holds two, replaced by words that no other text has."""
+    words = form.split()
+    for at in rng.sample(range(5, len(words) - 5, 5), n_fields):
+        words[at] = f"field{number}x{at}"
+    return " ".join(words)
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """How many rows each level of a join puts into tiles."""
+    counts, tile = [], regions._tile
+
+    def tile_and_count(*arguments):
+        tiles, cores = tile(*arguments)
+        counts.append(tiles.count())
+        return tiles, cores
+
+    monkeypatch.setattr(regions, "_tile", tile_and_count)
+    return counts
+
+
+def test_copies_that_link_only_with_their_original_are_dropped_without_meeting_each_other(spark, tiled_rows):
+    rng = random.Random(0)
+    form = prose(rng, 200)
+    rows = [(number, filled_in(rng, form, number, 4)) for number in range(3000)] + [(3000, form)]
+    kept = drop_near_duplicates(corpus(spark, rows), task_members=200)
+    assert tuples(kept.select("doc_id")) == [(0,)]
+    assert tiled_rows == [0]
+
+
+def test_components_are_the_same_if_links_are_not_counted(spark, tiled_rows):
+    rng = random.Random(1)
+    river = prose(rng, 135).split()
+    # Excerpts that overlap too much for pivots to part them, and too little for all to link with one hub.
+    excerpts = (" ".join(river[at : at + 100]) for at in rng.choices(range(36), k=300))
+    rows = list(enumerate(edited(rng, excerpt, rng.randint(0, 4)) for excerpt in excerpts))
+    result = jaccard_components(corpus(spark, rows), task_members=60, count_links=False)
+    assert any(tiled_rows)
+    assert tuples(result) == tuples(row[:3] for row in by_all_pairs(rows, 5, 0.8))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = odd_rows()
     rows += [(2**41, rows[-1][1][20_000:]), (None, rows[4][1]), (None, rows[9][1] + " more")]

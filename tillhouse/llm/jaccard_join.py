@@ -27,22 +27,24 @@ _SET = ["digest", "n_shingles"]
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, task_members: int = 1024
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, task_members: int = 1024, count_links: bool = True
 ) -> DataFrame:
-    """For each row its `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """For each row its `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     A document's set has its distinct shingles of `shingle_words` words, with A-Z lower-cased and
     compared by 64-bit hash; a shorter text is one shingle. Two rows link if their sets have at least
     the given Jaccard `similarity`. `component_id` is the smallest id that links lead to, and `n_links`
     counts the other rows linked directly. `task_members` bounds what a task holds, not the result.
+    Without `count_links` the components are the same, and crowds of near copies take less work.
 
     A null or empty text links with nothing and is its own component. Very long texts count whole.
     Repeated rows link with each other; rows that only share an id do not. A null id takes part like
     any other, but names a component only if no member has an id. Other columns are ignored, and no
     rows give no rows.
     """
-    grouped = _group(docs, shingle_words, Threshold.of(similarity), task_members)
-    return grouped.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    grouped = _group(docs, shingle_words, Threshold.of(similarity), task_members, count_links)
+    counted = ["n_links"] if count_links else []
+    return grouped.select("key.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), *counted)
 
 
 def drop_near_duplicates(
@@ -52,14 +54,16 @@ def drop_near_duplicates(
 
     Of rows that repeat an id and a text, any one stays.
     """
-    grouped = _group(docs, shingle_words, Threshold.of(similarity), task_members)
+    grouped = _group(docs, shingle_words, Threshold.of(similarity), task_members, count_links=False)
     outranked = grouped.where(F.col("key") != F.col("leader")).select("key").distinct()
     distinct = docs.select(row_key(), F.struct("*").alias("document")).dropDuplicates(["key"])
     return without_partner(distinct, outranked, "key").select("document.*")
 
 
-def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_members: int) -> DataFrame:
-    """For each row its `key`, that of its component's `leader`, `n_shingles` and `n_links`."""
+def _group(
+    docs: DataFrame, shingle_words: int, threshold: Threshold, task_members: int, count_links: bool
+) -> DataFrame:
+    """For each row its `key`, that of its component's `leader`, `n_shingles` and, with `count_links`, `n_links`."""
     if shingle_words < 1 or task_members < 2:
         raise ValueError("A shingle needs at least one word, and a task at least two members")
     texts = docs.select(row_key(), whole_text().alias("text"))
@@ -78,7 +82,7 @@ def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_membe
             parted = large.join(islands_by_rare_shingles(large, threshold, scratch), "node")
             regrouped = parted.withColumn("region", F.xxhash64("region", "island"))
             members = scratch.store(small.union(regrouped.select(*MEMBER)))
-        links = join_regions(members, threshold, task_members, scratch)
+        links = join_regions(members, threshold, task_members, count_links, scratch)
 
         grouped = lookup_join(rows, scratch.store(_with_leaders(nodes, links, scratch)), _SET, "left").select(
             "key",
@@ -86,7 +90,7 @@ def _group(docs: DataFrame, shingle_words: int, threshold: Threshold, task_membe
             "n_shingles",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
-        return scratch.keep(scratch.store(grouped))
+        return scratch.keep(scratch.store(grouped if count_links else grouped.drop("n_links")))
 
 
 def _describe(shingle_words: int, texts: pa.Array) -> dict:

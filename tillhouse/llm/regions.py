@@ -1,9 +1,11 @@
 """Joining regions of any size exactly: those too large for a task are split around pivots, level by level.
 
 A region's members are rows of `region`, `node`, `n_shingles`, `copies`, `mask` and `shingles`.
-Where pivots no longer separate anything, as in a crowd of near copies, the members close to the
-region's centre all link with each other by the triangle inequality and are only counted. The
-others are compared with everyone in tiles of bounded size.
+Where pivots no longer separate anything, as in a crowd of near copies, the region has a core whose
+members need not meet. If links are counted, the core is the members within half the link distance
+of the centre, which all link by the triangle inequality. If only groups are wanted, it reaches
+twice as far: it is all members that link with one hub. The others, the rim, are compared with
+everyone in tiles of bounded size.
 """
 
 from functools import reduce
@@ -29,10 +31,13 @@ _PLACED = (
 )
 
 
-def join_regions(members: DataFrame, threshold: Threshold, task_members: int, scratch: Scratch) -> DataFrame:
+def join_regions(
+    members: DataFrame, threshold: Threshold, task_members: int, count_links: bool, scratch: Scratch
+) -> DataFrame:
     """The links within each region of a stored table, as rows of a `node`, a `root` that it reaches, and a count.
 
-    A node may have several rows. Their `linked` add up to the copies of all nodes that it links with.
+    A node may have several rows. With `count_links`, their `linked` add up to the copies of all
+    nodes that it links with; without it, only the roots have a meaning.
     """
     leaves, counted = [], []
     for level in range(_MAX_LEVELS + 1):
@@ -42,7 +47,9 @@ def join_regions(members: DataFrame, threshold: Threshold, task_members: int, sc
             break
         placed = scratch.store(_place(large, threshold, level))
         splits = scratch.store(_worthwhile_splits(placed).where(F.lit(level < _MAX_LEVELS)))
-        tiles, cores = _tile(lookup_join(placed, splits, "region", "anti"), threshold, task_members, level, scratch)
+        crowds = lookup_join(placed, splits, "region", "anti")
+        marked = _core_by_centre(crowds, threshold) if count_links else _core_by_hub(crowds, threshold, scratch)
+        tiles, cores = _tile(marked, task_members, level, scratch)
         leaves.append(tiles)
         counted.append(cores)
         if splits.isEmpty():
@@ -100,12 +107,24 @@ def _cells(placed: DataFrame, level: int) -> DataFrame:
     return placed.withColumn("cell", F.explode("cells")).withColumns(in_cell).select(*MEMBER)
 
 
-def _tile(
-    centred: DataFrame, threshold: Threshold, task_members: int, level: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The tiles that compare all pairs of a region except those within its core, and the links of the cores."""
+def _core_by_centre(centred: DataFrame, threshold: Threshold) -> DataFrame:
+    """Mark as `in_core` the members, other than guests, that are so near the centre that any two of them link."""
     near_centre = threshold.allows(F.size("shingles").cast("bigint"), F.col("n_shingles"))
-    marked = centred.withColumn("in_core", near_centre & (F.col("mask") == 0))
+    return centred.withColumn("in_core", near_centre & (F.col("mask") == 0))
+
+
+def _core_by_hub(centred: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
+    """Mark as `in_core` the members that link with their region's hub, which is the one nearest to its centre."""
+    remoteness = F.struct(F.size("shingles") / F.col("n_shingles"), "node")
+    hubs = centred.groupBy("region").agg(F.min_by(F.struct("n_shingles", "shingles"), remoteness).alias("hub"))
+    in_both = F.size(F.array_intersect("shingles", "hub.shingles")).cast("bigint")
+    difference = F.size("shingles") + F.size("hub.shingles") - 2 * in_both
+    links_with_hub = threshold.allows(difference, F.col("n_shingles") + F.col("hub.n_shingles"))
+    return lookup_join(centred, scratch.store(hubs), "region").select(*MEMBER, links_with_hub.alias("in_core"))
+
+
+def _tile(marked: DataFrame, task_members: int, level: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The tiles that compare all pairs of a region except those within its core, and the links of the cores."""
     in_core, rim_blocks, core_blocks = F.col("in_core"), F.col("rim_blocks"), F.col("core_blocks")
 
     def blocks_for(members: Column) -> Column:
