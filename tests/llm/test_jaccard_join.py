@@ -114,6 +114,15 @@ def test_copies_that_link_only_with_their_original_are_dropped_without_meeting_e
     assert tiled_rows == [0]
 
 
+def test_copies_too_far_from_everything_leave_their_crowd_without_being_compared(spark, tiled_rows):
+    rng = random.Random(0)
+    form = prose(rng, 200)
+    rows = [(number, filled_in(rng, form, number, 5 if number % 2 else 2)) for number in range(3000)]
+    result = jaccard_components(corpus(spark, rows), task_members=200).drop("n_shingles")
+    assert tuples(result) == tuples((number, number, 0) if number % 2 else (number, 0, 1499) for number, _ in rows)
+    assert tiled_rows == [0]
+
+
 def test_components_are_the_same_if_links_are_not_counted(spark, tiled_rows):
     rng = random.Random(1)
     river = prose(rng, 135).split()

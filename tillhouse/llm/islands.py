@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, lowest_reachable, offsets_of, owners_of, ranges, run_heads, scramble
@@ -62,28 +62,34 @@ def islands_by_rare_shingles(members: DataFrame, threshold: Threshold, scratch:
 
     With a region's shingles ordered from rare to common, linked sets share one among the first few
     of each. That is sharper than `islands_by_parts`, but takes a row per shingle. The shingles that
-    most of a region has come last anyway, so they are only counted, and share a single key.
+    most of a region has come last anyway, so they are only counted, and share a single key. A set
+    whose shared shingles are too few even for the region's smallest set is left on no island.
     """
-    size, needed = F.col("n_shingles"), F.col("n_shingles") * threshold.shared
+    sizes = ("n_shingles", "least_size")
     held = members.select("region", "n_members", F.explode("shingles").alias("shingle"))
     counts = scratch.store(held.groupBy(*held.columns).count().where("count > 1"))
     usual = counts.where("2 * count > n_members").groupBy("region").agg(F.collect_list("shingle").alias("usual"))
     unusual = F.coalesce(F.array_except("shingles", "usual"), "shingles").alias("shingles")
     with_usual = lookup_join(members, scratch.store(usual), "region", "left")
-    reduced = scratch.store(with_usual.select("region", "node", size, unusual))
+    reduced = scratch.store(with_usual.select("region", "node", *sizes, unusual))
 
-    n_usual = size - F.size("shingles")
-    listed = reduced.select("region", "node", size, n_usual.alias("n_usual"), F.explode("shingles").alias("shingle"))
+    n_usual = F.col("n_shingles") - F.size("shingles")
+    listed = reduced.select("region", "node", *sizes, n_usual.alias("n_usual"), F.explode("shingles").alias("shingle"))
     # The shingles that only one set has have no count, so places are numbered from the most common.
     from_last = F.col("n_usual") + F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    is_rare = from_last * threshold.whole >= needed
-    placed = lookup_join(listed, counts, ["region", "shingle"]).withColumn("is_rare", is_rare)
-    mostly_usual = reduced.where(n_usual * threshold.whole >= needed).select("node", F.col("region").alias("key"))
+    placed = lookup_join(listed, counts, ["region", "shingle"]).withColumn("is_rare", _could_link(from_last, threshold))
+    mostly_usual = reduced.where(_could_link(n_usual, threshold)).select("node", F.col("region").alias("key"))
     rare = scratch.store(mostly_usual.union(placed.where("is_rare").select("node", F.xxhash64("region", "shingle"))))
     leaders = rare.groupBy("key").agg(F.min("node").alias("leader"))
     return _islands(lookup_join(rare, leaders, "key").select("node", "leader"))
 
 
+def _could_link(overlap: Column, threshold: Threshold) -> Column:
+    """True if a set would link with a partner that has `overlap` of its shingles and is as small as can be."""
+    total_size = F.col("n_shingles") + F.greatest("least_size", overlap)
+    return threshold.allows(total_size - 2 * overlap, total_size)
+
+
 def _islands(links: DataFrame) -> DataFrame:
     followers = connected_components(links)
     return followers.union(followers.select("root", "root").distinct()).toDF("node", "island")

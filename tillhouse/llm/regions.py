@@ -65,9 +65,14 @@ def join_regions(
 
 
 def by_size(members: DataFrame, task_members: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-    """The members of regions that fit in a task; and of the others, if any, with `n_members` and `slices` needed."""
+    """The members of regions that fit in a task, and those of the others, if there are any.
+
+    The latter carry their region's `n_members`, the `least_size` of its sets and the `slices` that it needs.
+    """
     slices = F.least(F.ceil(F.sum(_load()) / task_members), F.count("*"))
-    loads = members.groupBy("region").agg(F.count("*").alias("n_members"), slices.alias("slices"))
+    loads = members.groupBy("region").agg(
+        F.count("*").alias("n_members"), F.min("n_shingles").alias("least_size"), slices.alias("slices")
+    )
     large = scratch.store(loads.where("slices > 1 AND n_members > 2"))
     if large.isEmpty():
         return members.select(*MEMBER), None
