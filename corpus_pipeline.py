@@ -2,7 +2,8 @@
 
 Each stage takes the session, all that the stage before it kept, and the source folder. All but the
 last return the columns of the documents. Stages meet only through Parquet tables in the shared
-folder, so a lost executor costs at most the tasks of the stage that is running.
+folder, so a lost executor costs at most the tasks of the stage that is running. `run_resumable`
+keeps those tables, so that losing the whole application costs at most that stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tillhouse.llm.quality import fit_quality_model, with_quality
 from tillhouse.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from tillhouse.llm.tokenizing import tokenizer_file
 from tillhouse.sources.files import Scratch
+from tillhouse.sources.tables import Store
+
+_SOURCE_NOTE = "source.txt"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +77,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return scratch.keep(docs)
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """`run`, but with each stage's result stored under its name in the `Store` at `output`.
+
+    Called again, it goes on with the first stage that has not finished, so the source must not change
+    in between. An `output` that was begun from another source folder is refused.
+    """
+    store, docs = Store.at(spark, output), read_documents(spark, sf_dir)
+    if not store.has(_SOURCE_NOTE):
+        with store.release() as release:
+            (release.folder / _SOURCE_NOTE).write_text(sf_dir)
+    if (begun_from := store.locate(_SOURCE_NOTE).read_text()) != sf_dir:
+        raise ValueError(f"{output} holds the stages of {begun_from}, not of {sf_dir}")
+    for name, stage in STAGES:
+        docs = store.read(name) if store.has(name) else store.replace(name, stage(spark, docs, sf_dir))
+    return docs
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, beside all columns in one struct that no added column can replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))

@@ -81,5 +81,26 @@ def test_a_later_stage_takes_odd_rows_that_the_first_would_have_dropped(spark, t
     assert result.count() == {"line_dedup": 11, "near_duplicates": 11, "source_mix": 8, "packing": 12}[name]
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    source, output = write_source(spark, tmp_path, [(1, "text")], []), str(tmp_path / "output")
+    started, endings = [], {"first": F.lit(" 1"), "second": F.raise_error("stopped")}
+
+    def appending(name: str):
+        def stage(session, docs, folder):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", endings[name]))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, endings)))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumable(spark, source, output)
+    endings["second"] = F.lit(" 2")
+    assert tuples(corpus_pipeline.run_resumable(spark, source, output).select("text")) == [("text 1 2",)]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumable(spark, write_source(spark, tmp_path / "other", [], []), output)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [])).count() == 0
