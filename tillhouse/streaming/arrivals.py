@@ -21,8 +21,8 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Store
 
 BACKFILL_BATCHES = 3
-_PIECES_PER_BATCH = 4
-_MAX_CUT_BYTES = 256 << 20
+_MIN_PIECES_PER_BATCH = 4
+_PIECE_BYTES = 128 << 20
 _MAX_BATCH_BYTES = 64 << 30
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -39,30 +39,37 @@ def arriving(folder: Location, table: str, files_per_batch: int = 1000) -> DataF
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
 
 
+def files_in_batches(place: Location, rows: DataFrame, batches: int) -> DataFrame:
+    """The Parquet file or folder from which `rows` were read, as a stream of about `batches` of bounded size."""
+    files, size = max(len(rows.inputFiles()), 1), max(estimated_bytes(rows), 1)
+    files_per_batch = max(min(math.ceil(files / batches), files * _MAX_BATCH_BYTES // size), 1)
+    # As a pattern, the path may name a single file as well as a folder.
+    path = place.path.rstrip("/")
+    reader = place.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def backlog(tables: SourceTables, table: str, root: Location, batches: int) -> DataFrame:
     """A source table as a stream, in which each run on one `root` meets the files that are new to it.
 
-    Files are streamed where they lie, in about `batches` batches of bounded size, and must not
-    change once they are there. A file is never split between batches, so if the first run finds
-    only a few small ones it cuts them into pieces below `root`, which stand for them from then on.
-    Both places are always part of the stream, so its sources never change as the table grows.
+    Files are streamed where they lie, in about `batches` batches, and must not change once they are
+    there. A file is never split between batches. So if the first run finds fewer files than `batches`,
+    of whatever size, it cuts them into pieces below `root`, which stand for them from then on; with
+    `batches=1` nothing is cut. Both places are always part of the stream, so its sources never change.
     """
     rows, cut = tables[table], Store(root / "_backlog" / table)
-    files, size = max(len(rows.inputFiles()), 1), max(estimated_bytes(rows), 1)
     file = F.substring_index("_metadata.file_path", f"/{tables.location(table).name}", -1)
     if not cut.has("pieces"):
-        chosen = rows.where(F.lit(files < batches and size <= _MAX_CUT_BYTES))
+        chosen = rows.where(F.lit(len(rows.inputFiles()) < batches))
+        pieces = batches * max(_MIN_PIECES_PER_BATCH, estimated_bytes(chosen) // (batches * _PIECE_BYTES))
         with cut.release() as release:
-            release.write("pieces", chosen.repartition(batches * _PIECES_PER_BATCH, F.monotonically_increasing_id()))
+            release.write("pieces", chosen.repartition(pieces, F.monotonically_increasing_id()))
             names = [name for (name,) in chosen.select(file).distinct().collect()]
             (release.folder / "files.json").write_text(json.dumps(names))
 
-    # As a pattern, the path may name a single file as well as a folder.
-    pattern = Location(root.spark, tables.location(table).path.removesuffix("t") + "[t]")
-    files_per_batch = max(min(math.ceil(files / batches), files * _MAX_BATCH_BYTES // size), 1)
     was_cut = file.isin(json.loads(cut.locate("files.json").read_text()))
-    uncut = arriving(pattern, table, files_per_batch).where(~was_cut)
-    return arriving(cut.locate("pieces"), table, _PIECES_PER_BATCH).union(uncut)
+    uncut = files_in_batches(tables.location(table), rows, batches).where(~was_cut)
+    return files_in_batches(cut.locate("pieces"), cut.read("pieces"), batches).union(uncut)
 
 
 def start(writer: DataStreamWriter, root: Location, interval: str | None) -> StreamingQuery:
