@@ -14,6 +14,8 @@ from tillhouse.operators.skew import estimated_bytes
 from tillhouse.sources.feeds import SourceTables
 
 WORD = r"[^\x20\x09-\x0D]+"
+# The code for a language that is not known.
+UNDETERMINED = "und"
 
 # A file of this size is likely to be one Parquet row group, which a single task would read.
 _SMALL_FILE_BYTES = 64 << 20
@@ -34,7 +36,7 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, source: str) -> DataFrame:
-    """The `labels` table of a source folder: a `quality` of 0 or 1 for some of the documents."""
+    """The `labels` table of a source folder: `quality` and `toxic`, each 0 or 1, for some of the documents."""
     return SourceTables(spark, source).as_delivered("labels")
 
 
