@@ -28,6 +28,10 @@ class SparseRows:
         """Each row times the weights."""
         return sums_between(weights[self.slots] * self.values, offsets_of(self.lengths))
 
+    def transposed_dot(self, per_row: np.ndarray, n_slots: int) -> np.ndarray:
+        """The sum of all rows, each times its own factor."""
+        return np.bincount(self.slots, self.values * np.repeat(per_row, self.lengths), n_slots)
+
     def where(self, chosen: np.ndarray) -> SparseRows:
         """The rows for which `chosen` is true."""
         entries = np.repeat(chosen, self.lengths)
