@@ -9,7 +9,9 @@ JOB_GROUPS = {
         queries.quality_verdicts,
         queries.license_findings,
         queries.document_fingerprints,
+        queries.toxicity_scores,
     ),
+    "Describing the corpus": (queries.top_phrases, queries.filter_interactions),
     "Finding repeats": (queries.deduplicated_lines, queries.deduplicated_passages, queries.similar_document_groups),
     "Preparing training data": (queries.source_mix, queries.stored_token_digests, queries.packed_pieces),
 }

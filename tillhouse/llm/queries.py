@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.collocations import phrase_counts, score_collocations, top_collocations
 from tillhouse.llm.corpus import WORD, read_documents, read_labels, whole_text
+from tillhouse.llm.filter_audit import FilterAudit
 from tillhouse.llm.jaccard_join import jaccard_components
 from tillhouse.llm.language import learn_languages, with_language
 from tillhouse.llm.licenses import BASE_NOTICES, notices_of, with_licenses
@@ -15,6 +17,8 @@ from tillhouse.llm.substring_dedup import drop_repeated_passages
 from tillhouse.llm.syncmers import with_fingerprints
 from tillhouse.llm.token_store import read_token_store, write_token_store
 from tillhouse.llm.tokenizing import tokenizer_file
+from tillhouse.llm.toxicity import fit_toxicity_model, with_toxicity
+from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import output_folder
 
 # Tokenizer definitions, and the id that ends each document.
@@ -99,3 +103,22 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None
     return pack_documents(read_documents(spark, source), tokenizer, PACKING_END_ID).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def top_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to four words that occur 30 times."""
+    return top_collocations(score_collocations(phrase_counts(read_documents(spark, source))))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the third of them that is `held_out`."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs = read_documents(spark, source).select("doc_id", held_out.alias("held_out"), "text")
+    return with_toxicity(docs, fit_toxicity_model(docs, read_labels(spark, source).where(~held_out))).drop("text")
+
+
+def filter_interactions(spark: SparkSession, source: str, output: str | None = None, batches: int = 4) -> DataFrame:
+    """What five filters remove from each source in each of their orders; on one `output`, only new files are read."""
+    audit = FilterAudit(output_folder(spark, output))
+    audit.catch_up(SourceTables(spark, source).location("documents"), read_labels(spark, source), batches)
+    return audit.report()
