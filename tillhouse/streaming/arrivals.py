@@ -29,6 +29,8 @@ _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB_SETTINGS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each partition reserves megabytes of local disk, however little state it has.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
