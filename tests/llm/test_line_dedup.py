@@ -15,13 +15,12 @@ def within(one: str, other: str, edits: int) -> bool:
     return any(within(one[at + a :], other[at + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
-def compared_with_all_earlier(rows: list[tuple], edits: int, min_length: int) -> list[tuple]:
+def compared_with_all_earlier(rows: list[tuple], edits: int) -> list[tuple]:
     seen, result = [], []
     for doc_id, text in sorted(rows):
         lines, kept = text.split("\n") if text else [], []
         for line in lines:
-            bounds = ((other, edits if min(len(line), len(other)) >= min_length else 0) for other in seen)
-            if not words_of(line) or not any(within(line, other, bound) for other, bound in bounds):
+            if not words_of(line) or not any(within(line, other, edits) for other in seen):
                 kept.append(line)
             seen += [line] if words_of(line) else []
         result.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
@@ -35,16 +34,19 @@ def with_typos(rng: random.Random, line: str, n_typos: int) -> str:
     return line
 
 
-@pytest.mark.parametrize(
-    ("edits", "min_length", "lengths"), [(0, 0, [9]), (1, 4, [255, 256, 257, 513]), (2, 0, [30, 257])]
-)
-def test_the_result_is_that_of_comparing_all_lines(shuffling_spark, edits, min_length, lengths):
+@pytest.mark.parametrize(("edits", "lengths"), [(0, [9]), (1, [*range(9, 21), 255, 256, 257, 513]), (2, [30, 257])])
+def test_the_result_is_that_of_comparing_all_lines(shuffling_spark, edits, lengths):
     rng = random.Random(edits)
     stems = ["".join(rng.choices("ab é", k=length)) for length in [*range(9), *range(9), *lengths]]
     lines = [with_typos(rng, rng.choice(stems), rng.randint(0, 3)) for _ in range(400)]
     rows = [(100 - number, "\n".join(lines[4 * number :][:4])) for number in range(100)]
-    result = drop_repeated_lines(corpus(shuffling_spark, rows), edits, min_length)
-    assert tuples(result) == tuples(compared_with_all_earlier(rows, edits, min_length))
+    result = drop_repeated_lines(corpus(shuffling_spark, rows), edits)
+    assert tuples(result) == tuples(compared_with_all_earlier(rows, edits))
+
+
+def test_short_lines_go_by_the_same_bound(spark):
+    rows = [(1, "Share this page!\nRead more"), (2, "Share this page?\nShare this page\nRead more.\nRead on")]
+    assert tuples(drop_repeated_lines(corpus(spark, rows)).select("doc_id", "text")) == [rows[0], (2, "Read on")]
 
 
 def test_a_crowd_of_near_lines_and_long_runs_leave_their_first(spark):
@@ -72,4 +74,4 @@ def test_no_rows_give_no_rows(spark):
 def test_the_corpus_loses_the_lines_that_comparing_all_finds(spark):
     source = generated_source("sf0.001")
     rows = [(doc["doc_id"], doc["text"]) for doc in source_rows(source, "documents")]
-    assert tuples(deduplicated_lines(spark, source)) == tuples(compared_with_all_earlier(rows, 1, 16))
+    assert tuples(deduplicated_lines(spark, source)) == tuples(compared_with_all_earlier(rows, 1))

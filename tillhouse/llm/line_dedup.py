@@ -16,16 +16,16 @@ from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.files import Scratch
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 16) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove from each `text` the lines that are within `max_edits` characters of an earlier line.
 
     Lines end at `\\n` and are compared as they are, across all documents and within each. Earlier
-    means by `doc_id`, then by place, and an earlier line counts even if it is removed itself. Lines
-    of fewer than `min_length` characters match only their exact copies, and lines without a word
-    always stay. `n_lines` and `n_removed_lines` are added. The work grows with a line's length to
-    the power `max_edits`.
+    means by `doc_id`, then by place, and an earlier line counts even if it is removed itself. The bound
+    holds for lines of every length, but lines without a word always stay. `n_lines` and
+    `n_removed_lines` are added. The work grows with a line's length to the power `max_edits`.
 
-    Every row is returned. A null text stays null, and it and an empty text have no lines. Null ids
+    Every row is returned, however long its text, so no rows give no rows.
+    A null text stays null, and it and an empty text have no lines. Null ids
     come last, different texts with one id are ordered by a hash, and repeated rows count as one
     document, so each keeps the same lines. Other columns are kept unless they have an added name.
     """
@@ -36,7 +36,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 1
     hashed = lines.withColumn("length", F.length("line")).select(
         F.unhex(F.md5("line")).alias("line_id"),
         F.struct("key", "line_no").alias("place"),
-        F.when(F.col("length") >= min_length, _segment_keys(max_edits)).alias("segments"),
+        _segment_keys(max_edits).alias("segments"),
     )
     with Scratch() as scratch:
         distinct = hashed.groupBy("line_id").agg(F.min("place").alias("place"), F.first("segments").alias("segments"))
