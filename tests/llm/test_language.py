@@ -1,10 +1,13 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import generated_source, source_rows, tuples
 from tillhouse.llm.language import learn_languages, with_language
 from tillhouse.llm.queries import predicted_languages
@@ -40,9 +43,39 @@ def test_equal_languages_tie_in_favour_of_the_first(spark):
     assert predicted(twins, "same") == [("a", 0.5)]
 
 
-def test_the_model_stays_within_its_bound(spark):
-    docs = spark.read.parquet(f"{generated_source('sf0.001')}/documents.parquet")
-    assert 0 < sum(map(len, learn_languages(docs, max_entries=2000).gains)) <= 2000
+def test_every_feature_is_kept_and_scored_as_plain_python_scores_it(spark):
+    def spelled(text: str) -> list[str]:
+        return [word for raw in words_of(text) if (word := "".join(filter(str.isalpha, raw.lower())))]
+
+    def features(word: str, size: int) -> list[str]:
+        return [f" {word} "[at : at + size] for at in range(len(word) + 3 - size)] if size else [word]
+
+    docs = source_rows(generated_source("sf0.001"), "documents")
+    langs, counts = sorted({doc["lang"] for doc in docs[:40]}), defaultdict(Counter)
+    for doc, size in product(docs[:40], range(5)):
+        counts[doc["lang"], size].update(part for word in spelled(doc["text"]) for part in features(word, size))
+    totals = {key: own.total() for key, own in counts.items()}
+
+    def log_frequency(word: str, lang: str) -> float:
+        for size in (0, 4, 3, 2, 1):
+            if known := [part for part in features(word, size) if any(part in counts[other, size] for other in langs)]:
+                unseen = 0.1 / max(totals[other, size] for other in langs)
+                return fmean(math.log(counts[lang, size][part] / totals[lang, size] or unseen) for part in known)
+        return 0
+
+    model = learn_languages(corpus(spark, [(0, doc["text"], doc["lang"]) for doc in docs[:40]], "lang string"))
+    assert sum(map(len, model.gains)) == sum(map(len, counts.values()))
+    texts = [text for doc in docs[40:] if spelled(text := " ".join(words_of(doc["text"])[:3]))]
+    for text, (lang, score) in zip(texts, predicted(model, *texts), strict=True):
+        sums = [sum(log_frequency(word, own) for word in spelled(text)) / math.sqrt(len(words_of(text))) for own in langs]
+        assert lang == langs[sums.index(max(sums))]
+        assert score == pytest.approx(1 / sum(math.exp(own - max(sums)) for own in sums))
+
+
+def test_the_training_texts_are_bounded_and_a_rare_language_keeps_all_its_own(shuffling_spark):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    docs = corpus(shuffling_spark, [(0, word, "rare" if word < "aad" else "common") for word in words], "lang string")
+    assert list(map(len, learn_languages(docs, longest_gram=0, max_training_rows=20).gains)) == [10, 3]
 
 
 def test_odd_rows_are_undetermined_only_without_letters(spark, model):

@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import owners_of, sums_between
 from tillhouse.llm.batches import SLICE_BYTES, Spellings, Words, expose_package, sliced, string_hashes, with_measures
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import UNDETERMINED, whole_text
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.files import Scratch
 
-UNDETERMINED = "und"
-
 # The size given to features that are whole words.
 _WORD = 0
-# A feature that a language lacks counts as this much rarer than the rarest one that can be kept.
+# A feature that a language lacks counts as this much rarer than the rarest one that any language can have.
 _UNSEEN_FACTOR = 0.1
 
 
@@ -81,30 +80,29 @@ class LanguageModel:
         return [np.concatenate(column) for column in zip(*found)]
 
 
-def learn_languages(docs: DataFrame, longest_gram: int = 4, max_entries: int = 4_000_000) -> LanguageModel:
-    """Count the words and n-grams of every document that has a `lang`.
+def learn_languages(docs: DataFrame, longest_gram: int = 4, max_training_rows: int = 40_000) -> LanguageModel:
+    """Count the words and n-grams of the documents that have a `lang`, and keep every one of them.
 
-    The model keeps each feature whose relative frequency in a language reaches a cut-off, which is
-    set so that `max_entries` cannot be exceeded and does not depend on the size of the corpus.
-    Rarer words are scored through their n-grams. Rows with a null language or without letters teach
-    nothing, repeated rows count each time, and no other column than `text` and `lang` is read.
+    The model is sent to all tasks, so it learns from at most `max_training_rows` different whole texts.
+    They are drawn by hash, with the same allowance for each language, so a rare language keeps all its own.
+    Rows with a null language or without letters teach nothing, and neither does an empty table. Repeated
+    rows count each time, and no other column than `text` and `lang` is read.
     """
     expose_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where(F.isnotnull("lang"))
     total = F.sum("n").alias("n")
-    words = labelled.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(total)
-    counted = words.mapInArrow(
-        partial(_count_features, longest_gram), "lang string, feature bigint, n bigint, size int"
-    )
     with Scratch() as scratch:
+        drawn = _drawn(labelled, max_training_rows, scratch)
+        words = drawn.mapInArrow(_count_words, "lang string, word string, n bigint").groupBy("lang", "word").agg(total)
+        counted = words.mapInArrow(
+            partial(_count_features, longest_gram), "lang string, feature bigint, n bigint, size int"
+        )
         features = scratch.store(counted.groupBy("lang", "size", "feature").agg(total))
         tables = scratch.store(features.groupBy("lang", "size").agg(F.sum("n").alias("total")))
-        cut_off = max(tables.count(), 1) / max_entries
-        frequency = F.col("n") / F.col("total")
+        floors = tables.groupBy("size").agg((_UNSEEN_FACTOR / F.max("total")).alias("unseen"))
         entries = (
-            lookup_join(features, tables, ["lang", "size"])
-            .where(frequency >= cut_off)
-            .select("lang", "feature", F.ln(frequency / (cut_off * _UNSEEN_FACTOR)).alias("gain"))
+            lookup_join(features, scratch.store(tables.join(floors, "size")), ["lang", "size"])
+            .select("lang", "feature", F.ln(F.col("n") / F.col("total") / F.col("unseen")).alias("gain"))
             .toArrow()
             .to_pandas()
         )
@@ -119,12 +117,26 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null, empty or without letters is `und` with score 0, and so is every text if the
     model learned no language. Ties go to the language that sorts first. Each row stands alone, so
-    ids, repeats and length make no difference. Other columns are kept unless they have those names.
+    ids, repeats and length make no difference, and no rows give no rows. Other columns are kept unless
+    they have those names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_measures(docs, lambda texts: shared.value.identify(texts), "lang_pred string, score double")
 
 
+def _drawn(labelled: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
+    """The rows whose texts have the lowest hashes of their language. Only the hashes are shuffled."""
+    draw = F.xxhash64("text").alias("draw")
+    draws = scratch.store(labelled.select("lang", draw).distinct())
+    sizes = scratch.store(draws.groupBy("lang").count())
+    if not (allowance := max_rows // max(sizes.count(), 1)):
+        raise ValueError(f"There are more languages than the {max_rows} rows to learn them from")
+    # Only the lowest hashes can be drawn, so about twice as many as wanted are ranked and not all.
+    likely = lookup_join(draws, sizes, "lang").where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") < 2 * allowance + 50)
+    last = top_per_group(likely, ["lang"], ["draw"], allowance).groupBy("lang").agg(F.max("draw").alias("last"))
+    return labelled.join(F.broadcast(last), "lang").where(draw <= F.col("last")).drop("last")
+
+
 def _letters_only(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", "")
 
