@@ -30,6 +30,8 @@ def test_operators_bind_by_precedence_and_brackets(expression, postfix):
         ("MIT OR GPL-3.0-only", "permissive"),
         ("MIT AND GPL-3.0-or-later", "copyleft"),
         ("GPL-2.0 WITH Classpath-exception-2.0", "weak-copyleft"),
+        ("AGPL-3.0 with no exceptions", "copyleft"),
+        ("GPL-2.0 WITH Made-up-exception", "copyleft"),
         ("Apache-2.0 WITH LLVM-exception", "permissive"),
         ("MIT OR BSD-3-Clause AND CC-BY-NC-SA-4.0", "permissive"),
         ("(MIT OR BSD-3-Clause) AND CC-BY-NC-SA-4.0", "restricted"),
@@ -77,6 +79,16 @@ def test_tags_and_notices_give_labels_terms_and_a_score(spark):
         "SPDX-License-Identifier": ([], "unknown", 0.0),
         "the GNU Lesser General\nPublic License": (["lgpl"], "weak-copyleft", 0.5),
         "MIT License. Photos: CC BY-NC 4.0": (["cc-by-nc", "mit"], "restricted", 0.75),
+        "Creative Commons Attribution-NoDerivs 3.0": (["cc-by-nd"], "restricted", 0.5),
+        "Creative Commons Attribution Non-Commercial": (["cc-by-nc"], "restricted", 0.5),
+        "Creative Commons Attribution-Share Alike License": (["cc-by-sa"], "copyleft", 0.5),
+        "CC BY-SA-NC, or CC BY 4.0 NoDerivatives": (["cc-by-nc", "cc-by-nd"], "restricted", 0.75),
+        "Creative Commons Attribution-NoRemix 4.0": (["cc"], "unknown", 0.5),
+        "Creative Commons Attribution 4.0 (CC BY 4.0)": (["cc-by"], "permissive", 0.75),
+        "keep me in cc by email": ([], None, 0.0),
+        "All rights reserved.": (["proprietary"], "restricted", 0.5),
+        "All rights reserved.\nRedistribution and use in source and binary forms": (["bsd"], "permissive", 0.5),
+        "All rights reserved.\nSPDX-License-Identifier: BSD-3-Clause": (["bsd"], "permissive", 1.0),
         "mit der Lizenz": ([], None, 0.0),
     }
     scanned = with_licenses(corpus(spark, enumerate(cases))).collect()

@@ -15,6 +15,7 @@ FAMILIES = {
     "bsd": PERMISSIVE,
     "bsl": PERMISSIVE,
     "busl": RESTRICTED,
+    "cc": UNKNOWN,
     "cc-by": PERMISSIVE,
     "cc-by-nc": RESTRICTED,
     "cc-by-nd": RESTRICTED,
@@ -35,6 +36,26 @@ FAMILIES = {
     "zlib": PERMISSIVE,
 }
 
+# How the SPDX identifiers of exceptions begin that let other code link to a work, or embed it, on its own terms.
+LINKING_EXCEPTIONS = (
+    "autoconf-exception",
+    "bison-exception",
+    "bootloader-exception",
+    "classpath-exception",
+    "ecos-exception",
+    "fltk-exception",
+    "font-exception",
+    "freertos-exception",
+    "gcc-exception",
+    "gnat-exception",
+    "gpl-3.0-linking-exception",
+    "libtool-exception",
+    "linux-syscall-note",
+    "llvm-exception",
+    "u-boot-exception",
+    "wxwindows-exception",
+)
+
 _PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?")
 _FAMILY = re.compile(f"({'|'.join(sorted(FAMILIES, key=len, reverse=True))})(?:v?[0-9]|[-+]|$)")
@@ -85,7 +106,10 @@ def to_postfix(expression: str) -> list[str]:
 
 
 def evaluate(expression: str) -> Grant:
-    """What an expression allows: OR gives the freer side, AND the stricter, and WITH weakens a copyleft."""
+    """What an expression allows: OR gives the freer side, and AND the stricter.
+
+    WITH weakens a copyleft if it names one of the `LINKING_EXCEPTIONS`; any other word changes nothing.
+    """
     stack: list[Grant | str] = []
 
     def granted(operand: Grant | str) -> Grant:
@@ -103,7 +127,8 @@ def evaluate(expression: str) -> Grant:
             choose = max if token == "OR" else min
             stack.append(Grant(one.families | other.families, choose(one.freedom, other.freedom)))
         elif isinstance(left, str) and isinstance(right, str):
-            stack.append(Grant(one.families, WEAK_COPYLEFT if one.freedom == COPYLEFT else one.freedom))
+            is_weakened = one.freedom == COPYLEFT and right.lower().startswith(LINKING_EXCEPTIONS)
+            stack.append(Grant(one.families, WEAK_COPYLEFT if is_weakened else one.freedom))
         else:
             raise ValueError("WITH must stand between one licence and one exception")
     return granted(stack.pop())

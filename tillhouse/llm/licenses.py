@@ -7,7 +7,7 @@ A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 import re
 from collections.abc import Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import ahocorasick
 import numpy as np
@@ -18,23 +18,38 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import with_measures
 from tillhouse.llm.license_terms import FAMILIES, TERMS, UNKNOWN, evaluate
 
+# The parts of a Creative Commons licence's name: how it begins, its version, and the spellings of its conditions.
+_CC_NAMES = ("cc by", "creative commons attribution")
+_CC_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
+_CC_CONDITIONS = {
+    "cc-by-nc": ("nc", "non commercial", "noncommercial"),
+    "cc-by-nd": ("nd", "no derivative", "no derivatives", "no derivs", "noderivatives", "noderivs"),
+    "cc-by-sa": ("sa", "share alike", "sharealike"),
+}
+
+
+def _creative_commons_notices() -> dict[str, str]:
+    """A name means plain attribution only if it visibly ends there, so an unknown condition is never permissive."""
+    ended = {f"{name} {end}": "cc-by" for name, end in product(_CC_NAMES, (*_CC_VERSIONS, "licence", "license"))}
+    beginnings = [*_CC_NAMES, *map(" ".join, product(_CC_NAMES, (*_CC_VERSIONS, *_CC_CONDITIONS["cc-by-sa"])))]
+    conditional = {
+        f"{beginning} {spelling}": family
+        for family, spellings in _CC_CONDITIONS.items()
+        for beginning, spelling in product(beginnings, spellings)
+    }
+    return {"creative commons attribution": "cc", **ended, **conditional}
+
+
 # Phrases that announce a licence, and its family.
 BASE_NOTICES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 NOTICES = {
     **BASE_NOTICES,
+    **_creative_commons_notices(),
     "affero general public license": "agpl",
     "all rights reserved": "proprietary",
     "apache licence": "apache",
     "bsd license": "bsd",
-    "cc by": "cc-by",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "cc by sa": "cc-by-sa",
     "cc0": "cc0",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution sharealike": "cc-by-sa",
     "eclipse public license": "epl",
     "free documentation license": "gfdl",
     "general public licence": "gpl",
@@ -63,15 +78,17 @@ def with_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     within a longer phrase. `tags` lists the identifier tags; a malformed expression has no labels
     and unknown terms. `labels` has the distinct families of both, sorted, and `terms` the strictest
     of all statements, or null without any. `score` is how surely a licence is stated: 1 with a
-    well-formed tag, and else 0, 0.5, 0.75 and so on with each notice.
+    well-formed tag, and else 0, 0.5, 0.75 and so on with each notice. "All rights reserved" heads many
+    a free licence, so it counts only in a text that states no licence.
 
     A null or empty text has `n_words` 0 and no findings; a very long one is scanned to its end. Each
     row stands alone, so ids and repeats make no difference, and no rows give no rows. Other columns
     are kept unless they have the name of an added one.
     """
     found = with_measures(docs, partial(_scan_texts, dict(notices)), _FOUND)
-    stated = F.filter("notices", lambda notice: ~notice["is_part"])["label"]
-    tagged = F.flatten("tags.labels")
+    noticed, tagged = F.filter("notices", lambda notice: ~notice["is_part"])["label"], F.flatten("tags.labels")
+    granted = F.array_remove(noticed, "proprietary")
+    stated = F.when(F.size(granted) + F.size(tagged) > 0, granted).otherwise(noticed)
     freedom_of = F.create_map(*(F.lit(value) for entry in FAMILIES.items() for value in entry))
     freedoms = F.transform(stated, lambda label: F.coalesce(freedom_of[label], F.lit(UNKNOWN)))
     return found.withColumns(
