@@ -134,6 +134,14 @@ def test_components_are_the_same_if_links_are_not_counted(spark, tiled_rows):
     assert tuples(result) == tuples(row[:3] for row in by_all_pairs(rows, 5, 0.8))
 
 
+def test_a_crowd_that_no_one_hub_spans_is_grouped_by_a_chain_of_hubs(spark, tiled_rows):
+    river = prose(random.Random(2), 135).split()
+    rows = [(number, " ".join([*river[number % 36 :][:100], f"visitor{number}"])) for number in range(2000)]
+    result = jaccard_components(corpus(spark, rows), task_members=200, count_links=False)
+    assert tuples(result.groupBy("component_id").count()) == [(0, 2000)]
+    assert tiled_rows and not any(tiled_rows)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     rows = odd_rows()
     rows += [(2**41, rows[-1][1][20_000:]), (None, rows[4][1]), (None, rows[9][1] + " more")]

@@ -47,8 +47,8 @@ def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group and number of links, where a link is a Jaccard similarity of 0.9 on three-word shingles."""
-    return jaccard_components(read_documents(spark, source), shingle_words=3, similarity=0.9)
+    """Each document's group, where a link is a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_components(read_documents(spark, source), shingle_words=3, similarity=0.9, count_links=False)
 
 
 def predicted_languages(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,8 @@ A region's members are rows of `region`, `node`, `n_shingles`, `copies`, `mask`
 Where pivots no longer separate anything, as in a crowd of near copies, the region has a core whose
 members need not meet. If links are counted, the core is the members within half the link distance
 of the centre, which all link by the triangle inequality. If only groups are wanted, it reaches
-twice as far: it is all members that link with one hub. The others, the rim, are compared with
-everyone in tiles of bounded size.
+further: it is all members that link with one hub, and grows in rounds as some of them become hubs
+in turn. The others, the rim, are compared with everyone in tiles of bounded size.
 """
 
 from functools import reduce
@@ -25,6 +25,7 @@ MEMBER = ("region", "node", "n_shingles", "copies", "mask", "shingles")
 _SHINGLES_PER_MEMBER = 2048
 # Each level takes a bit of the mask; tiles take two more, and the rest are left to the tasks.
 _MAX_LEVELS = 40
+_HUBS_PER_ROUND = 16
 _PLACED = (
     "region bigint, node bigint, n_shingles bigint, copies bigint, mask bigint, shingles array<bigint>, "
     "home bigint, cells array<bigint>"
@@ -48,7 +49,7 @@ def join_regions(
         placed = scratch.store(_place(large, threshold, level))
         splits = scratch.store(_worthwhile_splits(placed).where(F.lit(level < _MAX_LEVELS)))
         crowds = lookup_join(placed, splits, "region", "anti")
-        marked = _core_by_centre(crowds, threshold) if count_links else _core_by_hub(crowds, threshold, scratch)
+        marked = _core_by_centre(crowds, threshold) if count_links else _core_by_hubs(crowds, threshold, scratch)
         tiles, cores = _tile(marked, task_members, level, scratch)
         leaves.append(tiles)
         counted.append(cores)
@@ -118,14 +119,31 @@ def _core_by_centre(centred: DataFrame, threshold: Threshold) -> DataFrame:
     return centred.withColumn("in_core", near_centre & (F.col("mask") == 0))
 
 
-def _core_by_hub(centred: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """Mark as `in_core` the members that link with their region's hub, which is the one nearest to its centre."""
+def _core_by_hubs(centred: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
+    """Mark as `in_core` the members that a chain of hubs links with the one nearest to their region's centre.
+
+    Each round draws its hubs from the members that the last one added, and ends the growth if it adds none.
+    """
+    as_hub, is_new, in_core = F.struct("n_shingles", "shingles"), F.col("is_new"), F.col("in_core")
+
+    def links_with(hub: Column) -> Column:
+        in_both = F.size(F.array_intersect("shingles", hub["shingles"])).cast("bigint")
+        difference = F.size("shingles") + F.size(hub["shingles"]) - 2 * in_both
+        return threshold.allows(difference, F.col("n_shingles") + hub["n_shingles"])
+
     remoteness = F.struct(F.size("shingles") / F.col("n_shingles"), "node")
-    hubs = centred.groupBy("region").agg(F.min_by(F.struct("n_shingles", "shingles"), remoteness).alias("hub"))
-    in_both = F.size(F.array_intersect("shingles", "hub.shingles")).cast("bigint")
-    difference = F.size("shingles") + F.size("hub.shingles") - 2 * in_both
-    links_with_hub = threshold.allows(difference, F.col("n_shingles") + F.col("hub.n_shingles"))
-    return lookup_join(centred, scratch.store(hubs), "region").select(*MEMBER, links_with_hub.alias("in_core"))
+    hubs = centred.groupBy("region").agg(F.array(F.min_by(as_hub, remoteness)).alias("hubs"))
+    marked = centred.withColumn("in_core", F.lit(False))
+    while True:
+        joins_now = ~in_core & F.isnotnull("hubs") & F.exists("hubs", links_with)
+        met = lookup_join(marked, scratch.store(hubs), "region", "left").withColumn("is_new", joins_now)
+        earlier, marked = marked, scratch.store(met.select(*MEMBER, is_new, (in_core | is_new).alias("in_core")))
+        scratch.discard(earlier)
+        growing = marked.groupBy("region").agg((F.max(is_new) & ~F.min(in_core)).alias("may_grow")).where("may_grow")
+        if growing.isEmpty():
+            return marked.drop("is_new")
+        drawn = top_per_group(marked.where(is_new), ["region"], [F.xxhash64("node"), "node"], _HUBS_PER_ROUND)
+        hubs = drawn.groupBy("region").agg(F.collect_list(as_hub).alias("hubs"))
 
 
 def _tile(marked: DataFrame, task_members: int, level: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
