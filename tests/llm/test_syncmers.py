@@ -5,7 +5,15 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    assert_clashing_columns_survive,
+    corpus,
+    edited,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tillhouse.llm.syncmers import CHARACTERS, WORDS, alignment, closed_syncmers, likeness, with_fingerprints
 from tillhouse.session import small_table
 
@@ -23,6 +31,24 @@ def closed_positions(symbols: list[str], k: int, s: int) -> list[int]:
     return [at for at, window in enumerate(windows) if min(window) in (window[0], window[-1])]
 
 
+def likeness_of_texts(one: str | None, other: str | None) -> float:
+    """The Jaccard similarity of the two sets of closed syncmers, spelled out as words."""
+
+    def kmers(words: list[str]) -> set:
+        return {tuple(words[at : at + 6]) for at in closed_positions(words, 6, 2)} or {" ".join(words)} - {""}
+
+    ones, others = kmers(words_of(one)), kmers(words_of(other))
+    return len(ones & others) / len(ones | others) if ones or others else 1.0
+
+
+def test_likeness_is_the_share_of_closed_syncmers_that_both_texts_have(spark):
+    rng = random.Random(1)
+    pairs = [(text := prose(rng, 4 + 9 * edits, "ab"), edited(rng, text, edits % 7)) for edits in range(40)]
+    rows = small_table(spark, [*pairs, (None, ""), ("a", None)], "one string, other string")
+    for one, other, found in rows.select("*", likeness(*map(closed_syncmers, (rows.one, rows.other)))).collect():
+        assert found == pytest.approx(likeness_of_texts(one, other))
+
+
 @pytest.mark.parametrize(("k", "s", "symbol", "split"), [(6, 2, WORDS, words_of), (15, 4, CHARACTERS, list)])
 def test_anchors_are_the_kmers_whose_least_part_is_at_an_edge(spark, k, s, symbol, split):
     rng = random.Random(0)
