@@ -9,46 +9,77 @@ keeps those tables, so that losing the whole application costs at most that stag
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WORD, read_documents, read_labels
-from tillhouse.llm.jaccard_join import drop_near_duplicates
+from tillhouse.llm.corpus import long_id, read_documents, read_labels
+from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.mixing import cyclic_weights, mix_documents
 from tillhouse.llm.packing import pack_documents
-from tillhouse.llm.quality import fit_quality_model, with_quality
+from tillhouse.llm.quality import MIN_WORDS, fit_quality_model, with_quality
 from tillhouse.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from tillhouse.llm.tokenizing import tokenizer_file
+from tillhouse.operators.joins import lookup_join, split_by_possible_match
 from tillhouse.sources.files import Scratch
 from tillhouse.sources.tables import Store
 
 _SOURCE_NOTE = "source.txt"
+_NEAR_COPY = {"shingle_words": 5, "similarity": 0.8}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, or the model trained on the source's labels."""
+    """Drop the documents that the quality rules reject, or the model trained on the source's labels.
+
+    Null and empty texts go as too short, and very long ones are judged whole. Each row is judged alone,
+    so null ids and repeated rows are like any other. All columns stay, and no rows give no rows.
+    """
     model = fit_quality_model(docs, read_labels(spark, sf_dir))
     return with_quality(_wrapped(docs), model).where("kept").select("document.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines within one edit of an earlier line, and the documents that lose all their words by that."""
-    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
-    left = drop_repeated_lines(_wrapped(docs)).where(has_words | (F.col("n_removed_lines") == 0))
+    """Remove the lines within one edit of an earlier line, and the documents that this leaves too short to keep.
+
+    A text that loses no line stays, even a null or empty one, and very long lines are compared whole. Null ids
+    come last, and repeated rows keep the same lines. Only `text` and `n_chars` change; no rows give no rows.
+    """
+    is_long_enough = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{MIN_WORDS}}}")
+    left = drop_repeated_lines(_wrapped(docs)).where((F.col("n_removed_lines") == 0) | is_long_enough)
     updated = left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
     return updated.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else updated
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that a Jaccard similarity of 0.8 on five-word shingles links."""
-    return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
+    """Keep the first document of each group that a Jaccard similarity of 0.8 on five-word shingles links.
+
+    A near copy has by now lost the lines that it shared with its original, and no longer resembles it. So the
+    documents are grouped twice: by the texts that the source folder has for their ids, and then as they are.
+
+    Null and empty texts link with nothing, and very long ones count whole. Of repeated rows one stays. A row
+    whose id is null or not in the source is judged only as it is. All columns stay, and no rows give no rows.
+    """
+    with Scratch() as scratch:
+        originals = read_documents(spark, sf_dir).select(long_id(), "text").dropna(subset="doc_id")
+        gone = scratch.store(originals.select("doc_id").subtract(docs.select(long_id())))
+        groups = jaccard_components(_without_ids(originals, gone), **_NEAR_COPY, count_links=False)
+        outranked = groups.groupBy("doc_id").agg(F.max("component_id").alias("leader")).where("leader < doc_id")
+        copies = scratch.keep(scratch.store(outranked.select("doc_id")))
+    return drop_near_duplicates(_without_ids(docs, copies), **_NEAR_COPY)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources weigh 1, 2, 3 in turn, with as many words as before."""
+    """Sample and repeat documents until the sources weigh 1, 2, 3 in turn, with as many words as before.
+
+    Null is a source of its own. A null or empty text is never taken, a very long one is taken whole, and
+    repeated rows are drawn together. All columns stay, and no rows give no rows.
+    """
     return mix_documents(docs, cyclic_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and cut it into the pieces of sequences of 4096 tokens."""
+    """Tokenize the mix and cut it into the pieces of sequences of 4096 tokens.
+
+    A null or empty text is just its end token, and a very long one spans many sequences. Every row is packed,
+    whatever its id and however often it repeats. Other columns are dropped, and no rows give no pieces.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
 
 
@@ -97,3 +128,9 @@ def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, beside all columns in one struct that no added column can replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+def _without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ids a stored table lacks. Only those that may be in it are shuffled."""
+    suspects, others = split_by_possible_match(docs.select(long_id(), F.struct("*").alias("document")), ids, ["doc_id"])
+    return others.union(lookup_join(suspects, ids, "doc_id", "anti")).select("document.*")
