@@ -50,12 +50,17 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     footer, body = "Subscribe to our newsletter today", prose(rng, 200)
     planted = {200: "too short", 201: clean[1], 202: "new words " + clean[2], 203: f"{body}\n{footer}!"}
     clean[0] += f"\n{footer}"
+    # Line dedup leaves the first of these only its two reworded lines, and the second a few words.
+    lines = [prose(rng, 40) for _ in range(5)]
+    clean[3] = "\n".join(lines)
+    planted |= {204: "\n".join([f"{lines[0]} indeed", *lines[1:4], f"{lines[4]} again"]), 205: f"{clean[4]}\na remark"}
     labels = [(number, int(number < 100)) for number in [*range(40), *range(100, 115)]]
     source = write_source(spark, tmp_path, list((clean | junk | planted).items()), labels, ("a", "b", "c"))
 
     good, shortened, distinct, mixed, pieces = stage_results(spark, source)
-    assert {row.doc_id for row in good} == {*clean, 201, 202, 203}
-    assert {row.doc_id: row.text for row in shortened} == clean | {202: planted[202], 203: body}
+    assert {row.doc_id for row in good} == {*clean, 201, 202, 203, 204, 205}
+    rest_of_copy = f"{lines[0]} indeed\n{lines[4]} again"
+    assert {row.doc_id: row.text for row in shortened} == clean | {202: planted[202], 203: body, 204: rest_of_copy}
     assert all(row.n_chars == len(row.text) for row in shortened)
     assert sorted(row.doc_id for row in distinct) == [*clean, 203]
     taken = Counter(row.source for row in mixed)

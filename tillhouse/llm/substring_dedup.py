@@ -57,7 +57,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     Every row is returned. A null text stays null, and texts shorter than a window lose nothing.
     Repeats within one document stay, however long it is. Rows with one id, repeated or not, take
     nothing from each other, and a null id counts as greater than all others. Other columns are
-    kept unless they have the name of an added one.
+    kept unless they have the name of an added one, and no rows give no rows.
     """
     if window_words < 1:
         raise ValueError(f"A window must hold at least one word, not {window_words}")
