@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def records(text: Column) -> Column:
@@ -18,7 +19,14 @@ def records(text: Column) -> Column:
 
 def raw_cells(record: Column) -> Column:
     """A record's cells as written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """True if a quoted cell is open at the end of a line. A quote inside a cell, as in 6" screen, opens none."""
+    as_record = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), as_record.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
 
 
 def unquote(cell: Column) -> Column:

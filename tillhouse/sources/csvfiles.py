@@ -1,17 +1,23 @@
-"""Headed UTF-8 CSV, written and read so that every character of a value survives."""
+"""Headed UTF-8 CSV, written and read so that every character of a value survives.
+
+Spark's own reader takes one line end for a whole scan, and a file with quoted line breaks in one task.
+Here files are read line by line (`pieces`), and each line end is judged on its own: it ends a record
+unless a quoted cell is open. So LF and CRLF may be mixed freely, both survive inside quotes, and a
+file of any size is read by many tasks.
+"""
 
 import csv
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.csvtext import raw_cells
+from tillhouse.functions.csvtext import ends_in_quotes, raw_cells, unquote
 from tillhouse.functions.text import null_if_missing
-from tillhouse.operators.columns import named
-from tillhouse.sources.files import Location, materialize
+from tillhouse.operators.columns import named, with_computed_once
+from tillhouse.sources.files import Location, Scratch
+from tillhouse.sources.pieces import SPLIT, join_pieces, pieces_so_far, text_pieces
 
-# A file with quoted line breaks cannot be split, so files are kept small enough for one task.
+# Most other readers cannot split a file with quoted line breaks, so files are kept small enough for one task.
 RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -23,7 +29,6 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_RAGGED = "_ragged_record"
 OVERLONG = "_overlong_record"
 
 
@@ -35,31 +40,20 @@ def write_csv(rows: DataFrame, target: Location) -> None:
 
 
 def copy_csv(source: Location, target: Location) -> None:
-    """Copy RFC 4180 files to a new folder, line for line, cutting large ones into headed pieces.
+    """Copy RFC 4180 files to a new folder, each line with its own line end, cutting large ones into headed pieces.
 
-    A reader must take a file with quoted line breaks whole. Here each input split counts its quotes
-    instead. A split with an even number before it starts at a record, and so can start a piece.
+    Every split that starts at a record, and not in a quoted cell, starts a piece.
     """
-    header = _first_line(source)
-    lines = _lines(source).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-    )
-    so_far, split = Window.partitionBy("file").orderBy("split"), F.col("split")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    starts_at_record = (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0
-    splits = materialize(
-        lines.groupBy("file", split)
-        .agg(F.sum(quotes).alias("quotes"))
-        .withColumn("start", F.when(starts_at_record, split))
-        .select("file", split, "start", F.xxhash64("file", F.max("start").over(so_far)).alias("piece"))
-    )
-    headers = splits.where("start > 0").select("piece", split, F.lit(-1).alias("place"), F.lit(header).alias("value"))
-    pieces = lines.join(splits, ["file", "split"]).select(*headers.columns).union(headers)
-    ordered = pieces.repartition("piece").sortWithinPartitions("piece", split, "place")
-    ordered.select("piece", "value").write.partitionBy("piece").text(target.path, lineSep="\n")
+    split, header = F.col("split"), F.lit(_first_line(source)).alias("value")
+    start = F.when(~F.col("starts_in_quotes"), split)
+    piece = F.xxhash64("file", F.max(start).over(Window.partitionBy("file").orderBy(split)))
+    with Scratch() as scratch:
+        lines, splits = _lines_and_splits(source, scratch)
+        splits = scratch.store(splits.withColumn("piece", piece))
+        headers = splits.where(start > 0).select("piece", split, F.lit(-1).alias("place"), header)
+        pieces = lines.join(splits, SPLIT).select(*headers.columns).union(headers)
+        ordered = pieces.repartition("piece").sortWithinPartitions("piece", split, "place")
+        ordered.select("piece", "value").write.partitionBy("piece").text(target.path, lineSep="\n")
 
 
 def read_csv(source: Location) -> DataFrame:
@@ -74,25 +68,21 @@ def scan_csv(source: Location) -> DataFrame:
 
     Header names lose their padding, and of a repeated name the first counts. Empty cells are null
     and a short record is filled with nulls. A record longer than the header, whose cells cannot be
-    told apart, has its text in the column `OVERLONG`. An empty file gives no rows and only that column.
+    told apart, has its text in the column `OVERLONG`; so has the rest of a file after a quote that never
+    closes. Empty lines are no records, and an empty file gives no rows and only that column.
     """
-    first_line = _first_line(source)
+    first_line = _first_line(source).removesuffix("\r")
     if not first_line:
         return source.spark.range(0).select(F.lit("").alias(OVERLONG))
     header = [name.strip() for name in next(csv.reader([first_line]))]
-    kept = [name for name in dict.fromkeys(header) if name]
-    # Spark needs names that differ in more than case, so any other header is read by position.
-    is_plain = len({name.lower() for name in kept}) == len(header)
-    slots = header if is_plain else [f"_c{position}" for position in range(len(header))]
-    schema = StructType([StructField(name, StringType()) for name in (*slots, _RAGGED)])
-    # Spark refuses a scan that uses nothing but the record's text, so the first cell is used too.
-    record = F.when(F.isnotnull(_RAGGED), F.coalesce(_RAGGED, named(slots[0])))
-    overlong = F.when(F.size(raw_cells(record)) > len(header), record).alias(OVERLONG)
-    # Left to detect the line end itself, the reader would also rewrite those inside quotes.
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    reader = source.spark.read.options(multiLine=True, columnNameOfCorruptRecord=_RAGGED, **_DIALECT)
-    records = reader.csv(source.path, schema, lineSep=line_end, recursiveFileLookup=True)
-    return records.select(*(named(slots[header.index(name)]).alias(name) for name in kept), overlong)
+    record, cells = F.col("record"), F.col("cells")
+    values = (
+        F.nullif(unquote(F.get(cells, header.index(name))), F.lit("")).alias(name)
+        for name in dict.fromkeys(header)
+        if name
+    )
+    overlong = F.when((F.size(cells) > len(header)) | ~F.col("is_closed"), record).alias(OVERLONG)
+    return with_computed_once(_records(source, first_line), "cells", raw_cells(record)).select(*values, overlong)
 
 
 def without_overlong(records: DataFrame) -> DataFrame:
@@ -105,11 +95,56 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
     return rows.select(*(null_if_missing(named(name)).alias(name) for name in rows.columns))
 
 
-def _lines(source: Location) -> DataFrame:
-    return source.spark.read.text(source.path, lineSep="\n", recursiveFileLookup=True)
+def _records(source: Location, header: str) -> DataFrame:
+    """Each `record` but the headers, without its line end, and whether it `is_closed` before its file ends."""
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("record")
+    lines, opens = text_pieces(source, "\n"), ends_in_quotes(value, False)
+    telling = lines.where((record == header) | opens)
+    found = telling.agg(F.count_if(opens), F.count("*"), F.count_distinct("file")).first()
+    # If no line leaves a cell open and only the headers look like headers, the lines are the records.
+    if found == (0, *[len(lines.inputFiles())] * 2):
+        return lines.where(~record.isin("", header)).select(record, F.lit(True).alias("is_closed"))
+
+    with Scratch() as scratch:
+        lines, splits = _lines_and_splits(source, scratch)
+        followed = _with_quote_state(lines.join(splits, SPLIT), pieces_so_far(), F.col("starts_in_quotes"))
+        filled = followed.where(F.col("in_quotes") | (record != ""))
+        records = join_pieces(filled.withColumn("is_end", ~F.col("in_quotes")), "\n")
+    return records.where("record_no > 0").select(record, (F.col("record_no") < F.col("n_records")).alias("is_closed"))
+
+
+def _lines_and_splits(source: Location, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The stored lines, and for each of their splits whether it `starts_in_quotes`.
+
+    A line either `settles` whether a quoted cell is open after it, or `flips` that, or leaves it as it was.
+    So does a whole split: by its last settling line, and the parity of the flipping lines after that.
+    """
+    from_outside, from_inside = (ends_in_quotes(F.col("value"), in_quotes) for in_quotes in (False, True))
+    effects = {"settles": F.when(from_outside == from_inside, from_outside), "flips": from_outside & ~from_inside}
+    lines = scratch.store(text_pieces(source, "\n").withColumns(effects))
+    sums = lines.groupBy(*SPLIT).agg(
+        F.max(F.when(F.isnotnull("settles"), 2 * F.col("place") + F.col("settles").cast("int"))).alias("last"),
+        F.collect_list(F.when(F.col("flips"), 2 * F.col("place"))).alias("flipping"),
+    )
+    flipped = F.size(F.filter("flipping", lambda place: place > F.coalesce("last", F.lit(-1)))) % 2 == 1
+    whole = sums.withColumns({"settles": (F.col("last") % 2 == 1) != flipped, "flips": F.isnull("last") & flipped})
+    in_order = Window.partitionBy("file").orderBy("split")
+    followed = _with_quote_state(whole.select(*SPLIT, *effects), in_order, F.lit(False))
+    starts = F.lag("in_quotes", default=False).over(in_order).alias("starts_in_quotes")
+    return lines, scratch.store(followed.select(*SPLIT, starts))
+
+
+def _with_quote_state(steps: DataFrame, so_far: WindowSpec, at_first: Column) -> DataFrame:
+    """Add `in_quotes`, the state after each of some steps that each `settles` or `flips` it or do neither."""
+    flipped = F.col("flipped")
+    settled = F.last(F.col("settles") != flipped, ignorenulls=True).over(so_far)
+    counted = steps.withColumn("flipped", F.count_if("flips").over(so_far) % 2 == 1)
+    return counted.withColumn("in_quotes", F.coalesce(settled, at_first) != flipped)
 
 
 def _first_line(source: Location) -> str:
     """The header as it is written, with the carriage return of its line end if it has one."""
-    first = _lines(source).where("_metadata.file_block_start = 0").where(F.col("value").rlike("[^\ufeff\r]")).first()
+    lines = source.spark.read.text(source.path, lineSep="\n", recursiveFileLookup=True)
+    first = lines.where("_metadata.file_block_start = 0").where(F.col("value").rlike("[^\ufeff\r]")).first()
     return first.value.removeprefix("\ufeff") if first else ""
