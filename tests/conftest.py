@@ -1,4 +1,6 @@
+import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,6 +37,14 @@ def shuffling_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def splitting_spark(spark) -> SparkSession:
+    """A session that reads a small file as a cluster reads a huge one: in many byte ranges."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sources(tmp_path_factory) -> dict[str, str]:
     """Source folders by name."""
@@ -49,3 +59,17 @@ def sources(tmp_path_factory) -> dict[str, str]:
 def folder(spark, tmp_path) -> Location:
     """An empty folder for a test's output."""
     return Location(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def put(folder):
+    """Write a file below the test's folder, byte for byte."""
+
+    def write(name: str, text: str, modified_at: int = 0) -> Location:
+        path = Path(folder.path) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        os.utime(path, (modified_at, modified_at))
+        return folder / name
+
+    return write

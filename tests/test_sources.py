@@ -2,7 +2,6 @@
 
 import csv
 import io
-import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
-from tillhouse.errors import ColumnMismatchError, MissingInputError
+from tillhouse.errors import BrokenFileError, ColumnMismatchError, MissingInputError
 from tillhouse.session import small_table
 from tillhouse.sources.csvfiles import OVERLONG, copy_csv, read_csv, scan_csv, without_overlong, write_csv
 from tillhouse.sources.database import Database, in_process_database
@@ -24,20 +23,6 @@ from tillhouse.sources.lake import Lake, read_catalogue, read_documents
 from tillhouse.sources.tables import AppendTable, MergedTable, Store
 
 
-@pytest.fixture
-def put(folder):
-    """Write a file below the test's folder, byte for byte."""
-
-    def write(name: str, text: str, modified_at: int = 0) -> Location:
-        path = Path(folder.path) / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(text.encode())
-        os.utime(path, (modified_at, modified_at))
-        return folder / name
-
-    return write
-
-
 @pytest.fixture
 def failing_rows(spark):
     """Rows whose last task fails after others have written theirs."""
@@ -105,7 +90,7 @@ def test_a_senders_file_is_copied_in_pieces_that_keep_every_record_and_quoted_li
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
     copy_csv(Location(session, put("sent.csv", text.getvalue()).path), folder / "landed")
     records = scan_csv(folder / "landed")
-    assert len(records.inputFiles()) > 3
+    assert len(list(Path(folder.path).glob("landed/*/part-*"))) > 3
     assert_same_rows(without_overlong(records), rows)
     assert [record.strip() for (record,) in records.select(OVERLONG).dropna().collect()] == ["x,y,z"]
 
@@ -138,7 +123,7 @@ def test_no_documents_land_nothing(spark, folder):
 def test_a_json_array_file_is_a_snapshot_too(put):
     documents = read_documents(put("a.json", '[\n  {"a": [1, 2]},\n  "text",\n  null\n]'))
     assert_same_rows(documents, [('{"a":[1,2]}',), ('"text"',), ("null",)])
-    with pytest.raises(PySparkException, match="b.json is not a JSON array"):
+    with pytest.raises(BrokenFileError, match="b.json is not a JSON array"):
         read_documents(put("b.json", '{"a": 1}')).collect()
 
 

@@ -9,5 +9,9 @@ class ColumnMismatchError(ValueError):
     """A table lacks a required column, or has one that its target does not."""
 
 
+class BrokenFileError(ValueError):
+    """A file is cut off, or does not have the form that its reader expects."""
+
+
 class TrainingDataError(ValueError):
     """The training rows cannot support the requested model."""

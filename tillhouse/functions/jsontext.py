@@ -14,8 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A pattern for one JSON string, with its quotes.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_OUTLINE = r"""regexp_replace(json, r'"(?:[^"\\]++|\\.)*+"', '""')"""
+_OUTLINE = f"""regexp_replace(json, r'{STRING}', '""')"""
 
 _KIND_OF_SHAPE = """
     CASE WHEN shape IS NULL THEN 'null'
@@ -124,3 +127,15 @@ def object_json(document: Column) -> Column:
     pair = f"pair -> {_quoted('pair.key')} || ':' || {_written('pair.value')}"
     body = f"array_join(transform(map_entries(object), {pair}), ',')"
     return _apply(f"object -> '{{' || {body} || '}}'", document)
+
+
+def indented_object(document: Column) -> Column:
+    """A `members` map written as an element of an indented array, with a line for each member."""
+    pair = f"pair -> '    ' || {_quoted('pair.key')} || ': ' || {_written('pair.value')}"
+    body = rf"array_join(transform(map_entries(object), {pair}), ',\n')"
+    return _apply(rf"object -> '  {{\n' || {body} || '\n  }}'", document)
+
+
+def compact(text: Column) -> Column:
+    """Valid JSON text without the white space between its tokens, which all keep their spelling."""
+    return F.regexp_replace(text, rf"({STRING})|\s++", "$1")

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -62,11 +62,21 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def written_parts(self) -> list[Location]:
+        """The files that Spark wrote to this folder, in the order of their partitions."""
+        names = [name for name in self.names() if name.startswith("part-")]
+        return [self / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
     def modified_at(self) -> int:
         """The time of the last change, in milliseconds since the epoch."""
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime()
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getLen()
+
     def touch(self) -> None:
         """Create an empty file here, and its folders, unless it exists."""
         system, path = self._resolve()
@@ -78,6 +88,21 @@ class Location:
         with closing(system.create(path, False)) as file:
             file.write(text.encode())
 
+    def assemble(self, head: str, parts: Iterable[tuple[Location, int]], tail: str) -> None:
+        """Create a file here from two texts and, between them, the first so many bytes of some files.
+
+        The bytes are streamed from file to file, so their number is not limited by memory.
+        """
+        system, path = self._resolve()
+        copy = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+        with closing(system.create(path, False)) as file:
+            file.write(head.encode())
+            for part, length in parts:
+                part_system, part_path = part._resolve()
+                with closing(part_system.open(part_path)) as content:
+                    copy(content, file, 0, length)
+            file.write(tail.encode())
+
     def read_text(self) -> str:
         """The content of a small file."""
         system, path = self._resolve()
@@ -138,9 +163,9 @@ def output_folder(spark: SparkSession, path: str | None) -> Location:
     return folder
 
 
-def write_parquet(rows: DataFrame, target: Location) -> DataFrame:
+def write_parquet(rows: DataFrame, target: Location, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(target.path)
+    rows.write.parquet(target.path, partitionBy=partition_by)
     return target.spark.read.schema(rows.schema).parquet(target.path)
 
 

@@ -1,22 +1,23 @@
 """The raw lake: full, timestamped copies of every feed and of the fetched spec documents.
 
-A snapshot is named `<feed>_<yyyyMMdd_HHmmss>` with the suffix `.csv` or `.json`. Snapshots landed
-here are folders of CSV or JSON Lines files. A single CSV or JSON array file that was put into the
-lake under such a name is read just as well.
+A snapshot is named `<feed>_<yyyyMMdd_HHmmss>` with the suffix `.csv` or `.json`. Most snapshots
+landed here are folders of CSV or JSON Lines files. A single CSV or JSON array file of any size under
+such a name is read just as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.jsontext import elements, member_list, value_json
 from tillhouse.operators.versions import latest_row
 from tillhouse.sources.csvfiles import copy_csv, write_csv
 from tillhouse.sources.files import Location, output_folder
+from tillhouse.sources.jsonfiles import ARRAY, read_array, read_object, write_container
 
 # Spec snapshots in order of preference: any keyed one beats a newer one found by search.
 SPEC_FEEDS = ("keyed_specs", "search_specs")
@@ -53,6 +54,14 @@ class Lake:
             return None
         return self._land(f"{feed}_{stamp}.json", lambda draft: lines.write.text(draft.path))
 
+    def land_array(
+        self, feed: str, stamp: str, stored: DataFrame, element: Column, order_by: Sequence[str]
+    ) -> Location | None:
+        """Store one file with a JSON array that has the text `element` of each row; nothing if there are none."""
+        if stored.isEmpty():
+            return None
+        return self._land(f"{feed}_{stamp}.json", partial(write_container, stored, element, order_by, brackets=ARRAY))
+
     def newest(self, feeds: Sequence[str], suffix: str, by_time: bool = False) -> Location | None:
         """The newest snapshot of the first of `feeds` that has any, by name or by file time."""
         names = [name for name in self.root.names() if name.endswith(suffix)]
@@ -75,22 +84,18 @@ class Lake:
 def read_documents(snapshot: Location) -> DataFrame:
     """One row per document of a JSON snapshot, as `raw_content`.
 
-    A single file must hold one valid JSON array; anything else fails the read.
+    A single file must hold one valid JSON array; anything else is refused.
     """
     if snapshot.is_folder():
         return snapshot.spark.read.text(snapshot.path, lineSep="\n").toDF("raw_content")
-    whole_file = snapshot.spark.read.text(snapshot.path, wholetext=True)
-    documents = F.coalesce(
-        elements(F.col("value")), F.raise_error(f"{snapshot.name} is not a JSON array")
-    )
-    return whole_file.select(F.explode(F.transform(documents, value_json)).alias("raw_content"))
+    return read_array(snapshot).select(F.col("json").alias("raw_content"))
 
 
 def read_catalogue(file: Location) -> DataFrame:
-    """One JSON object from product name to spec document, as a table. A name's last entry counts."""
-    whole_file = file.spark.read.text(file.path, wholetext=True)
-    entries = F.coalesce(member_list(F.col("value")), F.raise_error(f"{file.name} is not a JSON object"))
-    listed = whole_file.select(F.posexplode(entries).alias("place", "entry")).select(
-        F.col("entry.key").alias("product_name"), "place", value_json(F.col("entry.value")).alias("raw_content")
-    )
-    return latest_row(listed, ["product_name"], ["place", "raw_content"]).drop("place")
+    """One JSON object from product name to spec document, as a table."""
+    return as_catalogue(read_object(file))
+
+
+def as_catalogue(entries: DataFrame) -> DataFrame:
+    """The rows of `read_object` as `product_name` and `raw_content`. A name's last entry counts."""
+    return latest_row(entries, ["key"], ["item_no", "json"]).drop("item_no").toDF("product_name", "raw_content")
