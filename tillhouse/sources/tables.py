@@ -12,7 +12,7 @@ import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -24,8 +24,10 @@ from tillhouse.operators.columns import conform
 from tillhouse.operators.joins import split_by_possible_match
 from tillhouse.operators.ranking import first_numbers, with_numbers, with_serial
 from tillhouse.session import small_table
+from tillhouse.sources.buckets import read_matching, write_bucketed
 from tillhouse.sources.csvfiles import write_csv
 from tillhouse.sources.files import Location, output_folder, write_parquet
+from tillhouse.sources.links import arrivals_table, awaiting_keys, with_arrived_keys, without_awaited
 
 log = logging.getLogger(__name__)
 
@@ -76,15 +78,18 @@ class Release:
         """Store a table and return it as read back."""
         return write_parquet(rows, self.folder / name)
 
-    def write_numbered(self, name: str, rows: DataFrame, key: str, start: int = 1) -> DataFrame:
-        """`write` a table with a dense `key`, in one pass.
+    def write_numbered(
+        self, name: str, rows: DataFrame, key: str, start: int = 1, partition_by: str | None = None
+    ) -> DataFrame:
+        """`write` a table with a dense `key`, in one pass, and if asked in a folder per value of a column.
 
         The files hold each row's slice and position, and a note beside them the first key of each slice.
         """
-        stored = self.write(name, with_serial(rows))
-        numbering = {"key": key, "firsts": first_numbers(stored, start)}
-        (self.folder / name / _NUMBERING).write_text(json.dumps(numbering))
-        return with_numbers(stored, **numbering)
+        stored = write_parquet(with_serial(rows), self.folder / name, partition_by)
+        firsts = first_numbers(stored, start)
+        note = {"key": key, "firsts": firsts, "schema": stored.schema.jsonValue()}
+        (self.folder / name / _NUMBERING).write_text(json.dumps(note))
+        return with_numbers(stored, key, firsts)
 
     def withdraw(self, name: str, reason: str) -> None:
         """Make reading an entry of an earlier release fail, until a later one replaces it."""
@@ -139,22 +144,38 @@ class Store:
     def has(self, name: str) -> bool:
         """True if there is a current entry of this name."""
         try:
-            return bool(self._parts(name))
+            return bool(self.parts(name))
         except MissingInputError:
             return False
 
     def locate(self, name: str) -> Location:
         """Where an entry was last stored whole."""
-        return self._parts(name)[0]
+        return self.parts(name)[0]
+
+    def name_for_adding(self, name: str) -> str:
+        """The name under which a release adds rows to a table that may not exist yet."""
+        return name + ADDED if self.has(name) else name
 
     def read(self, name: str) -> DataFrame:
-        """The current contents of a table."""
+        """The current contents of a table, with the keys of members that arrived after its rows (`links`)."""
+        rows = self.read_as_stored(name)
+        tables = {key: arrivals_table(key) for key in awaiting_keys(rows)}
+        arrivals = {key: self.read(table) for key, table in tables.items() if self.has(table)}
+        return without_awaited(with_arrived_keys(rows, arrivals))
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """The rows of a table as its loads wrote them."""
 
         def read_part(part: Location) -> DataFrame:
-            rows, note = self.root.spark.read.parquet(part.path), part / _NUMBERING
-            return with_numbers(rows, **json.loads(note.read_text())) if note.exists() else rows
+            reader = self.root.spark.read
+            if not (part / _NUMBERING).exists():
+                return reader.parquet(part.path)
+            note = json.loads((part / _NUMBERING).read_text())
+            # With its schema at hand, Spark opens no file that the query does not need.
+            reader = reader.schema(StructType.fromJson(note["schema"])) if "schema" in note else reader
+            return with_numbers(reader.parquet(part.path), note["key"], note["firsts"])
 
-        return reduce(DataFrame.unionByName, map(read_part, self._parts(name)))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read_part, self.parts(name)))
 
     def load_model(self, name: str) -> PipelineModel:
         """The current version of a model."""
@@ -171,7 +192,7 @@ class Store:
             seen |= names
         return outdated
 
-    def _parts(self, name: str) -> list[Location]:
+    def parts(self, name: str) -> list[Location]:
         """The last whole copy of an entry, and what was added to it since."""
         added = []
         for _, folder in reversed(self._releases.finished()):
@@ -235,10 +256,13 @@ class _BatchTable:
         rows = self._scan(due).union(conform(rows, schema)) if due else rows
         label = f"level{due[0].level + 1}from{due[0].first}" if due else f"level0from{batch}"
         with self._batches.writing(label, batch) as folder:
-            conform(arrange(rows), schema).write.parquet(folder.path)
+            self._save(conform(arrange(rows), schema), folder)
         if due:
             self._batches.retire(range(due[0].first, batch))
 
+    def _save(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.parquet(folder.path)
+
     def _scan(self, spans: list[_Span]) -> DataFrame:
         if not spans:
             return small_table(self._root.spark, [], self._schema)
@@ -268,6 +292,21 @@ class AppendTable(_BatchTable):
         return self._scan(self._live())
 
 
+class BucketedTable(AppendTable):
+    """A table that only grows, and in which rows are looked up by a `key` (`buckets`)."""
+
+    def __init__(self, root: Location, schema: str, key: str, compact_every: int = 16):
+        super().__init__(root, schema, compact_every)
+        self._key = key
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key `wanted` has, and a few others, read from the files of their buckets alone."""
+        return read_matching([span.folder for span in self._live()], self._schema, wanted, self._key)
+
+    def _save(self, rows: DataFrame, folder: Location) -> None:
+        write_bucketed(rows, folder, self._key)
+
+
 class MergedTable(_BatchTable):
     """A table in which new rows update the stored ones with their `key`, by a `merge` function of the caller's.
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import lookup_join, pair_join, split_by_possible_match
+from tillhouse.operators.joins import lookup_join, pair_join
 from tillhouse.operators.versions import latest_row
-from tillhouse.session import run_all, run_each
+from tillhouse.session import run_all
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, Scratch, output_folder
-from tillhouse.sources.tables import AppendTable, MergedTable
+from tillhouse.sources.tables import AppendTable, BucketedTable, MergedTable
 from tillhouse.streaming.arrivals import BACKFILL_BATCHES, backlog, start_batches
 
 _CLAIM_COLUMNS = ("claim_id", "sale_id", "repair_status")
@@ -56,15 +56,15 @@ class ClaimMatcher:
     """Matches claims to sales, whichever arrives first and however far apart.
 
     Both sides are remembered in stored tables. A stream-stream join would keep them in its state
-    store, where all rows of a hot sale id sit in one partition that cannot be split. A batch scans
-    those tables, but shuffles only the rows whose sale ids it may hold.
+    store, where all rows of a hot sale id sit in one partition that cannot be split. The tables are
+    bucketed by sale id, so a batch reads only the files that may hold its own ids.
     """
 
     def __init__(self, root: Location):
         self._root = root
-        self._claims = AppendTable(root / "seen_claims", f"{_CLAIM_SCHEMA}, claimed_at timestamp_ntz")
-        self._sales = AppendTable(
-            root / "seen_sales", "sale_id string, product_id string, sold_at timestamp_ntz"
+        self._claims = BucketedTable(root / "seen_claims", f"{_CLAIM_SCHEMA}, claimed_at timestamp_ntz", "sale_id")
+        self._sales = BucketedTable(
+            root / "seen_sales", "sale_id string, product_id string, sold_at timestamp_ntz", "sale_id"
         )
         self.matches = AppendTable(
             root / "matches", f"{_CLAIM_SCHEMA}, product_id string, claim_first boolean"
@@ -87,10 +87,12 @@ class ClaimMatcher:
         spark, is_claim = self._root.spark, F.isnotnull("claim_id")
         claims = batch.where(is_claim).select(*_CLAIM_COLUMNS, "claimed_at")
         sales = batch.where(~is_claim).select("sale_id", "product_id", "sold_at")
-        earlier_claims, _ = split_by_possible_match(self._claims.read(), sales, ["sale_id"])
-        earlier_sales, _ = split_by_possible_match(self._sales.read(), claims, ["sale_id"])
         with Scratch() as scratch:
-            sales_so_far, claims_before = run_each(spark, scratch.store, [earlier_sales.union(sales), earlier_claims])
+            sales_so_far, claims_before = run_all(
+                spark,
+                lambda: scratch.store(self._sales.matching(claims).union(sales)),
+                lambda: scratch.store(self._claims.matching(sales)),
+            )
             # Each pair is found exactly once: in the batch that brings the later of its two rows.
             pairs = pair_join(claims, sales_so_far, "sale_id").unionByName(pair_join(sales, claims_before, "sale_id"))
             claim_first = (F.col("claimed_at") < F.col("sold_at")).alias("claim_first")
