@@ -9,7 +9,7 @@ from tillhouse.enrichment.fetching import refresh_keyed_specs
 from tillhouse.enrichment.service import Service, stored_service
 from tillhouse.errors import MissingInputError
 from tillhouse.plans.landing import Landing, land_feeds, landing_report
-from tillhouse.plans.staging import STAGED_FEEDS
+from tillhouse.plans.staging import DEFAULT_KEY_HEADER, staged_feeds
 from tillhouse.sources.csvfiles import missing_as_null, scan_csv, without_overlong
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.lake import Lake, snapshot_stamp
@@ -20,24 +20,27 @@ log = logging.getLogger(__name__)
 TRIAL_RUN_TIME = datetime(2025, 1, 2, 4)
 
 
-def fetch_keyed_specs(lake: Lake, stamp: str, service: Service) -> Landing:
-    """Fetch and land the documents of the newest product list in the lake."""
+def fetch_keyed_specs(lake: Lake, stamp: str, service: Service, key_header: str = DEFAULT_KEY_HEADER) -> Landing:
+    """Fetch and land the documents of the newest product list in the lake, by its column `key_header`."""
     product_list = lake.newest(["products"], ".csv")
     if product_list is None:
         raise MissingInputError(f"There is no product list in {lake.root.path} to fetch specs for")
-    products = STAGED_FEEDS["products"].rename(missing_as_null(without_overlong(scan_csv(product_list))))
+    feed = staged_feeds(key_header=key_header)["products"]
+    products = feed.rename(missing_as_null(without_overlong(scan_csv(product_list))))
     refresh_keyed_specs(products, service, lake, stamp)
     snapshot = lake.newest([f"keyed_specs_{stamp}"], ".json")
     return Landing("keyed_specs", stamp, "landed" if snapshot else "skipped", snapshot)
 
 
-def ingest(tables: SourceTables, lake: Lake, stamp: str, service: Service | None = None) -> list[Landing]:
+def ingest(
+    tables: SourceTables, lake: Lake, stamp: str, service: Service | None = None, key_header: str = DEFAULT_KEY_HEADER
+) -> list[Landing]:
     """Land the seven feeds and then `keyed_specs`, by default from the source's stored replies."""
     landings = land_feeds(tables.delivered_feed, lake, stamp)
     if service is None and not tables.location("spec_responses").exists():
         log.warning("There is neither a spec service nor a table of its replies; specs are skipped")
         return [*landings, Landing("keyed_specs", stamp, "skipped")]
-    return [*landings, fetch_keyed_specs(lake, stamp, service or stored_service(tables["spec_responses"]))]
+    return [*landings, fetch_keyed_specs(lake, stamp, service or stored_service(tables["spec_responses"]), key_header)]
 
 
 def run_ingestion(
@@ -46,10 +49,11 @@ def run_ingestion(
     lake: str | None = None,
     run_time: datetime | None = None,
     service: Service | None = None,
+    key_header: str = DEFAULT_KEY_HEADER,
 ) -> DataFrame:
     """Land all feeds, fetch and land the products' specs, and report on the eight snapshots."""
     tables = SourceTables(spark, source)
-    landings = ingest(tables, Lake.at(spark, lake), snapshot_stamp(run_time), service)
+    landings = ingest(tables, Lake.at(spark, lake), snapshot_stamp(run_time), service, key_header)
     return landing_report(spark, landings)
 
 

@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # The employee feed has neither a title nor a store, so everyone gets these.
 DEFAULT_JOB_TITLE = "Specialist"
 DEFAULT_STORE_ID = "1001"
+# The product list's column of spec keys. Senders tend to name it after the service that the keys belong to.
+DEFAULT_KEY_HEADER = "spec_key"
 
 SPECS_TABLE = "stg_specs_raw"
 SPECS_SCHEMA = "doc_id bigint, csv_product_name string, raw_content string"
@@ -55,12 +57,12 @@ class StagedFeed:
         """The schema of the staging table."""
         return ", ".join(f"{name} string" for name in self.columns)
 
-    def rename(self, feed: DataFrame) -> DataFrame:
-        """The staged columns that the feed has. A feed without its id is refused."""
+    def rename(self, feed: DataFrame, *carried: str) -> DataFrame:
+        """The staged columns that the feed has, and any `carried` ones. A feed without its id is refused."""
         mapping = {
             header: staged for staged, others in self.columns.items() for header in (staged, *others)
         }
-        renamed = map_columns(feed, mapping, self.transform)
+        renamed = map_columns(feed, mapping | dict(zip(carried, carried)), self.transform)
         require_columns(renamed, next(iter(self.columns)))
         return renamed
 
@@ -131,10 +133,20 @@ STAGED_FEEDS = {
 }
 
 
-def staged_feeds(job_title: str, store_id: str) -> dict[str, StagedFeed]:
-    """`STAGED_FEEDS` with another title and store for the employees."""
+def staged_feeds(
+    job_title: str = DEFAULT_JOB_TITLE, store_id: str = DEFAULT_STORE_ID, key_header: str = DEFAULT_KEY_HEADER
+) -> dict[str, StagedFeed]:
+    """`STAGED_FEEDS` with another title and store for the employees, or another header for the spec keys."""
+
+    def with_spec_key(products: DataFrame) -> DataFrame:
+        require_columns(products, key_header)
+        return products.withColumn("spec_key", named(key_header))
+
     describe = partial(describe_employees, job_title=job_title, store_id=store_id)
-    return {**STAGED_FEEDS, "employees": replace(STAGED_FEEDS["employees"], transform=describe)}
+    feeds = {**STAGED_FEEDS, "employees": replace(STAGED_FEEDS["employees"], transform=describe)}
+    if key_header != DEFAULT_KEY_HEADER:
+        feeds["products"] = replace(feeds["products"], transform=with_spec_key)
+    return feeds
 
 
 def current_documents(documents: DataFrame) -> DataFrame | None:
@@ -184,23 +196,21 @@ def refresh_staging(
     """
     spark = lake.root.spark
 
-    def store_table(table: str, found: DataFrame | None, schema: str) -> tuple[str, str, int]:
-        rows = conform(_or_empty(found, spark, table, schema), StructType.fromDDL(schema))
-        count = release.write(table, rows).count()
+    def store_table(table: str, found: DataFrame | None) -> tuple[str, str, int]:
+        count = release.write(table, as_staging_table(spark, table, found, feeds)).count()
         log.info("%s: %d rows loaded", table, count)
         return table, "skipped" if found is None else "loaded", count
 
     def load_feed(feed: str) -> tuple[str, str, int, int]:
         table, staged, snapshot = f"stg_{feed}", feeds[feed], lake.newest([feed], ".csv", by_time)
         if snapshot is None:
-            return *store_table(table, None, staged.schema), 0
+            return *store_table(table, None), 0
         records = scan_csv(snapshot)
         usable = staged.rename(missing_as_null(without_overlong(records)))
-        rejected = records.select(F.col(OVERLONG).alias("record")).dropna()
-        # An `Observation` would save this scan, but in Spark 4.1 it leaves the session unable to score a forest.
-        loaded, n_rejected = run_all(spark, partial(store_table, table, usable, staged.schema), rejected.count)
-        if n_rejected:
-            Store(store.root / "_reports").report(f"{table}_rejections", rejected)
+        # An `Observation` would save the second scan, but in Spark 4.1 it leaves the session unable to score a forest.
+        loaded, n_rejected = run_all(
+            spark, partial(store_table, table, usable), partial(report_rejections, records, store, table)
+        )
         return *loaded, n_rejected
 
     def load_specs() -> tuple[str, str, int, int]:
@@ -209,13 +219,34 @@ def refresh_staging(
         else:
             snapshot = lake.newest(SPEC_FEEDS, ".json", by_time)
             found = snapshot and with_product_name(read_documents(snapshot))
-        return *store_table(SPECS_TABLE, found, SPECS_SCHEMA), 0
+        return *store_table(SPECS_TABLE, found), 0
 
     with store.release() as release:
         loads = run_all(spark, *(partial(load_feed, feed) for feed in feeds), load_specs)
     return small_table(spark, loads, "table_name string, status string, row_count bigint, rejected bigint")
 
 
+def staging_schema(table: str, feeds: Mapping[str, StagedFeed] = STAGED_FEEDS) -> str:
+    """The schema of a staging table."""
+    return SPECS_SCHEMA if table == SPECS_TABLE else feeds[table.removeprefix("stg_")].schema
+
+
+def as_staging_table(
+    spark: SparkSession, table: str, rows: DataFrame | None, feeds: Mapping[str, StagedFeed] = STAGED_FEEDS
+) -> DataFrame:
+    """Rows with exactly the columns of a staging table. Without any input the skip is logged and the table empty."""
+    schema = staging_schema(table, feeds)
+    return conform(_or_empty(rows, spark, table, schema), StructType.fromDDL(schema))
+
+
+def report_rejections(records: DataFrame, store: Store, table: str) -> int:
+    """Count the records of `scan_csv` that cannot be staged, and keep them in the store `_reports`."""
+    rejected = records.select(F.col(OVERLONG).alias("record")).dropna()
+    if n_rejected := rejected.count():
+        Store(store.root / "_reports").report(f"{table}_rejections", rejected)
+    return n_rejected
+
+
 def _or_empty(rows: DataFrame | None, spark: SparkSession, table: str, schema: str) -> DataFrame:
     if rows is not None:
         return rows
@@ -251,14 +282,20 @@ def run_staging(
     job_title: str = DEFAULT_JOB_TITLE,
     store_id: str = DEFAULT_STORE_ID,
     by_time: bool = False,
+    key_header: str = DEFAULT_KEY_HEADER,
 ) -> DataFrame:
     """Rebuild the eight staging tables from the lake's newest snapshots, by name or file time."""
-    feeds = staged_feeds(job_title, store_id)
+    feeds = staged_feeds(job_title, store_id, key_header)
     return refresh_staging(Lake.at(spark, lake), Store.at(spark, staging), feeds, by_time=by_time)
 
 
 def run_file_staging(
-    spark: SparkSession, source: str, lake: str, staging: str, run_time: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    lake: str,
+    staging: str,
+    run_time: datetime | None = None,
+    key_header: str = DEFAULT_KEY_HEADER,
 ) -> DataFrame:
     """Land the senders' files as they are, stage the newest, and report records landed, loaded and rejected."""
     snapshots = Lake.at(spark, lake)
@@ -269,7 +306,8 @@ def run_file_staging(
         F.col("status").alias("landing"),
         F.col("row_count").alias("landed_records"),
     )
-    return landed.join(refresh_staging(snapshots, Store.at(spark, staging)), "table_name")
+    loads = refresh_staging(snapshots, Store.at(spark, staging), staged_feeds(key_header=key_header))
+    return landed.join(loads, "table_name")
 
 
 def staging_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
