@@ -15,7 +15,7 @@ from tillhouse.functions.numbers import total
 from tillhouse.ml.warranty_table import TRAINING_TABLE, run_warranty_features
 from tillhouse.plans.ingestion import TRIAL_RUN_TIME, ingest
 from tillhouse.plans.landing import refuse_failed
-from tillhouse.plans.staging import run_staging
+from tillhouse.plans.staging import DEFAULT_KEY_HEADER, run_staging
 from tillhouse.plans.warehouse import run_warehouse
 from tillhouse.session import small_table
 from tillhouse.sources.feeds import SourceTables
@@ -35,6 +35,8 @@ def run_full_refresh(
     strict_dates: bool = False,
     party_seed: int | None = None,
     service: Service | None = None,
+    key_header: str = DEFAULT_KEY_HEADER,
+    by_month: bool = False,
 ) -> DataFrame:
     """Run all stages in order; to restart a stopped run, call this again with the same `run_time`.
 
@@ -47,9 +49,9 @@ def run_full_refresh(
     )
     tables = SourceTables(spark, source)
     stages = {
-        "ingestion": lambda: refuse_failed(ingest(tables, Lake.at(spark, lake), stamp, service)),
-        "staging": lambda: run_staging(spark, lake, staging),
-        "warehouse": lambda: run_warehouse(spark, staging, warehouse, strict_dates, party_seed),
+        "ingestion": lambda: refuse_failed(ingest(tables, Lake.at(spark, lake), stamp, service, key_header)),
+        "staging": lambda: run_staging(spark, lake, staging, key_header=key_header),
+        "warehouse": lambda: run_warehouse(spark, staging, warehouse, strict_dates, party_seed, by_month),
         "features": lambda: run_warranty_features(spark, warehouse, training),
     }
     if stop_after not in (None, *stages):

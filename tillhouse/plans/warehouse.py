@@ -21,6 +21,7 @@ from tillhouse.operators.joins import KeySketch, lookup_join, without_partner
 from tillhouse.operators.skew import across_cores
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.dimensions import look_up
+from tillhouse.plans.sales_months import SALES_MONTHS, write_by_month
 from tillhouse.plans.staging import (
     DEFAULT_JOB_TITLE,
     DEFAULT_STORE_ID,
@@ -33,6 +34,7 @@ from tillhouse.plans.staging import (
 )
 from tillhouse.session import run_each, side_by_side, small_table
 from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.links import arrivals_table
 from tillhouse.sources.tables import Release, Store
 
 log = logging.getLogger(__name__)
@@ -59,7 +61,14 @@ _LOOKUPS = {
 
 # What incremental loads keep beside the facts, and a reload of the facts makes void.
 WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY = "waiting_sales", "waiting_claims", "load_history"
-_DEPENDS_ON = _LOOKUPS | dict.fromkeys((WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY), ("fact_warranty",))
+SALES_BY_ID, CLAIMS_BY_SALE, OPEN_LINKS = "sales_by_id", "claims_by_sale", "open_links"
+_BESIDE_THE_FACTS = (WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY, SALES_BY_ID, CLAIMS_BY_SALE)
+_DEPENDS_ON = {
+    **_LOOKUPS,
+    **dict.fromkeys(_BESIDE_THE_FACTS, ("fact_warranty",)),
+    **dict.fromkeys((SALES_MONTHS, OPEN_LINKS), ("fact_sales",)),
+    **{arrivals_table(key): (table,) for table, key in KEYS.items()},
+}
 
 
 def _tables_to_load(wanted: Collection[str], store: Store) -> set[str]:
@@ -81,11 +90,13 @@ def load_warehouse(
     tables: Collection[str] = tuple(KEYS),
     strict_dates: bool = False,
     party_seed: int | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """Replace `tables` and withdraw the others that hold their keys; report rows loaded and orphans dropped.
 
     With `strict_dates`, a non-null value that is no date fails the load. With a `party_seed`,
-    each sale's customer and employee are drawn instead of read from the feed.
+    each sale's customer and employee are drawn instead of read from the feed. Storing the sales
+    `by_month` costs the load one shuffle, and lets a report read its own months alone.
     """
 
     def describe(table: str) -> tuple[str, int, int]:
@@ -94,14 +105,20 @@ def load_warehouse(
         return table, rows, orphans
 
     spark, needed = store.root.spark, _tables_to_load(tables, store)
-    with store.release() as release, loading(staged, store, release, needed, strict_dates, party_seed) as current:
-        report = run_each(spark, describe, [table for table in KEYS if table in needed])
-        for table in filter(store.has, _dependents(needed) - needed):
-            log.warning("%s holds keys that have changed; it is withdrawn until it is loaded again", table)
-            release.withdraw(table, f"its keys date from before the reload of {', '.join(sorted(needed))}")
+    with store.release() as release:
+        with loading(staged, store, release, needed, strict_dates, party_seed, by_month) as current:
+            report = run_each(spark, describe, [table for table in KEYS if table in needed])
+        withdraw_dependents(store, release, needed)
     return small_table(spark, report, "table_name string, rows_loaded bigint, rows_dropped bigint")
 
 
+def withdraw_dependents(store: Store, release: Release, reloaded: Collection[str]) -> None:
+    """Let a release that has renumbered some tables withdraw all others that hold their old keys."""
+    for table in filter(store.has, _dependents(reloaded) - set(release.folder.names())):
+        log.warning("%s holds keys that have changed; it is withdrawn until it is loaded again", table)
+        release.withdraw(table, f"its keys date from before the reload of {', '.join(sorted(reloaded))}")
+
+
 @contextmanager
 def loading(
     staged: Staging,
@@ -110,6 +127,7 @@ def loading(
     tables: Collection[str],
     strict_dates: bool = False,
     party_seed: int | None = None,
+    by_month: bool = False,
 ) -> Iterator[Callable[[str], DataFrame]]:
     """Write `tables` into a release during the block, which gets a function that waits for a table.
 
@@ -140,6 +158,8 @@ def loading(
 
     def load(table: str) -> DataFrame:
         rows = builders[table](*map(current, _LOOKUPS.get(table, ())))
+        if by_month and table == "fact_sales":
+            return write_by_month(release, rows)
         has_key = KEYS[table] in rows.columns
         return release.write(table, rows) if has_key else release.write_numbered(table, rows, KEYS[table])
 
@@ -225,10 +245,11 @@ def run_warehouse(
     warehouse: str,
     strict_dates: bool = False,
     party_seed: int | None = None,
+    by_month: bool = False,
 ) -> DataFrame:
     """Rebuild all eight warehouse tables from the stored staging tables."""
     staged, store = Store.at(spark, staging).read, Store.at(spark, warehouse)
-    return load_warehouse(staged, store, strict_dates=strict_dates, party_seed=party_seed)
+    return load_warehouse(staged, store, strict_dates=strict_dates, party_seed=party_seed, by_month=by_month)
 
 
 def run_warehouse_query(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
