@@ -3,6 +3,8 @@
 Surrogate keys run from 1 in the order of the business ids, so unchanged input gets unchanged keys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillhouse.operators.columns import with_computed_once
 from tillhouse.operators.joins import Origin, left_pair_join, lookup_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.files import materialize
+from tillhouse.sources.links import awaited
 
 
 def keyed(rows: DataFrame, key: str, start: int = 1) -> DataFrame:
@@ -26,9 +29,16 @@ def look_up(rows: DataFrame, dimension: DataFrame, by: str, wanted: str, origin:
     return joined.select(*(wanted if name == by else name for name in rows.columns))
 
 
-def employee_dimension(employees: DataFrame, dim_store: DataFrame) -> DataFrame:
+def link(rows: DataFrame, dimension: DataFrame, by: str, key: str, origin: Origin = None) -> DataFrame:
+    """`look_up` a key for rows that will be stored. A row keeps an unknown id, in case that member arrives later."""
+    joined = lookup_join(rows, dimension.select(by, key), by, "left", origin)
+    unknown_id = F.when(F.isnull(key), F.col(by).cast("string")).alias(awaited(key))
+    return joined.select(*(key if name == by else name for name in rows.columns), unknown_id)
+
+
+def employee_dimension(employees: DataFrame, dim_store: DataFrame, first_key: int = 1) -> DataFrame:
     """Employees with a key into the stores, which is null if their store is unknown."""
-    return look_up(keyed(employees, "employee_key"), dim_store, "store_id", "store_key")
+    return link(keyed(employees, "employee_key", first_key), dim_store, "store_id", "store_key")
 
 
 def date_texts(sales: DataFrame, claims: DataFrame) -> DataFrame:
@@ -45,11 +55,11 @@ def date_dimension(sales: DataFrame, claims: DataFrame, strict_dates: bool = Fal
     return days.select(date_key(day).alias("date_key"), day, *calendar_attributes(day))
 
 
-def products_with_specs(products: DataFrame, staged_specs: DataFrame) -> DataFrame:
+def products_with_specs(products: DataFrame, staged_specs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per product and document that names it; one with null specs if none does.
 
     Two documents for a name double the product, and with it the product's sales. The price
-    becomes a number, or null.
+    becomes a number, or null. Of the products' further columns, the `carried` ones stay.
     """
     specs = with_specs(staged_specs).withColumnRenamed("csv_product_name", "product_name")
     return left_pair_join(products, specs, "product_name").select(
@@ -59,6 +69,7 @@ def products_with_specs(products: DataFrame, staged_specs: DataFrame) -> DataFra
         parse_number(F.col("price")).alias("price"),
         *SPEC_COLUMNS,
         "category_id",
+        *carried,
     )
 
 
@@ -78,8 +89,12 @@ def with_document_count(products: DataFrame, staged_specs: DataFrame) -> DataFra
 
 
 def product_dimension(
-    products: DataFrame, staged_specs: DataFrame, dim_category: DataFrame, first_key: int = 1
+    products: DataFrame,
+    staged_specs: DataFrame,
+    dim_category: DataFrame,
+    first_key: int = 1,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """`products_with_specs` with a key into the categories, which is null for an unknown one."""
-    rows = products_with_specs(products, staged_specs)
-    return keyed(look_up(rows, dim_category, "category_id", "category_key", origin=products), "product_key", first_key)
+    rows = products_with_specs(products, staged_specs, carried)
+    return keyed(link(rows, dim_category, "category_id", "category_key", origin=products), "product_key", first_key)

@@ -10,9 +10,10 @@ from tillhouse.functions.dates import date_key, parse_date
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import KeySketch, lookup_join, pair_join
 from tillhouse.operators.sampling import draw_position
-from tillhouse.plans.dimensions import keyed, look_up
+from tillhouse.plans.dimensions import keyed, link
 from tillhouse.plans.pricing import line_amount, with_numeric_quantity
 from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.links import awaited, awaiting_keys
 
 
 def with_drawn_parties(
@@ -54,8 +55,8 @@ def sales_fact(
         .transform(pair_join, prices, "product_id", origin=keys)
     )
     if party_seed is None:
-        with_customer = look_up(accepted, dim_customer, "customer_id", "customer_key", origin=keys)
-        resolved = look_up(with_customer, dim_employee, "salesperson_id", "employee_key", origin=keys)
+        with_customer = link(accepted, dim_customer, "customer_id", "customer_key", origin=keys)
+        resolved = link(with_customer, dim_employee, "salesperson_id", "employee_key", origin=keys)
     else:
         resolved = with_drawn_parties(accepted, dim_customer, dim_employee, party_seed)
     return resolved.select(
@@ -68,6 +69,7 @@ def sales_fact(
         "quantity",
         "unit_price",
         line_amount().alias("total_amount"),
+        *map(awaited, awaiting_keys(resolved)),
     )
 
 

@@ -1,102 +1,233 @@
-"""Adding new products, sales and claims to a stored warehouse, whose rows and keys stay as they are.
+"""Adding new members, sales and claims to a stored warehouse, whose rows keep their keys.
 
-A load is one release that holds only the rows it adds. Orphans are not dropped: they wait beside
-the warehouse, and load once their product or their sale has.
+A load is one release that holds only the rows it adds. Orphans are not dropped: they wait beside the
+warehouse, and load once their product, store or sale has. A row that names an unknown customer,
+salesperson or category loads at once, and gets the key when that member arrives (`late_members`).
+
+A load reads neither fact. It finds the earlier sales of its claims, and the earlier claims of its
+sales, in two narrow tables that are bucketed by sale id, so its work follows its own size.
 """
 
 import logging
 import operator
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, split_by_possible_match
+from tillhouse.errors import MissingInputError
+from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import dimensions, facts
-from tillhouse.plans.staging import SPECS_TABLE, Staging
-from tillhouse.plans.warehouse import KEYS, LOAD_HISTORY, WAITING_CLAIMS, WAITING_SALES, loading
-from tillhouse.session import run_each, small_table
-from tillhouse.sources.files import Scratch
+from tillhouse.plans.late_members import add_members, settle_links, with_id_types
+from tillhouse.plans.sales_months import SALES_MONTHS, write_by_month
+from tillhouse.plans.staging import (
+    DEFAULT_JOB_TITLE,
+    DEFAULT_STORE_ID,
+    Staging,
+    source_as_staging,
+    staged_feeds,
+    staging_schema,
+)
+from tillhouse.plans.warehouse import (
+    CLAIMS_BY_SALE,
+    KEYS,
+    LOAD_HISTORY,
+    SALES_BY_ID,
+    WAITING_CLAIMS,
+    WAITING_SALES,
+    loading,
+)
+from tillhouse.session import run_all, run_each, small_table
+from tillhouse.sources.buckets import read_matching, write_bucketed
+from tillhouse.sources.feeds import SourceTables
+from tillhouse.sources.files import Location, Scratch
+from tillhouse.sources.links import without_awaited
 from tillhouse.sources.tables import ADDED, Release, Store
 
 log = logging.getLogger(__name__)
 
-_HISTORY_SCHEMA = "load_no int, table_name string, rows_added bigint, rows_waiting bigint"
+_HISTORY_SCHEMA = (
+    "load_no int, table_name string, rows_added bigint, rows_waiting bigint, "
+    "rows_completed bigint, rows_incomplete bigint, rows_stored bigint"
+)
+_BUCKETED_SCHEMAS = {
+    SALES_BY_ID: "sale_id string, sales_key bigint, date_key int",
+    CLAIMS_BY_SALE: "claim_id string, date_key int, sale_id string, repair_status string",
+}
+
 
+def add_to_warehouse(staged: Staging, store: Store, load_no: int, by_month: bool = False) -> DataFrame:
+    """Load staging tables of newly arrived rows, and report on each table of the warehouse.
 
-def add_to_warehouse(staged: Staging, store: Store, load_no: int) -> DataFrame:
-    """Load staging tables of newly arrived sales and claims; report rows added and orphans waiting.
+    The first load into an empty store builds all eight tables, the sales `by_month` if asked. A later
+    one may lack any staging table. It adds the members whose ids are new, the sales, the claims and
+    their dates. Load numbers must rise; one that does not is a repeat and changes nothing. A load that
+    stops leaves the previous warehouse readable.
 
-    The first load into an empty store builds all eight tables. Later ones add the products whose
-    ids are new, the sales, the claims and their dates. Load numbers must rise; one that does not is
-    a repeat and changes nothing. A load that stops leaves the previous warehouse readable.
+    The report has the `rows_added`, the orphans still `waiting`, the earlier rows `completed` by the key
+    of a new member, those that are `incomplete` because they await one, and all that are `stored`.
     """
-    spark = store.root.spark
-    history = _with_stored(small_table(spark, [], _HISTORY_SCHEMA), store, LOAD_HISTORY)
+    history = _with_stored(small_table(store.root.spark, [], _HISTORY_SCHEMA), store, LOAD_HISTORY)
     if history.where(F.col("load_no") >= load_no).isEmpty():
-        sales = _with_stored(staged("stg_sales"), store, WAITING_SALES)
-        claims = _with_stored(facts.dated_claims(staged("stg_warranty")), store, WAITING_CLAIMS)
-        with store.release() as release:
-            if is_first := "fact_sales" not in store.names(withdrawn=True):
-                with loading(staged, store, release, KEYS) as current:
-                    added = {table: current(table) for table in KEYS}
+        with store.release() as release, Scratch() as scratch:
+            load = _Load(store, release, scratch)
+            if "fact_sales" in store.names(withdrawn=True):
+                load.extend(cache(partial(_or_empty, store.root.spark, staged)), history)
             else:
-                added = _add_rows(staged, sales, claims, store, release)
-            products = added["dim_product"] if is_first else added["dim_product"].union(store.read("dim_product"))
-            stores = added["dim_store"] if is_first else store.read("dim_store")
-            waiting = {
-                "fact_sales": release.write(WAITING_SALES, _orphans(sales, product_id=products, store_id=stores)),
-                "fact_warranty": release.write(WAITING_CLAIMS, _orphans(claims, sale_id=added["fact_warranty"])),
-            }
-
-            def describe(table: str) -> tuple[int, str, int, int]:
-                rows, orphans = added[table].count(), waiting[table].count() if table in waiting else 0
-                log.info("Load %d, %s: %d rows added, %d orphans waiting", load_no, table, rows, orphans)
-                return load_no, table, rows, orphans
-
-            report = small_table(spark, run_each(spark, describe, added), _HISTORY_SCHEMA)
-            release.write(LOAD_HISTORY, history.union(report).coalesce(1))
+                load.build(staged, by_month)
+            release.write(LOAD_HISTORY, history.unionByName(load.report(load_no)).coalesce(1))
     return store.read(LOAD_HISTORY).where(F.col("load_no") == load_no)
 
 
-def run_warehouse_increment(spark: SparkSession, staging: str, warehouse: str, load_no: int) -> DataFrame:
+def run_warehouse_increment(
+    spark: SparkSession, staging: str, warehouse: str, load_no: int, by_month: bool = False
+) -> DataFrame:
     """Add the stored staging tables, which hold only new sales and claims, to the warehouse."""
-    return add_to_warehouse(Store.at(spark, staging).read, Store.at(spark, warehouse), load_no)
-
+    return add_to_warehouse(Store(_existing(spark, staging)).read, Store.at(spark, warehouse), load_no, by_month)
 
-def _add_rows(
-    staged: Staging, sales: DataFrame, claims: DataFrame, store: Store, release: Release
-) -> dict[str, DataFrame]:
-    stored = dict(zip(KEYS, run_each(store.root.spark, store.read, KEYS)))
 
-    def next_key(table: str) -> int:
-        return stored[table].count() + 1
+def run_late_members(
+    spark: SparkSession,
+    delivery: str,
+    warehouse: str,
+    job_title: str = DEFAULT_JOB_TITLE,
+    store_id: str = DEFAULT_STORE_ID,
+) -> DataFrame:
+    """Take the stores, categories, customers, employees and products of a source folder into a stored warehouse.
 
-    def add_fact(table: str, rows: DataFrame) -> DataFrame:
-        return release.write_numbered(table + ADDED, rows, KEYS[table], next_key(table))
+    The sales and claims that have waited for them load, and the rows that name them get their keys.
+    Sales and claims in the folder are not read. Members are known by their ids, so repeating a
+    delivery adds nothing, and needs no load number.
+    """
+    store, tables = Store.at(spark, warehouse), SourceTables(spark, _existing(spark, delivery).path)
+    if not store.has("fact_sales"):
+        raise MissingInputError(f"There is no fact_sales in {warehouse} for late members to complete")
+    members = source_as_staging(tables, staged_feeds(job_title, store_id))
+
+    def staged(table: str) -> DataFrame:
+        is_fact = table in ("stg_sales", "stg_warranty")
+        return small_table(spark, [], staging_schema(table)) if is_fact else members(table)
+
+    last_load = store.read(LOAD_HISTORY).agg(F.max("load_no")).first()[0] if store.has(LOAD_HISTORY) else 0
+    return add_to_warehouse(staged, store, last_load + 1)
+
+
+class _Load:
+    """One load's writes into its release, and what it has to report of them."""
+
+    def __init__(self, store: Store, release: Release, scratch: Scratch):
+        self._spark, self._store, self._release, self._scratch = store.root.spark, store, release, scratch
+        self._earlier_sizes = dict.fromkeys(KEYS, 0)
+        self._added: dict[str, DataFrame] = {}
+        self._waiting: dict[str, DataFrame] = {}
+
+    def build(self, staged: Staging, by_month: bool) -> None:
+        """Write all tables of a new warehouse."""
+        with loading(staged, self._store, self._release, KEYS, by_month=by_month) as current:
+            self._added = {table: current(table) for table in KEYS}
+        self._remember(staged("stg_sales"), facts.dated_claims(staged("stg_warranty")), self._added)
+
+    def extend(self, staged: Staging, history: DataFrame) -> None:
+        """Write what the staging tables add to the stored warehouse."""
+        stored = dict(zip(KEYS, run_each(self._spark, self._store.read, KEYS)))
+        recorded = dict(history.dropna().groupBy("table_name").agg(F.max_by("rows_stored", "load_no")).collect())
+        self._earlier_sizes = {table: recorded[table] if table in recorded else stored[table].count() for table in KEYS}
+        days = dimensions.date_dimension(staged("stg_sales"), staged("stg_warranty"))
+        members, self._added["dim_date"] = run_all(
+            self._spark,
+            partial(add_members, staged, stored, self._earlier_sizes, self._release),
+            partial(self._release.write, "dim_date" + ADDED, days.join(stored["dim_date"], "date_key", "anti")),
+        )
+        self._added |= members
+        known = {table: stored[table].unionByName(without_awaited(rows)) for table, rows in members.items()}
+        lookups = [known[table] for table in ("dim_product", "dim_store", "dim_customer", "dim_employee")]
+        sales = _with_stored(with_id_types(staged("stg_sales"), *lookups), self._store, WAITING_SALES)
+        self._add_fact("fact_sales", facts.sales_fact(sales, *lookups))
+
+        new_claims = facts.dated_claims(staged("stg_warranty"))
+        claims = _with_stored(new_claims, self._store, WAITING_CLAIMS)
+        new_sales = self._added["fact_sales"]
+        claimed_sales, linked_claims = run_all(
+            self._spark,
+            partial(self._earlier, SALES_BY_ID, new_claims, lambda: stored["fact_sales"]),
+            partial(self._earlier, CLAIMS_BY_SALE, new_sales, lambda: _each_claim_once(stored["fact_warranty"])),
+        )
+        of_new_sales = facts.warranty_fact(claims.unionByName(linked_claims), new_sales)
+        self._add_fact("fact_warranty", facts.warranty_fact(new_claims, claimed_sales).union(of_new_sales))
+        self._remember(sales, claims, known)
+
+    def report(self, load_no: int) -> DataFrame:
+        """Settle the links to late members, and describe what became of each table."""
+        links = settle_links(self._added, self._store, self._release)
+
+        def describe(table: str) -> tuple:
+            rows, orphans = self._added[table].count(), self._waiting[table].count() if table in self._waiting else 0
+            counts = rows, orphans, *links.get(table, (0, 0))
+            log.info("Load %d, %s: %d rows added, %d waiting, %d completed, %d incomplete", load_no, table, *counts)
+            return load_no, table, *counts, self._earlier_sizes[table] + rows
+
+        return small_table(self._spark, run_each(self._spark, describe, KEYS), _HISTORY_SCHEMA)
+
+    def _add_fact(self, table: str, rows: DataFrame) -> None:
+        first_key = self._earlier_sizes[table] + 1
+        if table == "fact_sales" and self._store.has(SALES_MONTHS):
+            self._added[table] = write_by_month(self._release, rows, first_key, ADDED)
+        else:
+            self._added[table] = self._release.write_numbered(table + ADDED, rows, KEYS[table], first_key)
+
+    def _earlier(self, table: str, wanted: DataFrame, from_fact: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a bucketed table that may have the sale ids of `wanted`.
+
+        A full refresh leaves no such table, so the first load after it builds one `from_fact`.
+        """
+        folders = self._store.parts(table) if self._store.has(table) else [self._write_bucketed(table, from_fact())]
+        return self._scratch.store(read_matching(folders, _BUCKETED_SCHEMAS[table], wanted, "sale_id"))
+
+    def _remember(self, sales: DataFrame, claims: DataFrame, known: Mapping[str, DataFrame]) -> None:
+        """Store what later loads need: the sales and claims that were offered and must wait, and the loaded ones."""
+        linked_ids = self._added["fact_warranty"].select("sale_id").distinct()
+        unsold = _orphans(sales, product_id=known["dim_product"], store_id=known["dim_store"])
+        self._waiting["fact_sales"], self._waiting["fact_warranty"], *_ = run_all(
+            self._spark,
+            partial(self._release.write, WAITING_SALES, unsold.hint("rebalance")),
+            partial(self._release.write, WAITING_CLAIMS, _orphans(claims, sale_id=linked_ids).hint("rebalance")),
+            partial(self._write_bucketed, SALES_BY_ID, self._added["fact_sales"]),
+            lambda: self._write_bucketed(
+                CLAIMS_BY_SALE, self._scratch.store(lookup_join(claims, linked_ids, "sale_id", "semi"))
+            ),
+        )
+
+    def _write_bucketed(self, table: str, rows: DataFrame) -> Location:
+        is_begun = self._store.has(table) or (self._release.folder / table).exists()
+        target = self._release.folder / (table + ADDED if is_begun else table)
+        columns = (column.split()[0] for column in _BUCKETED_SCHEMAS[table].split(", "))
+        write_bucketed(rows.select(*columns), target, "sale_id")
+        return target
+
+
+def _existing(spark: SparkSession, path: str) -> Location:
+    if not (folder := Location(spark, path)).exists():
+        raise MissingInputError(f"There is nothing to load at {path}")
+    return folder
+
+
+def _or_empty(spark: SparkSession, staged: Staging, table: str) -> DataFrame:
+    try:
+        return staged(table)
+    except MissingInputError:
+        log.info("%s: not delivered", table)
+        return small_table(spark, [], staging_schema(table))
 
-    unknown = _orphans(staged("stg_products"), product_id=stored["dim_product"]).dropna(subset="product_id")
-    specs, categories = staged(SPECS_TABLE), stored["dim_category"]
-    described = dimensions.product_dimension(unknown, specs, categories, next_key("dim_product"))
-    new_products = release.write("dim_product" + ADDED, described)
-    days = dimensions.date_dimension(staged("stg_sales"), staged("stg_warranty"))
-    new_days = release.write("dim_date" + ADDED, days.join(stored["dim_date"], "date_key", "anti"))
-    lookups = (stored[table] for table in ("dim_store", "dim_customer", "dim_employee"))
-    new_sales = add_fact("fact_sales", facts.sales_fact(sales, stored["dim_product"].union(new_products), *lookups))
 
-    with Scratch() as scratch:
-        claimed_sales = scratch.store(split_by_possible_match(stored["fact_sales"], claims, ["sale_id"])[0])
-        linked = scratch.store(split_by_possible_match(stored["fact_warranty"], new_sales, ["sale_id"])[0])
-        # A loaded claim has a row for each row of its sale, so those of one such row list it once.
-        one_row_each = linked.groupBy("sale_id").agg(F.min("sales_key").alias("sales_key")).select("sales_key")
-        earlier_claims = lookup_join(linked, one_row_each, "sales_key", "semi").select(*claims.columns)
-        of_new_claims = facts.warranty_fact(claims, claimed_sales.union(new_sales))
-        new_claims = add_fact("fact_warranty", of_new_claims.union(facts.warranty_fact(earlier_claims, new_sales)))
-    return {"dim_date": new_days, "dim_product": new_products, "fact_sales": new_sales, "fact_warranty": new_claims}
+def _with_stored(rows: DataFrame, store: Store, table: str) -> DataFrame:
+    return rows.unionByName(store.read(table), allowMissingColumns=True) if store.has(table) else rows
 
 
-def _with_stored(rows: DataFrame, store: Store, table: str) -> DataFrame:
-    return rows.unionByName(store.read(table)) if store.has(table) else rows
+def _each_claim_once(fact_warranty: DataFrame) -> DataFrame:
+    """A loaded claim has a row for each row of its sale, so those of one such row list it once."""
+    one_row_each = fact_warranty.groupBy("sale_id").agg(F.min("sales_key").alias("sales_key")).select("sales_key")
+    return lookup_join(fact_warranty, one_row_each, "sales_key", "semi")
 
 
 def _orphans(rows: DataFrame, **masters: DataFrame) -> DataFrame:
