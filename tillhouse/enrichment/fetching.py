@@ -48,11 +48,17 @@ def refresh_keyed_specs(products: DataFrame, service: Service, lake: Lake, stamp
     return _landed(providers.resolve_by_key(products, within_run(service, stamp)), lake, "keyed_specs", stamp)
 
 
-def _landed(outcomes: DataFrame, lake: Lake, feed: str, stamp: str) -> DataFrame:
+def report_outcomes(outcomes: DataFrame, lake: Lake, feed: str) -> DataFrame:
+    """Store a provider's outcomes in the lake's `_reports`, log how many have which problem, and return them."""
     stored = Store(lake.root / "_reports").replace(f"{feed}_outcomes", outcomes)
     for problem, count in stored.groupBy("problem").count().collect():
         level = logging.WARNING if problem else logging.INFO
         log.log(level, "%s: %d %s", feed, count, problem or "resolved")
+    return stored
+
+
+def _landed(outcomes: DataFrame, lake: Lake, feed: str, stamp: str) -> DataFrame:
+    stored = report_outcomes(outcomes, lake, feed)
     lake.land_documents(feed, stamp, stored.where(F.isnotnull("document")))
     return stored
 
