@@ -24,6 +24,7 @@ from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.batches import expose_package, sliced, split_words
 from tillhouse.llm.corpus import UNDETERMINED, whole_text
 from tillhouse.llm.double_array import ROOT, DoubleArray
+from tillhouse.llm.packets import PACKETS, merge_tables, send_table
 from tillhouse.llm.phrase_candidates import Positions, candidate_phrases
 from tillhouse.operators.joins import lookup_join, shuffle_partitions
 from tillhouse.operators.ranking import top_per_group, with_total_before
@@ -173,21 +174,30 @@ def _count_pass(
     """The `id` and `frequency` of the frequent phrases of some shards, from one pass over all texts."""
     broadcast = texts.sparkSession.sparkContext.broadcast
     shared = [broadcast(pickle.loads(tries.where(F.col("shard") == shard).collect()[0].trie)) for shard in shards]
-    per_task = texts.mapInArrow(partial(_walk_texts, shared), "id bigint, frequency bigint")
-    totals = per_task.groupBy("id").agg(F.sum("frequency").alias("frequency"))
+    per_task = texts.mapInArrow(partial(_walk_texts, shared, shuffle_partitions(texts)), PACKETS)
+    totals = merge_tables(per_task, _summed, "id bigint, frequency bigint")
     frequent = scratch.store(totals.where(F.col("frequency") >= min_count))
     for trie in shared:
         trie.destroy()
     return frequent
 
 
-def _walk_texts(shared: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_texts(
+    shared: Sequence[Broadcast], partitions: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     totals = [np.zeros(len(trie.value.ids), np.int64) for trie in shared]
     for positions in map(Positions.of, sliced(batches)):
         for trie, total in zip(shared, totals):
             total += trie.value.count(positions)
-    for trie, total in zip(shared, totals):
-        yield pa.record_batch({"id": trie.value.ids[total > 0], "frequency": total[total > 0]})
+    if shared:
+        ids, counts = np.concatenate([trie.value.ids for trie in shared]), np.concatenate(totals)
+        found = np.flatnonzero(counts)
+        yield send_table(pa.table({"id": ids[found], "frequency": counts[found]}), found * partitions // len(ids))
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by("id", use_threads=False).aggregate([("frequency", "sum")])
+    return pa.table({"id": sums["id"], "frequency": sums["frequency_sum"]})
 
 
 def _exact(count: Column) -> Column:

@@ -2,17 +2,18 @@
 
 As a Spark row of its own, a record of a hash and a position takes several times its content. In a
 packet it takes little more than the hash. If there are too many buckets to give each a packet from
-every batch, the records travel in several hops that each narrow their destination.
+every batch, the records travel in several hops that each narrow their destination. Rows that are to be
+summed or made distinct, and may hold text, travel as compressed Arrow tables instead.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.arrays import run_heads
 from tillhouse.operators.joins import shuffle_partitions
@@ -82,5 +83,39 @@ class Route:
                 at += count
             return pa.Table.from_batches([consume(as_bytes.reshape(-1).view(self.record))])
 
-        dealt_in_turn = packets.repartitionById(shuffle_partitions(packets), "address")
-        return dealt_in_turn.groupBy("address").applyInArrow(unpack, schema)
+        return _by_address(packets).applyInArrow(unpack, schema)
+
+
+def send_table(rows: pa.Table, addresses: np.ndarray) -> pa.RecordBatch:
+    """In a task: the rows of a table, each with its address, as rows of `PACKETS` for `merge_tables`."""
+    order = np.argsort(addresses, kind="stable")
+    ordered, heads = rows.take(order), np.flatnonzero(run_heads(addresses[order]))
+    counts, options = np.diff(heads, append=len(rows)), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+
+    def packet(first: int, count: int) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_table(ordered.slice(first, count))
+        return sink.getvalue().to_pybytes()
+
+    return pa.record_batch([addresses[order[heads]], counts, list(map(packet, heads, counts))], schema=_ARROW_PACKETS)
+
+
+def merge_tables(packets: DataFrame, merge: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """The rows of each address, reduced by `merge` as they arrive, so a task holds little more than its result."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, n_unmerged, options = [], 0, pa.ipc.IpcReadOptions(use_threads=False)
+        for packet in (packet for batch in batches for packet in batch["packet"]):
+            tables.append(pa.ipc.open_stream(packet.as_buffer(), options=options).read_all())
+            n_unmerged += len(tables[-1])
+            if n_unmerged > _RECORDS_PER_BUCKET:
+                tables, n_unmerged = [merge(pa.concat_tables(tables))], 0
+        yield from merge(pa.concat_tables(tables)).to_batches()
+
+    return _by_address(packets).applyInArrow(merged, schema)
+
+
+def _by_address(packets: DataFrame) -> GroupedData:
+    """Addresses are dealt to the partitions in turn, which is more even than by hash."""
+    return packets.repartitionById(shuffle_partitions(packets), "address").groupBy("address")

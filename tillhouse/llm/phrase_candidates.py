@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, offsets_of, owners_of, scramble
 from tillhouse.llm.batches import sliced, string_hashes, text_bytes
-from tillhouse.llm.packets import PACKETS, Route, buckets_for
+from tillhouse.llm.packets import PACKETS, Route, buckets_for, merge_tables, send_table
 from tillhouse.sources.files import Scratch
 
 # No phrase runs across one of these characters.
@@ -36,7 +36,7 @@ _BYTES_PER_WORD = 6
 _HEADROOM = 6
 # Tasks know the heavy cells as a folded bitmap of 8 MB, made of the 4 KB blocks that Spark aggregates.
 _BLOCK_BITS, _FILTER_BITS = 1 << 15, 1 << 26
-_REMEMBERED_PHRASES = 1 << 22
+_REMEMBERED_PHRASES = 1 << 20
 
 
 @dataclass
@@ -72,11 +72,12 @@ class Positions:
             hashes = hashes[: len(words[skipped:])] * GOLDEN + words[skipped:]
             yield hashes
 
-    def spelled(self, starts: np.ndarray, n_words: int) -> pa.Array:
-        """The phrases at some positions, with one space between their words."""
+    def spelled(self, starts: np.ndarray, n_words: int) -> tuple[pa.Array, pa.Array]:
+        """The languages and the phrases at some positions, with one space between their words."""
         words = self.vocabulary.take(self.ids[np.add.outer(starts, np.arange(n_words)).ravel()])
         lists = pa.LargeListArray.from_arrays(np.arange(len(starts) + 1) * n_words, words)
-        return pc.binary_join(lists, pa.scalar(" ", words.type))
+        phrases = pc.binary_join(lists, pa.scalar(" ", words.type))
+        return self.languages.take(self.language_ids[starts]).cast(pa.string()), phrases.cast(pa.string())
 
 
 def candidate_phrases(texts: DataFrame, min_count: int, max_words: int, scratch: Scratch) -> DataFrame:
@@ -92,8 +93,9 @@ def candidate_phrases(texts: DataFrame, min_count: int, max_words: int, scratch:
     heavy = scratch.store(route.receive(tallies, partial(cells.heavy, min_count), "cell bigint"))
 
     bitmap = texts.sparkSession.sparkContext.broadcast(_folded_bitmap(heavy))
-    named = texts.mapInArrow(partial(_nominate, cells, bitmap, max_words), "lang string, phrase string, cell bigint")
-    candidates = scratch.store(named.distinct().join(heavy, "cell").drop("cell"))
+    named = texts.mapInArrow(partial(_nominate, cells, bitmap, max_words), PACKETS)
+    distinct = merge_tables(named, _distinct, "lang string, phrase string, cell bigint")
+    candidates = scratch.store(distinct.join(heavy, "cell").drop("cell"))
     bitmap.destroy()
     return candidates.union(candidates.select("lang", F.lit("")).distinct())
 
@@ -135,25 +137,43 @@ def _folded_bitmap(heavy: DataFrame) -> np.ndarray:
 def _nominate(
     cells: _Cells, bitmap: Broadcast, max_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Spell out the phrases that pass the test, each once per task as far as memory allows."""
-    named = np.empty(0, np.uint64)
+    """Send on the phrases that pass the test, each once per task as far as memory allows."""
+
+    def sent(spelled: list[pa.Table]) -> pa.RecordBatch:
+        phrases = pa.concat_tables(spelled)
+        return send_table(phrases, phrases["cell"].to_numpy() // cells.per_bucket)
+
+    named, waiting = np.empty(0, np.uint64), []
     for positions in map(Positions.of, sliced(batches)):
-        starts = np.arange(len(positions.ids))
-        known = [named] if len(named) < _REMEMBERED_PHRASES else []
-        for n_words, hashes in enumerate(positions.phrase_hashes(max_words), start=1):
-            bits = cells.of(hashes[starts]) & (_FILTER_BITS - 1)
-            starts = starts[(bitmap.value[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 > 0]
-            coded = pa.array(hashes[starts]).dictionary_encode()
-            distinct, places = coded.dictionary.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-            places[coded.indices.to_numpy()] = starts
-            new = places[np.searchsorted(named, distinct) == np.searchsorted(named, distinct, "right")]
-            known.append(hashes[new])
-            yield pa.record_batch(
-                {
-                    "lang": positions.languages.take(positions.language_ids[new]).cast(pa.string()),
-                    "phrase": positions.spelled(new, n_words).cast(pa.string()),
-                    "cell": cells.of(hashes[new]),
-                }
-            )
-            starts = starts[:-1][(np.diff(starts) == 1) & (positions.room[starts[:-1]] > n_words)]
+        known = [named]
+        for n_words, starts, hashes in _passing(positions, cells, bitmap.value, max_words):
+            is_new = np.searchsorted(named, hashes) == np.searchsorted(named, hashes, "right")
+            known.append(hashes[is_new])
+            langs, phrases = positions.spelled(starts[is_new], n_words)
+            waiting.append(pa.table({"lang": langs, "phrase": phrases, "cell": cells.of(known[-1])}))
         named = np.sort(np.concatenate(known))
+        if len(named) > _REMEMBERED_PHRASES:
+            yield sent(waiting)
+            named, waiting = named[:0], []
+    if waiting:
+        yield sent(waiting)
+
+
+def _passing(
+    positions: Positions, cells: _Cells, bitmap: np.ndarray, max_words: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words: one start of each distinct phrase that passes the test, and their sorted hashes."""
+    starts = np.arange(len(positions.ids))
+    for n_words, hashes in enumerate(positions.phrase_hashes(max_words), start=1):
+        bits = cells.of(hashes[starts]) & (_FILTER_BITS - 1)
+        starts = starts[(bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 > 0]
+        coded = pa.array(hashes[starts]).dictionary_encode()
+        places = np.empty(len(coded.dictionary), np.int64)
+        places[coded.indices.to_numpy()] = starts
+        places = places[np.argsort(coded.dictionary.to_numpy())]
+        yield n_words, places, hashes[places]
+        starts = starts[:-1][(np.diff(starts) == 1) & (positions.room[starts[:-1]] > n_words)]
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
