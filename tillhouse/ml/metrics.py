@@ -1,8 +1,10 @@
 """Scores for any table of labels and predictions, computed as aggregates."""
 
+import json
 import logging
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio, ratio_or_zero, total
 from tillhouse.operators.ranking import with_total_before
 from tillhouse.session import small_table
+from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Release
 
 log = logging.getLogger(__name__)
@@ -100,9 +103,40 @@ def compare_models(scored: DataFrame, label: str, copies: Column) -> DataFrame:
     )
 
 
+def roc_auc(scored: DataFrame, label: str, *groups: str) -> DataFrame:
+    """The exact ROC `auc` of `probability`, per group or overall, for rows that are counted in `copies`.
+
+    Pairs are counted in whole numbers, so equal rankings get the very same AUC. It is null without both classes.
+    """
+    is_positive = F.col(label) == 1
+    histogram = scored.groupBy(*groups, "probability").agg(
+        total("copies", where=is_positive).alias("positives"), total("copies", where=~is_positive).alias("negatives")
+    )
+    ranked = with_total_before(materialize(histogram), "before", "negatives", order_by=[*groups, "probability"])
+
+    def exact(count: Column) -> Column:
+        return count.cast("decimal(18,0)")
+
+    # The running total goes on through all groups; a group's own part starts at its minimum.
+    positives, earlier = exact(total("positives")), exact(2 * F.min("before"))
+    half_points = F.sum(exact(F.col("positives")) * exact(2 * F.col("before") + F.col("negatives")))
+    auc = ratio(half_points - positives * earlier, positives * exact(2 * total("negatives")))
+    return ranked.groupBy(*groups).agg(auc.alias("auc"))
+
+
 def ranked_factors(model: PipelineModel, names: Sequence[str]) -> list[tuple[int, str, float]]:
-    """Each input's slot, name and share of the impurity decrease, the most important first."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+    """Each input's slot, name and share of the impurity decrease in all trees together, the most important first.
+
+    A forest's own `featureImportances` gives every tree the same say. On wide inputs, the many trees that
+    found little or nothing then outvote those that found what decides the label.
+    """
+    ensemble, context = model.stages[-1], SparkContext.getOrCreate()
+    package, fitted = context._jvm.org.apache.spark.ml.tree, ensemble._java_obj.trees()
+    trees = context._gateway.new_array(package.DecisionTreeModel, len(fitted))
+    for number, tree in enumerate(fitted):
+        trees[number] = tree
+    summed = package.TreeEnsembleModel.featureImportances(trees, ensemble.numFeatures, False)
+    shares = json.loads(summed.toDense().toString())
     factors = [(slot, name, share) for slot, (name, share) in enumerate(zip(names, shares))]
     return sorted(factors, key=lambda factor: -factor[2])
 

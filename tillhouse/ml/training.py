@@ -15,6 +15,11 @@ SEED = 42
 TEST_SHARE = 0.2
 _TREES, _DEPTH = 100, 30
 
+# Rules for how many of n features each split of a tree considers, and those among which validation chooses.
+SPLIT_RULES = {"two": lambda n: 2, "log2": math.log2, "sqrt": math.sqrt, "third": lambda n: n / 3, "all": lambda n: n}
+USUAL_SPLIT_RULE = "sqrt"
+SPLIT_CANDIDATES = ("two", "log2", USUAL_SPLIT_RULE)
+
 # MLlib draws each tree's bootstrap by partition, so the count is fixed and never follows the cluster.
 FOREST_PARTITIONS = 8
 
@@ -32,19 +37,21 @@ def with_split(
     return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def random_forest(label: str, n_features: int) -> RandomForestClassifier:
-    """A forest of 100 trees, as deep as Spark allows.
-
-    A split picks the best of about √n features. On rare indicators a tree is a mere chain of splits,
-    and all trees would spend them on the same few winners, so a very wide input gets fewer choices.
-    """
+def split_choices(rule: str, n_features: int) -> int:
+    """The number that one of the `SPLIT_RULES` gives, rounded up and kept between 1 and the number of features."""
+    if rule not in SPLIT_RULES:
+        raise ValueError(f"There is no split rule {rule}; the rules are {list(SPLIT_RULES)}")
     width = max(n_features, 1)
-    choices = math.ceil(min(math.sqrt(width), 2 * _TREES * _DEPTH / width))
+    return min(max(math.ceil(SPLIT_RULES[rule](width)), 1), width)
+
+
+def random_forest(label: str, n_features: int, rule: str = USUAL_SPLIT_RULE) -> RandomForestClassifier:
+    """A forest of 100 trees, as deep as Spark allows, in which a split picks the best of `split_choices` features."""
     return RandomForestClassifier(
         labelCol=label,
         numTrees=_TREES,
         maxDepth=_DEPTH,
-        featureSubsetStrategy=str(choices),
+        featureSubsetStrategy=str(split_choices(rule, n_features)),
         cacheNodeIds=True,
         seed=SEED,
     )

@@ -1,5 +1,6 @@
 """The warranty-risk jobs: encoding, splitting, training, comparing and scoring."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.ml.encoding import indicator_table, with_slots
 from tillhouse.ml.metrics import classification_scores, compare_models, factor_table
-from tillhouse.ml.training import SEED, TEST_SHARE, with_scores, with_split
+from tillhouse.ml.training import SEED, SPLIT_CANDIDATES, TEST_SHARE, with_scores, with_split
 from tillhouse.ml.warranty_models import (
     BOOSTED,
     FOREST,
     MAX_TRAINING_ROWS,
     TrainingSet,
+    Trials,
     fit_boosted,
     fit_forest,
+    grow_forest,
     publish_model,
     score_inputs,
     with_input_scores,
@@ -114,14 +117,47 @@ def warranty_training_from_export(spark: SparkSession, source: str, output: str
 
 
 def warranty_forest(
-    spark: SparkSession, source: str, output: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    candidates: Sequence[str] = SPLIT_CANDIDATES,
 ) -> DataFrame:
     """Build the training table, then train, evaluate and save the balanced random forest.
 
-    The forest learns from at most `max_training_rows` rows, and scores all of them.
+    The forest learns from at most `max_training_rows` rows, and scores all of them. Validation chooses
+    its split rule among the `candidates`; naming just one, such as an earlier winner, saves the trials.
     """
     data = TrainingSet.of(counted_training_rows(SourceTables(spark, source)))
-    return _publish_and_score(fit_forest(data, max_training_rows), data, Store.at(spark, output), FOREST)
+    return _publish_and_score(fit_forest(data, max_training_rows, candidates), data, Store.at(spark, output), FOREST)
+
+
+def tune_forest(
+    data: TrainingSet,
+    store: Store,
+    candidates: Sequence[str] = SPLIT_CANDIDATES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Try each split rule, refit and save the winner with the table of all trials, and score every row by each.
+
+    `split` is 'fit', 'validation' or 'test'. Each rule has a column `score_<rule>` from its forest on the
+    fit rows, and `probability` is that of the `chosen` rule's forest on the fit and validation rows.
+    """
+    trials = Trials.of(data, candidates, max_training_rows)
+    winner = grow_forest(data, ["train"], trials.chosen, max_training_rows)
+    final = publish_model(winner, data, store, FOREST, trials.describe)
+    scores = final.select(*INPUTS, F.lit(trials.chosen).alias("chosen"))
+    for name, own in [*((f"score_{rule}", own) for rule, own in trials.scores.items()), ("probability", final)]:
+        scores = with_input_scores(scores, own.select(*INPUTS, F.col("probability").alias(name)))
+    return repeat_rows(with_input_scores(trials.data.rows, materialize(scores)), "copies")
+
+
+def warranty_forest_tuning(
+    spark: SparkSession, source: str, output: str | None = None, candidates: Sequence[str] = SPLIT_CANDIDATES
+) -> DataFrame:
+    """Choose by validation how many indicators a split of the forest considers, showing every candidate's scores."""
+    data = TrainingSet.of(counted_training_rows(SourceTables(spark, source)))
+    return tune_forest(data, Store.at(spark, output), candidates)
 
 
 def warranty_boosted(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

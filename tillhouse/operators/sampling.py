@@ -20,17 +20,18 @@ def draw_position(identifier: str, choices: int, seed: int, purpose: str) -> Col
 
 
 def exact_sample(
-    distinct: DataFrame, identifier: str, share: float, seed: int, max_collected: int = 10_000
+    distinct: DataFrame, identifier: str, share: float, seed: int, max_collected: int = 10_000, purpose: str = "sample"
 ) -> Column:
     """A condition that holds for exactly `share` of the ids, rounded up, of a table with one row each.
 
     The chosen ids are those with the smallest hashes. Rather than sort all ids, this finds the
     last one chosen by narrowing a histogram of the hashes' leading bits until at most
     `max_collected` candidates remain. Applying the condition then needs no join or shuffle.
+    Samples for different purposes are independent.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The share must be between 0 and 1, not {share}")
-    hashed = seeded_hash(identifier, seed, "sample")
+    hashed = seeded_hash(identifier, seed, purpose)
     ticket = F.struct(hashed.alias("hash"), F.col(identifier).alias("id"))
     candidates = distinct.select(identifier)
     wanted = None
