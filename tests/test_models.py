@@ -22,14 +22,14 @@ from tests.support import (
     write_source,
 )
 from tillhouse.errors import MissingInputError, TrainingDataError
-from tillhouse.ml import customer_models, warranty_jobs
+from tillhouse.ml import calibration, customer_models, importance, warranty_jobs
 from tillhouse.ml.churn_table import churn_features
 from tillhouse.ml.labels import class_weights
 from tillhouse.ml.metrics import classification_scores, compare_models
 from tillhouse.ml.training import drawn_rows, with_scores, with_split
 from tillhouse.ml.warranty_models import FOREST, TrainingSet, fit_boosted, fit_forest, score_inputs, with_input_scores
 from tillhouse.ml.warranty_table import INPUTS, warranty_features
-from tillhouse.session import small_table
+from tillhouse.session import run_all, small_table
 from tillhouse.sources.csvfiles import read_csv, write_csv
 from tillhouse.sources.feeds import SCHEMAS
 from tillhouse.sources.tables import Store
@@ -196,6 +196,25 @@ def test_both_models_beat_never_on_the_same_held_out_sales(spark, planted):
     assert len({(row.true_pos + row.false_neg, row.false_pos + row.true_neg) for row in compared.values()}) == 1
 
 
+def test_the_jobs_around_the_forest_run_from_a_source_and_find_what_is_planted(spark, planted, folder):
+    tuned, rated, measured, deciles, from_export = run_all(
+        spark,
+        lambda: warranty_jobs.warranty_forest_tuning(spark, planted, candidates=["all"]).collect(),
+        lambda: calibration.warranty_calibrated_rates(spark, planted, folder.path, folds=2).collect(),
+        lambda: importance.warranty_input_importance(spark, planted, shuffles=2).orderBy("place").collect(),
+        lambda: warranty_jobs.warranty_risk_deciles(spark, planted).orderBy("decile").collect(),
+        lambda: warranty_jobs.warranty_training_from_export(spark, planted).collect(),
+    )
+    assert len(tuned) == len(rated) == len(from_export) == 400
+    assert all(row.chosen == "all" and row.score_all == row.probability == row.is_claim for row in tuned)
+    assert all(abs(row.claim_rate - row.is_claim) < 0.2 for row in rated)
+    assert all(row.prediction == row.is_claim for row in from_export)
+    assert measured[0][:4] + measured[0][-3:] == ("spec_chipset", 3, 1.0, 1.0, 1, 400, 60)
+    assert [(row.claim_rate, row.table_rows, row.test_sales) for row in deciles[::9]] == [(1, 400, 60), (0, 400, 60)]
+    risky = calibration.run_claim_rating(spark, planted, folder.path).where("claim_rate > 0.5")
+    assert tuples(risky.select("product_id")) == [("P-2",), ("P-3",)]
+
+
 def test_a_saved_forest_scores_products_and_streams_as_it_did_before_saving(spark, planted, folder):
     products = warranty_jobs.product_risk_scoring(spark, planted, (folder / "models").path)
     for row in products.collect():
