@@ -10,8 +10,8 @@ from tests import awkward
 from tests.support import assert_same_rows, defined_rows, growing_source, tuples, write_table
 from tillhouse.jobs import JOBS
 from tillhouse.sources.feeds import SourceTables
-from tillhouse.sources.tables import Store
-from tillhouse.streaming import claims, sales
+from tillhouse.sources.tables import BucketedTable, Store
+from tillhouse.streaming import arrivals, claims, sales
 from tillhouse.streaming.arrivals import arriving
 from tillhouse.streaming.snapshots import ResellerClaims, stream_snapshot_staging
 
@@ -100,6 +100,13 @@ def test_a_folder_keeps_its_newest_file_across_a_restart(run_with_a_crash, folde
     assert_same_rows(rejected, [("r1", None), ("r2", 4), ("r3", None)])
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_a_single_file_of_any_size_gives_the_batches_asked_for(spark, sources, folder, monkeypatch, batches):
+    monkeypatch.setattr(arrivals, "estimated_bytes", lambda rows: 3 << 30)
+    claims.stream_claim_status(spark, sources["awkward"], folder.path, batches)
+    assert claims.claim_status(folder).last_batch() == batches - 1
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, folder, expected):
     for part in range(6):
         rows = awkward.TABLES["feed_warranty"][part::6]
@@ -133,13 +140,22 @@ def test_the_staged_files_follow_a_source_that_grows(spark, tmp_path, folder):
 
 
 def test_the_work_of_matching_follows_the_batch_and_not_the_history(spark, folder, monkeypatch):
-    joined, matcher = [], claims.ClaimMatcher(folder)
+    joined, opened, matcher = [], [], claims.ClaimMatcher(folder)
 
     def counting(left, right, key):
         joined.append(right.count())
         return left.join(right, key)
 
+    def measuring(history, wanted, find=BucketedTable.matching):
+        found = find(history, wanted)
+        opened.append((bytes_in(found.inputFiles()), bytes_in(history.read().inputFiles())))
+        return found
+
+    def bytes_in(files):
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in files if "/seen_sales/" in file)
+
     monkeypatch.setattr(claims, "pair_join", counting)
+    monkeypatch.setattr(BucketedTable, "matching", measuring)
     landed = awkward.TABLES["feed_sales"][0][-1]
     for batch in range(30):
         sold = [(f"S{batch}-{number}", None, None, "P-1", None, None, None, landed) for number in range(100)]
@@ -150,6 +166,8 @@ def test_the_work_of_matching_follows_the_batch_and_not_the_history(spark, folde
     matcher.start(*streams).awaitTermination()
     assert (matcher.matches.read().count(), matcher.matches.last_batch()) == (60, 29)
     assert max(joined) <= 105
+    read, stored = map(sum, zip(*opened))
+    assert 0 < read < stored / 4
     assert len((folder / "seen_sales" / "_finished").names()) < 16
 
 

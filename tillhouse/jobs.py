@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.analytics import claims, customers, estimates, products, revenue
+from tillhouse.analytics import claims, customers, estimates, month_close, products, revenue
 from tillhouse.enrichment import device_list, documents, fetching, matching
-from tillhouse.ml import churn_table, customer_models, warranty_jobs, warranty_table
+from tillhouse.ml import calibration, churn_table, customer_models, importance, warranty_jobs, warranty_table
 from tillhouse.plans import (
+    catalogue_staging,
     database_load,
     drop_folders,
     facts,
@@ -15,6 +16,7 @@ from tillhouse.plans import (
     incremental,
     ingestion,
     landing,
+    onboarding,
     resellers,
     staging,
     warehouse,
@@ -34,12 +36,19 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         ingestion.run_ingestion,
         staging.run_staging,
         staging.run_file_staging,
+        catalogue_staging.run_catalogue_staging,
+        catalogue_staging.run_array_staging,
+        onboarding.run_product_onboarding,
         warehouse.run_warehouse,
         warehouse_increments.run_warehouse_increment,
+        warehouse_increments.run_late_members,
+        month_close.run_month_close,
         warranty_table.run_warranty_features,
         warranty_jobs.run_warranty_training,
         warranty_jobs.run_export_training,
         warranty_jobs.run_product_scoring,
+        calibration.run_claim_rating,
+        importance.run_input_importance,
         churn_table.run_churn_features,
         customer_models.run_churn_training,
         customer_models.run_churn_scoring,
@@ -108,6 +117,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Reports": (
         revenue.revenue_rollup,
+        month_close.month_close_report,
         revenue.store_year_growth,
         revenue.store_rolling_revenue,
         revenue.top_products_by_country,
@@ -136,6 +146,9 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warranty_jobs.train_test_split,
         warranty_jobs.chipset_baseline_report,
         warranty_jobs.warranty_forest,
+        warranty_jobs.warranty_forest_tuning,
+        calibration.warranty_calibrated_rates,
+        importance.warranty_input_importance,
         warranty_jobs.warranty_boosted,
         warranty_jobs.warranty_training_from_export,
         warranty_jobs.warranty_risk_deciles,
