@@ -87,9 +87,9 @@ def test_the_weakest_cut_counts_and_nested_phrases_go(shuffling_spark):
 
 
 def test_equal_scores_rank_by_frequency_and_then_by_bytes(spark):
-    rows = [("en", phrase, a, 7) for phrase, a in [("😀 a", 1), ("￿ a", 1), ("z a", 1), ("é é", 2), ("a a", 0)]]
+    rows = [("en", phrase, a, 7) for phrase, a in [("😀 a", 1), ("\uffff a", 1), ("z a", 1), ("é é", 2), ("a a", 0)]]
     ranked = top_collocations(small_table(spark, rows, "lang string, phrase string, a bigint, score bigint"), places=4)
-    assert tuples(ranked.select("rank", "phrase")) == [(1, "é é"), (2, "z a"), (3, "￿ a"), (4, "😀 a")]
+    assert tuples(ranked.select("rank", "phrase")) == [(1, "é é"), (2, "z a"), (3, "\uffff a"), (4, "😀 a")]
 
 
 def test_the_corpus_matches_its_sql(spark):

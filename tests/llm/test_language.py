@@ -67,7 +67,8 @@ def test_every_feature_is_kept_and_scored_as_plain_python_scores_it(spark):
     assert sum(map(len, model.gains)) == sum(map(len, counts.values()))
     texts = [text for doc in docs[40:] if spelled(text := " ".join(words_of(doc["text"])[:3]))]
     for text, (lang, score) in zip(texts, predicted(model, *texts), strict=True):
-        sums = [sum(log_frequency(word, own) for word in spelled(text)) / math.sqrt(len(words_of(text))) for own in langs]
+        tempering = math.sqrt(len(words_of(text)))
+        sums = [sum(log_frequency(word, own) for word in spelled(text)) / tempering for own in langs]
         assert lang == langs[sums.index(max(sums))]
         assert score == pytest.approx(1 / sum(math.exp(own - max(sums)) for own in sums))
 

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import generated_source, source_rows, tuples
+from tillhouse.llm.corpus import row_key
 from tillhouse.llm.mixing import cyclic_weights, measures, mix_documents, plan_mix
 from tillhouse.llm.queries import source_mix
 from tillhouse.session import small_table
@@ -60,6 +62,26 @@ def test_small_sources_stop_at_three_epochs_and_reruns_agree(shuffling_spark):
     assert tuples(plan_mix(docs.repartition(7), weights)) == tuples(plan)
 
 
+def test_the_chosen_documents_are_those_with_the_smallest_keys_after_whole_epochs(spark):
+    rng = random.Random(1)
+    rows = [(number, prose(rng, rng.randint(1, 60), "abc"), rng.choice("aaabbc")) for number in range(500)]
+    docs, sizes, keys = corpus(spark, rows, "source string"), Counter(), defaultdict(list)
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(0), row_key())).collect())
+    for doc_id, text, source in rows:
+        words, uniform = words_of(text), (hashes[doc_id] % 2**64 + 0.5) / 2**64
+        sizes[source] += len(words)
+        richness = math.log1p(len(set(words))) / math.log1p(len(words))
+        keys[source].append((-math.log(uniform) / richness, doc_id, len(words)))
+    expected = {}
+    for source, target in shared_out(sizes).items():
+        epochs, budget = divmod(target, sizes[source])
+        for _, doc_id, size in sorted(keys[source]):
+            expected[doc_id] = epochs + (size / 2 < budget)
+            budget -= size
+    assert len(set(expected.values())) >= 3
+    assert dict(plan_mix(docs, cyclic_weights(docs)).select("doc_id", "repeats").collect()) == expected
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit("a").alias("source"))
     quality = F.get(F.array(F.lit(1.0), F.lit(4.0), F.lit(0.0), F.lit(None)), (F.col("doc_id") % 4).cast("int"))

@@ -23,6 +23,7 @@ def test_the_next_document_is_that_with_the_next_greater_id(spark, rows):
 def test_one_far_id_leaves_the_tasks_even(spark):
     ids = spark.range(100_000).union(spark.range(10**12, 10**12 + 1))
     paired = with_next_document(ids.select(F.col("id").alias("doc_id"), F.col("id").alias("text")), with_length)
-    per_task = paired.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("next.text") == F.col("doc_id") + 1)).collect()
+    followed = F.count_if(F.col("next.text") == F.col("doc_id") + 1)
+    per_task = paired.groupBy(F.spark_partition_id()).agg(followed).collect()
     assert sum(rows for _, rows in per_task) == 99_999
     assert max(rows for _, rows in per_task) < 13_000

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_clashing_columns_survive, corpus, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, defined_rows, generated_source
 from tillhouse.llm import quality
-from tillhouse.llm.batches import Words
+from tillhouse.llm.arrays import window_hashes
+from tillhouse.llm.batches import Words, string_hashes
 from tillhouse.llm.corpus import read_documents, read_labels
 from tillhouse.llm.logistic import platt_scaling
 from tillhouse.llm.quality import fit_quality_model, with_quality
@@ -58,6 +60,21 @@ def test_scoring_equals_the_product_with_the_training_vectors():
     assert features.dot(weights) == pytest.approx(products)
 
 
+def test_the_score_is_the_logistic_of_every_word_pair_and_character_gram_weighed_one_by_one(spark):
+    rng, weights = random.Random(1), np.random.default_rng(1).normal(size=quality._FEATURES)
+
+    def probability(text: str) -> float:
+        words = words_of(text)
+        hashes = [string_hashes(pa.array([word]))[0] for word in words]
+        grams = [[*map(ord, f" {w} "[at : at + n])] for w in words for n in (2, 3) for at in range(len(w) + 3 - n)]
+        hashes += [window_hashes(np.array(part, np.uint64), len(part))[0] for part in [*pairwise(hashes), *grams]]
+        return 1 / (1 + np.exp(-0.25 - sum(weights[int(hashed) >> 48] for hashed in hashes) / max(len(words), 50)))
+
+    texts = ["", "é", "😀 Aa aa", prose(rng, 30), prose(rng, 300)]
+    scored = with_quality(corpus(spark, enumerate(texts)), quality.QualityModel(weights, 0.25)).collect()
+    assert {row.text: row.quality for row in scored} == pytest.approx({text: probability(text) for text in texts})
+
+
 def test_calibration_recovers_the_true_odds():
     rng = np.random.default_rng(0)
     margins = rng.normal(0, 6, 20_000)

@@ -1,16 +1,34 @@
 """Results do not change when shuffle output is lost halfway, as it is with an executor."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import generated_source, tuples
+import corpus_pipeline
+from tests.support import assert_same_rows, generated_source, tuples
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import JOB_GROUPS
+
+JOBS = {job.__name__: job for jobs in JOB_GROUPS.values() for job in jobs} | {"pipeline": corpus_pipeline.run}
+# These place rows by their partitions, so they get a corpus that is large enough to have several.
+PLACING = ("deduplicated_passages", "similar_document_groups", "packed_pieces", "source_mix", "stored_token_digests")
+
+
+def result_of(spark, job: str):
+    return JOBS[job](spark, generated_source("sf0.01" if job in PLACING else "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def undisturbed(request, spark) -> dict[str, list[tuple]]:
+    """The results of the selected jobs, a few at a time: on small input a job mostly waits for planning."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module][::-1]
+    with ThreadPoolExecutor(4) as pool:
+        return dict(zip(selected, pool.map(lambda job: tuples(result_of(spark.newSession(), job)), selected)))
 
 
-@pytest.mark.parametrize(
-    "job", [queries.deduplicated_passages, queries.similar_document_groups, queries.packed_pieces, queries.source_mix]
-)
-def test_a_job_gives_the_same_rows_after_all_shuffle_output_is_lost(spark, monkeypatch, job):
+@pytest.mark.parametrize("job", JOBS)
+def test_a_job_gives_the_same_rows_after_all_shuffle_output_is_lost(spark, undisturbed, monkeypatch, job):
     environment, write = spark.sparkContext._jsc.sc().env(), DataFrameWriter.parquet
 
     def lose_shuffle_output() -> None:
@@ -20,10 +38,8 @@ def test_a_job_gives_the_same_rows_after_all_shuffle_output_is_lost(spark, monke
         write(writer, *arguments, **options)
         lose_shuffle_output()
 
-    source = generated_source("sf0.01")
-    undisturbed = tuples(job(spark, source))
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
-    rows = job(spark, source).rdd
+    rows = result_of(spark, job).rdd
     rows.count()
     lose_shuffle_output()
-    assert tuples(rows.collect()) == undisturbed
+    assert_same_rows(rows.collect(), undisturbed[job])

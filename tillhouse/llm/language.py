@@ -132,7 +132,8 @@ def _drawn(labelled: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
     if not (allowance := max_rows // max(sizes.count(), 1)):
         raise ValueError(f"There are more languages than the {max_rows} rows to learn them from")
     # Only the lowest hashes can be drawn, so about twice as many as wanted are ranked and not all.
-    likely = lookup_join(draws, sizes, "lang").where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") < 2 * allowance + 50)
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = lookup_join(draws, sizes, "lang").where(expected_rank < 2 * allowance + 50)
     last = top_per_group(likely, ["lang"], ["draw"], allowance).groupBy("lang").agg(F.max("draw").alias("last"))
     return labelled.join(F.broadcast(last), "lang").where(draw <= F.col("last")).drop("last")
 
