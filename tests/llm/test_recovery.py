@@ -7,7 +7,6 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.support import assert_same_rows, generated_source, tuples
-from tillhouse.llm import queries
 from tillhouse.llm.__main__ import JOB_GROUPS
 
 JOBS = {job.__name__: job for jobs in JOB_GROUPS.values() for job in jobs} | {"pipeline": corpus_pipeline.run}

@@ -25,7 +25,7 @@ MEMBER = ("region", "node", "n_shingles", "copies", "mask", "shingles")
 _SHINGLES_PER_MEMBER = 2048
 # Each level takes a bit of the mask; tiles take two more, and the rest are left to the tasks.
 _MAX_LEVELS = 40
-_HUBS_PER_ROUND = 16
+_HUB_ROUNDS, _HUBS_PER_ROUND = 16, 16
 _PLACED = (
     "region bigint, node bigint, n_shingles bigint, copies bigint, mask bigint, shingles array<bigint>, "
     "home bigint, cells array<bigint>"
@@ -123,6 +123,7 @@ def _core_by_hubs(centred: DataFrame, threshold: Threshold, scratch: Scratch) ->
     """Mark as `in_core` the members that a chain of hubs links with the one nearest to their region's centre.
 
     Each round draws its hubs from the members that the last one added, and ends the growth if it adds none.
+    Whoever is not reached goes to the tiles, so the number of rounds changes the work and never the result.
     """
     as_hub, is_new, in_core = F.struct("n_shingles", "shingles"), F.col("is_new"), F.col("in_core")
 
@@ -134,16 +135,17 @@ def _core_by_hubs(centred: DataFrame, threshold: Threshold, scratch: Scratch) ->
     remoteness = F.struct(F.size("shingles") / F.col("n_shingles"), "node")
     hubs = centred.groupBy("region").agg(F.array(F.min_by(as_hub, remoteness)).alias("hubs"))
     marked = centred.withColumn("in_core", F.lit(False))
-    while True:
+    for _ in range(_HUB_ROUNDS):
         joins_now = ~in_core & F.isnotnull("hubs") & F.exists("hubs", links_with)
         met = lookup_join(marked, scratch.store(hubs), "region", "left").withColumn("is_new", joins_now)
         earlier, marked = marked, scratch.store(met.select(*MEMBER, is_new, (in_core | is_new).alias("in_core")))
         scratch.discard(earlier)
         growing = marked.groupBy("region").agg((F.max(is_new) & ~F.min(in_core)).alias("may_grow")).where("may_grow")
         if growing.isEmpty():
-            return marked.drop("is_new")
+            break
         drawn = top_per_group(marked.where(is_new), ["region"], [F.xxhash64("node"), "node"], _HUBS_PER_ROUND)
         hubs = drawn.groupBy("region").agg(F.collect_list(as_hub).alias("hubs"))
+    return marked.drop("is_new")
 
 
 def _tile(marked: DataFrame, task_members: int, level: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
