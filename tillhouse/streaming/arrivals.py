@@ -42,9 +42,8 @@ def arriving(folder: Location, table: str, files_per_batch: int = 1000) -> DataF
 
 
 def files_in_batches(place: Location, rows: DataFrame, batches: int) -> DataFrame:
-    """The Parquet file or folder from which `rows` were read, as a stream of about `batches` of bounded size."""
-    files, size = max(len(rows.inputFiles()), 1), max(estimated_bytes(rows), 1)
-    files_per_batch = max(min(math.ceil(files / batches), files * _MAX_BATCH_BYTES // size), 1)
+    """The Parquet file or folder from which `rows` were read, as a stream that takes them in up to `batches`."""
+    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
     # As a pattern, the path may name a single file as well as a folder.
     path = place.path.rstrip("/")
     reader = place.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
@@ -54,10 +53,10 @@ def files_in_batches(place: Location, rows: DataFrame, batches: int) -> DataFram
 def backlog(tables: SourceTables, table: str, root: Location, batches: int) -> DataFrame:
     """A source table as a stream, in which each run on one `root` meets the files that are new to it.
 
-    Files are streamed where they lie, in about `batches` batches, and must not change once they are
-    there. A file is never split between batches. So if the first run finds fewer files than `batches`,
-    of whatever size, it cuts them into pieces below `root`, which stand for them from then on; with
-    `batches=1` nothing is cut. Both places are always part of the stream, so its sources never change.
+    Files are streamed where they lie, in about `batches` batches of bounded size, and must not change
+    once they are there. A file is never split between batches. So if the first run finds fewer files than
+    `batches`, of whatever size, it cuts them into pieces below `root`, which stand for them from then on;
+    with `batches=1` nothing is cut. Both places are always part of the stream, so its sources never change.
     """
     rows, cut = tables[table], Store(root / "_backlog" / table)
     file = F.substring_index("_metadata.file_path", f"/{tables.location(table).name}", -1)
@@ -70,6 +69,7 @@ def backlog(tables: SourceTables, table: str, root: Location, batches: int) -> D
             (release.folder / "files.json").write_text(json.dumps(names))
 
     was_cut = file.isin(json.loads(cut.locate("files.json").read_text()))
+    batches = max(batches, math.ceil(estimated_bytes(rows) / _MAX_BATCH_BYTES))
     uncut = files_in_batches(tables.location(table), rows, batches).where(~was_cut)
     return files_in_batches(cut.locate("pieces"), cut.read("pieces"), batches).union(uncut)
 
