@@ -9,13 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, defined_rows, tuples, write_source, write_table
+from tests.support import assert_same_rows, defined_rows, run_sql, tuples, write_source, write_table
 from tillhouse.analytics.month_close import month_close_report, run_month_close
+from tillhouse.definitions import sql_definitions
 from tillhouse.errors import MissingInputError
 from tillhouse.plans import warehouse
 from tillhouse.plans.dimensions import look_up
 from tillhouse.plans.staging import source_as_staging, staged_feeds
 from tillhouse.plans.warehouse_increments import add_to_warehouse, run_late_members, run_warehouse_increment
+from tillhouse.quality.awaited import run_awaited_members
 from tillhouse.session import small_table
 from tillhouse.sources.buckets import read_matching
 from tillhouse.sources.feeds import SourceTables
@@ -59,8 +61,10 @@ def test_late_members_complete_the_warehouse_without_reading_or_rewriting_a_fact
 
     assert_same_rows(warehouse.warehouse_summary(store), defined_rows(whole, "warehouse_refresh"))
     assert_same_rows(warehouse._sales_with_ids(store).drop("sales_key"), defined_rows(whole, "fact_sales"))
+    never_delivered = f"{sql_definitions()['awaited_members']} WHERE awaited_by <> 'dim_employee'"
     products = look_up(store.read("dim_product"), store.read("dim_category"), "category_key", "category_id")
     assert_same_rows(products, defined_rows(whole, "dim_product"))
+    assert_same_rows(run_awaited_members(spark, store.root.path), run_sql(whole, never_delivered))
     assert store.read("dim_employee").where(F.isnull("store_key")).isEmpty()
     assert all(keys <= {row[:2] for row in store.read(table).collect()} for table, keys in own_keys.items())
 

@@ -22,7 +22,7 @@ from tillhouse.plans import (
     warehouse,
     warehouse_increments,
 )
-from tillhouse.quality import audits, profiles
+from tillhouse.quality import audits, awaited, profiles
 from tillhouse.streaming import scoring, snapshots
 from tillhouse.streaming import claims as claim_streams
 from tillhouse.streaming import sales as sales_streams
@@ -42,6 +42,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warehouse.run_warehouse,
         warehouse_increments.run_warehouse_increment,
         warehouse_increments.run_late_members,
+        awaited.run_awaited_members,
         month_close.run_month_close,
         warranty_table.run_warranty_features,
         warranty_jobs.run_warranty_training,
@@ -111,6 +112,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         audits.load_audit,
         audits.orphan_quarantine,
         audits.orphan_id_suggestions,
+        awaited.awaited_members,
         audits.repeated_id_audit,
         audits.spec_fanout_audit,
         audits.spec_coverage,

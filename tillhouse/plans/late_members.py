@@ -15,7 +15,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import dimensions
 from tillhouse.plans.staging import SPECS_TABLE, Staging
 from tillhouse.plans.warehouse import KEYS, OPEN_LINKS
-from tillhouse.session import run_each
+from tillhouse.session import run_each, small_table
 from tillhouse.sources.files import Scratch
 from tillhouse.sources.links import (
     arrivals_table,
@@ -37,7 +37,7 @@ MEMBER_FEEDS = {
 }
 # The tables whose rows are stored even if a member is unknown, and the dimensions of such members.
 _LINKING = ("dim_employee", "dim_product", "fact_sales")
-_AWAITABLE = ("dim_category", "dim_store", "dim_customer", "dim_employee")
+AWAITABLE = ("dim_category", "dim_store", "dim_customer", "dim_employee")
 
 
 def add_members(
@@ -56,6 +56,9 @@ def add_members(
         (feed, identifier), first_key = MEMBER_FEEDS[table], sizes[table] + 1
         delivered = with_id_types(staged(feed), stored[table]).dropna(subset=identifier)
         unknown = lookup_join(delivered, stored[table].select(identifier).distinct(), identifier, "anti")
+        if unknown.isEmpty():
+            added[table] = stored[table].limit(0)
+            return
         if table == "dim_employee":
             rows = dimensions.employee_dimension(unknown, whole("dim_store"), first_key)
         elif table == "dim_product":
@@ -81,8 +84,9 @@ def settle_links(added: Mapping[str, DataFrame], store: Store, release: Release)
 
     Return per table how many earlier rows got a key by this load, and how many rows still await a member.
     """
-    keys = [KEYS[table] for table in _AWAITABLE]
-    nothing = _open_links({table: added[table].limit(0) for table in _LINKING})
+    keys = [KEYS[table] for table in AWAITABLE]
+    columns = ("table_name string", "rows bigint", *(f"{awaited(key)} string" for key in keys))
+    nothing = small_table(store.root.spark, [], ", ".join(columns))
     if store.has(OPEN_LINKS):
         earlier = store.read_as_stored(OPEN_LINKS)
     elif store.has("fact_sales"):
@@ -97,7 +101,7 @@ def settle_links(added: Mapping[str, DataFrame], store: Store, release: Release)
 
     with Scratch() as scratch:
         earlier = scratch.store(nothing.unionByName(earlier, allowMissingColumns=True))
-        found = zip(keys, run_each(store.root.spark, arrivals, _AWAITABLE))
+        found = zip(keys, run_each(store.root.spark, arrivals, AWAITABLE))
         arrived = {key: members for key, members in found if not members.isEmpty()}
         for key, members in arrived.items():
             release.write(store.name_for_adding(arrivals_table(key)), members)
