@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from tillhouse.errors import BrokenFileError, MissingInputError
+from tillhouse.sources import csvfiles
 from tillhouse.sources.csvfiles import copy_csv, read_csv, scan_csv
 from tillhouse.sources.files import Location
 from tillhouse.sources.jsonfiles import ARRAY, OBJECT, read_array, read_object, write_container
@@ -52,6 +53,14 @@ def test_any_mix_of_line_ends_and_quotes_is_read_and_landed_as_python_reads_it(s
     assert_same_rows(read_csv(folder / "landed"), expected)
 
 
+def test_only_the_files_with_quoted_line_breaks_are_put_together_again(put, folder, monkeypatch):
+    joined, join = [], csvfiles.join_pieces
+    monkeypatch.setattr(csvfiles, "join_pieces", lambda lines, end: joined.append(lines.count()) or join(lines, end))
+    for name, text in {"plain": 'id\n1\r\n"2,"\n', "broken_lines": 'id\r\n"3\n4"\n', "empty": ""}.items():
+        put(f"{name}.csv", text)
+    assert (tuples(read_csv(folder)), joined) == ([("1",), ("2,",), ("3\n4",)], [3])
+
+
 def test_a_record_that_looks_like_the_header_is_a_record(put):
     assert tuples(read_csv(put("x.csv", "id,n\n1,a\nid,n\n"))) == [("1", "a"), ("id", "n")]
 

@@ -48,7 +48,7 @@ def copy_csv(source: Location, target: Location) -> None:
     start = F.when(~F.col("starts_in_quotes"), split)
     piece = F.xxhash64("file", F.max(start).over(Window.partitionBy("file").orderBy(split)))
     with Scratch() as scratch:
-        lines, splits = _lines_and_splits(source, scratch)
+        lines, splits = _lines_and_splits(text_pieces(source, "\n"), scratch)
         splits = scratch.store(splits.withColumn("piece", piece))
         headers = splits.where(start > 0).select("piece", split, F.lit(-1).alias("place"), header)
         pieces = lines.join(splits, SPLIT).select(*headers.columns).union(headers)
@@ -96,25 +96,31 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
 
 
 def _records(source: Location, header: str) -> DataFrame:
-    """Each `record` but the headers, without its line end, and whether it `is_closed` before its file ends."""
+    """Each `record` but the headers, without its line end, and whether it `is_closed` before its file ends.
+
+    A file is *plain* if no line leaves a cell open and only its header looks like one. Its lines are its
+    records, so only the other files are shuffled.
+    """
     value = F.col("value")
     record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("record")
     lines, opens = text_pieces(source, "\n"), ends_in_quotes(value, False)
-    telling = lines.where((record == header) | opens)
-    found = telling.agg(F.count_if(opens), F.count("*"), F.count_distinct("file")).first()
-    # If no line leaves a cell open and only the headers look like headers, the lines are the records.
-    if found == (0, *[len(lines.inputFiles())] * 2):
-        return lines.where(~record.isin("", header)).select(record, F.lit(True).alias("is_closed"))
+    per_file = lines.where((record == header) | opens).groupBy("file")
+    plain = per_file.agg(((F.count("*") == 1) & ~F.max(opens)).alias("is_plain")).where("is_plain").collect()
+    as_they_are = lines.where(~record.isin("", header)).select("file", record, F.lit(True).alias("is_closed"))
+    if len(plain) == len(lines.inputFiles()):
+        return as_they_are.drop("file")
 
+    is_plain = F.expr(f"file IN ({', '.join(str(row.file) for row in plain)})") if plain else F.lit(False)
     with Scratch() as scratch:
-        lines, splits = _lines_and_splits(source, scratch)
+        lines, splits = _lines_and_splits(lines.where(~is_plain), scratch)
         followed = _with_quote_state(lines.join(splits, SPLIT), pieces_so_far(), F.col("starts_in_quotes"))
         filled = followed.where(F.col("in_quotes") | (record != ""))
-        records = join_pieces(filled.withColumn("is_end", ~F.col("in_quotes")), "\n")
-    return records.where("record_no > 0").select(record, (F.col("record_no") < F.col("n_records")).alias("is_closed"))
+        joined = join_pieces(filled.withColumn("is_end", ~F.col("in_quotes")), "\n").where("record_no > 0")
+    is_closed = F.col("record_no") < F.col("n_records")
+    return as_they_are.where(is_plain).drop("file").union(joined.select(record, is_closed))
 
 
-def _lines_and_splits(source: Location, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _lines_and_splits(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The stored lines, and for each of their splits whether it `starts_in_quotes`.
 
     A line either `settles` whether a quoted cell is open after it, or `flips` that, or leaves it as it was.
@@ -122,7 +128,7 @@ def _lines_and_splits(source: Location, scratch: Scratch) -> tuple[DataFrame, Da
     """
     from_outside, from_inside = (ends_in_quotes(F.col("value"), in_quotes) for in_quotes in (False, True))
     effects = {"settles": F.when(from_outside == from_inside, from_outside), "flips": from_outside & ~from_inside}
-    lines = scratch.store(text_pieces(source, "\n").withColumns(effects))
+    lines = scratch.store(pieces.withColumns(effects))
     sums = lines.groupBy(*SPLIT).agg(
         F.max(F.when(F.isnotnull("settles"), 2 * F.col("place") + F.col("settles").cast("int"))).alias("last"),
         F.collect_list(F.when(F.col("flips"), 2 * F.col("place"))).alias("flipping"),
