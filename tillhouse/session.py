@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A load or a stream repeats more plans than Spark's 100 entries hold, and would compile each of them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
