@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import assert_same_rows, defined_rows, generated_source, tuples
+from tillhouse.llm import substring_dedup
 from tillhouse.llm.arrays import ranges, scramble
 from tillhouse.llm.batches import expose_package
 from tillhouse.llm.packets import PACKETS, Route
@@ -72,6 +73,16 @@ def test_the_result_is_that_of_comparing_all_windows(shuffling_spark, width):
     assert summary(drop_repeated_passages(corpus(shuffling_spark, rows), width)) == tuples(by_all_windows(rows, width))
 
 
+def test_windows_whose_names_share_their_first_half_are_told_apart(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_CORE_NAME_BITS", 1)
+    monkeypatch.setattr(substring_dedup, "_WINDOW_NAME_BITS", 1)
+    rng = random.Random(0)
+    passages = [prose(rng, 30) for _ in range(5)]
+    rows = [(number, f"{prose(rng, 40)} {rng.choice(passages)}") for number in range(60)]
+    docs = corpus(shuffling_spark, rows).repartition(4, "doc_id")
+    assert summary(drop_repeated_passages(docs)) == tuples(by_all_windows(rows, 13))
+
+
 def test_the_rest_of_a_text_keeps_its_white_space(spark):
     docs = corpus(spark, [(1, "a b c"), (2, " x\n\na  b\tc y\r\nz a b c ")])
     row = drop_repeated_passages(docs, 3).where("doc_id = 2").first()

@@ -79,6 +79,12 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(strings))
 
 
+def string_digests(strings: pa.Array) -> np.ndarray:
+    """A 128-bit hash of each string, as a row of two 64-bit halves."""
+    as_bytes = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, as_bytes)), "<u8").reshape(-1, 2)
+
+
 @dataclass
 class Words:
     """The words of some texts, split at ASCII white space. Each distinct word is stored once."""

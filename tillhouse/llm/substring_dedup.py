@@ -2,7 +2,7 @@
 
 The first shuffle carries only the names of the windows' cores, and reveals the stretches whose
 high-level symbols some other document shares. The second verifies the windows of those stretches
-by a hash of all their words, and finds which document has each first. Within a batch, equal names
+by a 128-bit hash of all their words, and finds which document has each first. Within a batch, equal names
 are decided on the spot and only one travels on, so a passage that a third of the corpus shares
 costs its bucket one record per batch.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import owners_of, ranges, run_heads, scramble, window_hashes
-from tillhouse.llm.batches import Words, expose_package, sliced, with_measures
+from tillhouse.llm.batches import Words, expose_package, sliced, string_digests, with_measures
 from tillhouse.llm.corpus import free_name, long_id, whole_text, with_findings
 from tillhouse.llm.packets import PACKETS, Route, buckets_for
 from tillhouse.llm.recompression import window_cores
@@ -24,10 +24,12 @@ from tillhouse.llm.spans import SPAN_LIST, flat_spans, span_lists, without_words
 from tillhouse.operators.joins import KeySketch
 from tillhouse.sources.files import Scratch
 
-# A stretch of `count` consecutive windows of one document that have the same name.
+# A stretch of `count` consecutive windows of one document that have the same name. A name of 128 bits goes on
+# in `name_rest`.
 _STRETCH = np.dtype(
     [
         ("name", "<u8"),
+        ("name_rest", "<u8"),
         ("doc", "<i8"),
         ("version", "<i8"),
         ("start", "<i4"),
@@ -40,8 +42,10 @@ _SPANS = f"doc bigint, version bigint, spans {SPAN_LIST}"
 _LAST_ID = 2**63 - 1
 # Few texts have more than a word in this many bytes.
 _BYTES_PER_WORD = 5
+# How much of `name` is shuffled. Two cores that agree by chance only cost a verification, so half will do there.
+_CORE_NAME_BITS, _WINDOW_NAME_BITS = 32, 64
 
-# From a batch and its words: the name, first position and length of each stretch of windows.
+# From a batch and its words: the name in two halves, first position and length of each stretch of windows.
 Namer = Callable[[pa.RecordBatch, Words], list[np.ndarray]]
 # From each stretch's document, and the earliest and latest that have its name: whether it is accepted.
 Judge = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -71,13 +75,12 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     hot = KeySketch(docs.select(texts), list(keys))
     route = Route(_STRETCH, buckets_for(docs, (size or 0) // _BYTES_PER_WORD))
     with Scratch() as scratch:
-        # Two cores that agree by chance only cost a verification, so half of a name will do there.
-        shared = _matching(docs.select(texts), partial(_cores, window_words), _in_another, route, name_bits=32)
+        shared = _matching(docs.select(texts), partial(_cores, window_words), _in_another, route, _CORE_NAME_BITS)
         revealed = scratch.keep(scratch.store(shared))
 
     # Both joins are left in one plan, so that they can share one shuffle of the texts.
     suspects = with_findings(docs, revealed, keys, found, hot).select(*texts, F.col(found)["spans"].alias("spans"))
-    repeated = _matching(suspects.dropna(), partial(_windows, window_words), _in_an_earlier, route, name_bits=64)
+    repeated = _matching(suspects.dropna(), partial(_windows, window_words), _in_an_earlier, route, _WINDOW_NAME_BITS)
     marked = with_findings(docs, repeated, keys, found, hot).withColumn(was_null, F.isnull("text"))
     added = f"text string, n_words bigint, n_removed bigint, removed {SPAN_LIST}"
     cut = with_measures(marked, partial(_cut, window_words), added, F.col(found)["spans"])
@@ -85,16 +88,17 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
 
 
 def _cores(width: int, docs: pa.RecordBatch, words: Words) -> list[np.ndarray]:
-    return window_cores(words.hashes, words.window_starts(width), width)
+    names, positions, counts = window_cores(words.hashes, words.window_starts(width), width)
+    return [names, np.zeros_like(names), positions, counts]
 
 
 def _windows(width: int, docs: pa.RecordBatch, words: Words) -> list[np.ndarray]:
     """The revealed windows, each named by all of its words."""
     owners, starts, stops = flat_spans(docs["spans"])
     positions = ranges(words.offsets[owners] + starts, stops - starts)
-    names = window_hashes(words.hashes, width)[positions]
-    heads = np.flatnonzero(run_heads(names, owners_of(stops - starts)))
-    return [names[heads], positions[heads], np.diff(heads, append=len(names))]
+    names, rests = (window_hashes(half[words.ids], width)[positions] for half in string_digests(words.vocabulary).T)
+    heads = np.flatnonzero(run_heads(names, rests, owners_of(stops - starts)))
+    return [names[heads], rests[heads], positions[heads], np.diff(heads, append=len(names))]
 
 
 def _in_another(docs: np.ndarray, earliest: np.ndarray, latest: np.ndarray) -> np.ndarray:
@@ -140,11 +144,11 @@ def _matching(texts: DataFrame, name_windows: Namer, judge: Judge, route: Route,
 def _stretches(docs: pa.RecordBatch, name_windows: Namer) -> np.ndarray:
     """The stretches of a batch as records, in the order of the text, in which their places compress best."""
     words = Words.of(docs["text"])
-    names, positions, counts = name_windows(docs, words)
+    names, rests, positions, counts = name_windows(docs, words)
     order = np.argsort(positions, kind="stable")
     owners = words.owners[positions[order]]
     stretches = np.zeros(len(names), _STRETCH)
-    stretches["name"], stretches["count"] = names[order], counts[order]
+    stretches["name"], stretches["name_rest"], stretches["count"] = names[order], rests[order], counts[order]
     stretches["start"] = positions[order] - words.offsets[owners]
     stretches["doc"], stretches["version"] = docs["doc"].to_numpy()[owners], docs["version"].to_numpy()[owners]
     return stretches
@@ -152,9 +156,8 @@ def _stretches(docs: pa.RecordBatch, name_windows: Namer) -> np.ndarray:
 
 def _judged(stretches: np.ndarray, judge: Judge) -> tuple[np.ndarray, np.ndarray]:
     """Which stretches `judge` accepts, and for each name whose stretches it all accepts, one of them."""
-    names = np.ascontiguousarray(stretches["name"])
-    order = np.argsort(names)
-    docs, heads = stretches["doc"][order], np.flatnonzero(run_heads(names[order]))
+    order, heads = _by_name(stretches)
+    docs = stretches["doc"][order]
     sizes = np.diff(heads, append=len(docs))
     verdicts = judge(docs, *(np.repeat(extreme.reduceat(docs, heads), sizes) for extreme in (np.minimum, np.maximum)))
     accepted, stands_for_name = np.zeros((2, len(docs)), bool)
@@ -163,6 +166,18 @@ def _judged(stretches: np.ndarray, judge: Judge) -> tuple[np.ndarray, np.ndarray
     return accepted, stands_for_name
 
 
+def _by_name(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal names are neighbours, and the places in it at which a new name begins."""
+    names, rests = (np.ascontiguousarray(stretches[half]) for half in ("name", "name_rest"))
+    order = np.argsort(names)
+    is_head = run_heads(names[order])
+    # Sorting by both halves is much slower, and changes nothing unless two names share their first.
+    if np.any(run_heads(rests[order]) & ~is_head):
+        order = np.lexsort((rests, names))
+        is_head = run_heads(names[order], rests[order])
+    return order, np.flatnonzero(is_head)
+
+
 def _merged_spans(stretches: np.ndarray) -> pa.RecordBatch:
     """One row of `_SPANS` for each document that the stretches come from."""
     stretches = stretches.take(np.lexsort((stretches["start"], stretches["version"], stretches["doc"])))
