@@ -1,3 +1,4 @@
+import io
 import json
 import random
 import zlib
@@ -10,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import corpus, ids_in, library_ids, odd_rows, with_clashing_columns
+from tests.llm.corpora import corpus, ids_in, library_ids, odd_rows, prose, with_clashing_columns
 from tests.support import generated_source, source_rows, tuples
 from tillhouse.llm import addressable_codes, tokenizing
+from tillhouse.llm.pages import Pages
 from tillhouse.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER, stored_token_digests
-from tillhouse.llm.token_store import Segment, read_token_store, tokens_at, write_token_store
+from tillhouse.llm.token_store import Segment, paged_codes, read_token_store, tokens_at, write_token_store
 from tillhouse.llm.tokenizing import document_encoder, tokenizer_file
 from tillhouse.session import small_table
 
@@ -37,6 +39,34 @@ def test_skewed_numbers_take_several_levels_and_fewer_bits_than_a_fixed_width():
         addressable_codes.Codes(encoded).take([100_000])
 
 
+@pytest.mark.parametrize("page_bytes", [1, 7, 4096])
+def test_a_lookup_fetches_every_byte_that_it_uses(page_bytes):
+    numbers = np.minimum(np.random.default_rng(0).zipf(1.2, 3000), 2**32 - 1).astype(np.uint32)
+    encoded = addressable_codes.encode(numbers)
+    for position in [*range(0, 3000, 37), 2999]:
+        pages = Pages(pa.BufferReader(bytes(5) + encoded), 5, len(encoded), page_bytes)
+        assert addressable_codes.Codes(pages.buffer, fetch=pages.fetch).take([position]) == numbers[position]
+
+
+def test_one_token_costs_a_few_pages_of_a_file_that_cannot_be_mapped(spark, folder):
+    requests = []
+
+    class WatchedFile(io.BytesIO):
+        def read(self, size=-1):
+            requests.append(size)
+            return super().read(size)
+
+    text, tokenizer = prose(random.Random(0), 300_000), tokenizer_file(STORE_TOKENIZER)
+    (entry,) = write_token_store(corpus(spark, [(1, text)]), folder, tokenizer, 0).collect()
+    (ids,) = library_ids(tokenizer, [text], 0)
+    file = pa.PythonFile(WatchedFile((Path(folder.path) / entry.file).read_bytes()), "r")
+    codes = paged_codes(Pages(file, entry.byte_offset, entry.n_bytes))
+    assert codes.take([200_000]).tolist() == [ids[200_000]]
+    assert sum(requests) < 0.1 * entry.n_bytes
+    assert codes.take(np.arange(len(ids))).tolist() == ids
+    assert sum(requests) <= entry.n_bytes and len(requests) < 50
+
+
 @pytest.mark.parametrize("kind", [STORE_TOKENIZER, PACKING_TOKENIZER, "with a prefix space"])
 def test_remembered_pieces_give_the_ids_of_the_whole_text(spark, tmp_path, monkeypatch, kind):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)

@@ -12,6 +12,7 @@ The layout is little-endian, and each part is padded to eight bytes:
                     unless it is the last: the bitmap, then a uint32 rank for every 256 bits of it
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,9 @@ _WORDS_PER_RANK = 4
 _BITS_PER_RANK = 64 * _WORDS_PER_RANK
 _BITMAP_COST = 1 + 32 / _BITS_PER_RANK
 
+# Makes sure that a buffer holds so many bytes from each of some offsets.
+Fetch = Callable[[np.ndarray | int, int], None]
+
 
 def best_widths(numbers: np.ndarray) -> list[int]:
     """The chunk widths with which these numbers take the fewest bits."""
@@ -66,10 +70,19 @@ def padded(data: bytes, multiple: int = 8) -> bytes:
 class _Level:
     width: int
     count: int
+    offset: int
     word_at_byte: np.ndarray
     bitmap: np.ndarray
     ranks: np.ndarray
 
+    def byte_ranges(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """The offsets and the length of the chunks, bitmap blocks and ranks that reading some places needs."""
+        yield self.offset + (places * self.width >> 3), 8
+        if len(self.bitmap):
+            bitmap_at, blocks = self.offset + len(self.word_at_byte) + 8, places // _BITS_PER_RANK
+            yield bitmap_at + 8 * _WORDS_PER_RANK * blocks, 8 * _WORDS_PER_RANK
+            yield bitmap_at + self.bitmap.nbytes + 4 * blocks, 4
+
     def chunks(self, places: np.ndarray) -> np.ndarray:
         bit = places * self.width
         return (self.word_at_byte[bit >> 3] >> (bit & 7)).astype(np.uint32) & np.uint32((1 << self.width) - 1)
@@ -89,10 +102,13 @@ class _Level:
 
 
 class Codes:
-    """Encoded numbers, read in place from any buffer, such as a file mapped into memory."""
+    """Encoded numbers, read in place from any buffer. For `take`, it need only hold what `fetch` was asked for."""
 
-    def __init__(self, buffer, offset: int = 0) -> None:
+    def __init__(self, buffer, offset: int = 0, fetch: Fetch = lambda offsets, length: None) -> None:
+        self._fetch = fetch
+        fetch(offset, 8)
         depth = int(np.frombuffer(buffer, "<u8", 1, offset)[0])
+        fetch(offset + 8, 16 * depth)
         shapes = np.frombuffer(buffer, "<u8", 2 * depth, offset + 8).reshape(depth, 2).tolist()
         offset += 8 + 16 * depth
         self._levels: list[_Level] = []
@@ -100,11 +116,11 @@ class Codes:
             chunk_bytes = 8 * -(-width * count // 64)
             blocks = -(-count // _BITS_PER_RANK) if level < depth else 0
             word_at_byte = np.ndarray(chunk_bytes, "<i8", buffer, offset, strides=(1,))
-            offset += chunk_bytes + 8
-            bitmap = np.frombuffer(buffer, "<u8", blocks * _WORDS_PER_RANK, offset)
-            ranks = np.frombuffer(buffer, "<u4", blocks + blocks % 2, offset + bitmap.nbytes)
-            offset += bitmap.nbytes + ranks.nbytes
-            self._levels.append(_Level(width, count, word_at_byte, bitmap, ranks))
+            bitmap_at = offset + chunk_bytes + 8
+            bitmap = np.frombuffer(buffer, "<u8", blocks * _WORDS_PER_RANK, bitmap_at)
+            ranks = np.frombuffer(buffer, "<u4", blocks + blocks % 2, bitmap_at + bitmap.nbytes)
+            self._levels.append(_Level(width, count, offset, word_at_byte, bitmap, ranks))
+            offset = bitmap_at + bitmap.nbytes + ranks.nbytes
 
     def __len__(self) -> int:
         return self._levels[0].count
@@ -116,6 +132,8 @@ class Codes:
             raise IndexError(f"Positions must lie between 0 and {len(self) - 1}")
         numbers, unfinished, shift = np.zeros(len(places), np.uint32), np.arange(len(places)), 0
         for level in self._levels:
+            for offsets, length in level.byte_ranges(places):
+                self._fetch(offsets, length)
             numbers[unfinished] |= level.chunks(places) << shift
             if len(level.bitmap):
                 goes_on = level.goes_on(places)

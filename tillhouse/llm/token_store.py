@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import addressable_codes
 from tillhouse.llm.batches import expose_package, sliced
 from tillhouse.llm.corpus import long_id, whole_text
+from tillhouse.llm.pages import Pages
 from tillhouse.llm.tokenizing import TokenLists, document_encoder
 from tillhouse.operators.joins import lookup_join, shuffle_partitions
 from tillhouse.operators.ranking import with_total_before
@@ -89,6 +90,7 @@ def read_token_store(store: Location) -> DataFrame:
 def tokens_at(store: Location, positions: DataFrame) -> DataFrame:
     """The `token_id` at each `position` of the store, looked up without decoding its neighbours.
 
+    On any file system, only the pages that hold a token's chunks, bits and ranks are read.
     A position that is null or outside the store gives no row, and a repeated one a row each time.
     """
     index, folder = _index(store), store.uri()
@@ -100,11 +102,13 @@ def tokens_at(store: Location, positions: DataFrame) -> DataFrame:
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = fs.FileSystem.from_uri(folder)
         for batch in batches:
             by_segment = batch.to_pandas().groupby(["file", "byte_offset", "n_bytes", "start"])["position"]
             for (file, byte_offset, n_bytes, first), here in by_segment:
-                codes = Segment.open(f"{folder}/{file}", byte_offset, n_bytes).codes
-                ids = codes.take(here.to_numpy() - first).astype(np.int64)
+                with system.open_input_file(f"{path}/{file}") as opened:
+                    codes = paged_codes(Pages(opened, byte_offset, n_bytes))
+                    ids = codes.take(here.to_numpy() - first).astype(np.int64)
                 yield pa.record_batch({"position": here.to_numpy(), "token_id": ids})
 
     return located.sortWithinPartitions("position").mapInArrow(look_up, "position bigint, token_id bigint")
@@ -114,14 +118,12 @@ class Segment:
     """One segment of a file: its `doc_ids`, the `offsets` of their tokens, and the `codes` of those."""
 
     def __init__(self, buffer: pa.Buffer) -> None:
-        if buffer[: len(_MAGIC)].to_pybytes() != _MAGIC:
-            raise ValueError("These bytes are no segment of a token store")
-        count, end_id = np.frombuffer(buffer, "<u8", 2, len(_MAGIC)).tolist()
+        count, end_id, codes_at = _read_header(buffer)
         doc_ids, ends = np.frombuffer(buffer, "<i8", 2 * count, _HEADER_BYTES).reshape(2, count)
         flags_at = _HEADER_BYTES + 16 * count
         self.doc_ids = pa.array(doc_ids, mask=np.frombuffer(buffer, bool, count, flags_at))
         self.offsets = np.concatenate([[0], ends])
-        self.codes = addressable_codes.Codes(buffer, flags_at + count + -count % 8)
+        self.codes = addressable_codes.Codes(buffer, codes_at)
         if np.any(self.codes.take(ends - 1) != end_id):
             raise ValueError("The segment is damaged: a document lacks its end id")
 
@@ -134,6 +136,21 @@ class Segment:
             return cls(file.read_buffer(n_bytes))
 
 
+def paged_codes(segment: Pages) -> addressable_codes.Codes:
+    """The codes of a segment, from which `take` reads only the pages that it needs."""
+    segment.fetch(0, _HEADER_BYTES)
+    *_, codes_at = _read_header(segment.buffer)
+    return addressable_codes.Codes(segment.buffer, codes_at, segment.fetch)
+
+
+def _read_header(segment: pa.Buffer | np.ndarray) -> tuple[int, int, int]:
+    """The number of a segment's documents, their end id, and the offset of its codes."""
+    if bytes(segment[: len(_MAGIC)]) != _MAGIC:
+        raise ValueError("These bytes are no segment of a token store")
+    count, end_id = np.frombuffer(segment, "<u8", 2, len(_MAGIC)).tolist()
+    return count, end_id, _HEADER_BYTES + 17 * count + -count % 8
+
+
 def _index(store: Location) -> DataFrame:
     expose_package(store.spark)
     return store.spark.read.parquet((store / "index").path)
