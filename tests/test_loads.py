@@ -27,12 +27,14 @@ from tillhouse.ml.churn_table import run_churn_features
 from tillhouse.operators.skew import repeat_rows
 from tillhouse.plans import incremental, warehouse
 from tillhouse.plans.database_load import run_database_export, run_warehouse_from_database
+from tillhouse.plans.dimensions import look_up
 from tillhouse.plans.facts import assign_dimension_keys
 from tillhouse.plans.full_refresh import run_full_refresh, trial_full_refresh
 from tillhouse.plans.ingestion import run_ingestion
 from tillhouse.plans.landing import run_landing
 from tillhouse.plans.staging import run_file_staging, run_staging
 from tillhouse.plans.warehouse_increments import add_to_warehouse
+from tillhouse.session import small_table
 from tillhouse.sources.csvfiles import read_csv
 from tillhouse.sources.database import in_process_database
 from tillhouse.sources.feeds import FEED_NAMES, SourceTables
@@ -234,7 +236,25 @@ def test_the_warehouse_can_be_built_from_staging_in_a_database(spark, sources, f
         for table in [*(f"stg_{feed}" for feed in FEED_NAMES), "stg_specs_raw"]:
             database.reload(f"staging.{table}", staged(table))
         run_warehouse_from_database(spark, database.url, folder.path, prefix="staging.")
-    assert_same_rows(warehouse.warehouse_summary(Store(folder)), defined_rows(sources["awkward"], "warehouse_refresh"))
+    store = Store(folder)
+    assert_same_rows(warehouse.warehouse_summary(store), defined_rows(sources["awkward"], "warehouse_refresh"))
+    products = look_up(store.read("dim_product"), store.read("dim_category"), "category_key", "category_id")
+    assert_same_rows(products, defined_rows(sources["awkward"], "dim_product"))
+
+
+def test_a_join_in_the_database_is_exact_where_the_database_compares_loosely(spark):
+    # Derby ignores trailing spaces, and is given only the beginning of a long name to compare.
+    names = ["Arc", "Arc ", "arc", "", " ", None, "x" * 300 + "a", "x" * 300 + "b", "Unmatched"]
+    products = [*enumerate(names), (0, "Arc"), (None, "Arc")]
+    documents = [(name, f"document {number}") for number, name in enumerate([*names[:-2], "Arc", "Unsold"])]
+    with in_process_database(spark) as database:
+        database.reload("products", small_table(spark, products, "ID bigint, Name string"))
+        database.reload("documents", small_table(spark, documents, "subject string, content string"))
+        pairs = database.join("products", ["id", "name"], "documents", ["subject", "content"], on=("name", "subject"))
+        assert pairs.rdd.getNumPartitions() > 1
+        assert tuples(pairs) == tuples((*p, *d) for p in products for d in documents if p[1] == d[0] is not None)
+        with pytest.raises(ColumnMismatchError, match="title"):
+            database.join("products", ["id", "title"], "documents", ["subject"], on=("title", "subject"))
 
 
 def test_sales_load_without_the_optional_feeds(spark, tmp_path, sources):

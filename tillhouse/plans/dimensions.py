@@ -62,7 +62,17 @@ def products_with_specs(products: DataFrame, staged_specs: DataFrame, carried: S
     becomes a number, or null. Of the products' further columns, the `carried` ones stay.
     """
     specs = with_specs(staged_specs).withColumnRenamed("csv_product_name", "product_name")
-    return left_pair_join(products, specs, "product_name").select(
+    return _product_columns(left_pair_join(products, specs, "product_name"), carried)
+
+
+def products_from_pairs(products: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`products_with_specs`, given the stored `pairs` of a product and a document that a database has joined."""
+    undocumented = lookup_join(products, pairs.select("product_name").distinct(), "product_name", "anti")
+    return _product_columns(with_specs(pairs).unionByName(undocumented, allowMissingColumns=True))
+
+
+def _product_columns(joined: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    return joined.select(
         "product_id",
         "doc_id",
         "product_name",
@@ -96,5 +106,9 @@ def product_dimension(
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """`products_with_specs` with a key into the categories, which is null for an unknown one."""
-    rows = products_with_specs(products, staged_specs, carried)
-    return keyed(link(rows, dim_category, "category_id", "category_key", origin=products), "product_key", first_key)
+    return keyed_products(products_with_specs(products, staged_specs, carried), dim_category, first_key, products)
+
+
+def keyed_products(rows: DataFrame, dim_category: DataFrame, first_key: int = 1, origin: Origin = None) -> DataFrame:
+    """`product_dimension` for products that have their specs already."""
+    return keyed(link(rows, dim_category, "category_id", "category_key", origin), "product_key", first_key)

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +91,14 @@ def load_warehouse(
     strict_dates: bool = False,
     party_seed: int | None = None,
     by_month: bool = False,
+    product_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Replace `tables` and withdraw the others that hold their keys; report rows loaded and orphans dropped.
 
     With `strict_dates`, a non-null value that is no date fails the load. With a `party_seed`,
     each sale's customer and employee are drawn instead of read from the feed. Storing the sales
-    `by_month` costs the load one shuffle, and lets a report read its own months alone.
+    `by_month` costs the load one shuffle, and lets a report read its own months alone. Stored
+    `product_rows`, which have their specs already, take the place of the staged products and documents.
     """
 
     def describe(table: str) -> tuple[str, int, int]:
@@ -106,7 +108,7 @@ def load_warehouse(
 
     spark, needed = store.root.spark, _tables_to_load(tables, store)
     with store.release() as release:
-        with loading(staged, store, release, needed, strict_dates, party_seed, by_month) as current:
+        with loading(staged, store, release, needed, strict_dates, party_seed, by_month, product_rows) as current:
             report = run_each(spark, describe, [table for table in KEYS if table in needed])
         withdraw_dependents(store, release, needed)
     return small_table(spark, report, "table_name string, rows_loaded bigint, rows_dropped bigint")
@@ -128,6 +130,7 @@ def loading(
     strict_dates: bool = False,
     party_seed: int | None = None,
     by_month: bool = False,
+    product_rows: DataFrame | None = None,
 ) -> Iterator[Callable[[str], DataFrame]]:
     """Write `tables` into a release during the block, which gets a function that waits for a table.
 
@@ -151,6 +154,8 @@ def loading(
             facts.dated_claims(staged("stg_warranty"), strict_dates), sales
         ),
     }
+    if product_rows is not None:
+        builders["dim_product"] = partial(dimensions.keyed_products, product_rows)
     loads: dict[str, Future] = {}
 
     def current(table: str) -> DataFrame:
