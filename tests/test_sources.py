@@ -154,6 +154,23 @@ def test_a_release_replaces_all_of_its_tables_or_none(spark, folder, failing_row
     assert [release.names() for release in store.superseded()] == [["a"]]
 
 
+def test_a_clean_up_removes_only_superseded_releases_of_its_own(spark, folder):
+    Store(folder).replace("a", spark.range(1))
+    store = Store(folder)
+    for size in (2, 3):
+        store.replace("a", spark.range(size))
+    store.replace("b", spark.range(1))
+    with store.release() as release:
+        release.write(store.name_for_adding("a"), spark.range(4))
+        release.withdraw("b", "it is outdated")
+
+    removed = store.clean_up()
+    assert [release.name[:6] for release in removed] == ["000002", "000004"]
+    assert not any(release.exists() for release in removed) and store.clean_up() == []
+    assert [(release.name[:6], release.names()) for release in store.superseded()] == [("000001", ["a"])]
+    assert (store.read("a").count(), store.names(), store.names(withdrawn=True)) == (7, {"a"}, {"a", "b"})
+
+
 def test_appending_matches_columns_by_name_and_skips_repeated_batches(spark, folder):
     table = AppendTable(folder, "id string, status string")
     assert tuples(table.read()) == []
@@ -188,6 +205,9 @@ def test_a_merged_table_is_right_through_repeats_failures_and_compaction(spark,
     in_use = {Path(path).parent.name for path in table.read().inputFiles()}
     assert len(in_use) == len(table.superseded()) == 2
     assert in_use.isdisjoint(outdated.name for outdated in table.superseded())
+    assert MergedTable(folder, "id bigint, n bigint", ["id"], summed).clean_up() == []
+    assert [removed.exists() for removed in table.clean_up()] == [False, False] and table.superseded() == []
+    assert_same_rows(table.read(), [(key, 4 - key) for key in range(4)])
 
 
 def test_a_database_reload_keeps_values_and_the_table_definition(spark):

@@ -133,6 +133,12 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def remove_own(made: Location) -> None:
+    """Remove a file or folder that the caller has made in this run, under a name from `Location.new_child`."""
+    system, path = made._resolve()
+    system.delete(path, True)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """True if all tasks run in the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -222,8 +228,7 @@ class Scratch:
         for table, folder in self._tables:
             if any(table is unwanted for unwanted in tables):
                 self.keep(table)
-                system, path = folder._resolve()
-                system.delete(path, True)
+                remove_own(folder)
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and becomes visible when a marker file is created after
 it. A job that stops halfway therefore leaves the previous contents readable, and a batch that is
-sent again is recognised by its number. No data are changed or deleted in place.
+sent again is recognised by its number. No data are changed in place, and none are deleted unasked.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
@@ -26,7 +26,7 @@ from tillhouse.operators.ranking import first_numbers, with_numbers, with_serial
 from tillhouse.session import small_table
 from tillhouse.sources.buckets import read_matching, write_bucketed
 from tillhouse.sources.csvfiles import write_csv
-from tillhouse.sources.files import Location, output_folder, write_parquet
+from tillhouse.sources.files import Location, output_folder, remove_own, write_parquet
 from tillhouse.sources.links import arrivals_table, awaiting_keys, with_arrived_keys, without_awaited
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ class _NumberedFolders:
     def __init__(self, root: Location):
         self._root = root
         self._markers = root / "_finished"
+        self._written: list[Location] = []
 
     def finished(self) -> list[tuple[int, Location]]:
         """The number and folder of each finished write, oldest first."""
@@ -56,6 +57,16 @@ class _NumberedFolders:
         folder = self._root.new_child(f"{number:06d}-{label}")
         yield folder
         (self._markers / folder.name).touch()
+        self._written.append(folder)
+
+    def remove_written(self, unwanted: Collection[Location]) -> list[Location]:
+        """Remove those of some folders that this very object wrote, each after its marker, and return them."""
+        removed = [folder for folder in self._written if folder in unwanted]
+        for folder in removed:
+            for own in (self._markers / folder.name, self._root / "_retired" / folder.name, folder):
+                remove_own(own)
+            self._written.remove(folder)
+        return removed
 
     def retire(self, numbers: range) -> None:
         """List writes as `retired` and no longer as `finished`, which keeps that list short. Their data stay."""
@@ -138,8 +149,8 @@ class Store:
 
     def names(self, withdrawn: bool = False) -> set[str]:
         """The names of all current entries, and if asked of the `withdrawn` ones too."""
-        listed = {name for _, folder in self._releases.finished() for name in folder.names()}
-        return {name for name in listed if not name.endswith((ADDED, _WITHDRAWN)) and (withdrawn or self.has(name))}
+        listed = {name.removesuffix(_WITHDRAWN) for _, folder in self._releases.finished() for name in folder.names()}
+        return {name for name in listed if not name.endswith(ADDED) and (withdrawn or self.has(name))}
 
     def has(self, name: str) -> bool:
         """True if there is a current entry of this name."""
@@ -192,6 +203,10 @@ class Store:
             seen |= names
         return outdated
 
+    def clean_up(self) -> list[Location]:
+        """Remove the `superseded` releases that this object wrote itself, once nobody reads them; return them."""
+        return self._releases.remove_written(set(self.superseded()))
+
     def parts(self, name: str) -> list[Location]:
         """The last whole copy of an entry, and what was added to it since."""
         added = []
@@ -235,6 +250,10 @@ class _BatchTable:
         """The folders that a compaction has taken in, for a retention job to remove."""
         return self._batches.retired()
 
+    def clean_up(self) -> list[Location]:
+        """Remove the `superseded` folders that this object wrote itself, once nobody reads them; return them."""
+        return self._batches.remove_written(set(self.superseded()))
+
     def _live(self) -> list[_Span]:
         """The folders that hold each batch once, oldest first, even if two attempts at one both finished."""
         live: list[_Span] = []
