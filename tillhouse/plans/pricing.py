@@ -15,6 +15,9 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import materialize
 
+# For how long a sale is under warranty, unless a job is told otherwise.
+WARRANTY_MONTHS = 24
+
 
 def line_amount(quantity: str = "quantity") -> Column:
     """The exact amount of a quantity at the row's `unit_price`."""
