@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.analytics import claims, customers, estimates, month_close, products, revenue
+from tillhouse.analytics import claims, customers, estimates, month_close, products, reserves, revenue
 from tillhouse.enrichment import device_list, documents, fetching, matching
 from tillhouse.ml import calibration, churn_table, customer_models, importance, warranty_jobs, warranty_table
 from tillhouse.plans import (
     catalogue_staging,
+    claim_checks,
     database_load,
     drop_folders,
     facts,
@@ -44,6 +45,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warehouse_increments.run_late_members,
         awaited.run_awaited_members,
         month_close.run_month_close,
+        claim_checks.run_sales_archiving,
+        claim_checks.run_claim_check,
         warranty_table.run_warranty_features,
         warranty_jobs.run_warranty_training,
         warranty_jobs.run_export_training,
@@ -134,6 +137,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         claims.claim_rate_by_spec,
         claims.days_to_claim,
         claims.claim_vintages,
+        claim_checks.claim_coverage_check,
+        reserves.warranty_claim_reserve,
         claims.repair_status_by_country,
         customers.recency_summary,
         customers.churn_threshold_sweep,
