@@ -52,6 +52,15 @@ def growing_source(folder: Path, tables: Mapping[str, Sequence], *growing: str)
         yield str(folder)
 
 
+def spoil(files) -> dict[Path, bytes]:
+    """Overwrite files with made-up bytes, so that opening any of them fails; return what they held."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_text("not to be read")
+    assert contents
+    return contents
+
+
 def source_rows(source: str, table: str) -> list[dict]:
     """A source table, read without Spark."""
     return pq.read_table(Path(source) / f"{table}.parquet").to_pylist()

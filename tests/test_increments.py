@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import assert_same_rows, defined_rows, run_sql, tuples, write_source, write_table
+from tests.support import assert_same_rows, defined_rows, run_sql, spoil, tuples, write_source, write_table
 from tillhouse.analytics.month_close import month_close_report, run_month_close
 from tillhouse.definitions import sql_definitions
 from tillhouse.errors import MissingInputError
@@ -32,15 +32,6 @@ LATE = {
 }
 
 
-def spoil(files) -> dict[Path, bytes]:
-    """Overwrite files with made-up bytes, so that opening any of them fails; return what they held."""
-    contents = {file: file.read_bytes() for file in files}
-    for file in contents:
-        file.write_text("not to be read")
-    assert contents
-    return contents
-
-
 def test_late_members_complete_the_warehouse_without_reading_or_rewriting_a_fact(shuffling_spark, sources, tmp_path):
     spark, whole, delivery = shuffling_spark, sources["awkward"], tmp_path / "delivery"
     on_time = {table: [row for row in awkward.TABLES[table] if row not in late] for table, late in LATE.items()}

@@ -10,6 +10,7 @@ from tillhouse.ml import calibration, churn_table, customer_models, importance,
 from tillhouse.plans import (
     catalogue_staging,
     claim_checks,
+    compaction,
     database_load,
     drop_folders,
     facts,
@@ -44,6 +45,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warehouse_increments.run_warehouse_increment,
         warehouse_increments.run_late_members,
         awaited.run_awaited_members,
+        compaction.run_warehouse_compaction,
         month_close.run_month_close,
         claim_checks.run_sales_archiving,
         claim_checks.run_claim_check,
@@ -102,6 +104,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         facts.assign_dimension_keys,
     ),
     "Incremental loads": (
+        compaction.warehouse_backfill,
         incremental.sales_upsert,
         incremental.late_rows_reload,
         incremental.stable_product_keys,

@@ -60,9 +60,9 @@ _LOOKUPS = {
 }
 
 # What incremental loads keep beside the facts, and a reload of the facts makes void.
-WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY = "waiting_sales", "waiting_claims", "load_history"
+WAITING_SALES, LOAD_HISTORY = "sales_by_awaited_member", "load_history"
 SALES_BY_ID, CLAIMS_BY_SALE, OPEN_LINKS = "sales_by_id", "claims_by_sale", "open_links"
-_BESIDE_THE_FACTS = (WAITING_SALES, WAITING_CLAIMS, LOAD_HISTORY, SALES_BY_ID, CLAIMS_BY_SALE)
+_BESIDE_THE_FACTS = (WAITING_SALES, LOAD_HISTORY, SALES_BY_ID, CLAIMS_BY_SALE)
 _DEPENDS_ON = {
     **_LOOKUPS,
     **dict.fromkeys(_BESIDE_THE_FACTS, ("fact_warranty",)),

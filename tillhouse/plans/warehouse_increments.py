@@ -4,14 +4,14 @@ A load is one release that holds only the rows it adds. Orphans are not dropped:
 warehouse, and load once their product, store or sale has. A row that names an unknown customer,
 salesperson or category loads at once, and gets the key when that member arrives (`late_members`).
 
-A load reads neither fact. It finds the earlier sales of its claims, and the earlier claims of its
-sales, in two narrow tables that are bucketed by sale id, so its work follows its own size.
+A load reads neither fact. It finds the earlier sales of its claims, the earlier claims of its sales and the
+sales that await its members in three bucketed tables (`orphans`), so its work follows its own size.
 """
 
 import logging
-import operator
-from collections.abc import Callable, Mapping
-from functools import cache, partial, reduce
+from collections import Counter
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tillhouse.errors import MissingInputError
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import dimensions, facts
 from tillhouse.plans.late_members import add_members, settle_links, with_id_types
+from tillhouse.plans.orphans import AWAITS, FILINGS, Dimensions, member_labels, orphaned_sales, unsold_claims
 from tillhouse.plans.sales_months import SALES_MONTHS, write_by_month
 from tillhouse.plans.staging import (
     DEFAULT_JOB_TITLE,
@@ -29,17 +30,9 @@ from tillhouse.plans.staging import (
     staged_feeds,
     staging_schema,
 )
-from tillhouse.plans.warehouse import (
-    CLAIMS_BY_SALE,
-    KEYS,
-    LOAD_HISTORY,
-    SALES_BY_ID,
-    WAITING_CLAIMS,
-    WAITING_SALES,
-    loading,
-)
+from tillhouse.plans.warehouse import CLAIMS_BY_SALE, KEYS, LOAD_HISTORY, SALES_BY_ID, WAITING_SALES, loading
 from tillhouse.session import run_all, run_each, small_table
-from tillhouse.sources.buckets import read_matching, write_bucketed
+from tillhouse.sources.buckets import read_matching
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.files import Location, Scratch
 from tillhouse.sources.links import without_awaited
@@ -51,10 +44,6 @@ _HISTORY_SCHEMA = (
     "load_no int, table_name string, rows_added bigint, rows_waiting bigint, "
     "rows_completed bigint, rows_incomplete bigint, rows_stored bigint"
 )
-_BUCKETED_SCHEMAS = {
-    SALES_BY_ID: "sale_id string, sales_key bigint, date_key int",
-    CLAIMS_BY_SALE: "claim_id string, date_key int, sale_id string, repair_status string",
-}
 
 
 def add_to_warehouse(staged: Staging, store: Store, load_no: int, by_month: bool = False) -> DataFrame:
@@ -68,12 +57,13 @@ def add_to_warehouse(staged: Staging, store: Store, load_no: int, by_month: bool
     The report has the `rows_added`, the orphans still `waiting`, the earlier rows `completed` by the key
     of a new member, those that are `incomplete` because they await one, and all that are `stored`.
     """
-    history = _with_stored(small_table(store.root.spark, [], _HISTORY_SCHEMA), store, LOAD_HISTORY)
+    spark = store.root.spark
+    history = store.read(LOAD_HISTORY) if store.has(LOAD_HISTORY) else small_table(spark, [], _HISTORY_SCHEMA)
     if history.where(F.col("load_no") >= load_no).isEmpty():
         with store.release() as release, Scratch() as scratch:
             load = _Load(store, release, scratch)
             if "fact_sales" in store.names(withdrawn=True):
-                load.extend(cache(partial(_or_empty, store.root.spark, staged)), history)
+                load.extend(cache(partial(_or_empty, spark, staged)), history)
             else:
                 load.build(staged, by_month)
             release.write(LOAD_HISTORY, history.unionByName(load.report(load_no)).coalesce(1))
@@ -120,19 +110,21 @@ class _Load:
         self._spark, self._store, self._release, self._scratch = store.root.spark, store, release, scratch
         self._earlier_sizes = dict.fromkeys(KEYS, 0)
         self._added: dict[str, DataFrame] = {}
-        self._waiting: dict[str, DataFrame] = {}
+        self._waiting: Counter[str] = Counter()
 
     def build(self, staged: Staging, by_month: bool) -> None:
         """Write all tables of a new warehouse."""
         with loading(staged, self._store, self._release, KEYS, by_month=by_month) as current:
             self._added = {table: current(table) for table in KEYS}
-        self._remember(staged("stg_sales"), facts.dated_claims(staged("stg_warranty")), self._added)
+        claims = self._scratch.store(facts.dated_claims(staged("stg_warranty")))
+        self._remember(staged("stg_sales"), claims, self._added.get)
 
     def extend(self, staged: Staging, history: DataFrame) -> None:
         """Write what the staging tables add to the stored warehouse."""
         stored = dict(zip(KEYS, run_each(self._spark, self._store.read, KEYS)))
-        recorded = dict(history.dropna().groupBy("table_name").agg(F.max_by("rows_stored", "load_no")).collect())
-        self._earlier_sizes = {table: recorded[table] if table in recorded else stored[table].count() for table in KEYS}
+        last = dict(history.groupBy("table_name").agg(F.max_by(F.struct("*"), "load_no")).collect())
+        self._earlier_sizes = {table: last[table].rows_stored if last else stored[table].count() for table in KEYS}
+        self._waiting.update({table: line.rows_waiting for table, line in last.items()})
         days = dimensions.date_dimension(staged("stg_sales"), staged("stg_warranty"))
         members, self._added["dim_date"] = run_all(
             self._spark,
@@ -142,28 +134,23 @@ class _Load:
         self._added |= members
         known = {table: stored[table].unionByName(without_awaited(rows)) for table, rows in members.items()}
         lookups = [known[table] for table in ("dim_product", "dim_store", "dim_customer", "dim_employee")]
-        sales = _with_stored(with_id_types(staged("stg_sales"), *lookups), self._store, WAITING_SALES)
-        self._add_fact("fact_sales", facts.sales_fact(sales, *lookups))
-
-        new_claims = facts.dated_claims(staged("stg_warranty"))
-        claims = _with_stored(new_claims, self._store, WAITING_CLAIMS)
-        new_sales = self._added["fact_sales"]
-        claimed_sales, linked_claims = run_all(
-            self._spark,
-            partial(self._earlier, SALES_BY_ID, new_claims, lambda: stored["fact_sales"]),
-            partial(self._earlier, CLAIMS_BY_SALE, new_sales, lambda: _each_claim_once(stored["fact_warranty"])),
+        awaiting = self._filed(WAITING_SALES, member_labels(members.get)).drop(AWAITS)
+        self._waiting["fact_sales"] -= awaiting.count()
+        sales = with_id_types(staged("stg_sales"), *lookups).unionByName(
+            with_id_types(awaiting, *lookups), allowMissingColumns=True
         )
-        of_new_sales = facts.warranty_fact(claims.unionByName(linked_claims), new_sales)
-        self._add_fact("fact_warranty", facts.warranty_fact(new_claims, claimed_sales).union(of_new_sales))
-        self._remember(sales, claims, known)
+        self._add_fact("fact_sales", facts.sales_fact(sales, *lookups))
+        claims = self._scratch.store(facts.dated_claims(staged("stg_warranty")))
+        self._add_claims(claims, stored["fact_sales"], stored["fact_warranty"])
+        self._remember(sales, claims, known.get)
 
     def report(self, load_no: int) -> DataFrame:
         """Settle the links to late members, and describe what became of each table."""
         links = settle_links(self._added, self._store, self._release)
 
         def describe(table: str) -> tuple:
-            rows, orphans = self._added[table].count(), self._waiting[table].count() if table in self._waiting else 0
-            counts = rows, orphans, *links.get(table, (0, 0))
+            rows = self._added[table].count()
+            counts = rows, self._waiting[table], *links.get(table, (0, 0))
             log.info("Load %d, %s: %d rows added, %d waiting, %d completed, %d incomplete", load_no, table, *counts)
             return load_no, table, *counts, self._earlier_sizes[table] + rows
 
@@ -176,33 +163,46 @@ class _Load:
         else:
             self._added[table] = self._release.write_numbered(table + ADDED, rows, KEYS[table], first_key)
 
-    def _earlier(self, table: str, wanted: DataFrame, from_fact: Callable[[], DataFrame]) -> DataFrame:
-        """The rows of a bucketed table that may have the sale ids of `wanted`.
+    def _add_claims(self, new_claims: DataFrame, fact_sales: DataFrame, fact_warranty: DataFrame) -> None:
+        """Link the new claims to all their sales, and the earlier claims to the new ones."""
+        new_sales = self._added["fact_sales"]
+        earlier_claims = self._filed(CLAIMS_BY_SALE, new_sales, partial(_each_claim_once, fact_warranty))
+        claims = new_claims.unionByName(earlier_claims)
+        earlier_sales = self._filed(SALES_BY_ID, claims, lambda: fact_sales)
+        self._waiting["fact_warranty"] -= unsold_claims(earlier_claims, earlier_sales).count()
+        linked = facts.warranty_fact(new_claims, earlier_sales).union(facts.warranty_fact(claims, new_sales))
+        self._add_fact("fact_warranty", linked)
 
-        A full refresh leaves no such table, so the first load after it builds one `from_fact`.
+    def _filed(self, table: str, wanted: DataFrame, from_fact: Callable[[], DataFrame] | None = None) -> DataFrame:
+        """The rows that earlier loads have filed under the keys of `wanted`, stored.
+
+        A full refresh files nothing, so the first load after it builds the table `from_fact`.
         """
-        folders = self._store.parts(table) if self._store.has(table) else [self._write_bucketed(table, from_fact())]
-        return self._scratch.store(read_matching(folders, _BUCKETED_SCHEMAS[table], wanted, "sale_id"))
-
-    def _remember(self, sales: DataFrame, claims: DataFrame, known: Mapping[str, DataFrame]) -> None:
-        """Store what later loads need: the sales and claims that were offered and must wait, and the loaded ones."""
-        linked_ids = self._added["fact_warranty"].select("sale_id").distinct()
-        unsold = _orphans(sales, product_id=known["dim_product"], store_id=known["dim_store"])
-        self._waiting["fact_sales"], self._waiting["fact_warranty"], *_ = run_all(
+        schema, key = FILINGS[table]
+        if self._store.has(table):
+            folders = self._store.parts(table)
+        else:
+            folders = [self._file(table, from_fact())] if from_fact else []
+        near = self._scratch.store(read_matching(folders, schema, wanted, key))
+        return self._scratch.store(lookup_join(near, wanted.select(key).distinct(), key, "semi"))
+
+    def _remember(self, sales: DataFrame, new_claims: DataFrame, known: Dimensions) -> None:
+        """File what later loads need: the loaded sales, those that were offered and must wait, and all new claims."""
+        orphans = self._scratch.store(orphaned_sales(sales, known))
+        n_sales, n_claims, *_ = run_all(
             self._spark,
-            partial(self._release.write, WAITING_SALES, unsold.hint("rebalance")),
-            partial(self._release.write, WAITING_CLAIMS, _orphans(claims, sale_id=linked_ids).hint("rebalance")),
-            partial(self._write_bucketed, SALES_BY_ID, self._added["fact_sales"]),
-            lambda: self._write_bucketed(
-                CLAIMS_BY_SALE, self._scratch.store(lookup_join(claims, linked_ids, "sale_id", "semi"))
-            ),
+            orphans.count,
+            unsold_claims(new_claims, self._added["fact_warranty"]).count,
+            partial(self._file, WAITING_SALES, orphans),
+            partial(self._file, SALES_BY_ID, self._added["fact_sales"]),
+            partial(self._file, CLAIMS_BY_SALE, new_claims),
         )
+        self._waiting.update(fact_sales=n_sales, fact_warranty=n_claims)
 
-    def _write_bucketed(self, table: str, rows: DataFrame) -> Location:
+    def _file(self, table: str, rows: DataFrame) -> Location:
         is_begun = self._store.has(table) or (self._release.folder / table).exists()
         target = self._release.folder / (table + ADDED if is_begun else table)
-        columns = (column.split()[0] for column in _BUCKETED_SCHEMAS[table].split(", "))
-        write_bucketed(rows.select(*columns), target, "sale_id")
+        FILINGS[table].write(rows, target)
         return target
 
 
@@ -220,20 +220,7 @@ def _or_empty(spark: SparkSession, staged: Staging, table: str) -> DataFrame:
         return small_table(spark, [], staging_schema(table))
 
 
-def _with_stored(rows: DataFrame, store: Store, table: str) -> DataFrame:
-    return rows.unionByName(store.read(table), allowMissingColumns=True) if store.has(table) else rows
-
-
 def _each_claim_once(fact_warranty: DataFrame) -> DataFrame:
     """A loaded claim has a row for each row of its sale, so those of one such row list it once."""
     one_row_each = fact_warranty.groupBy("sale_id").agg(F.min("sales_key").alias("sales_key")).select("sales_key")
     return lookup_join(fact_warranty, one_row_each, "sales_key", "semi")
-
-
-def _orphans(rows: DataFrame, **masters: DataFrame) -> DataFrame:
-    """The rows for which any of the named id columns has a value that its master table lacks."""
-    marked = rows
-    for key, master in masters.items():
-        marked = lookup_join(marked, master.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key, "left", rows)
-    is_orphan = reduce(operator.or_, (F.isnull(f"has_{key}") for key in masters))
-    return marked.where(is_orphan).select(*rows.columns)

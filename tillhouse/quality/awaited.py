@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import without_partner
 from tillhouse.plans.late_members import AWAITABLE, MEMBER_FEEDS
+from tillhouse.plans.orphans import waiting_sales
 from tillhouse.plans.staging import source_as_staging
-from tillhouse.plans.warehouse import KEYS, OPEN_LINKS, WAITING_SALES
+from tillhouse.plans.warehouse import KEYS, OPEN_LINKS
 from tillhouse.plans.warehouse_increments import add_to_warehouse
 from tillhouse.sources.feeds import SourceTables
 from tillhouse.sources.links import awaited
@@ -22,7 +23,7 @@ def run_awaited_members(spark: SparkSession, warehouse: str) -> DataFrame:
     load without it. Only the loads' own bookkeeping and two dimensions are read, and no fact.
     """
     store = Store.at(spark, warehouse)
-    links, waiting = store.read_as_stored(OPEN_LINKS), store.read(WAITING_SALES)
+    links, waiting = store.read_as_stored(OPEN_LINKS), waiting_sales(store)
 
     def for_a_key(dimension: str) -> DataFrame:
         member = awaited(KEYS[dimension])
@@ -31,7 +32,7 @@ def run_awaited_members(spark: SparkSession, warehouse: str) -> DataFrame:
     def for_a_sale(dimension: str) -> DataFrame:
         _, member = MEMBER_FEEDS[dimension]
         unknown = without_partner(waiting.dropna(subset=member).groupBy(member).count(), store.read(dimension), member)
-        return unknown.select(F.lit(dimension), member, F.lit(WAITING_SALES), "count")
+        return unknown.select(F.lit(dimension), member, F.lit("waiting_sales"), "count")
 
     lists = [*map(for_a_key, AWAITABLE), *map(for_a_sale, ("dim_store", "dim_product"))]
     return reduce(DataFrame.union, lists).toDF("dimension", "member_id", "awaited_by", "row_count")

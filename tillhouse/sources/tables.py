@@ -85,14 +85,17 @@ class Release:
     def __init__(self, folder: Location):
         self.folder = folder
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table and return it as read back."""
-        return write_parquet(rows, self.folder / name)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store a table, if asked in a folder per value of a column, and return it as read back."""
+        stored = write_parquet(rows, self.folder / name, partition_by)
+        if partition_by:
+            (self.folder / name / _NUMBERING).write_text(json.dumps({"schema": stored.schema.jsonValue()}))
+        return stored
 
     def write_numbered(
         self, name: str, rows: DataFrame, key: str, start: int = 1, partition_by: str | None = None
     ) -> DataFrame:
-        """`write` a table with a dense `key`, in one pass, and if asked in a folder per value of a column.
+        """`write` a table with a dense `key`, in one pass.
 
         The files hold each row's slice and position, and a note beside them the first key of each slice.
         """
@@ -169,10 +172,14 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current contents of a table, with the keys of members that arrived after its rows (`links`)."""
+        return without_awaited(self.read_with_awaited(name))
+
+    def read_with_awaited(self, name: str) -> DataFrame:
+        """`read`, but with the hidden ids of the members that have still not arrived."""
         rows = self.read_as_stored(name)
         tables = {key: arrivals_table(key) for key in awaiting_keys(rows)}
         arrivals = {key: self.read(table) for key, table in tables.items() if self.has(table)}
-        return without_awaited(with_arrived_keys(rows, arrivals))
+        return with_arrived_keys(rows, arrivals)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The rows of a table as its loads wrote them."""
@@ -183,8 +190,8 @@ class Store:
                 return reader.parquet(part.path)
             note = json.loads((part / _NUMBERING).read_text())
             # With its schema at hand, Spark opens no file that the query does not need.
-            reader = reader.schema(StructType.fromJson(note["schema"])) if "schema" in note else reader
-            return with_numbers(reader.parquet(part.path), note["key"], note["firsts"])
+            rows = reader.schema(StructType.fromJson(note["schema"])).parquet(part.path)
+            return with_numbers(rows, note["key"], note["firsts"]) if "key" in note else rows
 
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read_part, self.parts(name)))
 
@@ -211,12 +218,12 @@ class Store:
         """The last whole copy of an entry, and what was added to it since."""
         added = []
         for _, folder in reversed(self._releases.finished()):
+            if (folder / f"{name}{ADDED}").exists():
+                added.insert(0, folder / f"{name}{ADDED}")
             if (folder / name).exists():
                 return [folder / name, *added]
             if (notice := folder / f"{name}{_WITHDRAWN}").exists():
                 raise MissingInputError(f"{name} was withdrawn from {self.root.path}: {notice.read_text()}")
-            if (folder / f"{name}{ADDED}").exists():
-                added.insert(0, folder / f"{name}{ADDED}")
         raise MissingInputError(f"Nothing named {name} is stored in {self.root.path}")
 
 
