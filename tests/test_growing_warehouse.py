@@ -1,4 +1,4 @@
-"""A warehouse over many loads: its orphans, what each load leaves unread, and its compaction."""
+"""A warehouse over many loads: its orphans, what each load leaves unread, corrections and compaction."""
 
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +11,7 @@ from tillhouse.analytics.month_close import run_month_close
 from tillhouse.errors import MissingInputError
 from tillhouse.plans import warehouse
 from tillhouse.plans.compaction import compact_warehouse
+from tillhouse.plans.corrections import MEMBER_CHANGES, run_member_corrections
 from tillhouse.plans.orphans import Filing, waiting_claims, waiting_sales
 from tillhouse.plans.staging import source_as_staging
 from tillhouse.plans.warehouse_increments import add_to_warehouse
@@ -118,3 +119,31 @@ def test_compaction_changes_no_row_and_frees_all_earlier_releases(spark, store,
     spoil(Path(store.root.path).glob("*/fact_sales*/month_key=202410/*.parquet"))
     november = run_month_close(spark, store.root.path, 2024, "November")
     assert_same_rows(november, defined_rows(whole, "month_close_report"))
+
+
+def test_corrections_keep_keys_awaited_ids_and_the_prices_of_earlier_sales(spark, store, load, tmp_path):
+    def correct(name: str, **tables) -> list[tuple]:
+        return tuples(run_member_corrections(spark, write_source(tmp_path / name, **tables), store.root.path))
+
+    def products(*prices: str) -> list[tuple]:
+        return [(f"P-{11 + number}", "Phone", "late", None, price, None) for number, price in enumerate(prices)]
+
+    with pytest.raises(MissingInputError, match="no dimension"):
+        correct("too early")
+    stores = [("ST-1", "Old", "Town", None), ("ST-2", "Same", None, None)]
+    load(1, feed_stores=stores, feed_products=products("3", "849"), feed_sales=[sale("S1")])
+
+    doubtful = [("ST-2", "One", None, None), ("ST-2", "Other", None, None), (None, "No id", None, None)]
+    moved = [*[("ST-1", "Old", None, "Land")] * 2, ("ST-3", "Unknown", None, None), *doubtful]
+    first = correct("first", feed_stores=moved, feed_products=products("3.0", " 849.00"))
+    assert first == [(1, "dim_store", "ST-1", "city", "Town", None), (1, "dim_store", "ST-1", "country", None, "Land")]
+    assert tuples(store.read("dim_store")) == [(1, "ST-1", "Old", None, "Land"), (2, *stores[1])]
+    second = correct("second", feed_stores=moved, feed_products=products("4.5"))
+    assert second == [(2, "dim_product", "P-11", "price", "3.00", "4.50")]
+    assert correct("repeat", feed_stores=moved, feed_products=products("4.5")) == []
+    assert tuples(store.read(MEMBER_CHANGES)) == first + second
+
+    load(2, feed_sales=[sale("S2")], feed_category=[("late", "Phones")])
+    priced = store.read("fact_sales").select("sale_id", "product_key", "unit_price")
+    assert tuples(priced) == [("S1", 1, 3.0), ("S2", 1, 4.5)]
+    assert tuples(store.read("dim_product").select("product_key", "category_key")) == [(1, 1), (2, 1)]

@@ -11,6 +11,7 @@ from tillhouse.plans import (
     catalogue_staging,
     claim_checks,
     compaction,
+    corrections,
     database_load,
     drop_folders,
     facts,
@@ -45,6 +46,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warehouse_increments.run_warehouse_increment,
         warehouse_increments.run_late_members,
         awaited.run_awaited_members,
+        corrections.run_member_corrections,
         compaction.run_warehouse_compaction,
         month_close.run_month_close,
         claim_checks.run_sales_archiving,
@@ -105,6 +107,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Incremental loads": (
         compaction.warehouse_backfill,
+        corrections.product_corrections,
         incremental.sales_upsert,
         incremental.late_rows_reload,
         incremental.stable_product_keys,

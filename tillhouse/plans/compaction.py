@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingInputError
+from tillhouse.plans.corrections import MEMBER_CHANGES
 from tillhouse.plans.incremental import landed_between
 from tillhouse.plans.orphans import FILINGS, waiting_claims, waiting_sales
 from tillhouse.plans.sales_months import SALES_MONTHS
@@ -31,7 +32,7 @@ from tillhouse.sources.tables import Release, Store
 log = logging.getLogger(__name__)
 
 _FACTS = ("fact_sales", "fact_warranty")
-_BOOKKEEPING = (SALES_MONTHS, OPEN_LINKS, LOAD_HISTORY)
+_BOOKKEEPING = (SALES_MONTHS, OPEN_LINKS, LOAD_HISTORY, MEMBER_CHANGES)
 _YEAR_ENDS = (datetime(2023, 1, 1), datetime(2024, 1, 1))
 _REPORT_SCHEMA = "table_name string, parts_before int, files_before bigint, parts int, files bigint"
 

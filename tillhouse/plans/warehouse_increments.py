@@ -63,7 +63,7 @@ def add_to_warehouse(staged: Staging, store: Store, load_no: int, by_month: bool
         with store.release() as release, Scratch() as scratch:
             load = _Load(store, release, scratch)
             if "fact_sales" in store.names(withdrawn=True):
-                load.extend(cache(partial(_or_empty, spark, staged)), history)
+                load.extend(cache(partial(delivered_or_empty, spark, staged)), history)
             else:
                 load.build(staged, by_month)
             release.write(LOAD_HISTORY, history.unionByName(load.report(load_no)).coalesce(1))
@@ -74,7 +74,8 @@ def run_warehouse_increment(
     spark: SparkSession, staging: str, warehouse: str, load_no: int, by_month: bool = False
 ) -> DataFrame:
     """Add the stored staging tables, which hold only new sales and claims, to the warehouse."""
-    return add_to_warehouse(Store(_existing(spark, staging)).read, Store.at(spark, warehouse), load_no, by_month)
+    staged = Store(existing_folder(spark, staging)).read
+    return add_to_warehouse(staged, Store.at(spark, warehouse), load_no, by_month)
 
 
 def run_late_members(
@@ -90,7 +91,7 @@ def run_late_members(
     Sales and claims in the folder are not read. Members are known by their ids, so repeating a
     delivery adds nothing, and needs no load number.
     """
-    store, tables = Store.at(spark, warehouse), SourceTables(spark, _existing(spark, delivery).path)
+    store, tables = Store.at(spark, warehouse), SourceTables(spark, existing_folder(spark, delivery).path)
     if not store.has("fact_sales"):
         raise MissingInputError(f"There is no fact_sales in {warehouse} for late members to complete")
     members = source_as_staging(tables, staged_feeds(job_title, store_id))
@@ -206,13 +207,15 @@ class _Load:
         return target
 
 
-def _existing(spark: SparkSession, path: str) -> Location:
+def existing_folder(spark: SparkSession, path: str) -> Location:
+    """The folder of a delivery. A mistyped path is refused, since it would pass for an empty delivery."""
     if not (folder := Location(spark, path)).exists():
         raise MissingInputError(f"There is nothing to load at {path}")
     return folder
 
 
-def _or_empty(spark: SparkSession, staged: Staging, table: str) -> DataFrame:
+def delivered_or_empty(spark: SparkSession, staged: Staging, table: str) -> DataFrame:
+    """A staging table, without rows if the delivery lacks it."""
     try:
         return staged(table)
     except MissingInputError:
