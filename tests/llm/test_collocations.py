@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, defined_rows, generated_source, tuples
-from tillhouse.llm import phrase_candidates
+from tillhouse.llm import collocations, phrase_candidates
 from tillhouse.llm.collocations import phrase_counts, score_collocations, top_collocations
 from tillhouse.llm.double_array import ROOT, DoubleArray
 from tillhouse.llm.queries import top_phrases
@@ -57,6 +57,22 @@ def test_many_shards_and_passes_count_what_plain_python_counts(shuffling_spark):
     assert tuples(counts) == tuples(counted_one_by_one(rows, 3))
 
 
+def test_a_pass_walks_only_the_texts_of_its_own_languages(spark, monkeypatch):
+    walked, walk = spark.sparkContext.accumulator(0), collocations._walk_texts
+
+    def counting(shared, partitions, batches):
+        batches = list(batches)
+        walked.add(sum(map(len, batches)))
+        return walk(shared, partitions, iter(batches))
+
+    monkeypatch.setattr(collocations, "_walk_texts", counting)
+    rows = [(number, "to be. to be", lang) for number, lang in enumerate(["", "de", "en", "\uffff", "😀", None])]
+    counts = phrase_counts(corpus(spark, rows, "lang string"), min_count=2, shard_bytes=220, shards_per_pass=1)
+    assert tuples(counts) == tuples(counted_one_by_one(rows, 2))
+    # Of the four passes, each shares at most one language with the next.
+    assert len(rows) <= walked.value <= len(rows) + 3
+
+
 def test_the_tries_give_exact_counts_even_if_every_hashed_cell_is_heavy(spark, monkeypatch):
     monkeypatch.setattr(phrase_candidates, "_HEADROOM", 0)
     rows = chatter(1)

@@ -4,6 +4,7 @@ The candidates (`phrase_candidates`) are cut into shards of bounded size, and ta
 double-array trie of each. The tries are broadcast. A task starts a walker at every word of its texts,
 advances all walkers together one word at a time, and counts how often each accepting state is
 reached. The sums over all tasks and shards are the exact frequencies, which Spark then scores.
+Shards follow the order of the languages, so a pass with some of them walks only the texts of theirs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
@@ -34,6 +35,7 @@ from tillhouse.sources.files import Scratch
 _BYTES_PER_PHRASE = 32
 # Twice a million: a phrase whose parts never occur without it scores 1,000,000.
 _SCORE_SCALE = 2_000_000
+_TRIES = "shard bigint, first_lang string, last_lang string, trie binary"
 
 
 def phrase_counts(
@@ -60,8 +62,8 @@ def phrase_counts(
         # In this order a shard's phrases share their beginnings. The bytes before a phrase serve as its id.
         candidates = scratch.store(with_total_before(weighed, "id", "weight", ["lang", "phrase"]).drop("weight"))
         sharded = candidates.withColumn("shard", F.call_function("div", F.col("id"), F.lit(shard_bytes)))
-        tries = scratch.store(sharded.groupBy("shard").applyInArrow(_build_trie, "shard bigint, trie binary"))
-        shards = sorted(shard for (shard,) in tries.select("shard").collect())
+        tries = scratch.store(sharded.groupBy("shard").applyInArrow(_build_trie, _TRIES))
+        shards = sorted(tries.drop("trie").collect())
         passes = [shards[first : first + shards_per_pass] for first in range(0, max(len(shards), 1), shards_per_pass)]
         frequent = reduce(DataFrame.union, [_count_pass(texts, tries, own, min_count, scratch) for own in passes])
         return scratch.keep(scratch.store(candidates.join(frequent, "id").drop("id")))
@@ -165,15 +167,18 @@ class PhraseTrie:
 
 
 def _build_trie(candidates):
-    return pa.table({"shard": candidates["shard"][:1], "trie": [pickle.dumps(PhraseTrie.of(candidates))]})
+    langs = {"first_lang": [pc.min(candidates["lang"])], "last_lang": [pc.max(candidates["lang"])]}
+    return pa.table({"shard": candidates["shard"][:1], **langs, "trie": [pickle.dumps(PhraseTrie.of(candidates))]})
 
 
 def _count_pass(
-    texts: DataFrame, tries: DataFrame, shards: Sequence[int], min_count: int, scratch: Scratch
+    texts: DataFrame, tries: DataFrame, shards: Sequence[Row], min_count: int, scratch: Scratch
 ) -> DataFrame:
-    """The `id` and `frequency` of the frequent phrases of some shards, from one pass over all texts."""
+    """The `id` and `frequency` of the frequent phrases of some shards, from one pass over their languages' texts."""
     broadcast = texts.sparkSession.sparkContext.broadcast
-    shared = [broadcast(pickle.loads(tries.where(F.col("shard") == shard).collect()[0].trie)) for shard in shards]
+    shared = [broadcast(pickle.loads(tries.where(F.col("shard") == own.shard).collect()[0].trie)) for own in shards]
+    if shards:
+        texts = texts.where(F.col("lang").between(shards[0].first_lang, shards[-1].last_lang))
     per_task = texts.mapInArrow(partial(_walk_texts, shared, shuffle_partitions(texts)), PACKETS)
     totals = merge_tables(per_task, _summed, "id bigint, frequency bigint")
     frequent = scratch.store(totals.where(F.col("frequency") >= min_count))
