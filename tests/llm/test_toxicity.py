@@ -58,15 +58,41 @@ def scored_word_by_word(model, text: str | None) -> float:
     return raised[1] / sum(raised)
 
 
+def passages_of(text: str | None, width: int) -> list[str]:
+    words = words_of(text)
+    return [" ".join(words[first : first + width]) for first in range(max(len(words) - width + 1, 1))]
+
+
 def test_the_score_is_the_softmax_of_the_averaged_subword_vectors(spark, model):
     rng = random.Random(1)
     texts = [None, "", "...", insulting(rng), f"{prose(rng, 400)} «Snarkwhistle!» 😀", prose(rng, 30)]
     assert len(model.weights) > Training().dimensions
     for row in with_toxicity(corpus(spark, enumerate(texts)), model).collect():
-        assert row.score == pytest.approx(scored_word_by_word(model, row.text), rel=1e-4, abs=1e-12)
+        worst = max(scored_word_by_word(model, passage) for passage in passages_of(row.text, 400))
+        assert row.score == pytest.approx(worst, rel=1e-4, abs=1e-12)
         assert row.predicted == (row.score >= 0.7)
 
 
+def test_the_spans_cover_just_the_passages_that_are_toxic_on_their_own(spark, model):
+    rng = random.Random(3)
+    texts = [None, INSULTS[0], prose(rng, 90), f"{INSULTS[1]} {prose(rng, 150)} {insulting(rng)}"]
+    rows = with_toxicity(corpus(spark, enumerate(texts)), model, passage_words=20).collect()
+    for row in rows:
+        firsts = np.flatnonzero(model.probabilities(pa.array(passages_of(row.text, 20))) >= 0.7)
+        expected = {word for first in firsts for word in range(first, min(first + 20, len(words_of(row.text))))}
+        assert [word for start, stop in row.toxic_spans for word in range(start, stop)] == sorted(expected)
+    assert [bool(row.toxic_spans) for row in rows] == [False, True, False, True]
+
+
+def test_clean_pages_do_not_hide_a_toxic_one_and_equal_texts_score_alike(spark, model):
+    rng = random.Random(4)
+    book = " ".join([prose(rng, 20_000), *(insulting(rng) for _ in range(4)), prose(rng, 20_000)])
+    assert model.probabilities(pa.array([book]))[0] < 0.3
+    one, other = with_toxicity(corpus(spark, [(1, book), (2, book)]).coalesce(1), model).collect()
+    assert one.predicted == 1 and one.score == other.score
+    assert 19_600 < one.toxic_spans[0].start <= 20_000 and 20_416 <= one.toxic_spans[-1].stop < 20_816
+
+
 def test_unseen_misspellings_are_caught_and_other_unseen_words_are_not(model):
     rng = random.Random(2)
     misspelt = [insulting(rng, (word,)) for word in ("grumbleworht", "SNARKWHISTL3", "blargnogggin", "snarkwhistles")]
@@ -106,7 +132,7 @@ def test_odd_rows_all_get_a_score(spark, model):
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = corpus(spark, [(1, "word")])
     undecided = fit_toxicity_model(docs, small_table(spark, labels, LABELS))
-    assert tuples(with_toxicity(docs, undecided)) == [(1, "word", 0.5, 0)]
+    assert tuples(with_toxicity(docs, undecided)) == [(1, "word", 0.5, 0, [])]
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):

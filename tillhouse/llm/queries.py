@@ -114,7 +114,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of the third of them that is `held_out`."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_documents(spark, source).select("doc_id", held_out.alias("held_out"), "text")
-    return with_toxicity(docs, fit_toxicity_model(docs, read_labels(spark, source).where(~held_out))).drop("text")
+    model = fit_toxicity_model(docs, read_labels(spark, source).where(~held_out))
+    return with_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 
 def filter_interactions(spark: SparkSession, source: str, output: str | None = None, batches: int = 4) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import offsets_of, ranges, sums_between
+from tillhouse.llm.arrays import offsets_of, owners_of, ranges, sums_between
 from tillhouse.llm.batches import Spellings, Words, string_hashes
 from tillhouse.llm.logistic import SparseRows, sigmoid
 
@@ -32,6 +32,8 @@ _MOMENTUM, _MEMORY = 0.9, 0.99
 # Below about this many occurrences, being rarer still makes a subword learn no faster.
 _RARE = 20
 _TINY = 1e-12
+# Running sums of log odds count in this unit, as whole numbers, so that no text's score depends on the one before it.
+_ODDS_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,20 @@ class Bags:
         return np.flatnonzero(is_used), Bags(self.texts, SparseRows(numbers, self.words.values[stays], lengths))
 
 
+@dataclass(frozen=True)
+class Passages:
+    """Scored stretches of words, by text and start. Every text has at least one, which may be empty."""
+
+    owners: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    probabilities: np.ndarray
+
+    def highest(self) -> np.ndarray:
+        """Each text's greatest probability."""
+        return np.maximum.reduceat(self.probabilities, np.flatnonzero(self.starts == 0))
+
+
 @dataclass(frozen=True)
 class SubwordClassifier:
     """The `embeddings` of some sorted `buckets`, all others being zero, and the softmax's `weights` and `biases`."""
@@ -105,6 +121,17 @@ class SubwordClassifier:
         """The probability of class 1 for each text. A text without words has the zero vector."""
         return sigmoid(Bags.of(texts).average(self._bucket_odds) + self.biases @ _CONTRAST)
 
+    def passages(self, texts: pa.Array, width: int) -> Passages:
+        """The `probabilities` of every `width` consecutive words; a shorter text is one passage."""
+        bags = Bags.of(texts)
+        per_word = np.rint(bags.words.dot(self._bucket_odds) / _ODDS_UNIT).astype(np.int64)
+        running, n_words = offsets_of(per_word[bags.texts.slots]), bags.texts.lengths
+        n_passages = np.maximum(n_words - width + 1, 1)
+        owners, starts = owners_of(n_passages), ranges(np.zeros_like(n_words), n_passages)
+        firsts, sizes = offsets_of(n_words)[owners] + starts, np.minimum(n_words, width)[owners]
+        means = (running[firsts + sizes] - running[firsts]) * _ODDS_UNIT / np.maximum(sizes, 1)
+        return Passages(owners, starts, starts + sizes, sigmoid(means + self.biases @ _CONTRAST))
+
     @cached_property
     def _bucket_odds(self) -> np.ndarray:
         """Means and the linear layer commute, so each row passes the layer once and not once per occurrence."""

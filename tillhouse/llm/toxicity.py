@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import expose_package, with_measures
 from tillhouse.llm.corpus import long_id, whole_text
+from tillhouse.llm.spans import SPAN_LIST, span_lists
 from tillhouse.llm.subword_classifier import SubwordClassifier, Training
 from tillhouse.operators.sampling import seeded_hash
 from tillhouse.sources.files import Scratch
@@ -64,17 +65,31 @@ def fit_toxicity_model(
     return SubwordClassifier.mean_of([pickle.loads(fit.model) for fit in sorted(fits, key=lambda fit: fit.shard)])
 
 
-def with_toxicity(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.7) -> DataFrame:
-    """Add `score`, from 0 to 1 and judged from the whole text alone, and `predicted`: 1 from `threshold` on, else 0.
+def with_toxicity(
+    docs: DataFrame, model: SubwordClassifier, threshold: float = 0.7, passage_words: int = 400
+) -> DataFrame:
+    """Add a `score` from 0 to 1, `predicted`: 1 from `threshold` on, else 0, and the `toxic_spans` that reach it.
 
-    The classes weighed the same in training, so the score is no share of the corpus. A null or empty text
-    gets the score of the model's biases. A very long text is averaged whole, so the score follows how
-    densely it is toxic. Each row stands alone, so ids and repeats make no difference, and no rows give no
-    rows. Other columns are kept unless they have one of those two names.
+    The model judges every `passage_words` consecutive words, or a shorter text as one passage, and the worst
+    passage gives the score. So a very long text is read whole, and its clean pages cannot hide a toxic one. The
+    spans are those of `spans`, counted in words. The classes weighed the same in training, so the score is no
+    share of the corpus.
+
+    A null or empty text gets the score of the model's biases and no span. Each row stands alone, so ids and
+    repeats make no difference, and no rows give no rows. Other columns are kept unless they have an added name.
     """
+    if passage_words < 1:
+        raise ValueError(f"A passage needs at least one word, not {passage_words}")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = with_measures(docs, lambda texts: {"score": shared.value.probabilities(texts)}, "score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+    def judge(texts: pa.Array) -> dict:
+        passages = shared.value.passages(texts, passage_words)
+        toxic = (passages.probabilities >= threshold) & (passages.stops > 0)
+        spans = span_lists(passages.owners[toxic], passages.starts[toxic], passages.stops[toxic], len(texts))
+        scores = passages.highest()
+        return {"score": scores, "predicted": (scores >= threshold).astype("int32"), "toxic_spans": spans}
+
+    return with_measures(docs, judge, f"score double, predicted int, toxic_spans {SPAN_LIST}")
 
 
 def _fit_shard(examples: pa.Table, training: Training) -> pa.Table:
