@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, lowest_reachable, offsets_of, owners_of, ranges, run_heads, scramble
-from tillhouse.llm.batches import sliced
+from tillhouse.llm.batches import THIN_SLICE_BYTES, sliced
 from tillhouse.llm.packets import PACKETS, Route, buckets_for
 from tillhouse.llm.shingles import ShingleSets, Threshold
 from tillhouse.operators.components import connected_components
@@ -37,7 +37,7 @@ def islands_by_parts(texts: DataFrame, shingle_words: int, threshold: Threshold,
     route = Route(_HOLDING, buckets_for(texts, int(n_shingles * max(keys_per_shingle, 0.1))))
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in sliced(batches):
+        for docs in sliced(batches, THIN_SLICE_BYTES):
             sets = ShingleSets.of(docs["text"], shingle_words)
             keys, owners = _part_keys(sets, threshold)
             keys, holders, followers, leaders = _link_holders(keys, sets.digests().view(np.int64)[owners])

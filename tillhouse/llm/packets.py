@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from tillhouse.llm.arrays import run_heads
+from tillhouse.llm.batches import release_memory
 from tillhouse.operators.joins import shuffle_partitions
 
 Consumer = Callable[[np.ndarray], pa.RecordBatch]
@@ -74,16 +75,21 @@ class Route:
         return pa.record_batch([addresses, counts, packets], schema=_ARROW_PACKETS)
 
     def _per_address(self, packets: DataFrame, consume: Consumer, schema: str) -> DataFrame:
-        def unpack(arrived):
+        def unpack(arrived: pa.Table) -> np.ndarray:
             counts, size, codec = arrived["n_records"].to_pylist(), self.record.itemsize, pa.Codec("zstd")
             as_bytes, at = np.empty((sum(counts), size), np.uint8), 0
             for count, packet in zip(counts, arrived["packet"]):
                 planes = np.frombuffer(codec.decompress(packet.as_buffer(), count * size), np.uint8)
                 as_bytes[at : at + count] = planes.reshape(size, count).T
                 at += count
-            return pa.Table.from_batches([consume(as_bytes.reshape(-1).view(self.record))])
+            return as_bytes.reshape(-1).view(self.record)
 
-        return _by_address(packets).applyInArrow(unpack, schema)
+        def consumed(arrived):
+            result = pa.Table.from_batches([consume(unpack(arrived))])
+            release_memory()
+            return result
+
+        return _by_address(packets).applyInArrow(consumed, schema)
 
 
 def send_table(rows: pa.Table, addresses: np.ndarray) -> pa.RecordBatch:

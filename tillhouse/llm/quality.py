@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import covered, offsets_of, ranges, scramble, sums_between, window_hashes
-from tillhouse.llm.batches import Spellings, Words, expose_package, text_slices, with_measures
+from tillhouse.llm.batches import (
+    THIN_SLICE_BYTES,
+    Spellings,
+    Words,
+    expose_package,
+    release_memory,
+    text_slices,
+    with_measures,
+)
 from tillhouse.llm.corpus import long_id, whole_text
 from tillhouse.llm.logistic import SparseRows, fit_logistic, platt_scaling, sigmoid
 from tillhouse.operators.sampling import seeded_hash
@@ -79,6 +87,12 @@ def fit_quality_model(
         .orderBy(draw, "doc_id")
         .limit(max_training_rows)
     )
+
+    def fit(examples):
+        fitted = _fit_shard(examples, penalty)
+        release_memory()
+        return fitted
+
     with Scratch() as scratch:
         chosen = scratch.store(drawn)
         shards = max(math.ceil(chosen.count() / _EXAMPLES_PER_SHARD), 1)
@@ -90,7 +104,7 @@ def fit_quality_model(
             .withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
             .repartitionById(shards, "shard")
             .groupBy("shard")
-            .applyInArrow(lambda examples: _fit_shard(examples, penalty), _FIT)
+            .applyInArrow(fit, _FIT)
             .toArrow()
         )
     weights, margins, truth = (pc.list_flatten(fits[name]).to_numpy() for name in ("weights", "margins", "labels"))
@@ -156,7 +170,8 @@ def _fit_shard(examples: pa.Table, penalty: float) -> pa.Table:
     """The mean weights of a shard's folds, and each example's label and held-out margin."""
     examples = examples.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
-    slots, values = zip(*(row for part in text_slices(texts) for row in _Features(Words.of(texts[part])).vectors()))
+    parts = text_slices(texts, THIN_SLICE_BYTES)
+    slots, values = zip(*(row for part in parts for row in _Features(Words.of(texts[part])).vectors()))
     rows = SparseRows(np.concatenate(slots), np.concatenate(values), np.array(list(map(len, slots))))
     folds, margins, weights = np.arange(len(labels)) % _FOLDS, np.zeros(len(labels)), np.zeros(_FEATURES + 1)
     for fold in range(_FOLDS if len(labels) > 1 else 0):
