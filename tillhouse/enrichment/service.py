@@ -6,6 +6,7 @@ replies. All judging of replies happens in Spark expressions, so it works alike
 
 import logging
 import math
+import queue
 import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -21,7 +22,7 @@ from tillhouse.functions.text import has_content
 from tillhouse.operators.joins import without_partner
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.skew import across_cores
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, materialize
 from tillhouse.sources.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -94,6 +95,9 @@ def fetch_replies(
     keys = requests.select("request_key").where(has_content(F.col("request_key"))).distinct()
     pending = number_rows(without_partner(keys, replies.read(), "request_key"), "call_no", start=0)
     count = pending.count()
+    if count > pacing.keys_per_save:
+        # With the numbers in the files, each save skips the files of the others.
+        pending = materialize(pending)
     ask = _asking(lookup, pacing)
     for first in range(0, count, pacing.keys_per_save):
         share = pending.where(F.col("call_no").between(first, first + pacing.keys_per_save - 1))
@@ -113,30 +117,41 @@ def _asking(lookup: Lookup, pacing: Pacing) -> Callable[[Batches], Batches]:
         if pause:
             time.sleep((caller * pause - time.time()) % (callers * pause))
 
-    def call(key: str) -> dict:
-        outcomes = []
-
-        def attempt() -> None:
+    def attempt(key: str) -> dict:
+        try:
+            status, body = lookup(key)
+            return {"http_status": int(status), "response_body": pa.scalar(body, pa.string()).as_py()}
+        except Exception as error:
+            return {"error_text": repr(error)}
+
+    def start_worker() -> tuple[queue.SimpleQueue, queue.SimpleQueue]:
+        """The queues of a new thread that answers keys until it is given None."""
+        keys, outcomes = queue.SimpleQueue(), queue.SimpleQueue()
+
+        def work() -> None:
+            for key in iter(keys.get, None):
+                outcomes.put(attempt(key))
+
+        threading.Thread(target=work, daemon=True).start()
+        return keys, outcomes
+
+    def answers(requests: list[dict]) -> Iterator[dict]:
+        keys, outcomes = start_worker()
+        for request in requests:
+            wait_for_turn(request["caller"])
+            keys.put(request["request_key"])
             try:
-                status, body = lookup(key)
-                body = pa.scalar(body, pa.string()).as_py()
-                outcomes.append({"http_status": int(status), "response_body": body})
-            except Exception as error:
-                outcomes.append({"error_text": repr(error)})
-
-        # A call that hangs cannot be interrupted, so it is left behind on a daemon thread.
-        worker = threading.Thread(target=attempt, daemon=True)
-        worker.start()
-        worker.join(timeout)
-        outcomes.append({"error_text": f"no reply within {timeout} seconds"})
-        return {"request_key": key, **outcomes[0]}
+                outcome = outcomes.get(timeout=timeout)
+            except queue.Empty:
+                outcome = {"error_text": f"no reply within {timeout} seconds"}
+                # A call that hangs cannot be interrupted, so it is left behind on its daemon thread.
+                keys.put(None)
+                keys, outcomes = start_worker()
+            yield {"request_key": request["request_key"], **outcome}
+        keys.put(None)
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
-            answered = []
-            for request in batch.to_pylist():
-                wait_for_turn(request["caller"])
-                answered.append(call(request["request_key"]))
-            yield pa.RecordBatch.from_pylist(answered, schema)
+            yield pa.RecordBatch.from_pylist(list(answers(batch.to_pylist())), schema)
 
     return ask
