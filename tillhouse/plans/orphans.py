@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import dimension_join, lookup_join
 from tillhouse.plans.staging import staging_schema
 from tillhouse.plans.warehouse import CLAIMS_BY_SALE, SALES_BY_ID, WAITING_SALES
 from tillhouse.sources.buckets import write_bucketed
@@ -59,7 +59,7 @@ def orphaned_sales(sales: DataFrame, known: Dimensions) -> DataFrame:
     marked = sales
     for table, identifier in _REQUIRED.items():
         ids = known(table).select(identifier, F.lit(True).alias(f"has_{identifier}")).distinct()
-        marked = lookup_join(marked, ids, identifier, "left", sales)
+        marked = dimension_join(marked, ids, identifier, "left", sales)
     lacks_product, lacks_store = F.isnull("has_product_id"), F.isnull("has_store_id")
     awaits = F.when(lacks_product, _label("product_id")).otherwise(_label("store_id"))
     return marked.where(lacks_product | lacks_store).select(*sales.columns, awaits.alias(AWAITS))
