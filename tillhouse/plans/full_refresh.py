@@ -37,22 +37,24 @@ def run_full_refresh(
     service: Service | None = None,
     key_header: str = DEFAULT_KEY_HEADER,
     by_month: bool = False,
+    plain_csv: bool = False,
 ) -> DataFrame:
     """Run all stages in order; to restart a stopped run, call this again with the same `run_time`.
 
     A stage that fails stops the later ones. The result tells which stages ran in this call and
-    which had finished before.
+    which had finished before. The CSV snapshots of tables and the export are gzipped unless `plain_csv`
+    is set, since as plain text they outweigh all else that a run writes.
     """
     stamp, folder = snapshot_stamp(run_time), Location(spark, root)
     lake, staging, warehouse, training = (
         (folder / name).path for name in ("lake", "staging", "warehouse", "training")
     )
-    tables = SourceTables(spark, source)
+    tables, snapshots = SourceTables(spark, source), Lake(folder / "lake", gzip=not plain_csv)
     stages = {
-        "ingestion": lambda: refuse_failed(ingest(tables, Lake.at(spark, lake), stamp, service, key_header)),
+        "ingestion": lambda: refuse_failed(ingest(tables, snapshots, stamp, service, key_header)),
         "staging": lambda: run_staging(spark, lake, staging, key_header=key_header),
         "warehouse": lambda: run_warehouse(spark, staging, warehouse, strict_dates, party_seed, by_month),
-        "features": lambda: run_warranty_features(spark, warehouse, training),
+        "features": lambda: run_warranty_features(spark, warehouse, training, gzip=not plain_csv),
     }
     if stop_after not in (None, *stages):
         raise ValueError(f"There is no stage {stop_after}; the stages are {list(stages)}")
