@@ -7,6 +7,7 @@ before and after, later loads go on from there, and the earlier releases become
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingInputError
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.plans.corrections import MEMBER_CHANGES
 from tillhouse.plans.incremental import landed_between
 from tillhouse.plans.orphans import FILINGS, waiting_claims, waiting_sales
@@ -34,6 +36,7 @@ log = logging.getLogger(__name__)
 _FACTS = ("fact_sales", "fact_warranty")
 _BOOKKEEPING = (SALES_MONTHS, OPEN_LINKS, LOAD_HISTORY, MEMBER_CHANGES)
 _YEAR_ENDS = (datetime(2023, 1, 1), datetime(2024, 1, 1))
+_LEAST_FILE_BYTES, _USUAL_FILE_BYTES = 4 << 20, 64 << 20
 _REPORT_SCHEMA = "table_name string, parts_before int, files_before bigint, parts int, files bigint"
 
 
@@ -95,6 +98,12 @@ def warehouse_backfill(
     return checked.join(parts, "table_name")
 
 
+def _files_for(stored: DataFrame) -> int:
+    """Into how many files a table is merged, without a shuffle: one per core, unless they would be tiny or huge."""
+    size, cores = estimated_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / _USUAL_FILE_BYTES), min(cores, size // _LEAST_FILE_BYTES), 1)
+
+
 def _rewrite(store: Store, release: Release, scratch: Scratch, table: str) -> None:
     if table in FILINGS:
         live = scratch.store(waiting_sales(store)) if table == WAITING_SALES else store.read(table)
@@ -103,8 +112,10 @@ def _rewrite(store: Store, release: Release, scratch: Scratch, table: str) -> No
         release.write(table, store.read_as_stored(table).hint("rebalance"))
     else:
         rows = store.read_with_awaited(table)
-        month = ["month_key"] if "month_key" in rows.columns else []
-        release.write(table, rows.hint("rebalance", *month), *month)
+        if "month_key" in rows.columns:
+            release.write(table, rows.hint("rebalance", "month_key"), "month_key")
+        else:
+            release.write(table, rows.coalesce(_files_for(store.read_as_stored(table))))
         # No two tables await members of the same dimension, so nothing else needs these arrivals.
         for arrivals in filter(store.has, map(arrivals_table, awaiting_keys(rows))):
             release.withdraw(arrivals, f"its keys were written into {table}")
