@@ -27,6 +27,13 @@ def text_pieces(source: Location, separator: str) -> DataFrame:
     )
 
 
+def in_short_splits(pieces: DataFrame, most: int) -> DataFrame:
+    """Cut the splits of `text_pieces` into ones of at `most` so many pieces. `split` then only gives their order."""
+    # The low 33 bits of a place count the pieces that its task has read.
+    part = F.floor(F.col("place") % (1 << 33) / most)
+    return pieces.withColumn("split", F.col("split") * ((1 << 33) // most + 1) + part)
+
+
 def pieces_so_far() -> WindowSpec:
     """A piece and those before it in its split."""
     return Window.partitionBy(*SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
