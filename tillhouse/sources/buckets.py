@@ -35,7 +35,7 @@ def write_bucketed(stored: DataFrame, target: Location, key: str) -> None:
     rows_per_file = _FILE_ROWS_PER_ROOT * (math.isqrt(stored.count()) + 1)
     clustered = stored.withColumn("_bucket", bucket_of(key)).hint("rebalance", "_bucket")
     ordered = clustered.sortWithinPartitions("_bucket").drop("_bucket")
-    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
+    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(target.path, compression="zstd")
     written = target.spark.read.schema(stored.schema).parquet(target.path)
     index = written.select(bucket_of(key), F.lit(_label(target)), "_metadata.file_name").distinct()
     index.toDF("bucket", "folder", "file").write.parquet((target / _INDEX).path)
