@@ -151,6 +151,8 @@ def _asking(lookup: Lookup, pacing: Pacing) -> Callable[[Batches], Batches]:
         keys.put(None)
 
     def ask(batches: Batches) -> Batches:
+        # The first conversion loads libraries, which must not count against the first call's timeout.
+        pa.scalar("", pa.string())
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(answers(batch.to_pylist())), schema)
 
