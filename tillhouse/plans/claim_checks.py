@@ -42,7 +42,7 @@ class SalesHistory:
             return self.table.append(scratch.store(_current_sales(sales)), delivery_no)
 
     def named_by(self, claims: DataFrame) -> DataFrame:
-        """The current version of each sale that some stored claims name, and of a few others."""
+        """The current version of each sale that some stored claims name."""
         return _current_sales(self.table.matching(claims))
 
     def check(self, claims: DataFrame, warranty_months: int = WARRANTY_MONTHS) -> DataFrame:
